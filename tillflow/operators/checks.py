@@ -40,7 +40,8 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -
 def check_relationships(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose non-null value, given again as ``from_field``, equals no parent's."""
     linked = children.withColumn("from_field", F.col(column)).where(F.col("from_field").isNotNull())
-    return join_parent(linked, parents.select(F.col(parent_column).alias("from_field")), "from_field", "left_anti")
+    known = parents.select(F.col(parent_column).alias("from_field")).distinct()
+    return join_parent(linked, known, "from_field", "left_anti")
 
 
 def source_freshness(

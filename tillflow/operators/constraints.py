@@ -43,6 +43,11 @@ CONSTRAINTS = {
 }
 
 
+def with_ancestors(topic: Topic) -> list[Topic]:
+    """A topic and all whose tables its foreign keys lead to, parents first."""
+    return [*(older for parent in CONSTRAINTS[topic].parents.values() for older in with_ancestors(parent)), topic]
+
+
 class LoadRefused(Exception):
     """A strict load found rows that break a rule. ``refused`` holds them, by table."""
 

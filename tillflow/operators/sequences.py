@@ -96,9 +96,10 @@ def with_running(sliced: DataFrame, key: Sequence[str], order: Sequence[str], **
     ).drop("piece", "carried")
 
 
-def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 without gaps, by ascending ``order``, without sorting them in one task."""
-    key, position = ["ranking"], ["rank_position"]
-    sliced = slice_in_order(rows.withColumns({"ranking": F.lit(0), "rank_position": F.struct(*order)}), key, position)
-    counted = with_running(sliced, key, position, ahead=sum_before(F.lit(1)))
+def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 by ascending ``order``, overall or ``within`` groups, without sorting in one task."""
+    group = F.struct(*within) if within else F.lit(0)
+    placed = rows.withColumns({"rank_group": group, "rank_position": F.struct(*order)})
+    sliced = slice_in_order(placed, ["rank_group"], ["rank_position"])
+    counted = with_running(sliced, ["rank_group"], ["rank_position"], ahead=sum_before(F.lit(1)))
     return counted.select(*rows.columns, (F.col("ahead") + 1).alias(name))

@@ -6,7 +6,7 @@ audit times, and they refuse orphans where a refresh invents placeholders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -63,12 +63,12 @@ def kpi_table(lake: Lake) -> Table:
     return lake.table("star.metrics", f"{METRIC_SCHEMA}, {LOAD_ACTION} string")
 
 
-def load_dimension(source: Lake, target: Lake, clock: datetime, topic: Topic) -> Load:
+def load_dimension(clean: DataFrame, topic: Topic, target: Lake, clock: datetime) -> Load:
     """Overwrite the attributes of known users or products and add new ones. Surrogate keys never change."""
     table, label = star_table(target, topic), run_label(clock)
     rows = table.written_by(label)
     if rows is None:
-        incoming = clean_table(source, topic).read().select(*topic.field_names)
+        incoming = clean.select(*topic.field_names)
         merged = upsert_dimension(table.read(), incoming, CONSTRAINTS[topic].key, _SURROGATE_KEYS[topic], clock)
         rows = table.replace(merged, label)
     return Load(TABLE_NAMES[topic], rows)
@@ -83,20 +83,15 @@ def extend_calendar(target: Lake, clock: datetime) -> Load:
     return Load("dim_date", rows)
 
 
-def load_facts(
-    source: Lake,
-    target: Lake,
-    clock: datetime,
-    strict: bool = False,
-    children: Sequence[Topic] = (PAYMENTS, SHIPPING),
-) -> list[Load]:
-    """Upsert orders and their ``children``. All are checked against their parents before any is published.
+def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime, strict: bool = False) -> list[Load]:
+    """Upsert orders, payments and shipments. All are checked against their parents before any is published.
 
     Orphans go to the quarantine and are tried again by the next run. With ``strict``, a single one raises
     :class:`LoadRefused` and no fact changes.
     """
-    spark, label, topics = target.spark, run_label(clock), (ORDERS, *children)
-    incoming = {topic: _FACT_SHAPES[topic](clean_table(source, topic).read()) for topic in topics}
+    spark, label = target.spark, run_label(clock)
+    incoming = {topic: shape(clean[topic]) for topic, shape in _FACT_SHAPES.items() if topic in clean}
+    children = [topic for topic in incoming if topic is not ORDERS]
     parents = {topic: star_table(target, topic).read() for topic in (USERS, PRODUCTS)}
 
     def set_aside(topic: Topic) -> DataFrame:
@@ -136,8 +131,29 @@ def append_kpis(target: Lake, clock: datetime) -> Load:
     return Load("metrics", rows)
 
 
+def merge_into_star(
+    clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime, strict: bool = False
+) -> list[Load]:
+    """Load the dimensions and then the facts of those clean tables that are given."""
+    dimensions = [topic for topic in _SURROGATE_KEYS if topic in clean]
+    steps = {topic: partial(load_dimension, clean[topic], topic, target, clock) for topic in dimensions}
+    loads = list(run_together(target.spark, steps).values())
+    return loads + load_facts(clean, target, clock, strict) if ORDERS in clean else loads
+
+
+def load_star_from(
+    clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime, strict: bool = False
+) -> list[Load]:
+    """Load dimensions and calendar, then facts, then KPIs. A retry with the same clock writes what is missing."""
+    steps = {
+        "calendar": partial(extend_calendar, target, clock),
+        "star": partial(merge_into_star, clean, target, clock, strict),
+    }
+    done = run_together(target.spark, steps)
+    return [done["calendar"], *done["star"], append_kpis(target, clock)]
+
+
 def load_star(source: Lake, target: Lake, clock: datetime, strict: bool = False) -> list[Load]:
-    """Load dimensions, then facts, then KPIs. A retry with the same clock writes only what is missing."""
-    steps = {topic: partial(load_dimension, source, target, clock, topic) for topic in (USERS, PRODUCTS)}
-    dimensions = run_together(target.spark, steps | {"dim_date": partial(extend_calendar, target, clock)})
-    return [*dimensions.values(), *load_facts(source, target, clock, strict), append_kpis(target, clock)]
+    """Run :func:`load_star_from` on the five clean tables stored in ``source``."""
+    clean = {topic: clean_table(source, topic).read() for topic in TABLE_NAMES}
+    return load_star_from(clean, target, clock, strict)

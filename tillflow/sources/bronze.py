@@ -44,11 +44,6 @@ def dead_letter_table(lake: Lake) -> KeyedTable:
     return lake.keyed_table("bronze.dead_letters", _ENVELOPE_SCHEMA, key)
 
 
-def import_dead_letters(lake: Lake, letters: DataFrame) -> None:
-    """Start the dead-letter table from exported letters."""
-    dead_letter_table(lake).seed(letters.withColumn("failure_class", F.substring_index("failure_reason", ":", 1)))
-
-
 def late_event_table(lake: Lake) -> KeyedTable:
     """One row per accepted message that arrived late. The events themselves are in the log like any other."""
     return lake.keyed_table("bronze.late_events", _LATE_EVENT_SCHEMA, POSITION)
