@@ -66,7 +66,7 @@ def _log(chance: random.Random) -> list[dict]:
 def _messages(chance: random.Random, log: list[dict]) -> list[dict]:
     last_day = [row["event_id"] for row in log if row["ingestion_date"] == at(57).date()]
     rows = []
-    for _ in range(900):
+    for offset in range(0, 2700, 3):
         topic = chance.choice(_TOPICS)
         arrived = at(chance.choice([58, 58, 61])) + timedelta(minutes=chance.randrange(-40, 40, 4))
         when = chance.choice([arrived - timedelta(minutes=chance.choice([0, 30, 31, -2])), at(58), at(3)])
@@ -74,7 +74,8 @@ def _messages(chance: random.Random, log: list[dict]) -> list[dict]:
         envelope = chance.choice([{}] * 20 + [{"schema_version": 2}, {"schema_version": "1.1"}, {"event_id": "7"}])
         value = chance.choice([*_NO_OBJECTS, None, b'{"a": "\xff"}']) if chance.random() < 0.05 else MISSING
         fields = {"event_id": event_id} | envelope | _fields(chance, topic, 0.05)
-        row = message(topic, when, arrived=arrived, value=value, **fields) | {"partition_no": chance.randrange(2)}
+        row = message(topic, when, arrived=arrived, value=value, **fields)
+        row |= {"partition_no": chance.randrange(2), "msg_offset": offset}
         rows.append(row | ({"topic": chance.choice(["dlq_events", "heartbeats"])} if chance.random() < 0.04 else {}))
     rows += chance.sample(rows, 120)
     chance.shuffle(rows)

@@ -83,7 +83,9 @@ def recommend_products(log: DataFrame, lake: Lake, cutoff: datetime, count: int
     pairs = materialize(pairs.fillna({"category": UNKNOWN}))
     candidates = materialize(score_candidates(pairs.where("is_past"), count))
 
-    counts = _hit_counts(candidates, pairs.where(~F.col("is_past")), count)
+    customers = pairs.where("is_past").select("user_id").distinct()
+    new_pairs = join_parent(pairs.where(~F.col("is_past")), customers, "user_id", "left_semi")
+    counts = _hit_counts(candidates, new_pairs, count)
     judged = max(counts["judged"], 1)
     rates = {"hit_rate": counts["hits"] / judged, "baseline_hit_rate": counts["baseline_hits"] / judged}
     save_model(lake, MODEL_NAME, {"prior_weight": PRIOR_WEIGHT}, counts | rates)

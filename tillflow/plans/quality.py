@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.operators.checks import Check, run_suite
 from tillflow.sources.lake import Lake
+from tillflow.sources.tables import Table
 from tillflow.topics import ORDER_STATUSES, PAYMENT_STATUSES
 
 # The column that must identify each model's rows.
@@ -41,11 +42,16 @@ class ChecksFailed(Exception):
     """At least one data test has failures."""
 
 
+def report_table(lake: Lake) -> Table:
+    """The report of the last test run."""
+    return lake.table("monitoring.quality_report")
+
+
 def check_warehouse(
     models: Mapping[str, DataFrame], lake: Lake, suite: Sequence[Check] = WAREHOUSE_SUITE
 ) -> DataFrame:
-    """Run every check, whatever the others find, and store the report as ``monitoring.quality_report``."""
-    return lake.table("monitoring.quality_report").replace(run_suite(models, suite))
+    """Run every check, whatever the others find, and store the report."""
+    return report_table(lake).replace(run_suite(models, suite))
 
 
 def require_passing(report: DataFrame) -> None:
