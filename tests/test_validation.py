@@ -10,7 +10,7 @@ import pytest
 from tests.builders import MISSING, Raw, at, document, log_frame, log_row, message, message_frame
 from tests.oracle import records
 from tillflow.operators import alerts, staging, validation
-from tillflow.topics import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, SHIPPING, USERS
+from tillflow.topics import EVENT_TOPICS, INVENTORY, ORDERS, PAYMENTS, PRODUCTS, SHIPPING, USERS
 
 
 def by_offset(rows, cases):
@@ -34,6 +34,9 @@ def test_each_field_reports_the_first_rule_it_breaks(spark):
         (message(ORDERS, quantity=0), "quantity:minimum"),
         (message(ORDERS, quantity=2**31), "quantity:format"),
         (message(ORDERS, order_id=7, currency="usd"), "order_id:type,currency:enum"),
+        (message(ORDERS, order_id="7", user_id="[1]", product_id='"Infinity"'), ""),
+        (message(ORDERS, order_id=Raw("-1e400"), user_id=[1], product_id=False), "user_id:type,product_id:type,order_id:type"),
+        (message(SHIPPING, estimated_delivery_date=None, shipped_timestamp=7), "estimated_delivery_date:type,shipped_timestamp:type"),
         (message(PAYMENTS, amount=-0.001), "amount:minimum"),
         (message(PAYMENTS, amount=1e10), "amount:format"),
         (message(PAYMENTS, amount=Raw("1e400")), "amount:format"),
@@ -52,6 +55,11 @@ def test_each_field_reports_the_first_rule_it_breaks(spark):
     assert [row["violations"] for row in by_offset(validated, cases)] == [expected for _, expected in cases]
 
 
+def test_a_field_name_has_one_kind_in_all_topics():
+    fields = {field for topic in EVENT_TOPICS for field in topic.declared_fields}
+    assert len({(field.name, field.kind) for field in fields}) == len({field.name for field in fields})
+
+
 def test_late_means_strictly_more_than_half_an_hour(spark):
     limit, tick = timedelta(minutes=30), timedelta(microseconds=1)
     cases = [(message(ORDERS, at(2), arrived=at(2) + delay), delay > limit) for delay in (-limit, limit, limit + tick)]

@@ -83,17 +83,22 @@ def _python_verdict(text: str) -> tuple[bool, bool]:
 def test_both_parsers_accept_exactly_strict_json(spark):
     # Made-up documents, damaged at random or shaped to escape the parsers' wrapping.
     chance, intact = random.Random(1), '{"a": 1.5, "b": "x\\n\\u00e9", "c": {"a": [true, null, -2e3]}, "a": "last"}'
-    texts = {intact, " {}\n", "{}]", '{},"1"]', "{},{}", '{},{"_seal":"1"}]}', '{}],"x":[1', "", "1,", "﻿{}", "[]"}
+    texts = {intact, " {}\n", "{}]", '{},"1"]', "{},{}", '{},{"_seal":"1"}]}', '{}],"x":[1', "", "1,", "\ufeff{}", "[]"}
     while len(texts) < 6000:
         start = chance.randrange(len(intact) + 1)
         filler = chance.choice([*'{}[]",:\\ \t0e.-/', "", "NaN", "null", "/**/"])
         texts.add(intact[:start] + filler + intact[start + chance.choice([0, 0, 1, 1, 2, 5, 99]) :])
 
-    text = F.col("text")
-    fields = documents.strict_fields(documents.parse_fields(text, as_text=["b"], as_variant=["a"]), text)
-    columns = {"is_json": documents.parse_value(text).isNotNull(), "is_object": fields.isNotNull()}
-    rows = spark.createDataFrame(pa.table({"text": sorted(texts)}))
-    for row in records(rows.withColumns(columns | {"a": documents.text_of(fields["a"])})):
-        assert (row["is_json"], row["is_object"]) == _python_verdict(row["text"]), row["text"]
-        if row["is_object"] and isinstance(json.loads(row["text"]).get("a"), str):
-            assert row["a"] == json.loads(row["text"])["a"]
+    text, is_object = F.col("text"), F.col("document").isNotNull()
+    steps = [
+        *documents.parse_fields(text, as_text=["b"], as_variant=["a"]),
+        {"is_json": documents.is_json(text), "has_fields": is_object},
+        *documents.parse_members(text),
+        {"has_members": is_object},
+    ]
+    rows = documents.apply_steps(spark.createDataFrame(pa.table({"text": sorted(texts)})), steps)
+    for row in records(rows.drop("parsed", "document")):
+        assert (row["is_json"], row["has_fields"]) == _python_verdict(row["text"]), row["text"]
+        assert row["has_members"] == row["has_fields"]
+        if row["has_fields"] and isinstance(json.loads(row["text"]).get("a"), str):
+            assert row["a_text"] == json.loads(row["text"])["a"]

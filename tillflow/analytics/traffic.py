@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import json_type, members, parse_value, type_code
+from tillflow.functions.documents import apply_steps, parse_members, type_code, type_name
 from tillflow.functions.measures import LATE_AFTER, exact_ratio, exceeds, micros_between
 from tillflow.operators.relational import union_all
 from tillflow.operators.staging import staged
@@ -81,13 +81,19 @@ def hot_keys(log: DataFrame, min_share: float = 0.0035) -> DataFrame:
 def schema_drift(log: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that payloads hold, when it was seen, and whether it is declared."""
     stream = ("topic_name", "schema_version")
-    fields = log.select(*stream, "ingestion_date", F.explode(members(parse_value(F.col("payload")))))
-    typed = fields.withColumn("code", type_code(F.col("value")))
+    documents = apply_steps(log, parse_members(F.col("payload")))
+    # An inner explode would make the optimizer add a filter for empty maps, and that would parse twice more.
+    daily = (
+        documents.select(*stream, "ingestion_date", F.explode_outer("document").alias("field_name", "value"))
+        .dropna(subset="field_name")
+        .groupBy(*stream, "field_name", type_code(F.col("value")).alias("code"), "ingestion_date")
+        .count()
+    )
     declared = [f"{topic.name}/{field.name}" for topic in EVENT_TOPICS for field in topic.declared_fields]
     return (
-        typed.groupBy(*stream, F.col("key").alias("field_name"), json_type(F.col("code")).alias("json_type"))
+        daily.groupBy(*stream, "field_name", type_name(F.col("code")).alias("json_type"))
         .agg(
-            F.count("*").alias("occurrences"),
+            F.sum("count").alias("occurrences"),
             F.min("ingestion_date").alias("first_seen"),
             F.max("ingestion_date").alias("last_seen"),
         )

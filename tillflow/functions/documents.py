@@ -8,8 +8,9 @@ is exactly one JSON value leaves the hash in second place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # For each JSON type, how the names that ``schema_of_variant`` gives to its values begin.
@@ -28,42 +29,59 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Groups of columns to add in turn, each built on those before it. Naming a parse keeps it from being repeated.
+Steps = list[dict[str, Column]]
+
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def parse_value(text: Column) -> Column:
-    """Parse any JSON text into a variant, or null unless the text is exactly one JSON value."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
-    return F.transform(
-        F.array(pair),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _seal(text), F.try_variant_get(parsed, "$[0]", "variant")
-        ),
-    )[0]
+def _parse_sealed(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of any type."""
+    return (F.try_variant_get(_parse_sealed(text), "$[1]", "string") == _seal(text)).eqNullSafe(True)
+
+
+def parse_members(text: Column) -> Steps:
+    """Steps that end in ``document``: a map of all top-level fields, or null unless the text is one object."""
+    parsed = F.col("parsed")
+    intact = F.try_variant_get(parsed, "$[1]", "string") == F.col("seal")
+    return [
+        {"parsed": _parse_sealed(text), "seal": _seal(text)},
+        {"document": F.when(intact, F.try_variant_get(parsed, "$[0]", "map<string, variant>"))},
+    ]
 
 
-def parse_fields(text: Column, as_text: Sequence[str], as_variant: Sequence[str]) -> Column:
-    """Parse only the named fields. Select the result as a column and pass that to :func:`strict_fields`.
+def parse_fields(text: Column, as_text: Sequence[str], as_variant: Sequence[str]) -> Steps:
+    """Steps that end in ``document``, a struct of the named fields or null, and a ``<field>_text`` for each.
 
-    Text is the faster form, but it cannot tell ``1`` from ``"1"`` or null from missing, and it passes fractions
-    through a double. A variant keeps all that.
+    Text is by far the faster form, but it cannot tell ``1`` from ``"1"`` or null from missing, and it passes
+    fractions through a double. A variant keeps all that.
     """
-    members = [f"`{name}`: string" for name in (*as_text, "_seal")] + [f"`{name}`: variant" for name in as_variant]
+    types = dict.fromkeys([*as_text, "_seal"], "string") | dict.fromkeys(as_variant, "variant")
+    fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
-    return F.from_json(sealed, f"pair array<struct<{', '.join(members)}>>, malformed string", _STRICT)
+    parsed = F.from_json(sealed, f"pair array<struct<{fields}>>, malformed string", _STRICT)
+    intact = F.isnull("parsed.malformed") & (F.get("parsed.pair", 1)["_seal"] == F.col("seal"))
+    return [
+        {"parsed": parsed, "seal": _seal(text)},
+        {"document": F.when(intact, F.get("parsed.pair", 0))},
+        {f"{name}_text": text_of(F.col("document")[name]) for name in (*as_text, *as_variant)},
+    ]
 
 
-def strict_fields(parsed: Column, text: Column) -> Column:
-    """The struct that :func:`parse_fields` found, or null unless the text is exactly one JSON object."""
-    intact = parsed["malformed"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == _seal(text))
-    return F.when(intact, F.get(parsed["pair"], 0))
+def field_text(name: str) -> Column:
+    """The text of a field after :func:`parse_fields`; null if the field is missing or JSON null."""
+    return F.col(f"{name}_text")
 
 
-def members(value: Column) -> Column:
-    """The top-level fields of a variant as a map of variants; null if it is no object."""
-    return value.try_cast("map<string, variant>")
+def apply_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Add the columns of each step to the rows."""
+    return reduce(lambda result, step: result.withColumns(step), steps, rows)
 
 
 def type_code(value: Column) -> Column:
@@ -71,7 +89,12 @@ def type_code(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
 
 
-def json_type(code: Column) -> Column:
+def has_type(value: Column, json_type: str) -> Column:
+    """Whether a variant has the named JSON type; null for a missing value."""
+    return type_code(value).isin(*TYPE_CODES[json_type])
+
+
+def type_name(code: Column) -> Column:
     """The name of the JSON type that a :func:`type_code` stands for."""
     return F.coalesce(*[F.when(code.isin(*codes), name) for name, codes in TYPE_CODES.items()])
 
@@ -79,3 +102,8 @@ def json_type(code: Column) -> Column:
 def text_of(value: Column) -> Column:
     """A string's content, or the JSON text of any other variant. JSON null gives null."""
     return value.try_cast("string")
+
+
+def is_surely_string(text: Column) -> Column:
+    """Whether a field's text can only have come from a JSON string, because no other value is written so."""
+    return ~text.rlike(r'\A([\[{"]|(true|false|[-+.\deE]+)\z)')

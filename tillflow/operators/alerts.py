@@ -11,11 +11,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.documents import field_text, has_type
 from tillflow.functions.measures import risk_score
 from tillflow.functions.values import as_int, as_money, as_time, as_uuid, is_number
 from tillflow.operators.arrivals import arrival_stamps, combine_arrivals
 from tillflow.operators.relational import compute_once
-from tillflow.operators.validation import POSITION, decode, field_text, has_type, is_missing
+from tillflow.operators.validation import POSITION, decode
 
 FRAUD_THRESHOLD = 1000.0
 LOW_STOCK_THRESHOLD = 15
@@ -28,7 +29,8 @@ def _screen(decoded: DataFrame, harmless: Column, needed: dict[str, Column], oth
         "event_timestamp": as_time(field_text("event_timestamp")),
     }
     skip_reason = F.coalesce("decode_error", *[F.when(F.col(name).isNull(), name) for name in needed])
-    columns = [*needed, *others, skip_reason.alias("skip_reason"), harmless.eqNullSafe(True).alias("harmless")]
+    harmless = F.isnull("decode_error") & harmless.eqNullSafe(True)
+    columns = [*needed, *others, skip_reason.alias("skip_reason"), harmless.alias("harmless")]
     screened = compute_once(decoded.withColumns(needed), [*POSITION, "arrival_ts"], columns)
     return screened.where(~F.col("harmless")).drop("harmless").select("*", *arrival_stamps())
 
@@ -49,7 +51,7 @@ def screen_payments(messages: DataFrame, threshold: float = FRAUD_THRESHOLD) ->
         risk_score(unrounded, field_text("payment_method"), threshold).alias("risk_score"),
         F.lit(f"Payment above threshold {float(threshold)}").alias("reason"),
     ]
-    harmless = (F.col("decode_error").isNull() & is_missing("amount")) | (unrounded < threshold) | just_below
+    harmless = F.isnull("document.amount") | (unrounded < threshold) | just_below
     return _screen(decoded, harmless, {"amount": as_money(text)}, others)
 
 
@@ -61,12 +63,12 @@ def combine_fraud_alerts(rows: DataFrame) -> DataFrame:
 
 def _stock_level() -> Column:
     """0 if missing, a number cut toward zero, a quoted integer, or 1 and 0 for true and false."""
-    text = field_text("stock_level")
+    value, text = F.col("document.stock_level"), field_text("stock_level")
     whole_part = F.regexp_replace(text, r"\.\d+\z", "")
     return (
-        F.when(is_missing("stock_level"), 0)
-        .when(has_type("stock_level", "number"), whole_part.try_cast("double").try_cast("int"))
-        .when(has_type("stock_level", "boolean"), (text == "true").cast("int"))
+        F.when(value.isNull(), 0)
+        .when(has_type(value, "number"), whole_part.try_cast("double").try_cast("int"))
+        .when(has_type(value, "boolean"), (text == "true").cast("int"))
         .otherwise(as_int(text))
     )
 

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import parse_fields, strict_fields, text_of
+from tillflow.functions.documents import Steps, apply_steps, field_text, parse_fields
 from tillflow.functions.values import as_kind
 from tillflow.operators.relational import compute_once, first_per_key, last_per_key, union_all
 from tillflow.topics import EVENT_TOPICS, Kind, Topic
@@ -18,31 +18,25 @@ UNREADABLE_COLUMNS = ("event_id", "ingestion_date", "topic_name", "bad_fields",
 
 
 @cache
-def _reading_steps(topic: Topic) -> tuple[list[dict[str, Column]], list[Column]]:
-    """Groups of working columns, each built on those before it, and the results taken from them."""
-    payload, document = F.col("payload"), F.col("document")
+def _reading_steps(topic: Topic) -> tuple[Steps, list[Column]]:
+    """How to parse and type a topic's payloads, and the results to take from that."""
     numbers = [field.name for field in topic.fields if field.kind.json_type == "number"]
     others = [name for name in topic.field_names if name not in numbers]
-    text = {name: F.col(f"{name}_text") for name in topic.field_names}
-    steps = [
-        {"parsed": parse_fields(payload, as_text=others, as_variant=numbers)},
-        {"document": strict_fields(F.col("parsed"), payload)},
-        {f"{name}_text": text_of(document[name]) for name in topic.field_names},
-        {field.name: as_kind(text[field.name], field.kind) for field in topic.fields},
-    ]
+    steps = parse_fields(F.col("payload"), as_text=others, as_variant=numbers)
+    steps.append({field.name: as_kind(field_text(field.name), field.kind) for field in topic.fields})
 
     results, faults = [], {}
     for field in topic.fields:
-        value = F.col(field.name)
+        value, text = F.col(field.name), field_text(field.name)
         if field.kind is not Kind.TEXT:
-            given = text[field.name] != "" if field.may_be_empty else text[field.name].isNotNull()
+            given = text != "" if field.may_be_empty else text.isNotNull()
             faults[field.name] = F.when(given & value.isNull(), field.name)
         if field.default is not None:
             value = F.coalesce(value, F.lit(field.default)).alias(field.name)
         results.append(value)
 
     named_faults = F.concat_ws(",", *[faults[name] for name in sorted(faults)])
-    return steps, [*results, F.when(document.isNull(), "$").otherwise(named_faults).alias("bad_fields")]
+    return steps, [*results, F.when(F.isnull("document"), "$").otherwise(named_faults).alias("bad_fields")]
 
 
 def read_payloads(log: DataFrame, topic: Topic) -> DataFrame:
@@ -52,10 +46,7 @@ def read_payloads(log: DataFrame, topic: Topic) -> DataFrame:
     the fields whose values don't fit their type, or is ``$`` if the payload is no JSON object.
     """
     steps, results = _reading_steps(topic)
-    rows = log.where(F.col("topic_name") == topic.name)
-    for step in steps:
-        rows = rows.withColumns(step)
-    return compute_once(rows, log.columns, results)
+    return compute_once(apply_steps(log.where(F.col("topic_name") == topic.name), steps), log.columns, results)
 
 
 def is_readable() -> Column:

@@ -5,20 +5,30 @@ Nothing here keeps state or raises on bad input, so the same functions serve bat
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import TYPE_CODES, parse_fields, parse_value, strict_fields, text_of, type_code
+from tillflow.functions.documents import (
+    Steps,
+    apply_steps,
+    field_text,
+    has_type,
+    is_json,
+    is_surely_string,
+    parse_fields,
+    text_of,
+)
 from tillflow.functions.measures import LATE_AFTER, exceeds, micros_between
 from tillflow.functions.values import as_kind, is_whole
 from tillflow.operators.constraints import list_violations
 from tillflow.operators.relational import compute_once
-from tillflow.topics import EVENT_TOPICS, Field, Kind, Topic
+from tillflow.topics import ENVELOPE_FIELDS, EVENT_TOPICS, Field, Kind, Topic
 
 POSITION = ("topic", "partition_no", "msg_offset")
 ARRIVAL_TYPE = "struct<arrival_ts: timestamp, topic: string, partition_no: int, msg_offset: bigint>"
@@ -28,68 +38,67 @@ SCHEMA_RULES = ("object", "required", "type", "enum", "minimum")
 SCHEMA_FAILURE = "schema_validation"
 OTHER_FAILURE = "unexpected_error"
 
+# The fields whose text alone rarely settles their JSON type: numbers, booleans and those that may be left out.
+_VARIANT_FIELDS = {
+    field.name
+    for topic in EVENT_TOPICS
+    for field in topic.declared_fields
+    if field.kind.json_type != "string" or not (field.required or field.nullable)
+}
+
 
 def arrival() -> Column:
     """A message's place in arrival order. Copies of one message share it; different messages never do."""
     return F.struct("arrival_ts", *POSITION)
 
 
-def field_text(name: str) -> Column:
-    """The text of a field of a decoded message; null if the field is missing or JSON null."""
-    return F.col(f"{name}_text")
-
-
-def is_missing(name: str) -> Column:
-    """Whether a decoded message lacks the field altogether."""
-    return F.col(f"{name}_json").isNull()
-
-
-def has_type(name: str, *json_types: str) -> Column:
-    """Whether a field of a decoded message has one of the JSON types; null if the field is missing."""
-    return type_code(F.col(f"{name}_json")).isin(*[code for kind in json_types for code in TYPE_CODES[kind]])
-
-
 @cache
-def _decoding_steps(names: tuple[str, ...]) -> list[list[Column | str]]:
-    raw, message, document = F.col("msg_value").cast("string"), F.col("msg_text"), F.col("document")
-    parsed = F.when(F.col("is_utf8"), parse_fields(message, as_text=(), as_variant=names))
-    why_not = F.when(~F.col("is_utf8"), "utf8").when(parse_value(message).isNull(), "json").otherwise("object")
+def _decoding_steps(names: tuple[str, ...]) -> Steps:
+    raw, is_utf8, message = F.col("msg_value").cast("string"), F.col("is_utf8"), F.col("msg_text")
+    exact = [name for name in names if name in _VARIANT_FIELDS]
+    not_an_object = F.when(is_json(message), "object").otherwise("json")
     return [
-        [F.make_valid_utf8(raw).alias("msg_text"), F.is_valid_utf8(raw).alias("is_utf8")],
-        [message, "is_utf8", parsed.alias("parsed")],
-        [message, "is_utf8", strict_fields(F.col("parsed"), message).alias("document")],
-        [
-            message,
-            F.when(document.isNull(), why_not).alias("decode_error"),
-            *[document[name].alias(f"{name}_json") for name in names],
-            *[text_of(document[name]).alias(f"{name}_text") for name in names],
-        ],
+        {"is_utf8": F.is_valid_utf8(raw)},
+        {"msg_text": F.when(is_utf8, raw).otherwise(F.make_valid_utf8(raw))},
+        *parse_fields(message, as_text=[name for name in names if name not in exact], as_variant=exact),
+        {"decode_error": F.when(~is_utf8, "utf8").when(F.isnull("document"), not_an_object)},
     ]
 
 
-def decode(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Parse the named fields of each message for :func:`field_text`, :func:`has_type` and :func:`is_missing`.
+def decode(messages: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Parse the named fields of each message into ``document``, where numbers and booleans are variants.
 
-    ``msg_text`` is the whole value, bad bytes replaced. If that is no JSON object, ``decode_error`` is ``utf8``
+    ``msg_text`` is the whole value, bad bytes replaced. Unless it is a JSON object, ``decode_error`` is ``utf8``
     for invalid bytes, ``json`` for a missing or malformed value and ``object`` for JSON of another type.
     """
-    carried = _carried(messages)
-    for step in _decoding_steps(tuple(names)):
-        messages = messages.select(*carried, *step)
-    return messages
+    return apply_steps(messages, _decoding_steps(tuple(names)))
 
 
-def _carried(messages: DataFrame) -> list[str]:
-    return [name for name in messages.columns if name not in ("msg_key", "msg_value")]
+def _is_clearly_fine(field: Field) -> Column:
+    """A cheap test that only a valid field passes, and that nearly every valid field does."""
+    name, text = field.name, field_text(field.name)
+    fine = text.isin(*field.choices) if field.choices else F.col(name).isNotNull()
+    if field.may_be_empty:
+        fine |= text == ""
+    if field.minimum is not None:
+        fine &= text.try_cast("double") >= field.minimum
+    if name in _VARIANT_FIELDS:
+        value = F.col("document")[name]
+        fine &= has_type(value, field.kind.json_type)
+        return fine if field.required else value.isNull() | fine
+    if field.kind is Kind.TEXT and not field.choices:
+        fine = is_surely_string(text)
+    return fine if field.required else text.isNull() | fine
 
 
 def _violation(field: Field) -> Column:
     """``<field>:<rule>`` for the first rule that the field breaks, else null."""
     name, text = field.name, field_text(field.name)
-    broken = F.when(is_missing(name), f"{name}:required" if field.required else None)
+    value = F.try_variant_get("suspect", f"$.{name}", "variant")
+    broken = F.when(value.isNull(), f"{name}:required" if field.required else None)
     if field.nullable:
         broken = broken.when(text.isNull(), None)
-    broken = broken.when(~has_type(name, field.kind.json_type), f"{name}:type")
+    broken = broken.when(~has_type(value, field.kind.json_type), f"{name}:type")
     if field.kind is Kind.INT:
         broken = broken.when(~is_whole(text), f"{name}:type")
     if field.choices:
@@ -98,39 +107,42 @@ def _violation(field: Field) -> Column:
         broken = broken.when(text.try_cast("double") < field.minimum, f"{name}:minimum")
     if field.may_be_empty:
         broken = broken.when(text == "", None)
-    if field.kind is not Kind.TEXT:
-        broken = broken.when(F.col(name).isNull(), f"{name}:format")
-    return broken
+    return broken if field.kind is Kind.TEXT else broken.when(F.col(name).isNull(), f"{name}:format")
 
 
 @cache
-def _rules(topics: tuple[Topic, ...]) -> tuple[dict[str, Column], Column]:
-    """The typed fields and the violations of some topics. A field that they share is checked once."""
+def _checking_steps(topics: tuple[Topic, ...]) -> Steps:
+    """Type all fields, then parse in full and check rule by rule only the messages that aren't clearly fine."""
     topics_of = defaultdict(list)
     for topic in topics:
         for field in topic.declared_fields:
             topics_of[field].append(topic.name)
-    kinds = {field.name: field.kind for field in topics_of}
-    if any(kinds[field.name] is not field.kind for field in topics_of):
-        raise ValueError("Topics that are validated together must agree on the kind of each field name.")
 
-    typed = {name: as_kind(field_text(name), kind) for name, kind in kinds.items()}
+    def all_fine(fields: Sequence[Field]) -> Column:
+        return reduce(operator.and_, map(_is_clearly_fine, fields))
+
+    own_fine = F.coalesce(*[F.when(F.col("topic") == topic.name, all_fine(topic.fields)) for topic in topics])
+    is_settled = F.isnotnull("decode_error") | (all_fine(ENVELOPE_FIELDS) & own_fine)
     found = [F.when(F.col("topic").isin(*names), _violation(field)) for field, names in topics_of.items()]
     undecodable = F.concat(F.lit("$:"), "decode_error")
-    return typed, F.coalesce(undecodable, F.concat_ws(",", *found)).alias("violations")
+    return [
+        {field.name: as_kind(field_text(field.name), field.kind) for field in topics_of},
+        {"in_doubt": ~is_settled.eqNullSafe(True)},
+        {"suspect": F.when(F.col("in_doubt"), F.try_parse_json("msg_text"))},
+        {"violations": F.coalesce(undecodable, F.when(F.col("in_doubt"), F.concat_ws(",", *found)), F.lit(""))},
+    ]
 
 
 def validate(messages: DataFrame, topics: Sequence[Topic] = EVENT_TOPICS, fields: Sequence[str] = ()) -> DataFrame:
     """Check the messages of the given topics, and read their envelope and any further ``fields``, typed.
 
     ``violations`` lists ``<field>:<rule>`` pairs, joined by commas; it is empty for an accepted message.
-    ``given_id`` is the event id as it was sent, if it is a string.
     """
-    typed, violations = _rules(tuple(topics))
+    steps = _checking_steps(tuple(topics))
     subscribed = messages.where(F.col("topic").isin(*[topic.name for topic in topics]))
-    given_id = F.when(has_type("event_id", "string"), field_text("event_id")).alias("given_id")
-    results = [violations, given_id, "event_id", "event_timestamp", "schema_version", *fields]
-    return compute_once(decode(subscribed, typed).withColumns(typed), [*_carried(messages), "msg_text"], results)
+    carried = [name for name in messages.columns if name not in ("msg_key", "msg_value")]
+    results = ["violations", "event_id", "event_timestamp", "schema_version", *fields]
+    return compute_once(apply_steps(decode(subscribed, names=steps[0]), steps), [*carried, "msg_text"], results)
 
 
 def is_accepted() -> Column:
@@ -172,12 +184,13 @@ def dead_letters(validated: DataFrame) -> DataFrame:
     breaks_schema = against_schema.isNotNull()
     failure_class = F.when(breaks_schema, SCHEMA_FAILURE).otherwise(OTHER_FAILURE)
     cause = F.coalesce(against_schema, F.substring_index("violations", ",", 1))
+    given_id = F.try_variant_get(F.try_parse_json("msg_text"), "$.event_id", "variant")
     raw = F.to_json(F.struct(F.col("msg_text").alias("raw")), {"ignoreNullFields": "false"})
     return validated.where(~is_accepted()).select(
         F.col("topic").alias("source_topic"),
         "partition_no",
         "msg_offset",
-        F.when(breaks_schema, F.col("given_id")).alias("event_id"),
+        F.when(breaks_schema & has_type(given_id, "string"), text_of(given_id)).alias("event_id"),
         F.col("arrival_ts").alias("event_timestamp"),
         failure_class.alias("failure_class"),
         F.concat_ws(":", failure_class, cause).alias("failure_reason"),

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import TYPE_CODES, members, parse_value, text_of, type_code
+from tillflow.functions.documents import apply_steps, has_type, parse_members, text_of
 from tillflow.functions.values import is_number, trimmed_ascii_upper
 from tillflow.operators.relational import last_per_key
 from tillflow.operators.validation import is_accepted, validate
@@ -22,7 +22,7 @@ def _repaired_value(name: Column, value: Column) -> Column:
 
     def is_declared_with(trait: Callable[[Field], object]) -> Column:
         chosen = [f"{topic.name}/{field.name}" for topic in EVENT_TOPICS for field in topic.fields if trait(field)]
-        return F.concat_ws("/", "source_topic", name).isin(*chosen) & type_code(value).isin(*TYPE_CODES["string"])
+        return F.concat_ws("/", "source_topic", name).isin(*chosen) & has_type(value, "string")
 
     text = text_of(value)
     listed = trimmed_ascii_upper(text)
@@ -42,7 +42,7 @@ def repair(letters: DataFrame) -> DataFrame:
     document, repairs = F.col("document"), F.col("repairs")
     mended = F.to_json(F.transform_values(document, lambda name, value: F.coalesce(repairs[name], value)))
     return (
-        letters.withColumn("document", members(parse_value(F.col("payload"))))
+        apply_steps(letters, parse_members(F.col("payload")))
         .withColumn("repairs", F.map_filter(F.transform_values(document, _repaired_value), lambda _, new: new.isNotNull()))
         .select(
             *letters.columns,

@@ -1,3 +1,3 @@
 -- The staging model of shipping_events.
 -- uses: staged_shipping
-SELECT * EXCLUDE (ingestion_date) FROM staged_shipping
+SELECT event_id, * EXCLUDE (event_id, ingestion_date) FROM staged_shipping

@@ -1,3 +1,3 @@
 -- The staging model of users_events.
 -- uses: staged_users
-SELECT * EXCLUDE (ingestion_date) FROM staged_users
+SELECT event_id, * EXCLUDE (event_id, ingestion_date) FROM staged_users

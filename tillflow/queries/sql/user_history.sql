@@ -12,7 +12,7 @@ WITH instants AS (
     QUALIFY json_array(email, full_name, city, country, is_active)::VARCHAR IS DISTINCT FROM
         lag(json_array(email, full_name, city, country, is_active)::VARCHAR) OVER (PARTITION BY user_id ORDER BY valid_from)
 )
-SELECT *, (row_number() OVER history)::INTEGER AS version_no, lead(valid_from) OVER history AS valid_to,
-       valid_to IS NULL AS is_current
+SELECT user_id, (row_number() OVER history)::INTEGER AS version_no, * EXCLUDE (user_id),
+       lead(valid_from) OVER history AS valid_to, valid_to IS NULL AS is_current
 FROM changes
 WINDOW history AS (PARTITION BY user_id ORDER BY valid_from)

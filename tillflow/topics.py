@@ -34,6 +34,7 @@ class Field:
 
     ``required``, ``nullable``, ``choices`` and ``minimum`` are enforced at ingestion. ``default`` stands in
     for a missing or null value at staging. With ``may_be_empty`` an empty string means "not known yet".
+    A name must have the same kind in every topic.
     """
 
     name: str
