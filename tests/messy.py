@@ -113,7 +113,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "topic_messages": _messages(chance, log),
         "dead_letters": _letters(chance),
         "stored_users": [
-            {"user_sk": 7**number, "user_id": f"USR-{3 * number}", "email": "old@shop.example", "full_name": "Old"} | audit
+            {"user_sk": 7**number, "user_id": f"USR-{3 * number}", "email": "old@shop.example", "full_name": "Old"}
+            | audit
             for number in range(14)
         ],
         "stored_products": [

@@ -22,7 +22,8 @@ def export(request):
 
 
 def test_active_buyers(spark, export):
-    sql = "SELECT event_timestamp::DATE AS day, list(user_id) AS users FROM staged_orders WHERE user_id IS NOT NULL GROUP BY 1"
+    sql = """SELECT event_timestamp::DATE AS day, list(user_id) AS users
+        FROM staged_orders WHERE user_id IS NOT NULL GROUP BY day"""
     users = {row["day"]: row["users"] for row in export.select(sql, "staged_orders")}
 
     def exactly(last, span):

@@ -92,6 +92,20 @@ def test_a_sku_stays_with_its_stored_owner_until_that_gives_it_up(spark, lake):
     assert load(log, at(4)) == ([("A", "Y"), ("B", "X")], [])
 
 
+def test_settled_rows_are_not_read_again_but_recent_ones_can_still_be_corrected(spark, lake):
+    def load(rows, clock, settled_before):
+        (done,) = load_clean_tables(log_frame(spark, rows), lake, clock, topics=[USERS], settled_before=settled_before)
+        return values(done.rows, "city", "load_action")
+
+    settled = [log_row(USERS, at(1), city="Settled"), log_row(USERS, at(1), is_active="maybe")]
+    recent = {"landed": at(2.1), "event_id": uuid(1), "city": "Recent"}
+    assert load([*settled, log_row(USERS, at(2), **recent)], at(2.2), at(2)) == [("Recent", "inserted")]
+    assert load([log_row(USERS, at(0), **recent)], at(2.3), at(2)) == [("Settled", "updated")]
+    assert load([log_row(USERS, at(1.5), **recent)], at(3.1), at(3)) == [("Recent", "updated")]
+    assert load([], at(3.2), None) == [("Recent", "updated")]
+    assert quarantine_table(lake, "users_clean_unreadable").read().count() == 1
+
+
 def test_loads_that_are_stopped_and_retried_agree_with_a_refresh(spark, lake):
     log, clock = log_frame(spark, CONSISTENT), at(2.9)
     with stopped_before_writing("clean.payments_clean"):
@@ -104,7 +118,8 @@ def test_loads_that_are_stopped_and_retried_agree_with_a_refresh(spark, lake):
     report = values(load_report(load_star(lake, lake, clock, strict=True)))
     assert report == values(load_report(load_star(lake, lake, clock))) and ("fact_payments", 2, 0, 0, 2) in report
     assert values(star_table(lake, USERS).read(), "user_sk") == keys
-    assert values(kpi_table(lake).read(), "metric_name", "metric_value") == [("daily_orders", 1), ("daily_revenue", 100)]
+    kpis = values(kpi_table(lake).read(), "metric_name", "metric_value")
+    assert kpis == [("daily_orders", 1), ("daily_revenue", 100)]
     assert reconcile_stars(preview_star(log, clock), lake).collect() == []
     assert extend_calendar(lake, at(3.9)).rows.count() == 732
 
@@ -114,7 +129,8 @@ def test_one_orphan_stops_all_strict_fact_loads(spark, lake):
     load_clean_tables(log_frame(spark, [*CONSISTENT, orphan]), lake, at(5))
     with pytest.raises(LoadRefused) as refusal:
         load_star(lake, lake, at(5), strict=True)
-    assert values(refusal.value.refused["fact_shipping"], "shipment_id", "violations") == [("SHP-9", "order_id:foreign_key")]
+    refused = refusal.value.refused["fact_shipping"]
+    assert values(refused, "shipment_id", "violations") == [("SHP-9", "order_id:foreign_key")]
     assert not any(star_table(lake, topic).exists() for topic in (ORDERS, PAYMENTS, SHIPPING))
 
 
@@ -154,7 +170,7 @@ def test_catching_up_equals_a_full_rebuild(spark, lake):
     ]
     orders, incoming = CurrentState(lake, ORDERS), log_rows(validate(message_frame(spark, corrections)))
     orders.rebuild(scan_log(lake))
-    changed = changed_log_rows(scan_log(lake), log_table(lake).upsert(incoming, "corrections"))
+    changed = changed_log_rows(scan_log(lake), log_table(lake).upsert(incoming, "corrections"), ORDERS)
 
     with stopped_before_writing("current.orders"):
         orders.catch_up(changed, "corrections")
@@ -171,7 +187,7 @@ def test_replayed_letters_land_and_the_rest_are_kept(spark, lake, tmp_path):
         document(PAYMENTS, event_id=uuid(2), amount="twelve"),
         document(PAYMENTS, event_id=uuid(3).upper(), amount="1"),
     ]
-    envelope = {"event_timestamp": at(2), "source_topic": PAYMENTS.name, "failure_reason": "schema_validation:amount:type"}
+    envelope = {"event_timestamp": at(2), "source_topic": PAYMENTS.name, "failure_reason": "schema_validation:"}
     letters = frame(spark, "dead_letters", [envelope | {"payload": payload} for payload in payloads])
     broker, log = FolderBroker(str(tmp_path / "topics")), log_frame(spark, [log_row(PAYMENTS, event_id=uuid(3))])
 

@@ -39,10 +39,9 @@ def log(spark, export):
 
 def area_under_curve(scores: dict[str, float], export) -> float:
     labels = export.select("SELECT payment_id, bool_or(is_fraud) AS is_fraud FROM payment_reviews GROUP BY 1")
-    frauds, honest = (
-        np.array([scores[row["payment_id"]] for row in labels if row["is_fraud"] is label and row["payment_id"] in scores])
-        for label in (True, False)
-    )
+    scored = [row for row in labels if row["payment_id"] in scores]
+    frauds = np.array([scores[row["payment_id"]] for row in scored if row["is_fraud"] is True])
+    honest = np.array([scores[row["payment_id"]] for row in scored if row["is_fraud"] is False])
     return float(np.mean((np.sign(frauds[:, None] - honest) + 1) / 2))
 
 
@@ -85,7 +84,8 @@ def test_delivery_times(lake, export, log, has_signal):
         span = row["delivered_timestamp"] and (row["delivered_timestamp"] - row["shipped_timestamp"]).total_seconds()
         return None if span is None or span < 0 else span / 3600
 
-    shipped = [row for row in export.result("silver_shipping") if None not in (row["shipment_id"], row["shipped_timestamp"])]
+    shipments = export.result("silver_shipping")
+    shipped = [row for row in shipments if None not in (row["shipment_id"], row["shipped_timestamp"])]
     rows = records(delivery.train_and_predict(log, lake, CUTOFF))
     expected = {row["shipment_id"]: hours(row) for row in shipped if row["shipped_timestamp"] >= CUTOFF}
     assert {row["shipment_id"]: row["actual_hours"] for row in rows} == pytest.approx(expected)
@@ -102,9 +102,11 @@ def test_delivery_times(lake, export, log, has_signal):
 
 
 def test_demand_forecast(lake, export, log, has_signal):
-    sql = """SELECT coalesce(category, 'Unknown') AS category, first_orders.event_timestamp::DATE - DATE '2024-02-19' AS day,
-        sum(quantity)::BIGINT AS units FROM first_orders LEFT JOIN silver_products USING (product_id) GROUP BY ALL"""
-    units = {(row["category"], row["day"]): row["units"] for row in export.select(sql, "first_orders", "silver_products")}
+    sql = """SELECT coalesce(category, 'Unknown') AS category,
+        first_orders.event_timestamp::DATE - DATE '2024-02-19' AS day, sum(quantity)::BIGINT AS units
+        FROM first_orders LEFT JOIN silver_products USING (product_id) GROUP BY ALL"""
+    ordered = export.select(sql, "first_orders", "silver_products")
+    units = {(row["category"], row["day"]): row["units"] for row in ordered}
     cells = {(category, ahead) for category, day in units if day < 0 for ahead in range(7)}
 
     rows = records(demand.forecast_demand(log, lake, LAST_FULL_WEEK))
@@ -142,7 +144,8 @@ def test_recommendations_equal_scoring_every_product(lake, export, log, has_sign
     for row in export.result("fact_orders"):
         if row["user_id"] != "USR-0000":
             (owned if row["order_date"] < CUTOFF.date() else later)[row["user_id"]].add(row["product_id"])
-    known = {row["product_id"]: row["category"] for row in export.result("silver_products") if row["category"] is not None}
+    catalog = export.result("silver_products")
+    known = {row["product_id"]: row["category"] for row in catalog if row["category"] is not None}
     buyers = Counter(product for products in owned.values() for product in products)
     category = {product: known.get(product, "Unknown") for product in buyers}
     in_category, pairs = Counter(category[product] for product in buyers.elements()), buyers.total()

@@ -30,7 +30,8 @@ def test_running_columns_carry_across_slices(spark, many_slices):
     chance = random.Random(3)
     keys = [chance.choice(["hot", "hot", None, f"k{chance.randrange(30)}"]) for _ in range(900)]
     amounts = [chance.randrange(-5, 9) if chance.random() < 0.01 else None for _ in keys]
-    sliced = sequences.slice_in_order(table(spark, key=keys, position=range(900), amount=amounts), ["key"], ["position"])
+    given = table(spark, key=keys, position=range(900), amount=amounts)
+    sliced = sequences.slice_in_order(given, ["key"], ["position"])
     rows = records(
         sequences.with_running(
             sliced,
@@ -60,7 +61,8 @@ def test_rank_has_no_gaps_even_if_most_rows_tie(spark, many_slices):
 
 def test_ids_are_unique_and_independent_of_partitioning(spark):
     one, other = (
-        dict(assign_ids(spark.range(20_000, numPartitions=count), "sk", ["id"], above=2**40).collect()) for count in (1, 7)
+        dict(assign_ids(spark.range(20_000, numPartitions=count), "sk", ["id"], above=2**40).collect())
+        for count in (1, 7)
     )
     assert one == other and len(set(one.values())) == 20_000 and min(one.values()) > 2**40
 
@@ -110,7 +112,8 @@ def test_each_kind_of_check_counts_its_own_kind_of_failure(spark):
         Check("child", "id", "relationships", parent="parent"),
         Check("parent", "id", "accepted_values", values=("b", "c")),
     ]
-    report = {(row.model_name, row.check_name): row for row in checks.run_suite(dict(child=child, parent=parent), suite).collect()}
+    rows = checks.run_suite({"child": child, "parent": parent}, suite).collect()
+    report = {(row.model_name, row.check_name): row for row in rows}
     assert [report[check.model, check.name].failures for check in suite] == [2, 1, 1, 3, 0]
     assert [report[check.model, check.name].should_error for check in suite] == [True] * 4 + [False]
 

@@ -50,7 +50,7 @@ def test_each_topic_is_scanned_and_parsed_once_and_nothing_is_broadcast(spark, s
 
 def test_latest_state_is_reduced_before_the_shuffle(spark, sample):
     plan = final_plan(warehouse.silver_orders(spark, sample.data_dir))
-    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max_by")
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max")
 
 
 def test_a_join_splits_the_children_of_a_hot_parent(spark, settings, nothing_is_small):
@@ -68,5 +68,6 @@ def test_a_join_splits_the_children_of_a_hot_parent(spark, settings, nothing_is_
 
 def test_a_scan_of_one_topics_day_prunes_partitions(spark, lake, messy, nothing_is_small):
     log_table(lake).seed(read_log(spark, messy.data_dir))
-    filters = re.search(r"PartitionFilters: \[(.*?)\]", final_plan(scan_log(lake, "orders_events", date(2024, 1, 3))))[1]
+    plan = final_plan(scan_log(lake, "orders_events", date(2024, 1, 3)))
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
     assert "= orders_events" in filters and "= 2024-01-03" in filters

@@ -65,7 +65,8 @@ def test_dead_letters_say_what_was_sent_and_why_it_failed(spark, export):
     letters = run("dead_letter_routing", spark, export)
     assert_same_rows(letters, export.result("rejected_messages"), ignore=("failure_reason", "payload"))
 
-    sent = {(row["topic"], row["partition_no"], row["msg_offset"]): row["msg_value"] for row in export.result("messages")}
+    messages = export.result("messages")
+    sent = {(row["topic"], row["partition_no"], row["msg_offset"]): row["msg_value"] for row in messages}
     violations = {tuple(row.values()) for row in export.result("contract_violations")}
     for letter in letters:
         position = (letter["source_topic"], letter["partition_no"], letter["msg_offset"])

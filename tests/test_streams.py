@@ -13,10 +13,14 @@ from tests.faults import stopped_before_writing
 from tests.messy import messy_tables
 from tests.oracle import assert_same_rows, records
 from tillflow.operators.arrivals import ARRIVAL_COLUMNS
+from tillflow.operators.star import silver
+from tillflow.plans.catch_up import CurrentState
 from tillflow.sources.brokers import FolderBroker, KafkaBroker, from_kafka_records, stream_parquet
 from tillflow.sources.bronze import dead_letter_table, late_event_table, log_table, scan_log
 from tillflow.sources.exports import LOG_SCHEMA, MESSAGE_SCHEMA, read_export, read_log
-from tillflow.streaming import alerts, ingest, live_revenue, monitor, order_state, payment_match, positions, velocity
+from tillflow.streaming import alerts, ingest, live_revenue, monitor, order_state, positions
+from tillflow.streaming.payment_match import match_table, start_payment_match
+from tillflow.streaming.velocity import start_velocity_alerts, velocity_alert_table
 from tillflow.topics import EVENT_TOPIC_NAMES, INVENTORY, ORDERS, PAYMENTS
 
 
@@ -48,14 +52,20 @@ def test_ingestion_resumes(spark, lake, messy, interrupted):
     assert_same_rows(records(late_event_table(lake).read()), late)
 
 
+def test_ingestion_keeps_current_orders_equal_to_a_rebuild(spark, lake, messy, interrupted):
+    log_table(lake).seed(read_log(spark, messy.data_dir))
+    interrupted(lambda path: ingest.start_ingestion(FolderBroker(path), lake, keep_current=[ORDERS]), "current.orders")
+    assert_same_rows(records(CurrentState(lake, ORDERS).read()), records(silver(scan_log(lake), ORDERS)))
+
+
 @pytest.mark.parametrize(
     ("start", "table", "fragile_table", "statement"),
     [
         (alerts.start_fraud_alerts, alerts.fraud_alert_table, "quarantine.skipped_by_fraud_alerts", "fraud_alerts"),
         (alerts.start_stock_alerts, alerts.stock_alert_table, "bronze.inventory_alerts", "stock_alerts"),
         (live_revenue.start_live_revenue, live_revenue.revenue_table, "state.payments", "live_revenue_stream"),
-        (payment_match.start_payment_match, payment_match.match_table, "live.payment_matches", "order_payment_match_stream"),
-        (velocity.start_velocity_alerts, velocity.velocity_alert_table, "live.velocity_alerts", "payment_velocity_stream"),
+        (start_payment_match, match_table, "live.payment_matches", "order_payment_match_stream"),
+        (start_velocity_alerts, velocity_alert_table, "live.velocity_alerts", "payment_velocity_stream"),
     ],
     ids=["fraud", "stock", "revenue", "match", "velocity"],
 )
@@ -85,10 +95,13 @@ def test_position_tracking_resumes(lake, messy, interrupted):
 def test_monitor_resumes(spark, lake, messy, interrupted):
     letters = read_export(spark, messy.data_dir, "dead_letters")
     revenue = sum(row["revenue"] for row in messy.result("daily_revenue"))
-    interrupted(
-        lambda path: monitor.start_monitor(FolderBroker(path), lake, lambda: letters, lambda: revenue), "monitoring.metrics"
-    )
-    assert_same_rows(records(monitor.metric_table(lake).read()), messy.result("minute_readings"), ("metric_id", "created_at"))
+
+    def start(path):
+        return monitor.start_monitor(FolderBroker(path), lake, lambda: letters, lambda: revenue)
+
+    interrupted(start, "monitoring.metrics")
+    readings = records(monitor.metric_table(lake).read())
+    assert_same_rows(readings, messy.result("minute_readings"), ignore=("metric_id", "created_at"))
 
 
 def test_a_running_monitor_holds_back_the_open_minute_and_fills_idle_ones(spark, lake, tmp_path):
@@ -127,7 +140,8 @@ def test_an_alert_keeps_its_id_and_first_values(lake, tmp_path):
     assert (fraud.alert_id, fraud.amount, fraud.risk_score) == (first_fraud.alert_id, 1000, 90)
     assert (stock.alert_id, stock.stock_level) == (first_stock.alert_id, 3)
     assert stock.alert_message == "Low stock detected for PRD-1: 10"
-    assert [row.skip_reason for row in alerts.skipped_message_table(lake, "fraud_alerts").read().collect()] == ["amount"]
+    skipped = alerts.skipped_message_table(lake, "fraud_alerts").read()
+    assert [row.skip_reason for row in skipped.collect()] == ["amount"]
 
 
 def test_rejects_can_be_announced_on_the_dead_letter_topic(spark, lake, tmp_path):

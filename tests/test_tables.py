@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.relational import literal_rows
+from tillflow.sources.folders import Folder
 
 SCHEMA = "day int, id string, value int"
 
@@ -21,6 +22,15 @@ def contents(table):
     return sorted(map(tuple, table.read().collect()), key=repr)
 
 
+def test_folders_list_their_entries(spark, tmp_path):
+    root = tmp_path / "odd, name}"
+    for name in ("b=2", "a, b", "c}"):
+        (root / name).mkdir(parents=True)
+    folder = Folder(spark, str(root))
+    assert folder.names() == ["a, b", "b=2", "c}"]
+    assert folder.names("b=2") == folder.names("absent") == []
+
+
 def test_a_new_table_is_empty_with_its_declared_schema(lake):
     table = lake.table("test.new", SCHEMA)
     assert not table.exists() and contents(table) == []
@@ -32,7 +42,8 @@ def test_a_new_table_is_empty_with_its_declared_schema(lake):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, lake, rows):
     table = lake.table("test.atomic", SCHEMA)
     table.replace(rows((1, "a", 1)))
-    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("made-up failure")).otherwise(0).alias("day"))
+    day = F.when(F.col("id") == 7, F.raise_error("made-up failure")).otherwise(0)
+    failing = spark.range(8).select(day.alias("day"))
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(failing, "second")
     assert contents(table) == [(1, "a", 1)] and table.written_by("second") is None
@@ -73,6 +84,7 @@ def test_compaction_rewrites_only_the_partitions_that_changed(lake, rows):
         table.upsert(rows((2, label, 1)), label)
     table.compact()
 
-    sources = {(path.parent.parent.name.split("-")[1], path.parent.name) for path in map(Path, table.read().inputFiles())}
+    folders = [Path(file).parent for file in table.read().inputFiles()]
+    sources = {(folder.parent.name.split("-")[1], folder.name) for folder in folders}
     assert sources == {("full", "day=1"), ("partitions", "day=2")}
     assert [folder.rsplit("-", 1)[1] for folder in table.superseded()] == ["first"]

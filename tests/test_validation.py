@@ -35,8 +35,10 @@ def test_each_field_reports_the_first_rule_it_breaks(spark):
         (message(ORDERS, quantity=2**31), "quantity:format"),
         (message(ORDERS, order_id=7, currency="usd"), "order_id:type,currency:enum"),
         (message(ORDERS, order_id="7", user_id="[1]", product_id='"Infinity"'), ""),
-        (message(ORDERS, order_id=Raw("-1e400"), user_id=[1], product_id=False), "user_id:type,product_id:type,order_id:type"),
-        (message(SHIPPING, estimated_delivery_date=None, shipped_timestamp=7), "estimated_delivery_date:type,shipped_timestamp:type"),
+        (message(ORDERS, order_id=Raw("-1e400")), "order_id:type"),
+        (message(ORDERS, user_id=[1], product_id=False), "user_id:type,product_id:type"),
+        (message(SHIPPING, estimated_delivery_date=None), "estimated_delivery_date:type"),
+        (message(SHIPPING, shipped_timestamp=7), "shipped_timestamp:type"),
         (message(PAYMENTS, amount=-0.001), "amount:minimum"),
         (message(PAYMENTS, amount=1e10), "amount:format"),
         (message(PAYMENTS, amount=Raw("1e400")), "amount:format"),
@@ -95,7 +97,8 @@ def test_the_newest_readable_event_wins_whole(spark):
         ],
     )
     entities, faulty = staging.split_sifted(staging.sift(log, USERS))
-    assert [row.city for row in staging.current(log, USERS).collect()] == [row.city for row in entities.collect()] == [None]
+    assert [row.city for row in staging.current(log, USERS).collect()] == [None]
+    assert [row.city for row in entities.collect()] == [None]
     assert faulty.collect() == staging.unreadable(log, (USERS,)).collect()
 
 

@@ -45,7 +45,8 @@ CASES = {
         "2024-01-01 10:00:00": datetime(2024, 1, 1, 10),
         "2024-01-01T23:30:00.1234569-05:00": datetime(2024, 1, 2, 4, 30, 0, 123456),
         "2024-01-01T00:00:00.5Z": datetime(2024, 1, 1, 0, 0, 0, 500000),
-        **dict.fromkeys(["2024", "now", "2024-01-01T24:00:00", "2024-01-01T10:00", "2024-01-01T10:00:60", "2024-01-01Z"]),
+        **dict.fromkeys(["2024", "now", "2024-01-01Z"]),
+        **dict.fromkeys(["2024-01-01T24:00:00", "2024-01-01T10:00", "2024-01-01T10:00:60"]),
     },
     values.as_uuid: {
         "ABCDEF00-0000-4000-8000-000000000001": "abcdef00-0000-4000-8000-000000000001",

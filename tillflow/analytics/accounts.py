@@ -46,11 +46,13 @@ def linked_accounts(log: DataFrame) -> DataFrame:
         _payers_and_owners(current(log, PAYMENTS, "order_id", "user_id"), booked(orders)),
         orders.withColumns({"node": _account("user_id"), "neighbour": F.lit(None)}),
     ]
-    links = materialize(union_all(rows.select("node", "neighbour") for rows in sources).dropna(subset="node").distinct())
+    mentions = union_all(rows.select("node", "neighbour") for rows in sources)
+    links = materialize(mentions.dropna(subset="node").distinct())
 
     components = materialize(connected_components(links))
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = links.select("node").distinct().join(join_parent(components, groups, "component", "inner"), "node", "left")
+    members = join_parent(components, groups, "component", "inner")
+    grouped = links.select("node").distinct().join(members, "node", "left")
     return grouped.select(
         F.col("node").alias("user_id"),
         F.coalesce("group_id", "node").alias("group_id"),

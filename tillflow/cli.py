@@ -23,7 +23,7 @@ from tillflow.plans.clean_load import load_clean_tables
 from tillflow.plans.end_to_end import layer_counts, run_end_to_end
 from tillflow.plans.importing import IMPORTABLE, import_tables
 from tillflow.plans.loads import load_report
-from tillflow.plans.quality import ChecksFailed, check_warehouse, require_passing
+from tillflow.plans.quality import ChecksFailed, check_freshness, check_warehouse, require_passing
 from tillflow.plans.refresh import published_models, refresh_warehouse
 from tillflow.plans.replay import replay_dead_letters
 from tillflow.plans.star_load import load_star
@@ -36,12 +36,14 @@ from tillflow.streaming.live_revenue import start_live_revenue
 from tillflow.streaming.monitor import start_monitor
 from tillflow.streaming.payment_match import start_payment_match
 from tillflow.streaming.velocity import start_velocity_alerts
+from tillflow.topics import WAREHOUSE_TOPICS
 
 Arguments = argparse.Namespace
 Option = Callable[[argparse.ArgumentParser], object]
 Handler = Callable[[Lake, Arguments], None]
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
+_ENTITIES = {topic.entity: topic for topic in WAREHOUSE_TOPICS}
 
 
 def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
@@ -110,11 +112,13 @@ def _publish(lake: Lake, args: Arguments) -> None:
     _broker_options,
     _EVERY,
     _option("--announce-rejects", "also send rejects to the dead-letter topic", action="store_true"),
+    _option("--keep-current", "entities to catch up with each batch", nargs="+", choices=_ENTITIES, default=()),
 )
 def _ingest(lake: Lake, args: Arguments) -> None:
     """Validate the event topics, fill the raw log and dead-letter the rest."""
-    broker = _broker(args)
-    start_ingestion(broker, lake, args.every, announce_to=broker if args.announce_rejects else None).awaitTermination()
+    broker, topics = _broker(args), [_ENTITIES[name] for name in args.keep_current]
+    announce_to = broker if args.announce_rejects else None
+    start_ingestion(broker, lake, args.every, announce_to=announce_to, keep_current=topics).awaitTermination()
     log_table(lake).compact()
 
 
@@ -151,14 +155,18 @@ def _monitor(lake: Lake, args: Arguments) -> None:
     """Record throughput, shortfall, failures and revenue for every minute."""
 
     def revenue() -> Decimal:
-        payments = lake.table("gold.fact_payments")
-        return metrics.total_revenue(payments.read()) if payments.exists() else Decimal(0)
+        mart = lake.table("gold.daily_revenue")
+        return metrics.total_revenue(mart.read()) if mart.exists() else Decimal(0)
 
     letters = dead_letter_table(lake).read
     start_monitor(_broker(args), lake, letters, revenue, args.target_rate, args.since, args.every).awaitTermination()
 
 
-_LIVE_TABLES = {"revenue": start_live_revenue, "payment-matches": start_payment_match, "velocity": start_velocity_alerts}
+_LIVE_TABLES = {
+    "revenue": start_live_revenue,
+    "payment-matches": start_payment_match,
+    "velocity": start_velocity_alerts,
+}
 
 
 @_command("live", _option("table", "which one to keep", choices=_LIVE_TABLES), _broker_options, _EVERY)
@@ -167,10 +175,16 @@ def _live(lake: Lake, args: Arguments) -> None:
     _LIVE_TABLES[args.table](_broker(args), lake, every=args.every).awaitTermination()
 
 
-@_command("load-clean", _CLOCK, _STRICT)
+@_command(
+    "load-clean",
+    _CLOCK,
+    _STRICT,
+    _option("--settled-before", "a midnight that ingestion has passed; later runs skip earlier rows", type=_moment),
+)
 def _load_clean(lake: Lake, args: Arguments) -> None:
     """Upsert the latest state of every entity into the clean tables."""
-    _show(load_report(load_clean_tables(scan_log(lake), lake, args.clock, args.strict)))
+    loads = load_clean_tables(scan_log(lake), lake, args.clock, args.strict, settled_before=args.settled_before)
+    _show(load_report(loads))
 
 
 @_command("load-star", _CLOCK, _STRICT)
@@ -201,7 +215,7 @@ def _test(lake: Lake, args: Arguments) -> None:
 )
 def _freshness(lake: Lake, args: Arguments) -> None:
     """Tell whether the raw log is still being loaded."""
-    result = checks.source_freshness(scan_log(lake), [args.clock], args.warn_after, args.error_after).first()
+    result = check_freshness(lake, args.clock, args.warn_after, args.error_after)
     finding = "the log is empty" if result.age_seconds is None else f"the newest row is {result.age_seconds} s old"
     if result.status == "error":
         raise ChecksFailed(finding)

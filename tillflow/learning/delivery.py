@@ -52,7 +52,7 @@ def _traits() -> list[Column]:
 
 @dataclass(frozen=True)
 class DeliveryModel:
-    """Effects on ln(1 + hours) by trait, such as ``carrier=DHL``. Rare and unseen traits have none."""
+    """Effects on ln(1 + hours) by trait, such as ``country=DE``. Rare and unseen traits have none."""
 
     intercept: float = 0.0
     effects: dict[str, float] = field(default_factory=dict)
@@ -62,7 +62,8 @@ class DeliveryModel:
     def fit(cls, delivered: DataFrame) -> DeliveryModel:
         """Learn from shipments in context whose ``actual_hours`` are known."""
         examples = delivered.select(F.array(*_traits()).alias("traits"), F.log1p("actual_hours").alias("label"))
-        count, mean, median = examples.agg(F.count("*"), F.avg("label"), F.expm1(F.percentile_approx("label", 0.5))).first()
+        summary = examples.agg(F.count("*"), F.avg("label"), F.expm1(F.percentile_approx("label", 0.5)))
+        count, mean, median = summary.first()
         frequency = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
         common = frequency.where(F.col("count") >= max(_MIN_EXAMPLES, _MIN_SHARE * count))
         traits = sorted(row.trait for row in common.collect())

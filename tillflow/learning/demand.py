@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.learning.store import save_model
@@ -27,7 +27,9 @@ HISTORY_DAYS = 84
 _HALF_LIFE_DAYS = 21
 # A day with more than this many times the median units, or less than the median divided by it, is exceptional.
 _EXCEPTIONAL = 2.5
+# In learning, an order counts for no more units than this quantile of all quantities, or than the fixed bound.
 _BULK_QUANTILE = 0.995
+_ALWAYS_BULK = 10_000
 
 
 def fit_shop_demand(totals: dict[int, float]) -> tuple[list[int], list[float]]:
@@ -50,37 +52,51 @@ def fit_shop_demand(totals: dict[int, float]) -> tuple[list[int], list[float]]:
     return ordinary, np.exp(design(np.arange(HORIZON_DAYS)) @ effects).tolist()
 
 
+def _order_counts(log: DataFrame, start: date) -> DataFrame:
+    """How many ``orders`` there were of each ``category``, ``day`` and ``quantity``. Day 0 is ``start``."""
+    orders = original(log, ORDERS, "product_id", "event_timestamp", "quantity")
+    day = F.datediff("event_timestamp", F.lit(start)).alias("day")
+    per_product = orders.groupBy("product_id", day, "quantity").count()
+    return (
+        join_parent(per_product, current(log, PRODUCTS, "category"), "product_id", "left")
+        .fillna({"category": UNKNOWN})
+        .groupBy("category", "day", "quantity")
+        .agg(F.sum("count").alias("orders"))
+    )
+
+
+def _quantity_up_to(limit: float) -> Column:
+    return F.greatest(F.least("quantity", F.lit(limit)), F.lit(0))
+
+
 def forecast_demand(log: DataFrame, lake: Lake, start: date) -> DataFrame:
     """Forecast the week from ``start`` from earlier orders only, next to the units actually ordered so far.
 
     The summed absolute error is saved beside that of repeating the week before.
     """
-    orders = original(log, ORDERS, "product_id", "event_timestamp", "quantity")
-    day, quantity, count = F.col("day"), F.col("quantity"), F.col("count")
-    per_product = orders.groupBy("product_id", F.datediff("event_timestamp", F.lit(start)).alias("day"), quantity).count()
-    categorized = join_parent(per_product, current(log, PRODUCTS, "category"), "product_id", "left")
-    cells = categorized.fillna({"category": UNKNOWN}).groupBy("category", day, quantity).agg(F.sum(count).alias("count"))
-    cells = materialize(cells)
-
-    history = cells.where(day.between(-HISTORY_DAYS, -1))
-    bulk = history.agg(F.percentile(F.least(quantity, F.lit(10_000)), _BULK_QUANTILE, count)).first()[0] or 0
-    usual_units = F.greatest(F.least(quantity, F.lit(bulk)), F.lit(0)) * count
+    counts = materialize(_order_counts(log, start))
+    day, orders = F.col("day"), F.col("orders")
+
+    history = counts.where(day.between(-HISTORY_DAYS, -1))
+    bulk = history.agg(F.percentile(_quantity_up_to(_ALWAYS_BULK), _BULK_QUANTILE, orders)).first()[0] or 0
+    usual_units = _quantity_up_to(bulk) * orders
     ordinary_days, shop_forecast = fit_shop_demand(dict(history.groupBy(day).agg(F.sum(usual_units)).collect()))
 
-    weighted_units = F.sum(F.when(day.isin(ordinary_days), usual_units * F.pow(2.0, day / _HALF_LIFE_DAYS)))
-    fortnight = [F.zeroifnull(F.sum(F.when(day == number, quantity * count))) for number in range(-7, HORIZON_DAYS)]
-    share = F.zeroifnull(F.try_divide("weight", F.lit(cells.agg(weighted_units).first()[0] or 0.0)))
+    weight = F.sum(F.when(day.isin(ordinary_days), usual_units * F.pow(2.0, day / _HALF_LIFE_DAYS)))
+    share = F.zeroifnull(F.try_divide("weight", counts.agg(weight).scalar()))
+    units = F.col("quantity") * orders
+    fortnight = [F.zeroifnull(F.sum(F.when(day == number, units))) for number in range(-7, HORIZON_DAYS)]
     forecast = (
-        cells.groupBy("category")
-        .agg(F.min(day).alias("first_day"), weighted_units.alias("weight"), F.array(*fortnight).alias("units"))
+        counts.groupBy("category")
+        .agg(F.min(day).alias("first_day"), weight.alias("weight"), F.array(*fortnight).alias("fortnight"))
         .where(F.col("first_day") < 0)
         .select("*", F.posexplode(F.lit(shop_forecast)).alias("day", "shop_units"))
         .select(
             "category",
             F.date_add(F.lit(start), day).alias("date_day"),
-            F.col("units")[day + 7].alias("actual_units"),
+            F.col("fortnight")[day + 7].alias("actual_units"),
             F.round(share * F.col("shop_units"), 6).alias("forecast_units"),
-            F.col("units")[day].alias("week_before"),
+            F.col("fortnight")[day].alias("week_before"),
         )
     )
     actual = F.col("actual_units")

@@ -66,9 +66,11 @@ def _hit_counts(candidates: DataFrame, new_pairs: DataFrame, count: int) -> dict
     outcomes = new_pairs.select(*PAIR)
     rankings = {"hits": "score", "baseline_hits": "buyers"}
     for name, by in rankings.items():
-        outcomes = outcomes.join(best_per_customer(candidates, by, count).select(*PAIR, F.lit(1).alias(name)), PAIR, "left")
+        offered = best_per_customer(candidates, by, count).select(*PAIR, F.lit(1).alias(name))
+        outcomes = outcomes.join(offered, PAIR, "left")
     per_customer = outcomes.groupBy("user_id").agg(*[F.max(name).alias(name) for name in rankings])
-    return per_customer.agg(F.count("*").alias("judged"), *[F.count(name).alias(name) for name in rankings]).first().asDict()
+    totals = per_customer.agg(F.count("*").alias("judged"), *[F.count(name).alias(name) for name in rankings])
+    return totals.first().asDict()
 
 
 def recommend_products(log: DataFrame, lake: Lake, cutoff: datetime, count: int = 5) -> DataFrame:

@@ -36,21 +36,16 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, clock: datetime) ->
 
 def upsert_dimension(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str, clock: datetime) -> DataFrame:
     """Like :func:`upsert`, and give each new row a surrogate key above all stored ones."""
-    merged, is_new = shared(upsert(stored, incoming, key, clock)), F.col(surrogate).isNull()
+    merged = shared(upsert(stored, incoming, key, clock))
+    is_new = F.col(surrogate).isNull()
     numbered = assign_ids(merged.where(is_new), surrogate, [key], above=greatest_id(stored, surrogate))
     return merged.where(~is_new).unionByName(numbered)
 
 
-def insert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows, unchanged, and the incoming ones."""
-    kept = stored.withColumn(LOAD_ACTION, F.lit("kept"))
-    return kept.unionByName(incoming.withColumn(LOAD_ACTION, F.lit("inserted")))
-
-
-def insert_new(stored: DataFrame, incoming: DataFrame, key: str, clock: datetime) -> DataFrame:
-    """Insert the keys that aren't stored yet, and leave the others as they are."""
+def new_rows(stored: DataFrame, incoming: DataFrame, key: str, clock: datetime) -> DataFrame:
+    """The incoming rows whose key isn't stored yet, ready to append to a table that is never updated."""
     stamps = {"created_at": instant(clock), "updated_at": instant(clock)}
-    return insert(stored, incoming.join(stored.select(key), key, "left_anti").withColumns(stamps))
+    return incoming.join(stored, key, "left_anti").withColumns(stamps)
 
 
 def differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -60,5 +55,6 @@ def differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     values = F.struct(*[name for name in left.columns if name != key])
     match = F.struct(key).alias("match")
-    paired = left.select(match, values.alias("left")).join(right.select(match, values.alias("right")), "match", "full")
+    left_side = left.select(match, values.alias("left"))
+    paired = left_side.join(right.select(match, values.alias("right")), "match", "full")
     return paired.where(~F.col("left").eqNullSafe(F.col("right"))).select("match.*", "left", "right")

@@ -16,6 +16,7 @@ from tillflow.operators.relational import top_rows, union_all
 
 METRIC_VALUE = "decimal(18,2)"
 TARGET_EVENTS_PER_MINUTE = 600
+MINUTES_PER_DAY = 24 * 60
 
 # The readings that the monitor takes every minute.
 MINUTE_METRICS = ("events_processed_per_minute", "lag_monitoring_simulation", "failed_events", "total_revenue")
@@ -24,8 +25,9 @@ MINUTE_METRICS = ("events_processed_per_minute", "lag_monitoring_simulation", "f
 def daily_kpis(fact_orders: DataFrame, fact_payments: DataFrame, clock: datetime) -> DataFrame:
     """Two readings for the clock's date: its successful payments' total and its orders of any status."""
     today = F.to_date(instant(clock))
+    paid_today = fact_payments.where(succeeded() & (F.col("payment_date") == today))
     values = {
-        "daily_revenue": fact_payments.where(succeeded() & (F.col("payment_date") == today)).agg(money_total("amount")),
+        "daily_revenue": paid_today.agg(money_total("amount")),
         "daily_orders": fact_orders.where(F.col("order_date") == today).agg(F.count("*")),
     }
     return union_all(
@@ -39,9 +41,9 @@ def daily_kpis(fact_orders: DataFrame, fact_payments: DataFrame, clock: datetime
     )
 
 
-def total_revenue(fact_payments: DataFrame) -> Decimal:
-    """The total of all successful payments ever, 0 if there are none."""
-    return fact_payments.where(succeeded()).agg(money_total("amount")).first()[0]
+def total_revenue(daily_revenue: DataFrame) -> Decimal:
+    """The total of all successful payments ever, 0 if there are none. The daily mart is cheap to ask often."""
+    return daily_revenue.agg(money_total("revenue")).first()[0]
 
 
 def minute_number(moment: Column | str) -> Column:
@@ -57,7 +59,7 @@ def minute_readings(minutes: DataFrame, dead_letters: DataFrame, target_rate: in
     per minute first, so a day's window holds at most 1,440 rows.
     """
     letters = dead_letters.groupBy(minute_number("event_timestamp").alias("minute")).agg(F.count("*").alias("letters"))
-    day_so_far = Window.partitionBy(F.floor(F.col("minute") / (24 * 60))).orderBy("minute")
+    day_so_far = Window.partitionBy(F.floor(F.col("minute") / MINUTES_PER_DAY)).orderBy("minute")
     failed = F.sum(F.zeroifnull("letters") + F.zeroifnull("dead_deliveries")).over(day_so_far)
     counted = minutes.join(letters, "minute", "full").withColumn("failed", failed).dropna(subset="first_id")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,20 +65,26 @@ def last_per_key(
 
     Each task reduces its rows before the shuffle, so a hot key sends one row per task.
     """
-    return _pick_per_key(rows, key, order, columns, F.max_by)
+    return _pick_per_key(rows, key, order, columns, F.max)
 
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The first row of each key; see :func:`last_per_key`."""
-    return _pick_per_key(rows, key, order, columns, F.min_by)
+    return _pick_per_key(rows, key, order, columns, F.min)
 
 
-def _pick_per_key(rows, key, order, columns, pick) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str] | None,
+    pick: Callable[[Column], Column],
+) -> DataFrame:
     values = [name for name in columns or rows.columns if name not in key]
-    winner = pick(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+    winner = pick(F.struct(*order, *[name for name in values if name not in order])).alias("winner")
+    return rows.groupBy(*key).agg(winner).select(*key, *[f"winner.{name}" for name in values])
 
 
 def assign_ids(rows: DataFrame, name: str, key: Sequence[str], above: Column | int) -> DataFrame:

@@ -76,19 +76,24 @@ def original(log: DataFrame, topic: Topic, *columns: str) -> DataFrame:
     return first_per_key(staged(log, topic).dropna(subset=topic.key), topic.key, VERSION_ORDER, columns)
 
 
-def sift(log: DataFrame, topic: Topic) -> DataFrame:
+def sift(log: DataFrame, topic: Topic, earlier: DataFrame | None = None) -> DataFrame:
     """The current entities and the unreadable rows of a topic, from one pass over its payloads.
 
-    Jobs that write both cache this and :func:`split_sifted` it. Each unreadable row is a group of its own, and
-    only those rows carry their payload through the shuffle.
+    Jobs that write both keep this and :func:`split_sifted` it. Each unreadable row is a group of its own, and
+    only those rows carry their payload through the shuffle. Given the ``earlier`` result for other rows of the
+    same log, the result covers those too.
     """
     rows = read_payloads(log, topic).select(
-        *VERSION_ORDER,
-        *topic.field_names,
-        F.when(~is_readable(), F.concat_ws("/", "event_id", "ingestion_date")).alias("fault_key"),
-        F.when(~is_readable(), F.struct(*UNREADABLE_COLUMNS)).alias("fault"),
+        *VERSION_ORDER, *topic.field_names, F.when(~is_readable(), F.struct(*UNREADABLE_COLUMNS)).alias("fault")
     )
-    return last_per_key(rows, [*topic.key, "fault_key"], VERSION_ORDER).drop("fault_key")
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    # Grouping sorts by the first column, and a hash sorts much faster than ids that all begin alike.
+    helpers = {
+        "key_hash": F.xxhash64(*topic.key),
+        "fault_key": F.concat_ws("/", "fault.event_id", "fault.ingestion_date"),
+    }
+    return last_per_key(rows.withColumns(helpers), [*helpers, *topic.key], VERSION_ORDER).drop(*helpers)
 
 
 def split_sifted(sifted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +27,29 @@ def backfill(
     topics: Sequence[Topic] = WAREHOUSE_TOPICS,
     then: StarLoad | None = None,
 ) -> list[list[Load]]:
-    """Load the clean tables once per clock and, ``then``, the star schema. Returns each run's last step's loads.
+    """Load the clean tables once per clock and ``then`` the star schema. Returns what each run's last job did.
 
-    A run sees the rows that had landed before its clock, and the last run sees all. A stored table is never changed,
-    so one run's star load can go on while the next run already loads the clean tables.
+    A run sees the rows that had landed before its clock, and the last run sees all. History doesn't change, so each
+    run builds on the one before and every payload is parsed once. Stored tables don't change either, so a star load
+    can go on while the next run already loads the clean tables.
     """
-    clean_runs, star_runs, waiting = [], [], {}
-    for clock in clocks:
-        seen = log if clock == clocks[-1] else log.where(F.col("ingestion_ts") < instant(clock))
-        done = run_together(lake.spark, waiting | {"clean": partial(load_clean_tables, seen, lake, clock, topics=topics)})
-        clean_runs.append(done.pop("clean"))
-        star_runs.extend(done.values())
-        if then is not None:
-            stored = {topic: load.rows for topic, load in zip(topics, clean_runs[-1], strict=True)}
-            waiting = {"star": partial(then, stored, lake, clock)}
-    return clean_runs if then is None else [*star_runs, *(step() for step in waiting.values())]
+
+    def load_clean(clock: datetime) -> list[Load]:
+        if clock == clocks[-1]:
+            return load_clean_tables(log, lake, clock, topics=topics)
+        seen = log.where(F.col("ingestion_ts") < instant(clock))
+        return load_clean_tables(seen, lake, clock, topics=topics, settled_before=clock)
+
+    if then is None:
+        return [load_clean(clock) for clock in clocks]
+
+    star_runs, clean = [], load_clean(clocks[0])
+    for clock, next_clock in zip_longest(clocks, clocks[1:]):
+        stored = {topic: load.rows for topic, load in zip(topics, clean, strict=True)}
+        steps = {"star": partial(then, stored, lake, clock)}
+        if next_clock is not None:
+            steps["clean"] = partial(load_clean, next_clock)
+        done = run_together(lake.spark, steps)
+        star_runs.append(done["star"])
+        clean = done.get("clean")
+    return star_runs

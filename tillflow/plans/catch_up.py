@@ -7,12 +7,14 @@ entities that a change touches. The table always equals a full rebuild.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.arrivals import LOG_KEY, combine_log_rows
 from tillflow.operators.merge import differences
-from tillflow.operators.relational import last_per_key, with_keys, without_keys
+from tillflow.operators.relational import join_parent, last_per_key, literal_rows, with_keys, without_keys
 from tillflow.operators.staging import VERSION_ORDER, is_readable, read_payloads, staged
 from tillflow.operators.star import as_silver
 from tillflow.session import materialize, run_together
@@ -22,10 +24,17 @@ from tillflow.sources.tables import KeyedTable
 from tillflow.topics import Topic
 
 
-def changed_log_rows(log: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that upserting ``incoming`` would add to ``log`` or change in it, as they would then stand."""
-    overwritten = log.join(incoming, list(LOG_KEY), "left_semi")
-    return combine_log_rows(incoming.unionByName(overwritten, allowMissingColumns=True))
+def changed_log_rows(log: DataFrame, incoming: DataFrame, topic: Topic) -> DataFrame:
+    """The rows of a topic that upserting ``incoming`` would add to ``log`` or change, as they would then stand.
+
+    Only the days of the incoming rows are read. A message of any topic can overwrite a row with the same key.
+    """
+    days = incoming.agg(F.collect_set("ingestion_date")).first()[0]
+    stored = log.where(F.col("ingestion_date").isin(days))
+    rows = incoming.withColumn("is_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    is_affected = F.bool_or("is_incoming") & F.bool_or(F.col("topic_name") == topic.name)
+    keys = rows.groupBy(*LOG_KEY).agg(is_affected.alias("is_affected")).where("is_affected")
+    return combine_log_rows(join_parent(rows, keys, list(LOG_KEY), "left_semi"))
 
 
 class CurrentState:
@@ -34,7 +43,7 @@ class CurrentState:
     def __init__(self, lake: Lake, topic: Topic):
         self.lake, self.topic = lake, topic
         (self.key,) = topic.key
-        no_versions = staged(lake.spark.createDataFrame([], LOG_SCHEMA), topic)
+        no_versions = staged(literal_rows(lake.spark, [], LOG_SCHEMA), topic)
         self._versions = self._table(f"{topic.entity}_versions", no_versions, LOG_KEY)
         self._state = self._table(topic.entity, self._winners(no_versions), topic.key)
         self._changes = lake.table(f"current.{topic.entity}_changes")
@@ -53,6 +62,10 @@ class CurrentState:
         """One row per entity."""
         return self._state.read().drop("is_deleted")
 
+    def exists(self) -> bool:
+        """Whether the table has been built."""
+        return self._state.exists()
+
     def rebuild(self, log: DataFrame) -> None:
         """Start over from the whole log."""
         self._state.replace(self._winners(self._versions.replace(staged(log, self.topic))))
@@ -62,23 +75,31 @@ class CurrentState:
 
         Each comes with its ``change_type`` and its values ``before`` and ``after``, null where it didn't exist.
         """
-        rows = read_payloads(changed, self.topic)
-        fresh = materialize(rows.select(*VERSION_ORDER, *self.topic.field_names, (~is_readable()).alias("is_deleted")))
+        fresh = materialize(self._as_versions(changed))
         # The changes are stored first: a retry could not work them out once the tables have moved on.
         changes = self._changes.written_by(label) or self._changes.append(self._changes_from(fresh), label)
         after = changes.select(self.key, "after.*", F.col("after").isNull().alias("is_deleted"))
-        run_together(
-            self.lake.spark,
-            {"state": lambda: self._state.upsert(after, label), "versions": lambda: self._versions.upsert(fresh, label)},
-        )
+        writes = {
+            "state": partial(self._state.upsert, after, label),
+            "versions": partial(self._versions.upsert, fresh, label),
+        }
+        run_together(self.lake.spark, writes)
         return changes
 
+    def _as_versions(self, changed: DataFrame) -> DataFrame:
+        """Type the changed rows. One that is now unreadable, or belongs to another topic, deletes its version."""
+        payload = F.when(F.col("topic_name") == self.topic.name, F.col("payload"))
+        own = changed.withColumns({"payload": payload, "topic_name": F.lit(self.topic.name)})
+        is_deleted = (~is_readable()).alias("is_deleted")
+        return read_payloads(own, self.topic).select(*VERSION_ORDER, *self.topic.field_names, is_deleted)
+
     def _changes_from(self, fresh: DataFrame) -> DataFrame:
         versions, log_keys = self._versions.read(), fresh.select(*LOG_KEY)
         readable = fresh.where(~F.col("is_deleted"))
         touched = materialize(with_keys(versions, log_keys).unionByName(readable).select(self.key).distinct())
         surviving = without_keys(with_keys(versions, touched), log_keys)
-        found = differences(with_keys(self.read(), touched), self._winners(surviving.unionByName(readable)), self.key)
+        winners = self._winners(surviving.unionByName(readable))
+        found = differences(with_keys(self.read(), touched), winners, self.key)
         before, after = F.col("left"), F.col("right")
         change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
         return found.select(self.key, change_type.alias("change_type"), before.alias("before"), after.alias("after"))

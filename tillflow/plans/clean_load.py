@@ -5,19 +5,20 @@ Unlike a refresh it never deletes, keeps audit times, fills in missing descripti
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillflow.functions.values import instant
 from tillflow.operators.constraints import CONSTRAINTS, check_own_rules, is_valid, refuse_if_any
 from tillflow.operators.merge import LOAD_ACTION, upsert
 from tillflow.operators.staging import sift, split_sifted
 from tillflow.operators.star import as_silver
 from tillflow.plans.loads import Load, quarantine_table
-from tillflow.session import cached, run_together
+from tillflow.session import cached, run_for_each
 from tillflow.sources.exports import AUDIT_COLUMNS
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table, run_label
@@ -62,18 +63,40 @@ def clean_candidates(entities: DataFrame, topic: Topic) -> DataFrame:
     return rows.fillna(STAND_INS.get(topic, {}))
 
 
+@contextmanager
+def _sifted_log(log: DataFrame, topic: Topic, lake: Lake, settled_before: datetime | None) -> Iterator[DataFrame]:
+    """Sift the whole log, but take its settled part from a stored summary, which is labelled with how far it goes."""
+    table, landed = lake.table(f"state.settled_{topic.entity}"), F.col("ingestion_ts")
+    summary, reach = None, table.last_label()
+    if reach is not None:
+        summary, log = table.read(), log.where(landed >= instant(datetime.fromisoformat(reach)))
+    if settled_before is not None and run_label(settled_before) > (reach or ""):
+        is_settled = landed < instant(settled_before)
+        summary = table.replace(sift(log.where(is_settled), topic, summary), run_label(settled_before))
+        log = log.where(~is_settled)
+        if log.isEmpty():
+            yield summary
+            return
+    with cached(sift(log, topic, summary)) as sifted:
+        yield sifted
+
+
 def load_clean_tables(
     log: DataFrame,
     target: Lake,
     clock: datetime,
     strict: bool = False,
     topics: Sequence[Topic] = WAREHOUSE_TOPICS,
+    settled_before: datetime | None = None,
 ) -> list[Load]:
     """Upsert the current entities of ``log``: users and products first, then orders, payments and shipments.
 
     Entities that break a constraint and unreadable log rows go to the quarantine. With ``strict``, one such entity
     raises :class:`LoadRefused` and its table stays as it was. A retry with the same clock finishes the tables that
     are missing and leaves the others alone.
+
+    ``settled_before`` promises that the rows which landed before that instant are final; a day's rows are, once
+    ingestion has passed its end. Later runs then parse only the rows that landed since.
     """
     spark, label = target.spark, run_label(clock)
     done = {topic: clean_table(target, topic).written_by(label) for topic in topics}
@@ -84,13 +107,14 @@ def load_clean_tables(
     }
 
     def screen(topic: Topic) -> tuple[DataFrame, DataFrame]:
-        entities, faulty = split_sifted(caches.enter_context(cached(sift(log, topic))))
+        entities, faulty = split_sifted(caches.enter_context(_sifted_log(log, topic, target, settled_before)))
         candidates = clean_candidates(entities, topic)
         checked = check_own_rules(candidates, CONSTRAINTS[topic], clean_table(target, topic).read())
         quarantine_table(target, f"{_name(topic)}_unreadable").replace(faulty, label)
         return candidates, quarantine_table(target, _name(topic)).replace(checked.where(~is_valid()), label)
 
-    def publish(topic: Topic, candidates: DataFrame, refused: DataFrame) -> Load:
+    def publish(topic: Topic) -> Load:
+        candidates, refused = screened[topic]
         if strict:
             refuse_if_any({_name(topic): refused})
         table, key = clean_table(target, topic), CONSTRAINTS[topic].key
@@ -98,8 +122,7 @@ def load_clean_tables(
         return Load(_name(topic), table.replace(upsert(table.read(), accepted, key, clock), label), refused)
 
     with ExitStack() as caches:
-        screened = run_together(spark, {topic: partial(screen, topic) for topic in topics if topic not in loads})
+        screened = run_for_each(spark, screen, [topic for topic in topics if topic not in loads])
         for wave in ((USERS, PRODUCTS), (ORDERS, PAYMENTS, SHIPPING)):
-            steps = {topic: partial(publish, topic, *screened[topic]) for topic in wave if topic in screened}
-            loads |= run_together(spark, steps)
+            loads |= run_for_each(spark, publish, [topic for topic in wave if topic in screened])
     return [loads[topic] for topic in topics]

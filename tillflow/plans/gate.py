@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tillflow.operators.constraints import CONSTRAINTS, check_own_rules, check_p
 from tillflow.operators.relational import union_all
 from tillflow.operators.staging import current
 from tillflow.plans.clean_load import clean_candidates
-from tillflow.session import materialize, run_together
+from tillflow.session import materialize, run_for_each
 from tillflow.sources.lake import Lake
 from tillflow.topics import WAREHOUSE_TOPICS, Topic
 
@@ -48,8 +47,8 @@ def load_through_gate(log: DataFrame, target: Lake, standing: Mapping[Topic, Dat
     def publish(topic: Topic) -> None:
         target.table(f"verified.{topic.entity}").replace(candidates[topic])
 
-    candidates = run_together(target.spark, {topic: partial(stage, topic) for topic in WAREHOUSE_TOPICS})
+    candidates = run_for_each(target.spark, stage, WAREHOUSE_TOPICS)
     violations = target.table("quarantine.violations").replace(find_violations(candidates, standing))
     if violations.isEmpty():
-        run_together(target.spark, {topic: partial(publish, topic) for topic in WAREHOUSE_TOPICS})
+        run_for_each(target.spark, publish, WAREHOUSE_TOPICS)
     return violations

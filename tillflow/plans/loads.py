@@ -27,6 +27,12 @@ class Load:
     rows: DataFrame
     refused: DataFrame | None = None
 
+    @classmethod
+    def of_append(cls, table_name: str, table: DataFrame, added: DataFrame, key: str) -> Load:
+        """The load of a run that only ``added`` rows, which ``table`` already holds."""
+        kept = table.join(added, key, "left_anti").withColumn(LOAD_ACTION, F.lit("kept"))
+        return cls(table_name, kept.unionByName(added.withColumn(LOAD_ACTION, F.lit("inserted"))))
+
 
 def load_report(loads: Iterable[Load]) -> DataFrame:
     """How many rows a run inserted, updated and set aside per table, and how many each table then had."""
@@ -40,4 +46,5 @@ def load_report(loads: Iterable[Load]) -> DataFrame:
             outcomes.append(load.refused.select(name, F.lit("set_aside").alias("outcome")))
     outcome = F.col("outcome")
     counts = [F.count_if(outcome == name).alias(name) for name in ("inserted", "updated", "set_aside")]
-    return union_all(outcomes).groupBy("table_name").agg(*counts, F.count_if(outcome != "set_aside").alias("total_rows"))
+    total_rows = F.count_if(outcome != "set_aside").alias("total_rows")
+    return union_all(outcomes).groupBy("table_name").agg(*counts, total_rows)

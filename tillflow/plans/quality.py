@@ -1,12 +1,16 @@
-"""The warehouse's declared data tests, and the job that runs them."""
+"""The warehouse's declared data tests, and the jobs that run them and watch the log's freshness."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tillflow.operators.checks import Check, run_suite
+from tillflow.functions.values import instant
+from tillflow.operators.checks import ERROR_AFTER, WARN_AFTER, Check, run_suite, source_freshness
+from tillflow.sources.bronze import scan_log
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table
 from tillflow.topics import ORDER_STATUSES, PAYMENT_STATUSES
@@ -58,6 +62,14 @@ def require_passing(report: DataFrame) -> None:
     """Raise :class:`ChecksFailed`, naming the checks in error, if a report has any."""
     failed = report.where("should_error").collect()
     if failed:
-        raise ChecksFailed(
-            "; ".join(sorted(f"{row.check_name} on {row.model_name}.{row.column_name}: {row.failures}" for row in failed))
-        )
+        findings = [f"{row.check_name} on {row.model_name}.{row.column_name}: {row.failures}" for row in failed]
+        raise ChecksFailed("; ".join(sorted(findings)))
+
+
+def check_freshness(
+    lake: Lake, clock: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
+) -> Row:
+    """The age and status of the lake's raw log. Older days are read only if the recent ones are empty."""
+    log = scan_log(lake)
+    recent = log.where(F.col("ingestion_date") >= F.to_date(instant(clock - error_after)))
+    return source_freshness(log if recent.isEmpty() else recent, [clock], warn_after, error_after).first()

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import marts, star
 from tillflow.operators.metrics import table_totals
-from tillflow.operators.relational import shared
-from tillflow.operators.staging import sift, split_sifted, staged, unreadable
-from tillflow.session import cached, run_together
+from tillflow.operators.relational import last_per_key, shared
+from tillflow.operators.staging import VERSION_ORDER, sift, split_sifted, staged, unreadable
+from tillflow.session import cached, materialize, run_for_each
 from tillflow.sources.lake import Lake
-from tillflow.topics import INVENTORY, WAREHOUSE_TOPICS, Topic
+from tillflow.topics import EVENT_TOPICS, WAREHOUSE_TOPICS, Topic
 
 Models = Mapping[str, DataFrame]
 
@@ -60,6 +60,16 @@ def preview_star(log: DataFrame, clock: datetime) -> dict[str, DataFrame]:
     return star_models({name: shared(star.silver(log, topic)) for name, topic in SILVER_MODELS.items()}, clock)
 
 
+def preview_staging_and_star(log: DataFrame, clock: datetime) -> dict[str, DataFrame]:
+    """Like :func:`preview_star`, with the staging models. The typed events go to scratch, to be parsed just once."""
+    events = run_for_each(log.sparkSession, lambda topic: materialize(staged(log, topic)), WAREHOUSE_TOPICS)
+    silver = {
+        name: shared(star.as_silver(last_per_key(events[topic], topic.key, VERSION_ORDER), topic))
+        for name, topic in SILVER_MODELS.items()
+    }
+    return {name: events[topic] for name, topic in STAGING_MODELS.items()} | star_models(silver, clock)
+
+
 def refresh_warehouse(log: DataFrame, target: Lake, clock: datetime) -> dict[str, DataFrame]:
     """Publish all twenty models and return them by name.
 
@@ -71,27 +81,29 @@ def refresh_warehouse(log: DataFrame, target: Lake, clock: datetime) -> dict[str
     for name, view in views.items():
         view.createOrReplaceTempView(f"bronze_{name}")
 
-    def publish_silver(name: str, topic: Topic) -> DataFrame:
-        with cached(sift(log, topic)) as sifted:
-            entities, faulty = split_sifted(sifted)
-            quarantine(topic, faulty)
-            return target.table(f"silver.{name}").replace(star.as_silver(entities, topic))
-
-    def quarantine(topic: Topic, rows: DataFrame) -> DataFrame:
-        return target.table(f"quarantine.unreadable_{topic.entity}").replace(rows)
-
-    def publish_gold(name: str, rows: DataFrame) -> DataFrame:
-        return target.table(f"gold.{name}").replace(rows)
+    def publish_star(name: str) -> DataFrame:
+        return target.table(f"gold.{name}").replace(planned[name])
 
     def publish_mart(name: str) -> DataFrame:
-        return publish_gold(name, MARTS[name](gold))
-
-    spark = target.spark
-    first_steps = {name: partial(publish_silver, name, topic) for name, topic in SILVER_MODELS.items()}
-    first_steps[INVENTORY.entity] = lambda: quarantine(INVENTORY, unreadable(log, (INVENTORY,)))
-    silver = {name: rows for name, rows in run_together(spark, first_steps).items() if name in SILVER_MODELS}
-    gold = run_together(spark, {name: partial(publish_gold, name, rows) for name, rows in star_models(silver, clock).items()})
-    return views | silver | gold | run_together(spark, {name: partial(publish_mart, name) for name in MARTS})
+        return target.table(f"gold.{name}").replace(MARTS[name](gold))
+
+    by_topic = run_for_each(target.spark, partial(_publish_topic, log, target), EVENT_TOPICS)
+    silver = {name: by_topic[topic] for name, topic in SILVER_MODELS.items()}
+    planned = star_models(silver, clock)
+    gold = run_for_each(target.spark, publish_star, STAR_MODELS)
+    return views | silver | gold | run_for_each(target.spark, publish_mart, MARTS)
+
+
+def _publish_topic(log: DataFrame, target: Lake, topic: Topic) -> DataFrame | None:
+    """Quarantine a topic's unreadable rows and, if it has a current-state table, replace and return that."""
+    quarantine = target.table(f"quarantine.unreadable_{topic.entity}")
+    if topic not in WAREHOUSE_TOPICS:
+        quarantine.replace(unreadable(log, (topic,)))
+        return None
+    with cached(sift(log, topic)) as sifted:
+        entities, faulty = split_sifted(sifted)
+        quarantine.replace(faulty)
+        return target.table(f"silver.silver_{topic.entity}").replace(star.as_silver(entities, topic))
 
 
 def published_models(log: DataFrame, lake: Lake) -> dict[str, DataFrame]:

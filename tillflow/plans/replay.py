@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.documents import apply_steps, has_type, parse_members, text_of
 from tillflow.functions.values import is_number, trimmed_ascii_upper
-from tillflow.operators.relational import last_per_key
+from tillflow.operators.relational import join_parent, last_per_key
 from tillflow.operators.validation import is_accepted, validate
 from tillflow.session import materialize, run_together
 from tillflow.sources.brokers import Broker
@@ -41,9 +41,10 @@ def repair(letters: DataFrame) -> DataFrame:
     """
     document, repairs = F.col("document"), F.col("repairs")
     mended = F.to_json(F.transform_values(document, lambda name, value: F.coalesce(repairs[name], value)))
+    found = F.map_filter(F.transform_values(document, _repaired_value), lambda _, value: value.isNotNull())
     return (
         apply_steps(letters, parse_members(F.col("payload")))
-        .withColumn("repairs", F.map_filter(F.transform_values(document, _repaired_value), lambda _, new: new.isNotNull()))
+        .withColumn("repairs", found)
         .select(
             *letters.columns,
             F.when(F.size(repairs) > 0, mended).otherwise(F.col("payload")).alias("msg_value"),
@@ -52,32 +53,38 @@ def repair(letters: DataFrame) -> DataFrame:
     )
 
 
+def _never_landed(valid: DataFrame, log: DataFrame) -> DataFrame:
+    """The latest of the valid letters for each event that the log doesn't have."""
+    latest = last_per_key(
+        valid.withColumn("failed_at", F.col("letter.event_timestamp")),
+        key=["event_id"],
+        order=["failed_at", "topic", "letter.payload"],
+        columns=["topic", "event_timestamp", "failed_at", "repaired_fields", "msg_text"],
+    )
+    # Looking the few letters up in the log, not the log up in the letters, lets the log's ids stay in place.
+    wanted = valid.select("event_id").distinct()
+    landed = join_parent(log.select(F.lower("event_id").alias("event_id")), wanted, "event_id", "left_semi")
+    return latest.join(landed, "event_id", "left_anti")
+
+
 def replay_dead_letters(letters: DataFrame, log: DataFrame, broker: Broker, target: Lake) -> DataFrame:
     """Publish the letters that are valid once repaired, unless their event is in ``log``, and return those events.
 
     Of several letters for one event the latest failure wins. Letters that still fail replace the table
     ``quarantine.dead_letters``.
     """
-    letter, of_event_topic = F.struct(*letters.columns).alias("letter"), F.col("source_topic").isin(*EVENT_TOPIC_NAMES)
-    retried = repair(letters.where(of_event_topic))
-    retried = validate(retried.select(letter, F.col("source_topic").alias("topic"), "msg_value", "repaired_fields"))
-    retried = materialize(retried)
+    of_event_topic = F.col("source_topic").isin(*EVENT_TOPIC_NAMES)
+    messages = repair(letters.where(of_event_topic)).select(
+        F.struct(*letters.columns).alias("letter"), F.col("source_topic").alias("topic"), "msg_value", "repaired_fields"
+    )
+    retried = materialize(validate(messages))
 
     def keep_failing() -> None:
         failing = retried.where(~is_accepted()).select("letter.*").unionByName(letters.where(~of_event_topic))
         target.table("quarantine.dead_letters").replace(failing)
 
     def recover() -> DataFrame:
-        valid = retried.where(is_accepted()).withColumn("failed_at", F.col("letter.event_timestamp"))
-        # Looking the few letters up in the log, not the log up in the letters, lets the log's ids stay in place.
-        landed = log.select(F.lower("event_id").alias("event_id")).join(valid, "event_id", "left_semi")
-        latest = last_per_key(
-            valid,
-            ["event_id"],
-            ["failed_at", "topic", "letter.payload"],
-            ["topic", "event_timestamp", "failed_at", "repaired_fields", "msg_text"],
-        )
-        recovered = materialize(latest.join(landed, "event_id", "left_anti"))
+        recovered = materialize(_never_landed(retried.where(is_accepted()), log))
         key, value = F.col("event_id").cast("binary"), F.col("msg_text").cast("binary")
         broker.publish(recovered.select("topic", key.alias("msg_key"), value.alias("msg_value")))
         return recovered.drop("msg_text").withColumnRenamed("topic", "topic_name")

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from tillflow.operators import star
 from tillflow.operators.constraints import CONSTRAINTS, check_parents, is_valid, refuse_if_any
-from tillflow.operators.merge import LOAD_ACTION, insert, insert_new, upsert, upsert_dimension
+from tillflow.operators.merge import LOAD_ACTION, new_rows, upsert, upsert_dimension
 from tillflow.operators.metrics import daily_kpis
 from tillflow.operators.relational import assign_ids, greatest_id
 from tillflow.plans.clean_load import clean_table
 from tillflow.plans.loads import Load, quarantine_table
-from tillflow.session import run_together
+from tillflow.session import run_for_each, run_together
 from tillflow.sources.exports import AUDIT_COLUMNS, METRIC_SCHEMA, PRODUCT_DIMENSION_SCHEMA, USER_DIMENSION_SCHEMA
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table, run_label
@@ -55,32 +55,30 @@ def star_table(lake: Lake, topic: Topic) -> Table:
 
 def calendar_table(lake: Lake) -> Table:
     """The standing date dimension, which only ever grows."""
-    return lake.table("star.dim_date", f"{_CALENDAR_SCHEMA}, {LOAD_ACTION} string")
+    return lake.table("star.dim_date", _CALENDAR_SCHEMA)
 
 
 def kpi_table(lake: Lake) -> Table:
     """The metrics table that this job adds two rows to with each run."""
-    return lake.table("star.metrics", f"{METRIC_SCHEMA}, {LOAD_ACTION} string")
+    return lake.table("star.metrics", METRIC_SCHEMA)
 
 
 def load_dimension(clean: DataFrame, topic: Topic, target: Lake, clock: datetime) -> Load:
     """Overwrite the attributes of known users or products and add new ones. Surrogate keys never change."""
-    table, label = star_table(target, topic), run_label(clock)
-    rows = table.written_by(label)
-    if rows is None:
-        incoming = clean.select(*topic.field_names)
-        merged = upsert_dimension(table.read(), incoming, CONSTRAINTS[topic].key, _SURROGATE_KEYS[topic], clock)
-        rows = table.replace(merged, label)
-    return Load(TABLE_NAMES[topic], rows)
+    incoming = clean.select(*topic.field_names)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return upsert_dimension(stored, incoming, CONSTRAINTS[topic].key, _SURROGATE_KEYS[topic], clock)
+
+    return Load(TABLE_NAMES[topic], star_table(target, topic).replace_once(merge, run_label(clock)))
 
 
 def extend_calendar(target: Lake, clock: datetime) -> Load:
     """Add the days within a year of the clock that the date dimension lacks."""
-    table, label = calendar_table(target), run_label(clock)
-    rows = table.written_by(label)
-    if rows is None:
-        rows = table.replace(insert_new(table.read(), star.dim_date(target.spark, clock), "date_sk", clock), label)
-    return Load("dim_date", rows)
+    table = calendar_table(target)
+    missing = new_rows(table.read(), star.dim_date(target.spark, clock), "date_sk", clock)
+    added = table.append(missing, run_label(clock))
+    return Load.of_append("dim_date", table.read(), added, "date_sk")
 
 
 def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime, strict: bool = False) -> list[Load]:
@@ -101,34 +99,30 @@ def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime,
         links = {column: parents[parent] for column, parent in CONSTRAINTS[topic].parents.items()}
         return quarantine.replace(check_parents(incoming[topic], links).where(~is_valid()), label)
 
-    def merged(topic: Topic) -> DataFrame:
+    def merge(topic: Topic, stored: DataFrame) -> DataFrame:
         key = CONSTRAINTS[topic].key
-        accepted = incoming[topic].join(refused[topic], key, "left_anti")
-        return upsert(star_table(target, topic).read(), accepted, key, clock)
+        return upsert(stored, incoming[topic].join(refused[topic], key, "left_anti"), key, clock)
 
     def publish(topic: Topic) -> Load:
-        table = star_table(target, topic)
-        return Load(TABLE_NAMES[topic], table.written_by(label) or table.replace(merged(topic), label), refused[topic])
+        rows = star_table(target, topic).replace_once(partial(merge, topic), label)
+        return Load(TABLE_NAMES[topic], rows, refused[topic])
 
     refused = {ORDERS: set_aside(ORDERS)}
-    parents[ORDERS] = star_table(target, ORDERS).written_by(label) or merged(ORDERS)
-    refused |= run_together(spark, {topic: partial(set_aside, topic) for topic in children})
+    parents[ORDERS] = merge(ORDERS, star_table(target, ORDERS).read())
+    refused |= run_for_each(spark, set_aside, children)
     if strict:
         refuse_if_any({TABLE_NAMES[topic]: rows for topic, rows in refused.items()})
     # Orders go first, so that a stop in between leaves no payment or shipment without its order.
-    return [publish(ORDERS), *run_together(spark, {topic: partial(publish, topic) for topic in children}).values()]
+    return [publish(ORDERS), *run_for_each(spark, publish, children).values()]
 
 
 def append_kpis(target: Lake, clock: datetime) -> Load:
     """Append the revenue and the order count of the clock's date, both or neither."""
-    table, label = kpi_table(target), run_label(clock)
-    rows = table.written_by(label)
-    if rows is None:
-        stored = table.read()
-        kpis = daily_kpis(star_table(target, ORDERS).read(), star_table(target, PAYMENTS).read(), clock)
-        numbered = assign_ids(kpis, "metric_id", ["metric_name"], above=greatest_id(stored, "metric_id"))
-        rows = table.replace(insert(stored, numbered), label)
-    return Load("metrics", rows)
+    table = kpi_table(target)
+    kpis = daily_kpis(star_table(target, ORDERS).read(), star_table(target, PAYMENTS).read(), clock)
+    numbered = assign_ids(kpis, "metric_id", ["metric_name"], above=greatest_id(table.read(), "metric_id"))
+    added = table.append(numbered, run_label(clock))
+    return Load.of_append("metrics", table.read(), added, "metric_id")
 
 
 def merge_into_star(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.operators.arrivals import ARRIVAL_COLUMNS
 from tillflow.operators.merge import LOAD_ACTION
+from tillflow.plans.catch_up import CurrentState
 from tillflow.plans.clean_load import clean_table
 from tillflow.plans.quality import report_table
 from tillflow.plans.refresh import LAYERS, STAGING_MODELS, staging_view
@@ -36,6 +37,9 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
     def staging(topic: Topic) -> DataFrame:
         return staging_view(scan_log(lake), topic)
 
+    def current(topic: Topic) -> DataFrame:
+        return CurrentState(lake, topic).read()
+
     refreshed = [(layer, name) for layer in ("silver", "gold") for name in LAYERS[layer]]
     return {
         "bronze_events_raw": partial(scan_log, lake),
@@ -45,6 +49,7 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
         "bronze_inventory_alerts": stock_alert_table(lake).read,
         **{f"bronze_{name}": partial(staging, topic) for name, topic in STAGING_MODELS.items()},
         **{f"{layer}_{name}": lake.table(f"{layer}.{name}").read for layer, name in refreshed},
+        **{f"current_{topic.entity}": partial(current, topic) for topic in TABLE_NAMES},
         **{f"clean_{topic.entity}": clean_table(lake, topic).read for topic in TABLE_NAMES},
         **{f"star_{name}": star_table(lake, topic).read for topic, name in TABLE_NAMES.items()},
         "star_dim_date": calendar_table(lake).read,

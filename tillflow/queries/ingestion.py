@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillflow.operators.staging import staged
 from tillflow.plans import upkeep
 from tillflow.plans.catch_up import CurrentState, changed_log_rows
 from tillflow.plans.replay import replay_dead_letters
-from tillflow.session import materialize, scratch_folder
+from tillflow.session import materialize, run_together, scratch_folder
 from tillflow.sources.brokers import FolderBroker, as_messages
 from tillflow.sources.bronze import dead_letter_table, log_table, scan_log
 from tillflow.sources.exports import read_export, read_log
@@ -89,7 +90,10 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orders_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current orders, bring them up to date with the unread messages, and list what changed."""
     log, orders = read_log(spark, data_dir), CurrentState(Lake.scratch(spark, "catch-up"), ORDERS)
-    orders.rebuild(log)
-    incoming = materialize(log_rows(_validated(spark, data_dir)))
-    changes = orders.catch_up(changed_log_rows(log, incoming), "export").dropna(subset="order_id")
+    steps = {
+        "rebuild": partial(orders.rebuild, log),
+        "incoming": partial(materialize, log_rows(_validated(spark, data_dir))),
+    }
+    incoming = run_together(spark, steps)["incoming"]
+    changes = orders.catch_up(changed_log_rows(log, incoming, ORDERS), "export").dropna(subset="order_id")
     return changes.select("order_id", "change_type", F.col("before.order_status").alias("previous_status"), "after.*")

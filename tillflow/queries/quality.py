@@ -14,7 +14,7 @@ from tillflow.operators.relational import shared, union_all
 from tillflow.operators.staging import current, staged
 from tillflow.plans.gate import load_through_gate
 from tillflow.plans.quality import WAREHOUSE_SUITE
-from tillflow.plans.refresh import STAGING_MODELS, preview_star, staging_views
+from tillflow.plans.refresh import STAGING_MODELS, preview_staging_and_star
 from tillflow.queries.clocks import FRESHNESS_CHECKS, LAST_RUN
 from tillflow.sources.exports import read_export, read_log
 from tillflow.sources.lake import Lake
@@ -82,8 +82,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, clock: datetime = LAST_RUN) -> DataFrame:
     """The failures of each declared data test on the models that a refresh would publish."""
-    log = read_log(spark, data_dir)
-    return checks.run_suite(staging_views(log) | preview_star(log, clock), WAREHOUSE_SUITE)
+    return checks.run_suite(preview_staging_and_star(read_log(spark, data_dir), clock), WAREHOUSE_SUITE)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = FRESHNESS_CHECKS) -> DataFrame:

@@ -18,7 +18,8 @@ WITH offers (table_name, run_no, id) AS (
 )
 SELECT run AS run_no, name AS table_name,
        (SELECT count(*) FROM first_writes WHERE table_name = name AND run_no = run) AS inserted,
-       (SELECT count(*) FROM (FROM writes EXCEPT FROM first_writes) WHERE table_name = name AND run_no = run) AS updated,
+       (SELECT count(*) FROM (FROM writes EXCEPT FROM first_writes)
+           WHERE table_name = name AND run_no = run) AS updated,
        (SELECT count(*) FROM (FROM offers EXCEPT FROM writes) WHERE table_name = name AND run_no = run) AS set_aside,
        (SELECT count(*) FROM first_writes WHERE table_name = name AND run_no <= run) AS total_rows
 FROM (

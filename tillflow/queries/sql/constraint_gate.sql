@@ -47,6 +47,8 @@ WITH own (table_name, entity_id, column_name, rule) AS (
 SELECT * FROM own
 UNION ALL SELECT * FROM orphan_orders
 UNION ALL SELECT sound.*, 'order_id', 'foreign_key'
-FROM sound JOIN silver_payments ON table_name = 'payments' AND entity_id = payment_id ANTI JOIN loadable USING (order_id)
+FROM sound JOIN silver_payments ON table_name = 'payments' AND entity_id = payment_id
+    ANTI JOIN loadable USING (order_id)
 UNION ALL SELECT sound.*, 'order_id', 'foreign_key'
-FROM sound JOIN silver_shipping ON table_name = 'shipping' AND entity_id = shipment_id ANTI JOIN loadable USING (order_id)
+FROM sound JOIN silver_shipping ON table_name = 'shipping' AND entity_id = shipment_id
+    ANTI JOIN loadable USING (order_id)

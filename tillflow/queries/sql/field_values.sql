@@ -23,12 +23,14 @@ SELECT source, doc, name, is_own, text != given_text OR json_type != given_type
        CASE WHEN kind = 'text' THEN text
             WHEN kind = 'boolean' AND text IN ('true', 'false') THEN text
             WHEN kind = 'int' AND number = floor(number) THEN TRY_CAST(number AS INTEGER)::VARCHAR
-            WHEN kind = 'money' AND is_numeric THEN TRY_CAST(TRY_CAST(text AS DECIMAL(38, 2)) AS DECIMAL(12, 2))::VARCHAR
+            WHEN kind = 'money' AND is_numeric
+                THEN TRY_CAST(TRY_CAST(text AS DECIMAL(38, 2)) AS DECIMAL(12, 2))::VARCHAR
             WHEN kind = 'uuid' AND regexp_full_match(text, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
                 THEN lower(text)
             WHEN kind = 'date' AND regexp_full_match(text, '\d{4}-\d\d-\d\d') THEN TRY_CAST(text AS DATE)::VARCHAR
             WHEN kind = 'time'
-                AND regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
+                AND regexp_full_match(text,
+                    '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
                 THEN (TRY_CAST(regexp_extract(text, '^.{10}(.{9}(\.\d{1,6})?)?') AS TIMESTAMP) - coalesce(
                     TRY_CAST(ltrim(regexp_extract(text, '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL), INTERVAL 0 DAY
                 ))::VARCHAR
@@ -36,7 +38,8 @@ SELECT source, doc, name, is_own, text != given_text OR json_type != given_type
        value IS NULL AND text IS NOT NULL AND NOT (text = '' AND is_own AND kind IN ('date', 'time')) AS is_unfit,
        CASE WHEN json_type IS NULL THEN CASE WHEN NOT optional THEN 'required' END
             WHEN json_type = 'null' AND name IN ('shipped_timestamp', 'delivered_timestamp') THEN NULL
-            WHEN json_type != CASE WHEN kind IN ('int', 'money') THEN 'number' WHEN kind = 'boolean' THEN kind ELSE 'string' END
+            WHEN json_type !=
+                CASE WHEN kind IN ('int', 'money') THEN 'number' WHEN kind = 'boolean' THEN kind ELSE 'string' END
                 THEN 'type'
             WHEN kind = 'int' AND number != floor(number) THEN 'type'
             WHEN NOT list_contains(choices, text) THEN 'enum'

@@ -2,7 +2,8 @@
 -- uses: silver_users, silver_orders, silver_payments, payment_links
 WITH RECURSIVE accounts AS (
     SELECT user_id
-    FROM (SELECT user_id FROM silver_users UNION SELECT user_id FROM silver_orders UNION SELECT user_id FROM silver_payments)
+    FROM (SELECT user_id FROM silver_users UNION SELECT user_id FROM silver_orders
+        UNION SELECT user_id FROM silver_payments)
     WHERE user_id != 'USR-0000'
 ), mailboxes AS (
     SELECT user_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mailbox

@@ -3,7 +3,8 @@
 WITH numbered AS (
     SELECT *, row_number() OVER shelf AS reading_no, lead(event_timestamp) OVER shelf AS next_at
     FROM stock_readings
-    WINDOW shelf AS (PARTITION BY product_id, warehouse_id ORDER BY event_timestamp, ingestion_ts, event_id, ingestion_date)
+    WINDOW shelf AS (PARTITION BY product_id, warehouse_id
+        ORDER BY event_timestamp, ingestion_ts, event_id, ingestion_date)
 ), low AS (
     SELECT *, reading_no - row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY reading_no) AS run
     FROM numbered

@@ -1,7 +1,8 @@
 -- The standing fact_orders after both runs.
 -- uses: fact_orders_written
 SELECT * EXCLUDE (run_no),
-       if(min(run_no) OVER (PARTITION BY order_id) = 1, TIMESTAMP '2024-02-12 00:00:00', TIMESTAMP '2024-02-26 18:15:00')
+       if(min(run_no) OVER (PARTITION BY order_id) = 1,
+           TIMESTAMP '2024-02-12 00:00:00', TIMESTAMP '2024-02-26 18:15:00')
            AS created_at,
        if(run_no = 1, TIMESTAMP '2024-02-12 00:00:00', TIMESTAMP '2024-02-26 18:15:00') AS updated_at
 FROM fact_orders_written

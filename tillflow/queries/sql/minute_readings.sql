@@ -17,5 +17,6 @@ WITH arrivals AS (
 )
 SELECT metric_name, metric_timestamp, metric_value::DECIMAL(18, 2) AS metric_value
 FROM wide UNPIVOT (
-    metric_value FOR metric_name IN (events_processed_per_minute, lag_monitoring_simulation, failed_events, total_revenue)
+    metric_value FOR metric_name
+        IN (events_processed_per_minute, lag_monitoring_simulation, failed_events, total_revenue)
 )

@@ -2,7 +2,8 @@
 -- uses: staged_orders
 SELECT * EXCLUDE (event_timestamp, ingestion_ts, event_id, ingestion_date), event_timestamp AS order_timestamp,
        event_id AS source_event_id
-FROM staged_orders JOIN (VALUES (1), (2)) AS runs (run_no) ON run_no = 2 OR ingestion_ts < TIMESTAMP '2024-02-12 00:00:00'
+FROM staged_orders
+    JOIN (VALUES (1), (2)) AS runs (run_no) ON run_no = 2 OR ingestion_ts < TIMESTAMP '2024-02-12 00:00:00'
 QUALIFY row_number() OVER (
     PARTITION BY run_no, order_id ORDER BY event_timestamp DESC, ingestion_ts DESC, event_id DESC, ingestion_date DESC
 ) = 1

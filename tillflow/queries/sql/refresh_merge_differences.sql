@@ -15,10 +15,12 @@ WITH refreshed (table_name, entity_id, one) AS (
     UNION ALL SELECT 'fact_shipping', shipment_id, to_json(item) FROM merge_fact_shipping AS item
 ), compared AS (
     SELECT table_name, entity_id,
-           CASE WHEN other IS NULL THEN 'only_refresh' WHEN one IS NULL THEN 'only_merge' ELSE 'values' END AS difference,
+           CASE WHEN other IS NULL THEN 'only_refresh' WHEN one IS NULL THEN 'only_merge' ELSE 'values'
+               END AS difference,
            [name FOR name IN list_sort(json_keys(one)) IF (one ->> name) IS DISTINCT FROM (other ->> name)] AS changed
     FROM refreshed FULL JOIN standing USING (table_name, entity_id)
 )
-SELECT table_name, entity_id, difference, if(difference = 'values', array_to_string(changed, ','), NULL) AS changed_columns
+SELECT table_name, entity_id, difference,
+    if(difference = 'values', array_to_string(changed, ','), NULL) AS changed_columns
 FROM compared
 WHERE entity_id IS NOT NULL AND (difference != 'values' OR len(changed) > 0)

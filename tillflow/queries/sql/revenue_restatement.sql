@@ -9,7 +9,8 @@ FROM (
     SELECT payment_timestamp::DATE AS date_day, payment_id, sum(amount) FILTER (run_no = 1) AS earlier,
            sum(amount) FILTER (run_no = 2) AS later
     FROM payments_by_run
-    SEMI JOIN (SELECT * FROM orders_by_run WHERE user_id IS NOT NULL AND product_id IS NOT NULL) USING (run_no, order_id)
+    SEMI JOIN (SELECT * FROM orders_by_run
+        WHERE user_id IS NOT NULL AND product_id IS NOT NULL) USING (run_no, order_id)
     WHERE payment_status = 'SUCCESS' AND payment_timestamp < DATE '2024-02-12'
     GROUP BY ALL
 )

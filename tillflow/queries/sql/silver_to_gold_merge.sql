@@ -14,16 +14,19 @@ WITH offers (table_name, run_no, id) AS (
     UNION ALL SELECT 'dim_users', 0, user_id FROM stored_users
     UNION ALL SELECT 'dim_products', 0, product_id FROM stored_products
     UNION ALL SELECT 'metrics', 0, metric_id::VARCHAR FROM stored_metrics
-    UNION ALL SELECT 'metrics', dense_rank() OVER (ORDER BY metric_timestamp), metric_name || metric_timestamp FROM load_kpis
+    UNION ALL SELECT 'metrics', dense_rank() OVER (ORDER BY metric_timestamp), metric_name || metric_timestamp
+        FROM load_kpis
     UNION ALL SELECT 'dim_date', min(run_no), (today + range::INTEGER)::VARCHAR
-    FROM (SELECT unnest([1, 2]) AS run_no, unnest([DATE '2024-02-12', DATE '2024-02-26']) AS today, * FROM range(-365, 366))
+    FROM (SELECT unnest([1, 2]) AS run_no, unnest([DATE '2024-02-12', DATE '2024-02-26']) AS today, *
+        FROM range(-365, 366))
     GROUP BY 3
 ), first_writes AS (
     SELECT table_name, min(run_no) AS run_no, id FROM writes GROUP BY ALL
 )
 SELECT run AS run_no, name AS table_name,
        (SELECT count(*) FROM first_writes WHERE table_name = name AND run_no = run) AS inserted,
-       (SELECT count(*) FROM (FROM writes EXCEPT FROM first_writes) WHERE table_name = name AND run_no = run) AS updated,
+       (SELECT count(*) FROM (FROM writes EXCEPT FROM first_writes)
+           WHERE table_name = name AND run_no = run) AS updated,
        (SELECT count(*) FROM (FROM offers EXCEPT FROM writes) WHERE table_name = name AND run_no = run) AS set_aside,
        (SELECT count(*) FROM first_writes WHERE table_name = name AND run_no <= run) AS total_rows
 FROM (

@@ -2,7 +2,8 @@
 -- uses: dim_products_written
 WITH written AS (
     SELECT * EXCLUDE (run_no),
-           if(min(run_no) OVER (PARTITION BY product_id) = 1, TIMESTAMP '2024-02-12 00:00:00', TIMESTAMP '2024-02-26 18:15:00')
+           if(min(run_no) OVER (PARTITION BY product_id) = 1,
+               TIMESTAMP '2024-02-12 00:00:00', TIMESTAMP '2024-02-26 18:15:00')
                AS created_at,
            if(run_no = 1, TIMESTAMP '2024-02-12 00:00:00', TIMESTAMP '2024-02-26 18:15:00') AS updated_at
     FROM dim_products_written

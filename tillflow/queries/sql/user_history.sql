@@ -10,7 +10,8 @@ WITH instants AS (
 ), changes AS (
     SELECT * FROM instants
     QUALIFY json_array(email, full_name, city, country, is_active)::VARCHAR IS DISTINCT FROM
-        lag(json_array(email, full_name, city, country, is_active)::VARCHAR) OVER (PARTITION BY user_id ORDER BY valid_from)
+        lag(json_array(email, full_name, city, country, is_active)::VARCHAR)
+            OVER (PARTITION BY user_id ORDER BY valid_from)
 )
 SELECT user_id, (row_number() OVER history)::INTEGER AS version_no, * EXCLUDE (user_id),
        lead(valid_from) OVER history AS valid_to, valid_to IS NULL AS is_current

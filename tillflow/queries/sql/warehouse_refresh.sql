@@ -21,7 +21,8 @@ FROM (
     UNION ALL SELECT 'fact_payments', 'gold', 'table', count(*), sum(amount) FROM fact_payments
     UNION ALL SELECT 'fact_shipping', 'gold', 'table', count(*), NULL FROM fact_shipping
     UNION ALL SELECT 'daily_revenue', 'gold', 'table', count(*), sum(revenue) FROM daily_revenue
-    UNION ALL SELECT 'customer_lifetime_value', 'gold', 'table', count(*), sum(lifetime_value) FROM customer_lifetime_value
+    UNION ALL SELECT 'customer_lifetime_value', 'gold', 'table', count(*), sum(lifetime_value)
+        FROM customer_lifetime_value
     UNION ALL SELECT 'top_selling_products', 'gold', 'table', count(*), sum(gross_sales) FROM top_selling_products
     UNION ALL SELECT 'conversion_rate', 'gold', 'table', count(*), NULL FROM conversion_rate
 ) AS models (model_name, layer, kind, row_count, amount_total)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from tillflow.operators.relational import greatest_id, union_all
 from tillflow.plans.end_to_end import run_end_to_end
 from tillflow.plans.importing import import_tables
 from tillflow.queries.clocks import MONITORING_STARTED, TOPICS_DRAINED
-from tillflow.queries.warehouse import fact_payments
-from tillflow.session import run_together
+from tillflow.queries.warehouse import daily_revenue
+from tillflow.session import run_for_each
 from tillflow.sources.brokers import FolderBroker, stream_parquet
 from tillflow.sources.bronze import log_table, scan_log
 from tillflow.sources.exports import LOG_SCHEMA, export_path, read_export, read_log
@@ -59,9 +57,11 @@ def inventory_alert_stream(spark: SparkSession, data_dir: str, batch_size: int |
 
 def metrics_monitor_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Add each minute's four readings to a copy of the stored metrics, and return the new ones."""
-    lake, stored = Lake.scratch(spark, "monitor"), read_export(spark, data_dir, "stored_metrics")
+    lake = Lake.scratch(spark, "monitor")
+    stored = read_export(spark, data_dir, "stored_metrics")
     metric_table(lake).seed(stored)
-    letters, revenue = read_export(spark, data_dir, "dead_letters"), total_revenue(fact_payments(spark, data_dir))
+    letters = read_export(spark, data_dir, "dead_letters")
+    revenue = total_revenue(daily_revenue(spark, data_dir))
     start_monitor(exported_topics(data_dir, batch_size), lake, lambda: letters, lambda: revenue).awaitTermination()
     added = metric_table(lake).read().where(F.col("metric_id") > greatest_id(stored, "metric_id"))
     return added.select("metric_name", "metric_timestamp", "metric_value", "metric_id")
@@ -76,7 +76,7 @@ def consumer_positions_stream(spark: SparkSession, data_dir: str, batch_size: in
         start_position_tracking(broker, lake, group, *groups[group]).awaitTermination()
         return position_table(lake, group).read()
 
-    return union_all(run_together(spark, {group: partial(read_as, group) for group in groups}).values())
+    return union_all(run_for_each(spark, read_as, groups).values())
 
 
 def order_state_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,11 +25,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Cached rows are short-lived and mostly unique text, which Spark would spend much time failing to compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the run-time settings that the library's results depend on, and return the session."""
+    """Apply the run-time settings that the library's results and plans depend on, and return the session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
@@ -75,6 +78,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_for_each[K, V](spark: SparkSession, action: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
+    """Apply an action to all items at once, as :func:`run_together` does, and return the results by item."""
+    return run_together(spark, {item: partial(action, item) for item in items})
+
+
 def run_together[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

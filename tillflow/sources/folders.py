@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, *names: str) -> str:
@@ -30,4 +33,7 @@ class Folder:
         if not self.has(*names):
             return []
         entries = self._files.listStatus(self._to_path(self.child(*names)))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Fetched as one "{path,path}" text, because asking the JVM for thousands of names in turn takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(r"/([^/]*?)(?:,[\w+.-]+:|\}$)", listing))

@@ -36,8 +36,8 @@ class _Load(NamedTuple):
 
 
 def run_label(clock: datetime) -> str:
-    """The label of a scheduled run. A retry has the same clock and so the same label."""
-    return f"run-{in_utc(clock):%Y%m%dT%H%M%S.%f}"
+    """The label of a scheduled run: its clock in ISO 8601. A retry has the same clock and so the same label."""
+    return f"{in_utc(clock):%Y%m%dT%H%M%S.%fZ}"
 
 
 class Table:
@@ -59,6 +59,10 @@ class Table:
         """Whether any write has succeeded."""
         return bool(self._live_loads())
 
+    def last_label(self) -> str | None:
+        """The label of the last successful write, if there is one."""
+        return next((load.label for load in reversed(self._loads()) if self._succeeded(load)), None)
+
     def written_by(self, label: str) -> DataFrame | None:
         """The rows that the last successful write with this label stored, if there is one."""
         for load in reversed(self._loads()):
@@ -70,6 +74,11 @@ class Table:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, _FULL, label)
 
+    def replace_once(self, build: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+        """Replace the table by what ``build`` makes of it, once per label, and return the rows as stored."""
+        stored = self.written_by(label)
+        return self.replace(build(self.read()), label) if stored is None else stored
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows, unless it has been written before."""
         if not self.exists():
@@ -77,7 +86,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows, once per label, and return them as stored."""
-        return self.written_by(label) or self._write(rows, _ADDED, label)
+        stored = self.written_by(label)
+        return self._write(rows, _ADDED, label) if stored is None else stored
 
     def next_load_number(self) -> int:
         """A number greater than that of every write so far, failed ones included."""
@@ -101,10 +111,13 @@ class Table:
         return self.folder.has(load.name, "_SUCCESS")
 
     def _live_loads(self) -> list[_Load]:
-        """The last full load and those after it, oldest first."""
-        live = []
-        for load in filter(self._succeeded, reversed(self._loads())):
+        """The last full load and the later ones, oldest first, without added rows that were compacted since."""
+        live, compacted = [], False
+        for load in reversed(self._loads()):
+            if (compacted and load.mode == _ADDED) or not self._succeeded(load):
+                continue
             live.append(load)
+            compacted = load.mode != _ADDED
             if load.mode == _FULL:
                 break
         return live[::-1]
@@ -124,7 +137,8 @@ class Table:
         paths = [self.folder.child(name) for name in names]
         if schema is None:
             return reader.parquet(*paths)
-        return reader.schema(StructType([*schema]).add("load", "string")).parquet(*paths).select(*schema.names, "load")
+        with_load = StructType([*schema]).add("load", "string")
+        return reader.schema(with_load).parquet(*paths).select(*with_load.names)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         name = f"load={self.next_load_number():09d}-{mode}-{label}"

@@ -51,7 +51,8 @@ def start_fraud_alerts(
     broker: Broker, lake: Lake, threshold: float = alerts.FRAUD_THRESHOLD, every: str | None = None
 ) -> StreamingQuery:
     """Start the consumer that alerts on every payment of at least ``threshold``."""
-    messages, screen = broker.subscribe(lake.spark, [PAYMENTS.name]), partial(alerts.screen_payments, threshold=threshold)
+    messages = broker.subscribe(lake.spark, [PAYMENTS.name])
+    screen = partial(alerts.screen_payments, threshold=threshold)
     return _start(lake, "fraud_alerts", messages, screen, fraud_alert_table(lake), every)
 
 
@@ -76,7 +77,8 @@ def _start(
         with cached(screen(batch)) as screened:
             usable = F.col("skip_reason").isNull()
             raised = table.combine(screened.where(usable).withColumn("alert_id", F.lit(0)))
-            raised = assign_ids(raised, "alert_id", table.key, above=(table.next_load_number() - 1) * _IDS_PER_WRITE)
+            earlier_writes = table.next_load_number() - 1
+            raised = assign_ids(raised, "alert_id", table.key, above=earlier_writes * _IDS_PER_WRITE)
             writes = {
                 "alerts": partial(table.upsert, raised, label),
                 "skipped": partial(skipped_message_table(lake, group).upsert, screened.where(~usable), label),

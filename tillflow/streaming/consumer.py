@@ -17,7 +17,7 @@ def start_consumer(
     lake: Lake,
     group: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, str], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:

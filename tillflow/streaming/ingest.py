@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.measures import LATE_AFTER
 from tillflow.operators.arrivals import log_rows
 from tillflow.operators.validation import arrival_delays, dead_letters, validate
-from tillflow.session import cached, run_together
+from tillflow.plans.catch_up import CurrentState, changed_log_rows
+from tillflow.session import cached, run_for_each
 from tillflow.sources.brokers import Broker, as_messages
 from tillflow.sources.bronze import dead_letter_table, late_event_table, log_table
 from tillflow.sources.lake import Lake
 from tillflow.streaming.consumer import start_consumer
-from tillflow.topics import DEAD_LETTER_TOPIC, EVENT_TOPIC_NAMES
+from tillflow.topics import DEAD_LETTER_TOPIC, EVENT_TOPIC_NAMES, Topic
 
 logger = logging.getLogger(__name__)
 
@@ -35,26 +37,39 @@ def start_ingestion(
     every: str | None = None,
     late_after: timedelta = LATE_AFTER,
     announce_to: Broker | None = None,
+    keep_current: Sequence[Topic] = (),
 ) -> StreamingQuery:
     """Start the consumer that fills the raw log. The broker sets the batch size.
 
     A batch is validated once and written without a shuffle, so its cost doesn't grow with the log. No event is
     dropped for being late; late ones are counted and also listed in ``bronze.late_events``. With ``announce_to``,
-    rejects are also sent to that broker's dead-letter topic, at least once.
+    rejects are also sent to that broker's dead-letter topic, at least once. The topics in ``keep_current`` have
+    their :class:`CurrentState` caught up with every batch, and built first if need be.
     """
+    log, states = log_table(lake), [CurrentState(lake, topic) for topic in keep_current]
+    for state in states:
+        if not state.exists():
+            state.rebuild(log.read())
 
-    def store(batch: DataFrame, label: str) -> None:
-        def reject() -> None:
-            letters = dead_letter_table(lake).upsert(dead_letters(validated), label)
-            if announce_to is not None:
-                announce_to.publish(dead_letter_messages(letters.distinct()))
+    def land(validated: DataFrame, label: str) -> None:
+        rows = log_rows(validated)
+        # Catching up goes first: it must see the rows that this batch is about to overwrite.
+        for state in states:
+            state.catch_up(changed_log_rows(log.read(), rows, state.topic), label)
+        log.upsert(rows, label)
+
+    def reject(validated: DataFrame, label: str) -> None:
+        letters = dead_letter_table(lake).upsert(dead_letters(validated), label)
+        if announce_to is not None:
+            announce_to.publish(dead_letter_messages(letters.distinct()))
 
-        def report_late() -> None:
-            late = late_event_table(lake).upsert(arrival_delays(validated, late_after).where("is_late"), label)
+    def report_late(validated: DataFrame, label: str) -> None:
+        late = late_event_table(lake).upsert(arrival_delays(validated, late_after).where("is_late"), label)
+        if logger.isEnabledFor(logging.INFO):
             logger.info("%d accepted deliveries came more than %s late", late.count(), late_after)
 
+    def store(batch: DataFrame, label: str) -> None:
         with cached(validate(batch)) as validated:
-            steps = {"log": lambda: log_table(lake).upsert(log_rows(validated), label)}
-            run_together(lake.spark, steps | {"rejects": reject, "late": report_late})
+            run_for_each(lake.spark, lambda step: step(validated, label), [land, reject, report_late])
 
     return start_consumer(lake, "ingestion", broker.subscribe(lake.spark, EVENT_TOPIC_NAMES), store, every)

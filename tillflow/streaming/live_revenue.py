@@ -57,7 +57,8 @@ def revenue_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     pairs = incoming.select("payment_id", state("new", 1)).join(
         stored.select("payment_id", state("old", -1)), "payment_id", "left"
     )
-    moves = pairs.where(F.col("old").isNull() | (recency("new") > recency("old"))).select(F.inline(F.array("new", "old")))
+    is_newer = F.col("old").isNull() | (recency("new") > recency("old"))
+    moves = pairs.where(is_newer).select(F.inline(F.array("new", "old")))
     return _add_up(
         moves.where(succeeded()).select(
             F.date_trunc("hour", "event_timestamp").alias("hour_start"),

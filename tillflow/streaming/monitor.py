@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators.metrics import MINUTE_METRICS, TARGET_EVENTS_PER_MINUTE, minute_number, minute_readings
+from tillflow.operators.metrics import (
+    MINUTE_METRICS,
+    MINUTES_PER_DAY,
+    TARGET_EVENTS_PER_MINUTE,
+    minute_number,
+    minute_readings,
+)
 from tillflow.operators.relational import greatest_id
 from tillflow.session import cached
 from tillflow.sources.brokers import Broker
@@ -23,7 +30,6 @@ from tillflow.topics import DEAD_LETTER_TOPIC, EVENT_TOPIC_NAMES
 MONITORED_TOPICS = (*EVENT_TOPIC_NAMES, DEAD_LETTER_TOPIC)
 
 _MINUTE_SCHEMA = "minute bigint, deliveries bigint, dead_deliveries bigint, first_id bigint, revenue decimal(18,2)"
-_MINUTES_PER_DAY = 24 * 60
 
 
 def metric_table(lake: Lake) -> KeyedTable:
@@ -45,6 +51,46 @@ def _minute_table(lake: Lake) -> KeyedTable:
     return lake.keyed_table("state.monitored_minutes", _MINUTE_SCHEMA, ["minute"], combine=combine)
 
 
+def _count_per_minute(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy(minute_number("arrival_ts").alias("minute")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(F.col("topic") == DEAD_LETTER_TOPIC).alias("dead_deliveries"),
+    )
+
+
+class _Span(NamedTuple):
+    """The minutes that a batch touches, the newest one seen so far, and the first id that is still free."""
+
+    first: int
+    last: int
+    newest: int
+    free_id: int
+
+
+def _span_of(counts: DataFrame, minutes: DataFrame, metrics: DataFrame) -> _Span | None:
+    """A batch's span reaches to the minutes known so far, to fill an idle gap and close a minute held back."""
+    ends = (F.min("minute").alias("first"), F.max("minute").alias("last"))
+    stored = minutes.agg(F.struct(*ends, F.max("first_id").alias("first_id"))).scalar()
+    batch, known, last_id = counts.agg(F.struct(*ends)).select("*", stored, greatest_id(metrics, "metric_id")).first()
+    if batch.first is None:
+        return None
+    if known.first is None:
+        return _Span(batch.first, batch.last, batch.last, last_id + 1)
+    return _Span(
+        first=min(batch.first, known.last),
+        last=max(batch.last, known.first),
+        newest=max(batch.last, known.last),
+        free_id=max(last_id + 1, known.first_id + len(MINUTE_METRICS)),
+    )
+
+
+def _every_minute(counts: DataFrame, span: _Span, revenue: Decimal) -> DataFrame:
+    minutes = counts.sparkSession.range(span.first, span.last + 1).toDF("minute")
+    first_id = span.free_id + (F.col("minute") - span.first) * len(MINUTE_METRICS)
+    filled = minutes.join(counts, "minute", "left").fillna(0)
+    return filled.withColumns({"first_id": first_id, "revenue": F.lit(revenue)})
+
+
 def start_monitor(
     broker: Broker,
     lake: Lake,
@@ -61,38 +107,23 @@ def start_monitor(
     still filling up. Deliveries for a minute that was already written correct its readings in place.
     """
     minutes, metrics = _minute_table(lake), metric_table(lake)
-    minute = F.col("minute")
 
     def store(batch: DataFrame, label: str) -> None:
-        counts = batch.groupBy(minute_number("arrival_ts").alias("minute")).agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(F.col("topic") == DEAD_LETTER_TOPIC).alias("dead_deliveries"),
-        )
-        with cached(counts):
-            known = minutes.read().agg(
-                F.struct(F.min(minute).alias("first"), F.max(minute).alias("last"), F.max("first_id").alias("id"))
-            )
-            first, last, known, last_id = counts.agg(F.min(minute), F.max(minute)).select(
-                "*", known.scalar(), greatest_id(metrics.read(), "metric_id")
-            ).first()
-            if first is None:
+        with cached(_count_per_minute(batch)) as counts:
+            span = _span_of(counts, minutes.read(), metrics.read())
+            if span is None:
                 return
-            newest = last
-            if known.first is not None:
-                # Reach to the minutes known so far, to fill an idle gap and to close the minute held back.
-                first, last, newest = min(first, known.last), max(last, known.first), max(last, known.last)
-                last_id = max(last_id, known.id + len(MINUTE_METRICS))
-            span = lake.spark.range(first, last + 1).toDF("minute").join(counts, "minute", "left").fillna(0)
-            first_id = (minute - first) * len(MINUTE_METRICS) + last_id + 1
-            touched = minutes.upsert(span.withColumns({"first_id": first_id, "revenue": F.lit(revenue())}), label)
-
-        start = touched.agg(F.min(minute)).first()[0]
-        midnight = start - start % _MINUTES_PER_DAY
-        readings = minute_readings(
-            minutes.read().where(minute.between(midnight, newest - 1 if every else newest)),
-            dead_letters().where(F.col("event_timestamp") >= F.timestamp_seconds(F.lit(midnight * 60))),
-            target_rate,
-        )
+            minutes.upsert(_every_minute(counts, span, revenue()), label)
+        publish(span.newest - 1 if every else span.newest, label)
+
+    def publish(through: int, label: str) -> None:
+        # Taken from what was stored, since on a retry the batch's own minutes are already known.
+        start = minutes.written_by(label).agg(F.min("minute")).first()[0]
+        midnight = start - start % MINUTES_PER_DAY
+        counted = minutes.read().where(F.col("minute").between(midnight, through))
+        letters = dead_letters().where(F.col("event_timestamp") >= F.timestamp_seconds(F.lit(midnight * 60)))
+        readings = minute_readings(counted, letters, target_rate)
         metrics.upsert(readings.where(minute_number("metric_timestamp") > start), label)
 
-    return start_consumer(lake, "monitor", broker.subscribe(lake.spark, MONITORED_TOPICS, since).select("topic", "arrival_ts"), store, every)
+    deliveries = broker.subscribe(lake.spark, MONITORED_TOPICS, since).select("topic", "arrival_ts")
+    return start_consumer(lake, "monitor", deliveries, store, every)

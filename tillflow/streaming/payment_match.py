@@ -44,7 +44,8 @@ def _earliest_steps(steps: DataFrame) -> DataFrame:
 def _match(steps: DataFrame, within: timedelta) -> DataFrame:
     is_payment, wait = F.col("paid_at").isNotNull(), micros_between("placed_at", "paid_at")
     placed = steps.where(~is_payment).select("order_id", F.col("event_timestamp").alias("placed_at"))
-    in_time = join_parent(steps.where(is_payment), placed, "order_id", "inner").where((wait >= 0) & ~exceeds(wait, within))
+    payments = join_parent(steps.where(is_payment), placed, "order_id", "inner")
+    in_time = payments.where((wait >= 0) & ~exceeds(wait, within))
     first = first_per_key(in_time, ORDERS.key, ["paid_at"], ["payment_id", "paid_at", "amount"])
     return placed.join(first, "order_id", "left").withColumn("paid_in_time", is_payment)
 
@@ -60,8 +61,10 @@ def start_payment_match(
         is_payment = F.col("topic") == PAYMENTS.name
         events = accepted_events(batch, [ORDERS, PAYMENTS], fields)
         events = events.where(F.when(is_payment, succeeded()).otherwise(F.col("order_status") == "PLACED"))
-        added = steps.upsert(_earliest_steps(events.withColumn("paid_at", F.when(is_payment, F.col("event_timestamp")))), label)
-        match_table(lake).upsert(_match(shared(steps.lookup(added.select("order_id"))), within), label)
+        paid_at = F.when(is_payment, F.col("event_timestamp"))
+        added = steps.upsert(_earliest_steps(events.withColumn("paid_at", paid_at)), label)
+        touched = shared(steps.lookup(added.select("order_id")))
+        match_table(lake).upsert(_match(touched, within), label)
 
     messages = broker.subscribe(lake.spark, [ORDERS.name, PAYMENTS.name])
     return start_consumer(lake, "payment_match", messages, store, every)

@@ -47,4 +47,5 @@ def start_position_tracking(
             F.max("arrival_ts").alias("last_arrival_ts"),
         )
     )
-    return start_consumer(lake, f"positions_of_{group}", positions, position_table(lake, group).replace, every, "complete")
+    store = position_table(lake, group).replace
+    return start_consumer(lake, f"positions_of_{group}", positions, store, every, output_mode="complete")

@@ -44,7 +44,11 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Start the consumer that alerts on ``min_payments`` or more payments by one payer in a sliding window."""
     attempts = lake.keyed_table(
-        "state.payment_attempts", _ATTEMPT_SCHEMA, _ATTEMPT_KEY, combine=_distinct_attempts, partition_by=["window_date"]
+        "state.payment_attempts",
+        _ATTEMPT_SCHEMA,
+        _ATTEMPT_KEY,
+        combine=_distinct_attempts,
+        partition_by=["window_date"],
     )
 
     def store(batch: DataFrame, label: str) -> None:
