@@ -94,12 +94,11 @@ class CurrentState:
         return read_payloads(own, self.topic).select(*VERSION_ORDER, *self.topic.field_names, is_deleted)
 
     def _changes_from(self, fresh: DataFrame) -> DataFrame:
-        versions, log_keys = self._versions.read(), fresh.select(*LOG_KEY)
-        readable = fresh.where(~F.col("is_deleted"))
-        touched = materialize(with_keys(versions, log_keys).unionByName(readable).select(self.key).distinct())
-        surviving = without_keys(with_keys(versions, touched), log_keys)
+        log_keys, readable = fresh.select(*LOG_KEY), fresh.where(~F.col("is_deleted"))
+        touched = materialize(self._versions.lookup(log_keys).unionByName(readable).select(self.key).distinct())
+        surviving = without_keys(with_keys(self._versions.read(), touched), log_keys)
         winners = self._winners(surviving.unionByName(readable))
-        found = differences(with_keys(self.read(), touched), winners, self.key)
+        found = differences(self._state.lookup(touched).drop("is_deleted"), winners, self.key)
         before, after = F.col("left"), F.col("right")
         change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
         return found.select(self.key, change_type.alias("change_type"), before.alias("before"), after.alias("after"))

@@ -192,10 +192,14 @@ class KeyedTable(Table):
         merged = self._merge(unsettled, pending)
         return self._scan(settled).drop("load").unionByName(merged) if settled else merged
 
+    def uncombined(self) -> DataFrame:
+        """The stored rows and those of the pending upserts, as one plain scan. A key may have several."""
+        settled, unsettled, pending = self._layout()
+        return self._scan([*settled, *unsettled, *pending])
+
     def lookup(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows that match ``keys`` in its key columns. ``within`` limits the partitions searched."""
-        settled, unsettled, pending = self._layout()
-        rows = self._scan([*settled, *unsettled, *pending])
+        rows = self.uncombined()
         return self._combined(with_keys(rows if within is None else rows.where(within), keys))
 
     def compact(self) -> None:

@@ -14,7 +14,7 @@ from tillflow.functions.measures import LATE_AFTER
 from tillflow.operators.arrivals import log_rows
 from tillflow.operators.validation import arrival_delays, dead_letters, validate
 from tillflow.plans.catch_up import CurrentState, changed_log_rows
-from tillflow.session import cached, run_for_each
+from tillflow.session import cached, materialize, run_for_each
 from tillflow.sources.brokers import Broker, as_messages
 from tillflow.sources.bronze import dead_letter_table, late_event_table, log_table
 from tillflow.sources.lake import Lake
@@ -52,10 +52,10 @@ def start_ingestion(
             state.rebuild(log.read())
 
     def land(validated: DataFrame, label: str) -> None:
-        rows = log_rows(validated)
+        rows = materialize(log_rows(validated)) if states else log_rows(validated)
         # Catching up goes first: it must see the rows that this batch is about to overwrite.
         for state in states:
-            state.catch_up(changed_log_rows(log.read(), rows, state.topic), label)
+            state.catch_up(changed_log_rows(log.uncombined(), rows, state.topic), label)
         log.upsert(rows, label)
 
     def reject(validated: DataFrame, label: str) -> None:
