@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import operator
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cache, reduce
 
@@ -65,7 +65,7 @@ def _decoding_steps(names: tuple[str, ...]) -> Steps:
     ]
 
 
-def decode(messages: DataFrame, names: Iterable[str]) -> DataFrame:
+def decode(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Parse the named fields of each message into ``document``, where numbers and booleans are variants.
 
     ``msg_text`` is the whole value, bad bytes replaced. Unless it is a JSON object, ``decode_error`` is ``utf8``
@@ -138,11 +138,12 @@ def validate(messages: DataFrame, topics: Sequence[Topic] = EVENT_TOPICS, fields
 
     ``violations`` lists ``<field>:<rule>`` pairs, joined by commas; it is empty for an accepted message.
     """
-    steps = _checking_steps(tuple(topics))
+    declared = sorted({field.name for topic in topics for field in topic.declared_fields})
     subscribed = messages.where(F.col("topic").isin(*[topic.name for topic in topics]))
+    checked = apply_steps(decode(subscribed, declared), _checking_steps(tuple(topics)))
     carried = [name for name in messages.columns if name not in ("msg_key", "msg_value")]
     results = ["violations", "event_id", "event_timestamp", "schema_version", *fields]
-    return compute_once(apply_steps(decode(subscribed, names=steps[0]), steps), [*carried, "msg_text"], results)
+    return compute_once(checked, [*carried, "msg_text"], results)
 
 
 def is_accepted() -> Column:

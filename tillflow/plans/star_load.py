@@ -81,6 +81,17 @@ def extend_calendar(target: Lake, clock: datetime) -> Load:
     return Load.of_append("dim_date", table.read(), added, "date_sk")
 
 
+def _set_orphans_aside(
+    facts: DataFrame, topic: Topic, parents: Mapping[Topic, DataFrame], target: Lake, label: str
+) -> DataFrame:
+    """Quarantine and return the facts that lack a parent. Once a run has loaded a fact, its verdict stands."""
+    quarantine = quarantine_table(target, TABLE_NAMES[topic])
+    if star_table(target, topic).written_by(label) is not None:
+        return quarantine.written_by(label)
+    links = {column: parents[parent] for column, parent in CONSTRAINTS[topic].parents.items()}
+    return quarantine.replace(check_parents(facts, links).where(~is_valid()), label)
+
+
 def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime, strict: bool = False) -> list[Load]:
     """Upsert orders, payments and shipments. All are checked against their parents before any is published.
 
@@ -93,11 +104,7 @@ def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime,
     parents = {topic: star_table(target, topic).read() for topic in (USERS, PRODUCTS)}
 
     def set_aside(topic: Topic) -> DataFrame:
-        quarantine = quarantine_table(target, TABLE_NAMES[topic])
-        if star_table(target, topic).written_by(label) is not None:
-            return quarantine.written_by(label)
-        links = {column: parents[parent] for column, parent in CONSTRAINTS[topic].parents.items()}
-        return quarantine.replace(check_parents(incoming[topic], links).where(~is_valid()), label)
+        return _set_orphans_aside(incoming[topic], topic, parents, target, label)
 
     def merge(topic: Topic, stored: DataFrame) -> DataFrame:
         key = CONSTRAINTS[topic].key
@@ -108,6 +115,7 @@ def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime,
         return Load(TABLE_NAMES[topic], rows, refused[topic])
 
     refused = {ORDERS: set_aside(ORDERS)}
+    # Payments and shipments are judged against the order fact as it will be, before it is published.
     parents[ORDERS] = merge(ORDERS, star_table(target, ORDERS).read())
     refused |= run_for_each(spark, set_aside, children)
     if strict:

@@ -18,12 +18,20 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object may name a field twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins on hot keys are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Tuning that yields to whatever the session sets itself.
+PREFERRED_SETTINGS = {
+    # Split a join partition as soon as it is both twice the median and more than one task's usual share.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets small cached results be coalesced, so that writing them doesn't make one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Cached rows are short-lived and mostly unique text, which Spark would spend much time failing to compress.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -32,7 +40,8 @@ REQUIRED_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the run-time settings that the library's results and plans depend on, and return the session."""
-    for name, value in REQUIRED_SETTINGS.items():
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 
