@@ -38,7 +38,13 @@ def test_commands(lake, tmp_path, capsys):
     assert "total_revenue|1200.00" in run("report", "metrics")
     assert "1|PRD-1|Lamp|1|50.00" in run("report", "products")
     assert "1200.00" in run("sql", "select revenue from live_revenue join gold_daily_revenue using (revenue)")
-    assert all(read().columns for read in views.readers(lake).values())
+    assert "only_" not in run("reconcile")
+    run("load-verified")
+    assert "auditors|payments_events|0|2|" in run("positions", "auditors", *topics)
+    run("track-orders", f"{exports}/events_raw.parquet")
+    run("analyze", "payment_reconciliation")
+    assert "overpaid" in run("sql", "select * from insights_payment_reconciliation join live_orders using (order_id)")
+    assert all(read().columns for name, read in views.readers(lake).items() if not name.startswith("insights"))
 
     assert "Published1" in run("replay", *topics)
     redelivery = unread[0] | {"msg_offset": 1, "arrival_ts": at(3)}

@@ -43,9 +43,12 @@ def interrupted(tmp_path):
 def test_ingestion_resumes(spark, lake, messy, interrupted):
     log_table(lake).seed(read_log(spark, messy.data_dir))
     interrupted(lambda path: ingest.start_ingestion(FolderBroker(path), lake), "bronze.events_raw")
-    log_table(lake).compact()
+    log = messy.result("bronze_ingest_stream")
+    one_day = [row for row in log if (row["topic_name"], row["ingestion_date"]) == (ORDERS.name, at(57).date())]
+    assert_same_rows(records(scan_log(lake, ORDERS.name, at(57).date())), one_day)
 
-    assert_same_rows(records(scan_log(lake)), messy.result("bronze_ingest_stream"))
+    log_table(lake).compact()
+    assert_same_rows(records(scan_log(lake)), log)
     letters = records(dead_letter_table(lake).read())
     assert_same_rows(letters, messy.result("rejected_messages"), ignore=("failure_reason", "payload"))
     late = messy.select("SELECT * EXCLUDE (is_late) FROM late_arrivals WHERE is_late", "late_arrivals")

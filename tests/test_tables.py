@@ -73,6 +73,7 @@ def test_upserts_read_the_same_before_and_after_compaction(lake, rows, partition
         expected[change[:2]] = change[2]
         assert contents(table) == sorted([(*key, value) for key, value in expected.items()], key=repr)
 
+    table.upsert(rows(), "empty")
     table.upsert(rows((2, "a", 99)), "batch-0")
     assert table.lookup(rows((2, "a", 0)).select("day", "id")).collect() == [(2, "a", 7)]
 

@@ -69,7 +69,7 @@ def risk_spread(log: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame
     links = materialize(payments.groupBy("node", "neighbour").agg(F.max("amount").alias("amount")))
     # Only the excess over the lowest risk is spread, so a group without flagged accounts stays at exactly that.
     flagged = links.where(F.col("amount") >= threshold).select("node", F.lit(HIGHEST_RISK - LOWEST_RISK).alias("base"))
-    risk = F.least(F.greatest(F.col("value"), F.lit(0.0)) + LOWEST_RISK, F.lit(HIGHEST_RISK))
+    risk = F.least(F.greatest(F.round(F.col("value") + LOWEST_RISK, 9), F.lit(LOWEST_RISK)), F.lit(HIGHEST_RISK))
     return spread(undirected(links), flagged.distinct()).select(
         F.col("node").alias("user_id"), "neighbours", (F.col("base") > 0).alias("flagged"), risk.alias("risk")
     )

@@ -1,6 +1,6 @@
 """The command line: one command per job, for a scheduler or a person to run.
 
-A command exits with status 1 if its job refuses a load, finds failing data tests or finds the log stale.
+A command exits with status 1 if its job refuses a load, finds failing data tests or a stale log, or lacks a table.
 """
 
 from __future__ import annotations
@@ -17,26 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.values import in_utc
 from tillflow.operators import checks, marts, metrics
 from tillflow.operators.alerts import FRAUD_THRESHOLD, LOW_STOCK_THRESHOLD
-from tillflow.operators.constraints import LoadRefused
+from tillflow.operators.constraints import LoadRefused, refuse_if_any
 from tillflow.plans import upkeep, views
 from tillflow.plans.clean_load import load_clean_tables
 from tillflow.plans.end_to_end import layer_counts, run_end_to_end
+from tillflow.plans.gate import load_through_gate
 from tillflow.plans.importing import IMPORTABLE, import_tables
+from tillflow.plans.insights import INSIGHTS, publish_insight
 from tillflow.plans.loads import load_report
 from tillflow.plans.quality import ChecksFailed, check_freshness, check_warehouse, require_passing
+from tillflow.plans.reconcile import reconcile_stars
 from tillflow.plans.refresh import published_models, refresh_warehouse
 from tillflow.plans.replay import replay_dead_letters
-from tillflow.plans.star_load import load_star
-from tillflow.sources.brokers import Broker, FolderBroker, KafkaBroker, as_messages
+from tillflow.plans.star_load import load_star, star_table
+from tillflow.sources.brokers import Broker, FolderBroker, KafkaBroker, as_messages, stream_parquet
 from tillflow.sources.bronze import dead_letter_table, log_table, scan_log
+from tillflow.sources.exports import LOG_SCHEMA
 from tillflow.sources.lake import Lake
 from tillflow.streaming.alerts import start_fraud_alerts, start_stock_alerts
 from tillflow.streaming.ingest import start_ingestion
 from tillflow.streaming.live_revenue import start_live_revenue
-from tillflow.streaming.monitor import start_monitor
+from tillflow.streaming.monitor import MONITORED_TOPICS, start_monitor
+from tillflow.streaming.order_state import start_order_state
 from tillflow.streaming.payment_match import start_payment_match
+from tillflow.streaming.positions import position_table, start_position_tracking
 from tillflow.streaming.velocity import start_velocity_alerts
-from tillflow.topics import WAREHOUSE_TOPICS
+from tillflow.topics import PRODUCTS, USERS, WAREHOUSE_TOPICS
 
 Arguments = argparse.Namespace
 Option = Callable[[argparse.ArgumentParser], object]
@@ -87,6 +93,7 @@ def _show(rows: DataFrame, count: int = 50) -> None:
 
 _CLOCK = _option("--clock", "the run's time in ISO 8601 (default: now); give a retry the same one", type=_moment)
 _EVERY = _option("--every", 'keep running with this trigger, such as "1 minute" (default: stop when caught up)')
+_SINCE = _option("--since", "ignore earlier arrivals (default: start from the earliest)", type=_moment)
 _STRICT = _option("--strict", "refuse the load if any row breaks a constraint", action="store_true")
 _ROWS = _option("--rows", "how many rows to show", type=int, default=marts.PREVIEW_ROWS)
 
@@ -149,7 +156,7 @@ def _stock_alerts(lake: Lake, args: Arguments) -> None:
     _broker_options,
     _EVERY,
     _option("--target-rate", "expected events per minute", type=int, default=metrics.TARGET_EVENTS_PER_MINUTE),
-    _option("--since", "ignore earlier arrivals (default: start from the earliest)", type=_moment),
+    _SINCE,
 )
 def _monitor(lake: Lake, args: Arguments) -> None:
     """Record throughput, shortfall, failures and revenue for every minute."""
@@ -175,6 +182,19 @@ def _live(lake: Lake, args: Arguments) -> None:
     _LIVE_TABLES[args.table](_broker(args), lake, every=args.every).awaitTermination()
 
 
+@_command("track-orders", _option("log", "a folder that Parquet files of raw log rows are added to"), _EVERY)
+def _track_orders(lake: Lake, args: Arguments) -> None:
+    """Keep the live order table up to date from an append-only copy of the raw log."""
+    start_order_state(stream_parquet(lake.spark, args.log, LOG_SCHEMA), lake, args.every).awaitTermination()
+
+
+@_command("positions", _option("group", "the consumer group's name"), _broker_options, _SINCE)
+def _positions(lake: Lake, args: Arguments) -> None:
+    """Read all topics as a group of its own, and show how far each partition has come."""
+    start_position_tracking(_broker(args), lake, args.group, MONITORED_TOPICS, args.since).awaitTermination()
+    _show(position_table(lake, args.group).read().orderBy("topic", "partition_no"), 1000)
+
+
 @_command(
     "load-clean",
     _CLOCK,
@@ -193,6 +213,28 @@ def _load_star(lake: Lake, args: Arguments) -> None:
     _show(load_report(load_star(lake, lake, args.clock, args.strict)))
 
 
+@_command("load-verified")
+def _load_verified(lake: Lake, args: Arguments) -> None:
+    """Publish the current entities only if not one of them breaks a constraint."""
+    standing = {topic: star_table(lake, topic).read() for topic in (USERS, PRODUCTS)}
+    violations = load_through_gate(scan_log(lake), lake, standing)
+    _show(violations)
+    refuse_if_any({"the verified tables": violations})
+
+
+@_command("reconcile")
+def _reconcile(lake: Lake, args: Arguments) -> None:
+    """Count the rows in which the refreshed and the standing star schema differ."""
+    found = reconcile_stars(published_models(scan_log(lake), lake), lake)
+    _show(found.groupBy("table_name", "difference", "changed_columns").count().orderBy("table_name", "difference"))
+
+
+@_command("analyze", _option("name", "which one", choices=INSIGHTS), _CLOCK, _ROWS)
+def _analyze(lake: Lake, args: Arguments) -> None:
+    """Run an analysis or a learned model on the raw log, store its result and show the first rows."""
+    _show(publish_insight(lake, args.name, args.clock), args.rows)
+
+
 @_command("refresh", _CLOCK)
 def _refresh(lake: Lake, args: Arguments) -> None:
     """Rebuild the silver and gold tables from the raw log."""
@@ -299,7 +341,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tillflow {args.command}").getOrCreate()
     try:
         args.handler(Lake(spark, args.lake), args)
-    except (ChecksFailed, LoadRefused) as failure:
+    except (ChecksFailed, LoadRefused, FileNotFoundError) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from tillflow.plans.star_load import kpi_table, star_table
-from tillflow.session import run_together
-from tillflow.sources.bronze import dead_letter_table, log_table
+from tillflow.session import run_for_each
+from tillflow.sources.bronze import dead_letter_table, log_table, verdict_table
 from tillflow.sources.exports import read_export
 from tillflow.sources.lake import Lake
 from tillflow.topics import PRODUCTS, USERS
@@ -21,6 +21,7 @@ _TARGETS = {
     "stored_users": partial(star_table, topic=USERS),
     "stored_products": partial(star_table, topic=PRODUCTS),
     "stored_metrics": kpi_table,
+    "payment_reviews": verdict_table,
 }
 IMPORTABLE = tuple(_TARGETS)
 
@@ -34,4 +35,4 @@ def import_tables(lake: Lake, data_dir: str, names: Sequence[str] = IMPORTABLE)
             rows = rows.withColumn("failure_class", F.substring_index("failure_reason", ":", 1))
         _TARGETS[name](lake).seed(rows)
 
-    run_together(lake.spark, {name: partial(copy, name) for name in names})
+    run_for_each(lake.spark, copy, names)

@@ -12,6 +12,7 @@ from tillflow.operators.arrivals import ARRIVAL_COLUMNS
 from tillflow.operators.merge import LOAD_ACTION
 from tillflow.plans.catch_up import CurrentState
 from tillflow.plans.clean_load import clean_table
+from tillflow.plans.insights import INSIGHTS, insight_table
 from tillflow.plans.quality import report_table
 from tillflow.plans.refresh import LAYERS, STAGING_MODELS, staging_view
 from tillflow.plans.star_load import TABLE_NAMES, calendar_table, kpi_table, star_table
@@ -40,7 +41,6 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
     def current(topic: Topic) -> DataFrame:
         return CurrentState(lake, topic).read()
 
-    refreshed = [(layer, name) for layer in ("silver", "gold") for name in LAYERS[layer]]
     return {
         "bronze_events_raw": partial(scan_log, lake),
         "bronze_dead_letters": dead_letter_table(lake).read,
@@ -48,7 +48,8 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
         "bronze_fraud_alerts": fraud_alert_table(lake).read,
         "bronze_inventory_alerts": stock_alert_table(lake).read,
         **{f"bronze_{name}": partial(staging, topic) for name, topic in STAGING_MODELS.items()},
-        **{f"{layer}_{name}": lake.table(f"{layer}.{name}").read for layer, name in refreshed},
+        **{name: lake.table(f"silver.{name}").read for name in LAYERS["silver"]},
+        **{f"gold_{name}": lake.table(f"gold.{name}").read for name in LAYERS["gold"]},
         **{f"current_{topic.entity}": partial(current, topic) for topic in TABLE_NAMES},
         **{f"clean_{topic.entity}": clean_table(lake, topic).read for topic in TABLE_NAMES},
         **{f"star_{name}": star_table(lake, topic).read for topic, name in TABLE_NAMES.items()},
@@ -57,6 +58,7 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
         "live_revenue": revenue_table(lake).read,
         "live_payment_matches": match_table(lake).read,
         "live_velocity_alerts": velocity_alert_table(lake).read,
+        **{f"insights_{name}": insight_table(lake, name).read for name in INSIGHTS},
         "monitoring_metrics": partial(all_metrics, lake),
         "monitoring_quality_report": report_table(lake).read,
     }

@@ -1,4 +1,4 @@
-"""The tables that ingestion fills: the raw log, the dead letters and the record of late events."""
+"""The lake's inputs: the raw log, the dead letters, the record of late events and analysts' verdicts."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.arrivals import ARRIVAL_COLUMNS, ARRIVAL_SCHEMA, LOG_KEY, combine_log_rows
 from tillflow.operators.validation import POSITION
-from tillflow.sources.exports import LOG_SCHEMA
+from tillflow.sources.exports import LOG_SCHEMA, VERDICT_SCHEMA
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import KeyedTable
+from tillflow.sources.tables import KeyedTable, Table
 
 # The date comes first because it is part of the key: an upsert can only affect the days of its own rows.
 LOG_LAYOUT = ("ingestion_date", "topic_name")
@@ -44,6 +44,11 @@ def dead_letter_table(lake: Lake) -> KeyedTable:
     return lake.keyed_table("bronze.dead_letters", _ENVELOPE_SCHEMA, key)
 
 
+def verdict_table(lake: Lake) -> Table:
+    """Analysts' verdicts on payments, from which the fraud model learns."""
+    return lake.table("bronze.payment_reviews", VERDICT_SCHEMA)
+
+
 def late_event_table(lake: Lake) -> KeyedTable:
     """One row per accepted message that arrived late. The events themselves are in the log like any other."""
     return lake.keyed_table("bronze.late_events", _LATE_EVENT_SCHEMA, POSITION)
