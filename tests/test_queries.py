@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import inspect
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.oracle import assert_same_rows, records
+from tests.oracle import Oracle, assert_same_rows, records
 from tillflow.queries import analyses, ingestion, merges, plain_sql, predictions, quality, streams, warehouse
 
 QUERIES = {
@@ -27,10 +28,7 @@ WITH_GENERATED_IDS = {
     "merge_dim_products": ("standing_dim_products", "product_sk", "stored_products"),
 }
 
-
-@pytest.fixture(params=["sample", "messy"])
-def export(request):
-    return request.getfixturevalue(request.param)
+ON_BOTH_EXPORTS = pytest.mark.parametrize("export", ["sample", "messy"], indirect=True)
 
 
 def run(name, spark, export):
@@ -39,17 +37,41 @@ def run(name, spark, export):
     return records(QUERIES[name](spark, export.data_dir, **options))
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Start the queries of all selected tests, a few at a time. On such small tables each alone mostly waits."""
+    pool, results = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module and "rows" in test.fixturenames:
+            case = test.callspec.params
+            results[test.nodeid] = pool.submit(run, case["name"], spark, request.getfixturevalue(case["export"]))
+    yield results
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def export(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def rows(request, running_queries):
+    """The result of the test's query ``name`` on its ``export``."""
+    return running_queries.pop(request.node.nodeid).result()
+
+
+@ON_BOTH_EXPORTS
 @pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.is_stated(name)])
-def test_query_equals_its_sql(spark, name, export):
+def test_query_equals_its_sql(name, export, rows):
     expected = export.result(name)
     assert expected, "An empty result would prove nothing."
-    assert_same_rows(run(name, spark, export), expected)
+    assert_same_rows(rows, expected)
 
 
+@ON_BOTH_EXPORTS
 @pytest.mark.parametrize("name", WITH_GENERATED_IDS)
-def test_query_equals_its_sql_and_generates_sound_ids(spark, name, export):
+def test_query_equals_its_sql_and_generates_sound_ids(name, export, rows):
     statement, id_column, earlier_table = WITH_GENERATED_IDS[name]
-    rows = run(name, spark, export)
     assert_same_rows(rows, export.result(statement), ignore=(id_column,))
 
     assert len({row[id_column] for row in rows}) == len(rows) > 0
@@ -61,14 +83,15 @@ def test_query_equals_its_sql_and_generates_sound_ids(spark, name, export):
         assert row[id_column] == kept[row[key]] if row[key] in kept else row[id_column] > floor
 
 
-def test_dead_letters_say_what_was_sent_and_why_it_failed(spark, export):
-    letters = run("dead_letter_routing", spark, export)
-    assert_same_rows(letters, export.result("rejected_messages"), ignore=("failure_reason", "payload"))
+@ON_BOTH_EXPORTS
+@pytest.mark.parametrize("name", ["dead_letter_routing"])
+def test_dead_letters_say_what_was_sent_and_why_it_failed(name, export, rows):
+    assert_same_rows(rows, export.result("rejected_messages"), ignore=("failure_reason", "payload"))
 
     messages = export.result("messages")
     sent = {(row["topic"], row["partition_no"], row["msg_offset"]): row["msg_value"] for row in messages}
     violations = {tuple(row.values()) for row in export.result("contract_violations")}
-    for letter in letters:
+    for letter in rows:
         position = (letter["source_topic"], letter["partition_no"], letter["msg_offset"])
         failure_class, field, rule = letter["failure_reason"].split(":")
         assert failure_class == letter["failure_class"] and (*position, field, rule) in violations
@@ -78,6 +101,7 @@ def test_dead_letters_say_what_was_sent_and_why_it_failed(spark, export):
         assert json.loads(letter["payload"]) == expected
 
 
+@pytest.mark.parametrize("export", ["empty"], indirect=True)
 @pytest.mark.parametrize(
     "name",
     [
@@ -91,12 +115,12 @@ def test_dead_letters_say_what_was_sent_and_why_it_failed(spark, export):
         "linked_accounts",
     ],
 )
-def test_query_on_empty_tables(spark, name, empty):
+def test_query_on_empty_tables(name, export, rows):
     statement = WITH_GENERATED_IDS[name][0] if name in WITH_GENERATED_IDS else name
-    assert_same_rows(run(name, spark, empty), empty.result(statement))
+    assert_same_rows(rows, export.result(statement))
 
 
 def test_statements_stand_alone(sample):
     for name in ("daily_revenue", "linked_accounts"):
-        standalone = type(sample)(sample.data_dir).select(plain_sql.statement(name))
+        standalone = Oracle(sample.data_dir).select(plain_sql.statement(name))
         assert_same_rows(standalone, sample.result(name))

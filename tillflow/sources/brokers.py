@@ -94,8 +94,9 @@ class KafkaBroker:
         return options | dict(self.options)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
-        reader = configure(spark).readStream.format("kafka").options(**self.reader_options(topics, since))
-        return from_kafka_records(reader.load())
+        # Without a minimum, each topic partition would be one task, however much of the traffic it has.
+        reader = configure(spark).readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.format("kafka").options(**self.reader_options(topics, since)).load())
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from tillflow.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
+# The first ``foreachBatch`` of a process sets up PySpark's callbacks, which two threads must not do at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def start_consumer(
     lake: Lake,
@@ -36,4 +40,6 @@ def start_consumer(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", lake.path(f"checkpoints.{group}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(run).start()
+    with _CALLBACK_SETUP:
+        writer = writer.foreachBatch(run)
+    return writer.start()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.measures import LATE_AFTER
 from tillflow.operators.arrivals import log_rows
-from tillflow.operators.validation import arrival_delays, dead_letters, validate
+from tillflow.operators.validation import POSITION, arrival_delays, dead_letters, validate
 from tillflow.plans.catch_up import CurrentState, changed_log_rows
 from tillflow.session import cached, materialize, run_for_each
 from tillflow.sources.brokers import Broker, as_messages
@@ -31,6 +31,12 @@ def dead_letter_messages(letters: DataFrame) -> DataFrame:
     return as_messages(envelopes, DEAD_LETTER_TOPIC)
 
 
+def _over_all_cores(batch: DataFrame) -> DataFrame:
+    """Spread a batch that came as a file or two. Shuffling it costs less than validating it on so few cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, *POSITION) if 0 < 4 * batch.rdd.getNumPartitions() <= cores else batch
+
+
 def start_ingestion(
     broker: Broker,
     lake: Lake,
@@ -41,7 +47,7 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Start the consumer that fills the raw log. The broker sets the batch size.
 
-    A batch is validated once and written without a shuffle, so its cost doesn't grow with the log. No event is
+    A batch is validated once and then only appended, so its cost doesn't grow with the log. No event is
     dropped for being late; late ones are counted and also listed in ``bronze.late_events``. With ``announce_to``,
     rejects are also sent to that broker's dead-letter topic, at least once. The topics in ``keep_current`` have
     their :class:`CurrentState` caught up with every batch, and built first if need be.
@@ -69,7 +75,7 @@ def start_ingestion(
             logger.info("%d accepted deliveries came more than %s late", late.count(), late_after)
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(validate(batch)) as validated:
+        with cached(validate(_over_all_cores(batch))) as validated:
             run_for_each(lake.spark, lambda step: step(validated, label), [land, reject, report_late])
 
     return start_consumer(lake, "ingestion", broker.subscribe(lake.spark, EVENT_TOPIC_NAMES), store, every)
