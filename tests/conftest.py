@@ -66,7 +66,7 @@ def sample(data_root):
 
 @pytest.fixture(scope="session")
 def large_sample(data_root):
-    """An export with enough rows to judge estimates and learned models on."""
+    """An export with enough rows to measure estimates and learned models on."""
     return Oracle(str(data_root / "sf0.1"))
 
 

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import write_export
 from tests.oracle import Oracle, assert_same_rows, records
 from tillflow.queries import analyses, ingestion, merges, plain_sql, predictions, quality, streams, warehouse
 
@@ -101,6 +102,28 @@ def test_dead_letters_say_what_was_sent_and_why_it_failed(name, export, rows):
         assert json.loads(letter["payload"]) == expected
 
 
+@ON_BOTH_EXPORTS
+@pytest.mark.parametrize("name", ["end_to_end_run"])
+def test_end_to_end_run_equals_the_sql_of_its_steps_in_turn(name, export, rows, tmp_path):
+    log = export.result("bronze_ingest_stream")
+    ingested = Oracle(write_export(tmp_path, events_raw=log))
+    layers = {
+        "events_raw": (log, None),
+        "dead_letters": (export.result("letters") + export.result("rejected_messages"), None),
+        "fraud_alerts": (export.result("fraud_alerts"), "amount"),
+        "inventory_alerts": (export.result("stock_alerts"), None),
+        "fact_orders": (ingested.result("fact_orders"), "total_amount"),
+        "fact_payments": (ingested.result("fact_payments"), "amount"),
+        "fact_shipping": (ingested.result("fact_shipping"), None),
+        "daily_revenue": (ingested.result("daily_revenue"), "revenue"),
+    }
+    expected = [
+        {"table_name": table, "row_count": len(held), "amount_total": amount and sum(row[amount] for row in held)}
+        for table, (held, amount) in layers.items()
+    ]
+    assert_same_rows(rows, expected)
+
+
 @pytest.mark.parametrize("export", ["empty"], indirect=True)
 @pytest.mark.parametrize(
     "name",
