@@ -139,7 +139,8 @@ def test_customer_segments(lake, export, log, has_signal):
         assert ((points - means[own]) ** 2).sum() <= 0.32 * (points**2).sum()
 
 
-def test_recommendations_equal_scoring_every_product(lake, export, log, has_signal):
+def test_recommendations_equal_scoring_every_product(lake, export, log, has_signal, monkeypatch):
+    monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", 4)
     owned, later = defaultdict(set), defaultdict(set)
     for row in export.result("fact_orders"):
         if row["user_id"] != "USR-0000":

@@ -29,7 +29,8 @@ def carrier_performance(log: DataFrame, today: date) -> DataFrame:
     Spark's exact percentile holds a whole group in memory. Here a running count over the sorted transit times finds
     the wanted rank instead, however much of the traffic one carrier has.
     """
-    is_delivered, due = F.col("shipping_status").eqNullSafe("DELIVERED"), F.col("estimated_delivery_date")
+    is_delivered = F.col("shipping_status").eqNullSafe("DELIVERED")
+    due = F.col("estimated_delivery_date")
     transit = F.when(is_delivered, transit_micros())
     per_transit = (
         current(log, SHIPPING, *[name for name in SHIPPING.field_names if name != "order_id"])

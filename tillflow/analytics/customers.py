@@ -18,7 +18,9 @@ TRACKED_ATTRIBUTES = ("email", "full_name", "city", "country", "is_active")
 
 def user_history(log: DataFrame) -> DataFrame:
     """A type 2 dimension: one row per period in which a user's tracked attributes stayed the same."""
-    key, order, profile = USERS.key, ["valid_from"], F.struct(*TRACKED_ATTRIBUTES)
+    key = USERS.key
+    order = ["valid_from"]
+    profile = F.struct(*TRACKED_ATTRIBUTES)
     events = staged(log, USERS).dropna(subset="user_id").withColumn("valid_from", F.col("event_timestamp"))
     instants = slice_in_order(last_per_key(events, [*key, *order], VERSION_ORDER, TRACKED_ATTRIBUTES), key, order)
     compared = with_running(instants, key, order, previous=last_before(profile))

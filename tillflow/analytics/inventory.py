@@ -54,7 +54,8 @@ def low_stock_episodes(log: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) ->
     The readings of a run, and the healthy one that ends it, all have the same number of healthy readings before
     them. That running count identifies the run.
     """
-    key, is_low = INVENTORY.key, F.col("stock_level") <= threshold
+    key = INVENTORY.key
+    is_low = F.col("stock_level") <= threshold
     readings = slice_in_order(_readings(log).select(*key, *VERSION_ORDER, "stock_level"), key, VERSION_ORDER)
     episodes = (
         with_running(readings, key, VERSION_ORDER, run=sum_before((~is_low).cast("int")))

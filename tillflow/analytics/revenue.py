@@ -48,7 +48,8 @@ def revenue_rollup(log: DataFrame) -> DataFrame:
 
 def revenue_restatement(log: DataFrame, published_at: datetime) -> DataFrame:
     """How the daily revenue known at ``published_at`` has changed since, for the days that were complete then."""
-    cutoff, is_before = instant(published_at), F.col("is_before")
+    cutoff = instant(published_at)
+    is_before = F.col("is_before")
 
     def in_both_views(topic: Topic, *columns: str) -> DataFrame:
         views = F.when(F.col("ingestion_ts") < cutoff, F.lit([True, False])).otherwise(F.lit([False]))

@@ -67,7 +67,8 @@ def hot_keys(log: DataFrame, min_share: float = 0.0035) -> DataFrame:
         .withColumn("topic_name", F.lit(topic.name))
         for topic in EVENT_TOPICS
     )
-    most_that_can_qualify, tracked = math.ceil(1 / (0.9 * min_share)), math.ceil(35 / min_share)
+    most_that_can_qualify = math.ceil(1 / (0.9 * min_share))
+    tracked = math.ceil(35 / min_share)
     frequent = F.call_function("approx_top_k", F.col("key_value"), F.lit(most_that_can_qualify), F.lit(tracked))
     return (
         mentions.dropna(subset="key_value")

@@ -123,7 +123,8 @@ def _publish(lake: Lake, args: Arguments) -> None:
 )
 def _ingest(lake: Lake, args: Arguments) -> None:
     """Validate the event topics, fill the raw log and dead-letter the rest."""
-    broker, topics = _broker(args), [_ENTITIES[name] for name in args.keep_current]
+    broker = _broker(args)
+    topics = [_ENTITIES[name] for name in args.keep_current]
     announce_to = broker if args.announce_rejects else None
     start_ingestion(broker, lake, args.every, announce_to=announce_to, keep_current=topics).awaitTermination()
     log_table(lake).compact()

@@ -34,7 +34,8 @@ def _habits(payments: DataFrame, key: str, name: str) -> DataFrame:
 
 def _usual(habits: str, measure: str, own: Column, overall: float) -> Column:
     """The mean of a measure over the group's other payments and the prior."""
-    others, total = F.zeroifnull(F.col(habits)["payments"] - 1), F.zeroifnull(F.col(habits)[measure] - own)
+    others = F.zeroifnull(F.col(habits)["payments"] - 1)
+    total = F.zeroifnull(F.col(habits)[measure] - own)
     return (total + _PRIOR_WEIGHT * overall) / (others + _PRIOR_WEIGHT)
 
 

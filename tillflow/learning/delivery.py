@@ -90,7 +90,8 @@ def train_and_predict(log: DataFrame, lake: Lake, cutoff: datetime) -> DataFrame
 
     Its mean absolute error on them is saved beside that of always predicting the median.
     """
-    shipments, actual = materialize(shipments_in_context(log)), F.col("actual_hours")
+    shipments = materialize(shipments_in_context(log))
+    actual = F.col("actual_hours")
     model = DeliveryModel.fit(shipments.where(actual.isNotNull() & (F.col("delivered_timestamp") < instant(cutoff))))
     predicted = shipments.where(F.col("shipped_timestamp") >= instant(cutoff)).select(
         "shipment_id", "carrier", actual, model.hours().alias("predicted_hours")

@@ -47,7 +47,8 @@ def fit_shop_demand(totals: dict[int, float]) -> tuple[list[int], list[float]]:
     def design(days: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(days)), days / 28, np.eye(7)[days % 7]])
 
-    known, penalty = design(np.array(ordinary)), np.diag([0.0, 2.0] + [0.3] * 7)
+    known = design(np.array(ordinary))
+    penalty = np.diag([0.0, 2.0] + [0.3] * 7)
     effects = np.linalg.solve(known.T @ known + penalty, known.T @ np.log([sold[day] for day in ordinary]))
     return ordinary, np.exp(design(np.arange(HORIZON_DAYS)) @ effects).tolist()
 

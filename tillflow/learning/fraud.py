@@ -108,7 +108,8 @@ def train_and_score(log: DataFrame, verdicts: DataFrame, lake: Lake, cutoff: dat
     The labels of those later payments serve only to compare the model's ranking with that of the alert rule.
     """
     payments = materialize(payments_in_context(log).join(labels(verdicts), "payment_id", "left"))
-    is_past, is_labelled = F.col("event_timestamp") < instant(cutoff), F.col("is_fraud").isNotNull()
+    is_past = F.col("event_timestamp") < instant(cutoff)
+    is_labelled = F.col("is_fraud").isNotNull()
     model = FraudModel.fit(payments.where(is_past & is_labelled))
     scored = payments.where(~is_past).withColumn("fraud_probability", model.probability())
 

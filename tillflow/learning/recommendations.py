@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import instant
@@ -32,6 +32,14 @@ PAIR = ["user_id", "product_id"]
 PRIOR_WEIGHT = 3.0
 
 _WHOLE_SHOP = "shop"
+_RANKS_PER_BLOCK = 10_000
+
+
+def _with_ranks_up_to(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row with every ``rank`` from 1 to ``last``. Long ranges are cut into blocks for several tasks."""
+    blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+    ranks = F.sequence("block", F.least(F.col("block") + _RANKS_PER_BLOCK - 1, last))
+    return blocks.repartition(*blocks.columns).select(*rows.columns, F.explode(ranks).alias("rank"))
 
 
 def score_candidates(pairs: DataFrame, count: int) -> DataFrame:
@@ -46,7 +54,7 @@ def score_candidates(pairs: DataFrame, count: int) -> DataFrame:
     ranked = join_parent(ranked, shelved.groupBy("shelf").agg(F.count("*").alias("shelf_buyers")), "shelf", "inner")
 
     owned = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
-    wanted = owned.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    wanted = _with_ranks_up_to(owned, F.col("owned") + count)
     share = F.col("buyers") / F.col("shelf_buyers")
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") * share).otherwise(0.0)
     offers = join_parent(wanted, ranked, ["shelf", "rank"], "inner").groupBy(*PAIR)

@@ -63,7 +63,8 @@ def combine_fraud_alerts(rows: DataFrame) -> DataFrame:
 
 def _stock_level() -> Column:
     """0 if missing, a number cut toward zero, a quoted integer, or 1 and 0 for true and false."""
-    value, text = F.col("document.stock_level"), field_text("stock_level")
+    value = F.col("document.stock_level")
+    text = field_text("stock_level")
     whole_part = F.regexp_replace(text, r"\.\d+\z", "")
     return (
         F.when(value.isNull(), 0)

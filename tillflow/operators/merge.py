@@ -20,7 +20,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, clock: datetime) ->
     Stored columns that the incoming rows lack are kept. Both sides have one row per key, so no key is hot.
     """
     source = incoming.select(key, F.struct(*incoming.columns).alias("incoming"))
-    is_written, was_stored = F.col("incoming").isNotNull(), F.col("created_at").isNotNull()
+    is_written = F.col("incoming").isNotNull()
+    was_stored = F.col("created_at").isNotNull()
     values = {
         name: F.when(is_written, F.col("incoming")[name]).otherwise(F.col(name))
         for name in incoming.columns

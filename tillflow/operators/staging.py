@@ -27,7 +27,8 @@ def _reading_steps(topic: Topic) -> tuple[Steps, list[Column]]:
 
     results, faults = [], {}
     for field in topic.fields:
-        value, text = F.col(field.name), field_text(field.name)
+        value = F.col(field.name)
+        text = field_text(field.name)
         if field.kind is not Kind.TEXT:
             given = text != "" if field.may_be_empty else text.isNotNull()
             faults[field.name] = F.when(given & value.isNull(), field.name)

@@ -54,7 +54,9 @@ def arrival() -> Column:
 
 @cache
 def _decoding_steps(names: tuple[str, ...]) -> Steps:
-    raw, is_utf8, message = F.col("msg_value").cast("string"), F.col("is_utf8"), F.col("msg_text")
+    raw = F.col("msg_value").cast("string")
+    is_utf8 = F.col("is_utf8")
+    message = F.col("msg_text")
     exact = [name for name in names if name in _VARIANT_FIELDS]
     not_an_object = F.when(is_json(message), "object").otherwise("json")
     return [
@@ -76,7 +78,8 @@ def decode(messages: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _is_clearly_fine(field: Field) -> Column:
     """A cheap test that only a valid field passes, and that nearly every valid field does."""
-    name, text = field.name, field_text(field.name)
+    name = field.name
+    text = field_text(field.name)
     fine = text.isin(*field.choices) if field.choices else F.col(name).isNotNull()
     if field.may_be_empty:
         fine |= text == ""
@@ -93,7 +96,8 @@ def _is_clearly_fine(field: Field) -> Column:
 
 def _violation(field: Field) -> Column:
     """``<field>:<rule>`` for the first rule that the field breaks, else null."""
-    name, text = field.name, field_text(field.name)
+    name = field.name
+    text = field_text(field.name)
     value = F.try_variant_get("suspect", f"$.{name}", "variant")
     broken = F.when(value.isNull(), f"{name}:required" if field.required else None)
     if field.nullable:

@@ -43,7 +43,8 @@ def backfill(
     if then is None:
         return [load_clean(clock) for clock in clocks]
 
-    star_runs, clean = [], load_clean(clocks[0])
+    star_runs = []
+    clean = load_clean(clocks[0])
     for clock, next_clock in zip_longest(clocks, clocks[1:]):
         stored = {topic: load.rows for topic, load in zip(topics, clean, strict=True)}
         steps = {"star": partial(then, stored, lake, clock)}

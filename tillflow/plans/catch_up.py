@@ -94,7 +94,8 @@ class CurrentState:
         return read_payloads(own, self.topic).select(*VERSION_ORDER, *self.topic.field_names, is_deleted)
 
     def _changes_from(self, fresh: DataFrame) -> DataFrame:
-        log_keys, readable = fresh.select(*LOG_KEY), fresh.where(~F.col("is_deleted"))
+        log_keys = fresh.select(*LOG_KEY)
+        readable = fresh.where(~F.col("is_deleted"))
         touched = materialize(self._versions.lookup(log_keys).unionByName(readable).select(self.key).distinct())
         surviving = without_keys(with_keys(self._versions.read(), touched), log_keys)
         winners = self._winners(surviving.unionByName(readable))

@@ -70,7 +70,8 @@ def _sifted_log(log: DataFrame, topic: Topic, lake: Lake, settled_before: dateti
     table = lake.table(f"state.settled_{topic.entity}")
     summary, summarized_until = None, None
     if table.exists():
-        summary, summarized_until = table.read(), datetime.fromisoformat(table.last_label())
+        summary = table.read()
+        summarized_until = datetime.fromisoformat(table.last_label())
         log = log.where(F.col("ingestion_ts") >= instant(summarized_until))
 
     if settled_before is not None and (summary is None or in_utc(settled_before) > summarized_until):
@@ -88,7 +89,8 @@ def _sifted_log(log: DataFrame, topic: Topic, lake: Lake, settled_before: dateti
 def _screen(sifted: DataFrame, topic: Topic, target: Lake, label: str) -> tuple[DataFrame, DataFrame]:
     """Quarantine the unreadable rows and the refused candidates. Returns the accepted and the refused ones."""
     entities, faulty = split_sifted(sifted)
-    candidates, rules = clean_candidates(entities, topic), CONSTRAINTS[topic]
+    candidates = clean_candidates(entities, topic)
+    rules = CONSTRAINTS[topic]
     invalid = check_own_rules(candidates, rules, clean_table(target, topic).read()).where(~is_valid())
     writes = {
         "unreadable": partial(quarantine_table(target, f"{_name(topic)}_unreadable").replace, faulty, label),

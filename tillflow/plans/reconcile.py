@@ -22,7 +22,8 @@ def reconcile_stars(refreshed: Mapping[str, DataFrame], merged: Lake) -> DataFra
     difference = F.when(right.isNull(), "only_refresh").when(left.isNull(), "only_merge").otherwise("values")
     reports = []
     for topic, name in TABLE_NAMES.items():
-        (key,), rows = topic.key, refreshed[name]
+        (key,) = topic.key
+        rows = refreshed[name]
         changed = [
             F.when(~left[column].eqNullSafe(right[column]), column) for column in sorted(rows.columns) if column != key
         ]

@@ -85,7 +85,8 @@ def replay_dead_letters(letters: DataFrame, log: DataFrame, broker: Broker, targ
 
     def recover() -> DataFrame:
         recovered = materialize(_never_landed(retried.where(is_accepted()), log))
-        key, value = F.col("event_id").cast("binary"), F.col("msg_text").cast("binary")
+        key = F.col("event_id").cast("binary")
+        value = F.col("msg_text").cast("binary")
         broker.publish(recovered.select("topic", key.alias("msg_key"), value.alias("msg_value")))
         return recovered.drop("msg_text").withColumnRenamed("topic", "topic_name")
 

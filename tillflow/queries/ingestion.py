@@ -83,13 +83,15 @@ def publish_events(spark: SparkSession, data_dir: str, topic: Topic = SHIPPING)
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the dead letters, publish the events that never landed, and list those."""
-    lake, letters = Lake.scratch(spark, "replay"), read_export(spark, data_dir, "dead_letters")
+    lake = Lake.scratch(spark, "replay")
+    letters = read_export(spark, data_dir, "dead_letters")
     return replay_dead_letters(letters, read_log(spark, data_dir), FolderBroker(lake.path("topics.replayed")), lake)
 
 
 def silver_orders_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current orders, bring them up to date with the unread messages, and list what changed."""
-    log, orders = read_log(spark, data_dir), CurrentState(Lake.scratch(spark, "catch-up"), ORDERS)
+    log = read_log(spark, data_dir)
+    orders = CurrentState(Lake.scratch(spark, "catch-up"), ORDERS)
     steps = {
         "rebuild": partial(orders.rebuild, log),
         "incoming": partial(materialize, log_rows(_validated(spark, data_dir))),

@@ -122,6 +122,7 @@ def silver_to_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_merge_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which a full refresh and the standing star schema disagree."""
-    log, lake = read_log(spark, data_dir), _standing_lake(spark, data_dir, ["stored_users", "stored_products"])
+    log = read_log(spark, data_dir)
+    lake = _standing_lake(spark, data_dir, ["stored_users", "stored_products"])
     backfill(log, lake, SCHEDULED_RUNS, then=merge_into_star)
     return reconcile_stars(preview_star(log, SCHEDULED_RUNS[-1]), lake)

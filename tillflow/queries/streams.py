@@ -69,7 +69,8 @@ def metrics_monitor_stream(spark: SparkSession, data_dir: str, batch_size: int |
 
 def consumer_positions_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Read the topics as two independent groups, one from the start and one joining later, and say how far."""
-    lake, broker = Lake.scratch(spark, "positions"), exported_topics(data_dir, batch_size)
+    lake = Lake.scratch(spark, "positions")
+    broker = exported_topics(data_dir, batch_size)
     groups = {"bronze": (EVENT_TOPIC_NAMES, None), "monitoring": (MONITORED_TOPICS, MONITORING_STARTED)}
 
     def read_as(group: str) -> DataFrame:

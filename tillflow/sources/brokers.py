@@ -60,7 +60,8 @@ class FolderBroker:
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, without a shuffle, at offsets above all earlier ones. One publisher at a time."""
-        spark, last_offset = messages.sparkSession, 0
+        spark = messages.sparkSession
+        last_offset = 0
         if Folder(spark, self.path).has():
             last_offset = self.read(spark).agg(F.max("msg_offset")).first()[0] or 0
         messages.select(

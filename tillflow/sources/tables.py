@@ -215,7 +215,8 @@ class KeyedTable(Table):
         changes = self._scan(pending_folders)
         if not stored_folders:
             return self._combined(changes)
-        stored, keys = self._scan(stored_folders), changes.select(*self.key)
+        stored = self._scan(stored_folders)
+        keys = changes.select(*self.key)
         touched = self._combined(with_keys(stored, keys).unionByName(changes))
         return without_keys(stored, keys).drop("load").unionByName(touched)
 
@@ -227,7 +228,8 @@ class KeyedTable(Table):
     def _layout(self) -> tuple[list[str], list[str], list[str]]:
         """The stored folders that pending upserts can't affect, those they can, and the upserts' own."""
         live = self._live_loads()
-        stored, pending = [load.name for load in live if load.mode != _ADDED], self._pending(live)
+        stored = [load.name for load in live if load.mode != _ADDED]
+        pending = self._pending(live)
         if not self.partition_by:
             return ([], stored, pending) if pending else (stored, [], [])
         newest = {partition: f"{load}/{partition}" for load in stored for partition in self._partitions(load)}

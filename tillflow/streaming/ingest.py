@@ -52,7 +52,8 @@ def start_ingestion(
     rejects are also sent to that broker's dead-letter topic, at least once. The topics in ``keep_current`` have
     their :class:`CurrentState` caught up with every batch, and built first if need be.
     """
-    log, states = log_table(lake), [CurrentState(lake, topic) for topic in keep_current]
+    log = log_table(lake)
+    states = [CurrentState(lake, topic) for topic in keep_current]
     for state in states:
         if not state.exists():
             state.rebuild(log.read())

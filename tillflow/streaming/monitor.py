@@ -106,7 +106,8 @@ def start_monitor(
     for their present state with each batch. A monitor that keeps running holds back the newest minute, which is
     still filling up. Deliveries for a minute that was already written correct its readings in place.
     """
-    minutes, metrics = _minute_table(lake), metric_table(lake)
+    minutes = _minute_table(lake)
+    metrics = metric_table(lake)
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(_count_per_minute(batch)) as counts:

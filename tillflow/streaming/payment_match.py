@@ -42,7 +42,8 @@ def _earliest_steps(steps: DataFrame) -> DataFrame:
 
 
 def _match(steps: DataFrame, within: timedelta) -> DataFrame:
-    is_payment, wait = F.col("paid_at").isNotNull(), micros_between("placed_at", "paid_at")
+    is_payment = F.col("paid_at").isNotNull()
+    wait = micros_between("placed_at", "paid_at")
     placed = steps.where(~is_payment).select("order_id", F.col("event_timestamp").alias("placed_at"))
     payments = join_parent(steps.where(is_payment), placed, "order_id", "inner")
     in_time = payments.where((wait >= 0) & ~exceeds(wait, within))
