@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, language, near_duplicates, sharding, substrings
+from tillflow.llm import bpe, chat, decontamination, language, licenses, near_duplicates, sharding, substrings
 from tillflow.llm.arrays import from_lists
 from tillflow.llm.runtime import column_function, whole_text
 from tillflow.session import configure
@@ -63,6 +63,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.drop("text")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it quotes or paraphrases."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of the ids and of the text that they decode to."""
     vocabulary = bpe.load_vocabulary(VOCABULARY_FILE)
@@ -82,11 +88,34 @@ def _id_digests(id_lists: pa.ListArray) -> pa.Array:
     return pa.array(digests, pa.string())
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and of the trained text, both read back from what was formatted."""
+    read_back = {"turns": chat.parse_turns(F.col("formatted")), "trained": chat.trained_text(F.col("segments"))}
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    examples = chat.format_conversations(turns).withColumns(read_back)
+    return examples.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "valid",
+        "error",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of its exact and near copies."""
     return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences that it declares, and where."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs, licenses.train_license_model(docs)).drop("text")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards that follow the ids and hold nearly the same number of bytes."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
