@@ -20,6 +20,9 @@ SENT = [
     MISSING,
     *map(Raw, 'null true false [] [1] {} {"a":"b"} 0 1 7 -1 2.5 -0.001 2147483648 10000000000'.split()),
     *(Raw(json.dumps(text)) for text in ["", " ", "7", "-2.345", "1e1", "07", "true", "True", "null", "[1]", "é\"\n"]),
+    *map(Raw, "1.10 1e2 -0 12345678901234567.1 1e-400 -1e-400 1e400 2500E-2 0.0e-99999".split()),
+    *map(Raw, '1.00000000000000000001e0 1.00499999999999999999e0 "1e-10000"'.split()),
+    Raw("1.004" + "9" * 50),
     *(Raw(json.dumps(text)) for text in ["USD", "usd", "PLACED", "CARD", "PENDING", uuid(1).upper()]),
     *(Raw(json.dumps(text)) for text in ["2024-02-29", "2024-02-30", "2024-02-29 23:00:00.1234567-01:30", "2024"]),
 ]
@@ -30,6 +33,10 @@ def parsed(sent):
     return None if sent is MISSING else json.loads(sent, parse_float=Decimal, parse_int=Decimal)
 
 
+def is_whole(number: Decimal) -> bool:
+    return number == number.to_integral_value()
+
+
 def typed(field: Field, sent):
     """What staging makes of a value."""
     value = parsed(sent)
@@ -43,7 +50,7 @@ def typed(field: Field, sent):
                 return text
             case Kind.BOOLEAN if text in ("true", "false"):
                 return text == "true"
-            case Kind.INT if is_number and Decimal(text) % 1 == 0 and abs(Decimal(text)) < 2**31:
+            case Kind.INT if is_number and is_whole(Decimal(text)) and abs(Decimal(text)) < 2**31:
                 return int(Decimal(text))
             case Kind.MONEY if is_number and abs(Decimal(text)) < Decimal("9999999999.995"):
                 return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
@@ -67,7 +74,7 @@ def broken_rule(field: Field, sent) -> str | None:
     if value is None:
         return None if field.nullable else "type"
     expected_type = {Kind.INT: Decimal, Kind.MONEY: Decimal, Kind.BOOLEAN: bool}.get(field.kind, str)
-    if not isinstance(value, expected_type) or (field.kind is Kind.INT and value % 1):
+    if not isinstance(value, expected_type) or (field.kind is Kind.INT and not is_whole(value)):
         return "type"
     if field.choices and value not in field.choices:
         return "enum"

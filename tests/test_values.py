@@ -32,8 +32,10 @@ CASES = {
         "0.0049999999999999999999": Decimal(0),
         "1.2e3": Decimal(1200),
         "1e-400": Decimal(0),
+        "1e-999999999": Decimal(0),
+        "0e999999999999": Decimal(0),
         "9999999999.994": Decimal("9999999999.99"),
-        **dict.fromkeys(["9999999999.995", "1e10", "1,5", ".5", "5.", "NaN", "Infinity", "1e-999999999", "١٢"]),
+        **dict.fromkeys(["9999999999.995", "1e10", "1,5", ".5", "5.", "NaN", "Infinity", "1e999999999", "١٢"]),
     },
     values.as_boolean: {"true": True, "false": False, **dict.fromkeys(["TRUE", "1", "t", " true"])},
     values.as_date: {
@@ -98,7 +100,7 @@ def test_both_parsers_accept_exactly_strict_json(spark):
         {"has_members": is_object},
     ]
     rows = documents.apply_steps(spark.createDataFrame(pa.table({"text": sorted(texts)})), steps)
-    for row in records(rows.drop("parsed", "document")):
+    for row in records(rows.drop("parsed", "document", "spelled_out")):
         assert (row["is_json"], row["has_fields"]) == _python_verdict(row["text"]), row["text"]
         assert row["has_members"] == row["has_fields"]
         if row["has_fields"] and isinstance(json.loads(row["text"]).get("a"), str):

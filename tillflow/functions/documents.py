@@ -7,7 +7,7 @@ is exactly one JSON value leaves the hash in second place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# The next number outside a string, after all that comes before it.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# How the parser writes a number that it has passed through a double, or a negative zero, between line breaks.
+_REWRITTEN_NUMBER = r'\n(-?\d++\.[\dE-]++|0|"?-?Infinity"?)\n'
+_DIGITS = "digits_7c1e5b0a94d2"
+
 # Groups of columns to add in turn, each built on those before it. Naming a parse keeps it from being repeated.
 Steps = list[dict[str, Column]]
 
@@ -59,21 +65,44 @@ def parse_members(text: Column) -> Steps:
 def parse_fields(text: Column, as_text: Sequence[str], as_variant: Sequence[str]) -> Steps:
     """Steps that end in ``document``, a struct of the named fields or null, and a ``<field>_text`` for each.
 
-    Text is by far the faster form, but it cannot tell ``1`` from ``"1"`` or null from missing, and it passes
-    fractions through a double. A variant keeps all that.
+    Text is by far the faster form, but it cannot tell ``1`` from ``"1"`` or null from missing, as a variant can.
+    Both pass some numbers through a double. The rare document with such a number is parsed again for its digits.
     """
     types = dict.fromkeys([*as_text, "_seal"], "string") | dict.fromkeys(as_variant, "variant")
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
     parsed = F.from_json(sealed, f"pair array<struct<{fields}>>, malformed string", _STRICT)
     intact = F.isnull("parsed.malformed") & (F.get("parsed.pair", 1)["_seal"] == F.col("seal"))
+    document = F.col("document")
+    inexact = F.concat_ws("\n", F.lit(""), *[document[name] for name in as_text], F.lit("")).rlike(_REWRITTEN_NUMBER)
+    for name in as_variant:
+        inexact |= F.schema_of_variant(document[name]) == "DOUBLE"
     return [
         {"parsed": parsed, "seal": _seal(text)},
         {"document": F.when(intact, F.get("parsed.pair", 0))},
-        {f"{name}_text": text_of(F.col("document")[name]) for name in (*as_text, *as_variant)},
+        {"spelled_out": F.when(inexact, F.try_parse_json(_spell_out_numbers(text)))},
+        {f"{name}_text": F.coalesce(_digits_of(name), text_of(document[name])) for name in (*as_text, *as_variant)},
     ]
 
 
+def _spell_out_numbers(text: Column) -> Column:
+    """Turn every number of a valid JSON text into an object that holds its digits under a name nothing else has."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1{{"{_DIGITS}":"$2"}}')
+
+
+def _digits_of(name: str) -> Column:
+    return F.try_variant_get("spelled_out", f"$.{name}.{_DIGITS}", "string")
+
+
+def with_members(text: Column, changes: Mapping[str, Column | None]) -> Column:
+    """A JSON object with top-level fields set to strings or, for ``None``, removed. Numbers keep all their digits."""
+    members = F.parse_json(_spell_out_numbers(text)).cast("map<string, variant>")
+    kept = F.map_filter(members, lambda name, _: ~name.isin(*changes))
+    given = {name: value.cast("variant") for name, value in changes.items() if value is not None}
+    added = F.map_from_arrays(F.lit(list(given)), F.array(*given.values()))
+    return F.regexp_replace(F.to_json(F.map_concat(kept, added)), rf'\{{"{_DIGITS}":"([^"]*+)"}}', "$1")
+
+
 def field_text(name: str) -> Column:
     """The text of a field after :func:`parse_fields`; null if the field is missing or JSON null."""
     return F.col(f"{name}_text")

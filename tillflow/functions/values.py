@@ -16,8 +16,7 @@ from tillflow.topics import Kind
 
 MONEY = "decimal(12,2)"
 
-# The exponent has at most four digits, because rescaling a decimal like 1e-999999999 would stall a task.
-_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?0*\d{1,4})?"
+_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
 _UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
@@ -34,9 +33,17 @@ def is_number(text: Column) -> Column:
 
 
 def is_whole(number: Column) -> Column:
-    """Whether a number's text has no fraction. The pattern sees the far digits that a double loses."""
-    rough = number.try_cast("double")
-    return (F.rint(rough) == rough) & ~number.rlike(r"\.0*+[1-9]\d*+\z")
+    """Whether a number's text has no fraction, judged by its digits, of which a double would lose the far ones."""
+    mantissa, exponent = (F.substring_index(F.lower(number), "e", side) for side in (1, -1))
+    significant = F.length(F.rtrim(F.translate(mantissa, "-.", ""), F.lit("0")))
+    before_point = F.length(F.ltrim(F.substring_index(mantissa, ".", 1), F.lit("-")))
+    when_shifted = (significant == 0) | (significant <= before_point + exponent.try_cast("double"))
+    return F.when(F.lower(number).contains("e"), when_shifted).otherwise(~number.rlike(r"\.0*+[1-9]"))
+
+
+def is_below(number: Column, minimum: int) -> Column:
+    """Whether a number's text is below a minimum. The pattern sees negative numbers too small for a double."""
+    return number.rlike(r"\A-[0.]*+[1-9]") if minimum == 0 else number.try_cast("double") < minimum
 
 
 def as_int(text: Column) -> Column:
@@ -46,7 +53,9 @@ def as_int(text: Column) -> Column:
 
 def as_money(text: Column) -> Column:
     """A number rounded half away from zero to cents."""
-    return F.when(is_number(text), text.try_cast(MONEY))
+    # Extremes are decided by their size, because rescaling a decimal like 1e-999999999 would stall a task.
+    size = F.abs(text.try_cast("double"))
+    return F.when(is_number(text) & (size < 1e11), F.when(size < 1e-3, "0").otherwise(text).try_cast(MONEY))
 
 
 def as_boolean(text: Column) -> Column:

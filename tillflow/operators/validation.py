@@ -25,7 +25,7 @@ from tillflow.functions.documents import (
     text_of,
 )
 from tillflow.functions.measures import LATE_AFTER, exceeds, micros_between
-from tillflow.functions.values import as_kind, is_whole
+from tillflow.functions.values import as_kind, is_below, is_whole
 from tillflow.operators.constraints import list_violations
 from tillflow.operators.relational import compute_once
 from tillflow.topics import ENVELOPE_FIELDS, EVENT_TOPICS, Field, Kind, Topic
@@ -84,7 +84,7 @@ def _is_clearly_fine(field: Field) -> Column:
     if field.may_be_empty:
         fine |= text == ""
     if field.minimum is not None:
-        fine &= text.try_cast("double") >= field.minimum
+        fine &= ~is_below(text, field.minimum)
     if name in _VARIANT_FIELDS:
         value = F.col("document")[name]
         fine &= has_type(value, field.kind.json_type)
@@ -108,7 +108,7 @@ def _violation(field: Field) -> Column:
     if field.choices:
         broken = broken.when(~text.isin(*field.choices), f"{name}:enum")
     if field.minimum is not None:
-        broken = broken.when(text.try_cast("double") < field.minimum, f"{name}:minimum")
+        broken = broken.when(is_below(text, field.minimum), f"{name}:minimum")
     if field.may_be_empty:
         broken = broken.when(text == "", None)
     return broken if field.kind is Kind.TEXT else broken.when(F.col(name).isNull(), f"{name}:format")
