@@ -112,14 +112,18 @@ def _examples(
     templates: Mapping[str, Sequence[str]], prose: list[str], count: int, chance: random.Random
 ) -> tuple[pa.Array, np.ndarray]:
     """Paragraphs with the number of their label."""
-    words = sorted({word for family in templates.values() for template in family for word in template.split()})
+    words = [word for family in templates.values() for template in family for word in template.split()]
+    framing = sorted({word for frame in FRAMES for word in frame.split()})
 
     def in_context(notice: str) -> str:
-        damaged = [word for word in notice.split() if len(notice.split()) < 12 or chance.random() > 0.1]
+        parts = notice.split()
+        spared = [len(parts) < 5 or (len(parts) < 12 and word not in framing) for word in parts]
+        damaged = [word if stays or chance.random() > 0.15 else "perhaps" for word, stays in zip(parts, spared)]
         reserved = ["Copyright the authors. All rights reserved."] * (bool(notice) and chance.random() < 0.15)
-        # Single legal words are scattered everywhere, so that only their combinations count.
-        stray = [f"{word} and so on" for word in chance.choices(words, k=chance.randrange(4))]
-        return " ".join([*chance.choices(prose, k=chance.randrange(3)), *stray, *reserved, *damaged])
+        # Single legal words are scattered everywhere, and licences' names in prose, so that only combinations count.
+        stray = chance.choices(framing if notice else words, k=chance.randrange(4 if notice else 12))
+        around = [*chance.choices(prose, k=chance.randrange(3)), *(f"{word} perhaps" for word in stray), *reserved]
+        return " ".join([*around, *damaged])
 
     unlisted = [frame.format(name) for frame in FRAMES for name in ("the Other License", "the Other Public License")]
     unlisted += [frame.format("the Other License, Version 2.0") for frame in FRAMES]
