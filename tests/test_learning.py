@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import at, frame, log_frame, log_row
 from tests.oracle import records
 from tillflow.learning import anomalies, delivery, demand, fraud, recommendations, segments
 from tillflow.learning.payment_context import payments_in_context
@@ -17,6 +19,7 @@ from tillflow.learning.store import load_evaluation
 from tillflow.queries import predictions
 from tillflow.queries.clocks import FIRST_RUN, LAST_FULL_WEEK, TODAY
 from tillflow.sources.exports import read_export, read_log
+from tillflow.topics import ORDERS, PRODUCTS
 
 CUTOFF = FIRST_RUN.replace(tzinfo=None)
 
@@ -91,7 +94,8 @@ def test_delivery_times(lake, export, log, has_signal):
     assert {row["shipment_id"]: row["actual_hours"] for row in rows} == pytest.approx(expected)
     assert all(0 <= row["predicted_hours"] < math.inf for row in rows)
 
-    again = delivery.shipments_in_context(log).select("shipment_id", delivery.DeliveryModel.load(lake).hours())
+    again = delivery.DeliveryModel.load(lake).predict(delivery.shipments_in_context(log))
+    again = again.select("shipment_id", "predicted_hours")
     assert {(row["shipment_id"], row["predicted_hours"]) for row in rows} <= set(again.collect())
     if has_signal:
         usual = median(hours(row) for row in shipped if hours(row) is not None and row["delivered_timestamp"] < CUTOFF)
@@ -101,6 +105,36 @@ def test_delivery_times(lake, export, log, has_signal):
         assert load_evaluation(lake, delivery.MODEL_NAME)["mean_error_hours"] == pytest.approx(error)
 
 
+def test_a_small_carrier_keeps_its_delivery_time_beside_many_other_parcels(spark):
+    number = F.col("id")
+    parcels = spark.range(200_200).select(
+        F.when(number < 100, "slow").when(number < 200, "fast").otherwise("usual").alias("carrier"),
+        F.when(number < 100, 240.0).when(number < 200, 4.0).otherwise(30.0 + number % 7).alias("actual_hours"),
+        F.lit("US").alias("country"),
+        F.timestamp_seconds(number * 40_000).alias("shipped_timestamp"),
+    )
+    predicted = delivery.DeliveryModel.fit(parcels).predict(parcels).groupBy("carrier").avg("predicted_hours")
+    assert dict(predicted.collect()) == pytest.approx({"slow": 240, "fast": 4, "usual": 33}, rel=0.06)
+
+
+# Made-up shops, as the product and quantity of each order of a day.
+SHOPS = {
+    "one category sells in bulk": lambda day, draw: [("A", 1)] * draw(295, 305) + [("B", draw(195, 205))],
+    "demand rises for good": lambda day, draw: [("A", 5)] * (draw(-2, 2) + (70 if day >= 33 else 20)),
+}
+
+
+@pytest.mark.parametrize("shop", SHOPS)
+def test_demand_forecast_follows_bulk_orders_and_lasting_change(spark, lake, shop):
+    draw = random.Random(0).randint
+    rows = [log_row(PRODUCTS, product_id=name, category=name) for name in "AB"]
+    for day in range(1, 57):
+        for number, (product, quantity) in enumerate(SHOPS[shop](day, draw)):
+            rows.append(log_row(ORDERS, at(day), order_id=f"{day}-{number}", product_id=product, quantity=quantity))
+    for row in demand.forecast_demand(log_frame(spark, rows), lake, LAST_FULL_WEEK).collect():
+        assert row.forecast_units == pytest.approx(row.actual_units, rel=0.15)
+
+
 def test_demand_forecast(lake, export, log, has_signal):
     sql = """SELECT coalesce(category, 'Unknown') AS category,
         first_orders.event_timestamp::DATE - DATE '2024-02-19' AS day, sum(quantity)::BIGINT AS units

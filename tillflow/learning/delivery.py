@@ -1,18 +1,17 @@
 """Predict how long a parcel takes from its carrier, its destination and the weekday it leaves.
 
 The factors multiply, so the model is a ridge regression on the logarithm of the transit time. That also makes it
-predict the median, which is what keeps the absolute error low.
+predict the median, which is what keeps the absolute error low. The effects are a table that is fitted with grouped
+aggregates and joined to score, so there may be any number of carriers and countries.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+import uuid
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import chain
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.analytics.carriers import transit_micros
@@ -23,13 +22,14 @@ from tillflow.operators.relational import join_parent
 from tillflow.operators.staging import current
 from tillflow.session import materialize
 from tillflow.sources.lake import Lake
+from tillflow.sources.tables import Table
 from tillflow.topics import ORDERS, SHIPPING, USERS
 
 MODEL_NAME = "delivery_time"
 
-# A carrier, country or weekday gets an effect of its own from this many examples and this share of them.
-# The share also bounds the model: no factor can have more than 1,000 such values.
-_MIN_EXAMPLES, _MIN_SHARE = 5, 0.001
+# An effect is drawn towards zero as if the trait also had this many parcels that took the usual time.
+_PRIOR_PARCELS = 2
+_SWEEPS = 3
 
 
 def shipments_in_context(log: DataFrame) -> DataFrame:
@@ -41,48 +41,69 @@ def shipments_in_context(log: DataFrame) -> DataFrame:
     return shipments.drop("order_id", "user_id").withColumn("actual_hours", transit_micros() / MICROS_PER_HOUR)
 
 
-def _traits() -> list[Column]:
+def _traits() -> dict[str, Column]:
     factors = {
         "carrier": trimmed_ascii_upper(F.col("carrier")),
         "country": trimmed_ascii_upper(F.col("country")),
         "weekday": F.weekday("shipped_timestamp").cast("string"),
     }
-    return [F.concat_ws("=", F.lit(name), value) for name, value in factors.items()]
+    return {f"{name}_trait": F.concat_ws("=", F.lit(name), value) for name, value in factors.items()}
+
+
+def _effect_table(lake: Lake) -> Table:
+    return lake.table(f"models.{MODEL_NAME}_effects", "trait string, effect double")
+
+
+def _backfit(examples: DataFrame) -> DataFrame:
+    """Give each factor in turn what the others leave of the ``label``. Parcels with the same traits are one row."""
+    traits = _traits()
+    cells = examples.withColumns(traits).groupBy(*traits).agg(F.count("*").alias("n"), F.avg("label").alias("rest"))
+    cells = cells.withColumns({f"{name}_effect": F.lit(0.0) for name in traits})
+    for name in list(traits) * _SWEEPS:
+        alike, unexplained = Window.partitionBy(name), F.col("rest") + F.col(f"{name}_effect")
+        effect = F.sum(F.col("n") * unexplained).over(alike) / (F.sum("n").over(alike) + _PRIOR_PARCELS)
+        cells = cells.withColumns({f"{name}_effect": effect, "rest": unexplained - effect})
+    fitted = [F.struct(F.col(name).alias("trait"), F.col(f"{name}_effect").alias("effect")) for name in traits]
+    return cells.select(F.inline(F.array(*fitted))).groupBy("trait").agg(F.max("effect").alias("effect"))
 
 
 @dataclass(frozen=True)
 class DeliveryModel:
-    """Effects on ln(1 + hours) by trait, such as ``country=DE``. Rare and unseen traits have none."""
+    """The ``effect`` on ln(1 + hours) of every ``trait`` seen, such as ``country=DE``. Unseen traits have none."""
 
-    intercept: float = 0.0
-    effects: dict[str, float] = field(default_factory=dict)
-    median_hours: float = 0.0
+    effects: DataFrame
+    intercept: float
+    median_hours: float
 
     @classmethod
     def fit(cls, delivered: DataFrame) -> DeliveryModel:
         """Learn from shipments in context whose ``actual_hours`` are known."""
-        examples = delivered.select(F.array(*_traits()).alias("traits"), F.log1p("actual_hours").alias("label"))
-        summary = examples.agg(F.count("*"), F.avg("label"), F.expm1(F.percentile_approx("label", 0.5)))
-        count, mean, median = summary.first()
-        frequency = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        common = frequency.where(F.col("count") >= max(_MIN_EXAMPLES, _MIN_SHARE * count))
-        traits = sorted(row.trait for row in common.collect())
-        if not traits:
-            return cls(mean or 0.0, {}, median or 0.0)
-        encoded = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(examples)
-        fitted = LinearRegression(regParam=0.005, solver="normal").fit(encoded)
-        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist(), strict=True)), median)
+        log_hours = F.log1p("actual_hours")
+        summary = delivered.agg(F.avg(log_hours), F.expm1(F.percentile_approx(log_hours, 0.5)))
+        mean, median = (value or 0.0 for value in summary.first())
+        return cls(materialize(_backfit(delivered.withColumn("label", log_hours - mean))), mean, median)
 
     @classmethod
     def load(cls, lake: Lake) -> DeliveryModel:
-        """The model that :func:`train_and_predict` saved last."""
-        return cls(**load_parameters(lake, MODEL_NAME))
-
-    def hours(self) -> Column:
-        """The predicted transit time of a row from :func:`shipments_in_context`."""
-        effects = F.create_map(*map(F.lit, chain.from_iterable(self.effects.items()))).cast("map<string, double>")
-        log_hours = sum((F.zeroifnull(effects[trait]) for trait in _traits()), F.lit(self.intercept))
-        return F.greatest(F.expm1(log_hours), F.lit(0.0))
+        """The model that was saved last."""
+        saved = load_parameters(lake, MODEL_NAME)
+        return cls(_effect_table(lake).written_by(saved.pop("version")), **saved)
+
+    def save(self, lake: Lake, evaluation: dict[str, float]) -> None:
+        """Store the effects, and then the parameters that name them."""
+        version = uuid.uuid4().hex
+        _effect_table(lake).replace(self.effects, version)
+        parameters = {"version": version, "intercept": self.intercept, "median_hours": self.median_hours}
+        save_model(lake, MODEL_NAME, parameters, evaluation)
+
+    def predict(self, shipments: DataFrame) -> DataFrame:
+        """Add ``predicted_hours`` to rows from :func:`shipments_in_context`."""
+        traits = _traits()
+        scored, log_hours = shipments.withColumns(traits), F.lit(self.intercept)
+        for name in traits:
+            scored = scored.join(self.effects.toDF(name, f"{name}_effect"), name, "left")
+            log_hours += F.zeroifnull(f"{name}_effect")
+        return scored.select(*shipments.columns, F.greatest(F.expm1(log_hours), F.lit(0.0)).alias("predicted_hours"))
 
 
 def train_and_predict(log: DataFrame, lake: Lake, cutoff: datetime) -> DataFrame:
@@ -93,13 +114,12 @@ def train_and_predict(log: DataFrame, lake: Lake, cutoff: datetime) -> DataFrame
     shipments = materialize(shipments_in_context(log))
     actual = F.col("actual_hours")
     model = DeliveryModel.fit(shipments.where(actual.isNotNull() & (F.col("delivered_timestamp") < instant(cutoff))))
-    predicted = shipments.where(F.col("shipped_timestamp") >= instant(cutoff)).select(
-        "shipment_id", "carrier", actual, model.hours().alias("predicted_hours")
-    )
+    predicted = model.predict(shipments.where(F.col("shipped_timestamp") >= instant(cutoff)))
+    predicted = predicted.select("shipment_id", "carrier", actual, "predicted_hours")
     errors = predicted.agg(
         F.count(actual).alias("shipments"),
         F.avg(F.abs(actual - F.col("predicted_hours"))).alias("mean_error_hours"),
         F.avg(F.abs(actual - model.median_hours)).alias("baseline_error_hours"),
     )
-    save_model(lake, MODEL_NAME, asdict(model), errors.first().asDict())
+    model.save(lake, errors.first().asDict())
     return predicted

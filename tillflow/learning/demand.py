@@ -1,15 +1,16 @@
 """Forecast a week of units ordered per product category.
 
-A single category's days are too noisy to show a weekly rhythm or a trend, so those are learned from the whole shop
-and each category gets its recent share of the outcome. Sale days and bulk orders don't recur and are kept out.
+A single category's days are too noisy to show a weekly rhythm or a trend, so those are learned from the whole shop.
+With both taken out, a category's level is the middle of all its days so far, recent ones weighing most. Every order
+counts in full: a sale day or a one-off bulk order barely moves the middle, while a lasting change soon does.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.learning.store import save_model
@@ -22,82 +23,96 @@ from tillflow.topics import ORDERS, PRODUCTS
 
 MODEL_NAME = "demand"
 HORIZON_DAYS = 7
-HISTORY_DAYS = 84
 
-_HALF_LIFE_DAYS = 21
-# A day with more than this many times the median units, or less than the median divided by it, is exceptional.
-_EXCEPTIONAL = 2.5
-# In learning, an order counts for no more units than this quantile of all quantities, or than the fixed bound.
-_BULK_QUANTILE = 0.995
-_ALWAYS_BULK = 10_000
+_LEVEL_HALF_LIFE_DAYS = 10
+_SHAPE_HALF_LIFE_DAYS = 56
+# A trend fades over about this many days, into the past as into the future.
+_TREND_REACH_DAYS = 56
+_MIDDLE_QUANTILES = [0.4, 0.45, 0.5, 0.55, 0.6]
+# Percentiles take whole weights, so today's is a large number.
+_FULL_WEIGHT = 10**9
 
 
-def fit_shop_demand(totals: dict[int, float]) -> tuple[list[int], list[float]]:
-    """From total units by day (-1 is yesterday), find the ordinary days and forecast days 0 to 6.
+@dataclass(frozen=True)
+class ShopShape:
+    """How the logarithm of demand grows per day, and differs on days 0 to 6 of each week counted from the start."""
 
-    The model is a trend and seven weekday effects on the logarithm of the units. A light penalty draws them to
-    zero, so that a short history gives a flat forecast.
-    """
-    sold = {day: units for day, units in totals.items() if units > 0}
-    if not sold:
-        return [], [0.0] * HORIZON_DAYS
-    median = sorted(sold.values())[len(sold) // 2]
-    ordinary = sorted(day for day, units in sold.items() if median / _EXCEPTIONAL <= units <= median * _EXCEPTIONAL)
+    growth: float
+    weekday_effects: list[float]
+
+    @classmethod
+    def fit(cls, history: DataFrame) -> ShopShape:
+        """Take weighted medians over the shop's daily totals, of which no window holds more than one per date."""
+        day, size = F.col("day"), F.col("size")
+        totals = history.groupBy(day).agg(F.log(F.sum("units")).alias("size")).dropna()
+        totals = totals.withColumns({"weekday": F.pmod(day, F.lit(7)), "weight": _weight(_SHAPE_HALF_LIFE_DAYS)})
+
+        same_weekday = Window.partitionBy("weekday").orderBy(day)
+        slope = (size - F.lag(size).over(same_weekday)) / (day - F.lag(day).over(same_weekday))
+        growth = totals.withColumn("slope", slope).agg(F.percentile("slope", 0.5, F.col("weight"))).first()[0] or 0.0
 
-    def design(days: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(days)), days / 28, np.eye(7)[days % 7]])
+        steady = size - growth * day
+        effects = totals.withColumn("effect", steady - F.median(steady).over(Window.partitionBy(F.floor(day / 7))))
+        by_weekday = dict(effects.groupBy("weekday").agg(F.percentile("effect", 0.5, F.col("weight"))).collect())
+        return cls(growth, [by_weekday.get(weekday, 0.0) for weekday in range(7)])
 
-    known = design(np.array(ordinary))
-    penalty = np.diag([0.0, 2.0] + [0.3] * 7)
-    effects = np.linalg.solve(known.T @ known + penalty, known.T @ np.log([sold[day] for day in ordinary]))
-    return ordinary, np.exp(design(np.arange(HORIZON_DAYS)) @ effects).tolist()
+    def factor(self) -> Column:
+        """What a level is multiplied by on a row's ``day``."""
+        day = F.col("day")
+        trend = self.growth * _TREND_REACH_DAYS * F.tanh(day / _TREND_REACH_DAYS)
+        return F.exp(trend + F.lit(self.weekday_effects)[F.pmod(day, F.lit(7))])
 
 
-def _order_counts(log: DataFrame, start: date) -> DataFrame:
-    """How many ``orders`` there were of each ``category``, ``day`` and ``quantity``. Day 0 is ``start``."""
+def _weight(half_life: int) -> Column:
+    return F.greatest(F.ceil(_FULL_WEIGHT * F.pow(2.0, F.col("day") / half_life)), F.lit(1))
+
+
+def _daily_units(log: DataFrame, start: date) -> DataFrame:
+    """The ``units`` ordered of each ``category`` on each ``day``. Day 0 is ``start``."""
     orders = original(log, ORDERS, "product_id", "event_timestamp", "quantity")
     day = F.datediff("event_timestamp", F.lit(start)).alias("day")
-    per_product = orders.groupBy("product_id", day, "quantity").count()
+    per_product = orders.groupBy("product_id", day).agg(F.sum("quantity").alias("units"))
     return (
         join_parent(per_product, current(log, PRODUCTS, "category"), "product_id", "left")
         .fillna({"category": UNKNOWN})
-        .groupBy("category", "day", "quantity")
-        .agg(F.sum("count").alias("orders"))
+        .groupBy("category", "day")
+        .agg(F.sum("units").alias("units"))
     )
 
 
-def _quantity_up_to(limit: float) -> Column:
-    return F.greatest(F.least("quantity", F.lit(limit)), F.lit(0))
+def _levels(history: DataFrame, shape: ShopShape) -> DataFrame:
+    """Each category's ``level``. Its days without orders, since its first, count as one reading of 0."""
+    reading = F.try_divide("units", shape.factor()).alias("reading")
+    sold = history.select("category", "day", reading, _weight(_LEVEL_HALF_LIFE_DAYS).alias("weight"))
+    all_days = (1 - F.pow(2.0, F.min("day") / _LEVEL_HALF_LIFE_DAYS)) / (2 ** (1 / _LEVEL_HALF_LIFE_DAYS) - 1)
+    idle_weight = F.greatest(F.floor(_FULL_WEIGHT * all_days) - F.sum("weight"), F.lit(0))
+    idle = sold.groupBy("category").agg(F.lit(0.0).alias("reading"), idle_weight.alias("weight"))
+
+    middle = F.percentile("reading", _MIDDLE_QUANTILES, F.col("weight"))
+    mean = F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / len(_MIDDLE_QUANTILES)
+    return sold.drop("day").unionByName(idle).groupBy("category").agg(F.greatest(mean, F.lit(0.0)).alias("level"))
 
 
 def forecast_demand(log: DataFrame, lake: Lake, start: date) -> DataFrame:
-    """Forecast the week from ``start`` from earlier orders only, next to the units actually ordered so far.
+    """Forecast the week from ``start`` from all earlier orders, next to the units actually ordered so far.
 
     The summed absolute error is saved beside that of repeating the week before.
     """
-    counts = materialize(_order_counts(log, start))
-    day, orders = F.col("day"), F.col("orders")
-
-    history = counts.where(day.between(-HISTORY_DAYS, -1))
-    bulk = history.agg(F.percentile(_quantity_up_to(_ALWAYS_BULK), _BULK_QUANTILE, orders)).first()[0] or 0
-    usual_units = _quantity_up_to(bulk) * orders
-    ordinary_days, shop_forecast = fit_shop_demand(dict(history.groupBy(day).agg(F.sum(usual_units)).collect()))
-
-    weight = F.sum(F.when(day.isin(ordinary_days), usual_units * F.pow(2.0, day / _HALF_LIFE_DAYS)))
-    share = F.zeroifnull(F.try_divide("weight", counts.agg(weight).scalar()))
-    units = F.col("quantity") * orders
-    fortnight = [F.zeroifnull(F.sum(F.when(day == number, units))) for number in range(-7, HORIZON_DAYS)]
-    forecast = (
-        counts.groupBy("category")
-        .agg(F.min(day).alias("first_day"), weight.alias("weight"), F.array(*fortnight).alias("fortnight"))
-        .where(F.col("first_day") < 0)
-        .select("*", F.posexplode(F.lit(shop_forecast)).alias("day", "shop_units"))
+    units, day = materialize(_daily_units(log, start)), F.col("day")
+    history = units.where(day < 0)
+    shape = ShopShape.fit(history)
+
+    fortnight = [F.sum(F.when(day == number, F.col("units"))) for number in range(-7, HORIZON_DAYS)]
+    forecast = materialize(
+        _levels(history, shape)
+        .join(units.groupBy("category").agg(F.array(*fortnight).alias("fortnight")), "category")
+        .withColumn("day", F.explode(F.lit(list(range(HORIZON_DAYS)))))
         .select(
             "category",
             F.date_add(F.lit(start), day).alias("date_day"),
-            F.col("fortnight")[day + 7].alias("actual_units"),
-            F.round(share * F.col("shop_units"), 6).alias("forecast_units"),
-            F.col("fortnight")[day].alias("week_before"),
+            F.zeroifnull(F.col("fortnight")[day + 7]).alias("actual_units"),
+            F.round(F.col("level") * shape.factor(), 6).alias("forecast_units"),
+            F.zeroifnull(F.col("fortnight")[day]).alias("week_before"),
         )
     )
     actual = F.col("actual_units")
@@ -106,5 +121,5 @@ def forecast_demand(log: DataFrame, lake: Lake, start: date) -> DataFrame:
         F.sum(F.abs(actual - F.col("forecast_units"))).alias("error"),
         F.sum(F.abs(actual - F.col("week_before"))).alias("baseline_error"),
     )
-    save_model(lake, MODEL_NAME, {"start": start.isoformat(), "shop_units": shop_forecast}, errors.first().asDict())
+    save_model(lake, MODEL_NAME, {"start": start.isoformat()} | asdict(shape), errors.first().asDict())
     return forecast.drop("week_before")
