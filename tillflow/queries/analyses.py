@@ -6,7 +6,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.analytics import accounts, buyers, carriers, customers, inventory, orders, revenue, traffic
+from tillflow.analytics import (
+    accounts,
+    backtest,
+    buyers,
+    carriers,
+    customers,
+    inventory,
+    orders,
+    revenue,
+    statuses,
+    traffic,
+)
 from tillflow.queries.clocks import FIRST_RUN, TODAY
 from tillflow.sources.exports import read_export, read_log
 from tillflow.sources.lake import Lake
@@ -27,6 +38,11 @@ def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.audit_prices(read_log(spark, data_dir))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders, payments and shipments move between statuses, and how long each step takes."""
+    return statuses.status_transitions(read_log(spark, data_dir))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by currency, country and category, with subtotals."""
     return revenue.revenue_rollup(read_log(spark, data_dir))
@@ -72,6 +88,11 @@ def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.risk_spread(read_log(spark, data_dir))
 
 
+def fraud_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fraud alert would catch and miss at every possible threshold."""
+    return backtest.threshold_backtest(read_log(spark, data_dir), read_export(spark, data_dir, "payment_reviews"))
+
+
 def daily_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed, late and rejected events per day and topic, with the main reason."""
     return traffic.daily_reject_rate(read_log(spark, data_dir), read_export(spark, data_dir, "dead_letters"))
