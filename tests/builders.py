@@ -124,7 +124,9 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> str:
     """Add one file of rows to a table in a folder of exports, and return the table's path."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{next(_numbers)}.parquet")
+    # A running stream ignores hidden files, so it never sees half of one.
+    pq.write_table(arrow_table(name, rows), table / ".unfinished")
+    (table / ".unfinished").rename(table / f"part-{next(_numbers)}.parquet")
     return str(table)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from tests.builders import add_file, at, log_row, message, write_export
 from tillflow.cli import main
 from tillflow.plans import views
+from tillflow.sources.metric_store import MetricTable
 from tillflow.topics import INVENTORY, ORDERS, PAYMENTS, PRODUCTS, USERS
 
 
@@ -38,6 +41,10 @@ def test_commands(lake, tmp_path, capsys):
     assert "total_revenue|1200.00" in run("report", "metrics")
     assert "1|PRD-1|Lamp|1|50.00" in run("report", "products")
     assert "1200.00" in run("sql", "select revenue from live_revenue join gold_daily_revenue using (revenue)")
+    assert "1200.00" in run("sql", "select * from gold.daily_revenue")
+    assert "Stored1rows" in run("load-inventory", *clock)
+    run("watch-silence", *topics)
+    assert "log_rows" in run("erase-users")
     assert "only_" not in run("reconcile")
     run("load-verified")
     assert "auditors|payments_events|0|2|" in run("positions", "auditors", *topics)
@@ -52,3 +59,16 @@ def test_commands(lake, tmp_path, capsys):
     run("ingest", *topics)
     assert "uniqueonstg_payments.event_id:1" in run("test", status=1)
     assert "Kept6rows" in run("compact-log")
+
+
+def test_the_monitor_and_the_load_share_ids_and_an_announced_reject_counts_once(lake, tmp_path):
+    exports = write_export(tmp_path / "exports", stored_metrics=[{"metric_id": number} for number in (1, 2, 3)])
+    reject = message(ORDERS, arrived=datetime.now(UTC), quantity=0)
+    topics = "--messages", add_file(tmp_path, "topic_messages", [reject])
+    for command in ("import", exports), ("ingest", *topics, "--announce-rejects"), ("monitor", *topics), ("load-star",):
+        assert main([*command, "--lake", lake.root]) == 0
+
+    readings = MetricTable(lake).read().collect()
+    assert len({row.metric_id for row in readings}) == len(readings) >= 9
+    assert all(row.metric_id > 3 for row in readings if row.metric_name)
+    assert max(row.metric_value for row in readings if row.metric_name == "failed_events") == 1

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
-from tests.builders import at, document, frame, log_frame, log_row, message, message_frame, uuid
+from tests.builders import MISSING, Raw, add_file, at, document, frame, log_frame, log_row, message, message_frame, uuid
 from tests.faults import stopped_before_writing
 from tests.oracle import assert_same_rows, records
 from tillflow.operators import marts
@@ -15,16 +16,21 @@ from tillflow.operators.arrivals import log_rows
 from tillflow.operators.constraints import LoadRefused
 from tillflow.operators.star import silver
 from tillflow.operators.validation import validate
+from tillflow.plans.catalog import register_models
 from tillflow.plans.catch_up import CurrentState, changed_log_rows
 from tillflow.plans.clean_load import clean_table, load_clean_tables
+from tillflow.plans.erasure import erase_closed_accounts
 from tillflow.plans.gate import load_through_gate
 from tillflow.plans.loads import load_report, quarantine_table
+from tillflow.plans.operation import operate
 from tillflow.plans.reconcile import reconcile_stars
 from tillflow.plans.refresh import preview_star, published_models, refresh_warehouse
 from tillflow.plans.replay import replay_dead_letters
-from tillflow.plans.star_load import extend_calendar, kpi_table, load_star, star_table
+from tillflow.plans.star_load import extend_calendar, load_star, star_table
 from tillflow.sources.brokers import FolderBroker
-from tillflow.sources.bronze import log_table, scan_log
+from tillflow.sources.bronze import dead_letter_table, log_table, scan_log
+from tillflow.sources.lake import Lake
+from tillflow.sources.metric_store import MetricTable
 from tillflow.streaming.ingest import start_ingestion
 from tillflow.topics import ORDERS, PAYMENTS, PRODUCTS, SHIPPING, USERS
 
@@ -61,15 +67,28 @@ def test_refresh_publishes_replaces_and_survives_a_failure(spark, lake):
     assert ("USR-2@unknown.local",) in values(models["dim_users"], "email")
     assert values(models["dim_date"].where("date_sk = 20240107"), "day_of_week", "is_weekend") == [(7, True)]
     assert marts.top_customers(models["customer_lifetime_value"]).first().user_id == "USR-2"
-    assert spark.table("bronze_stg_orders").count() == 3
+    assert models["stg_orders"].count() == 3
     assert values(lake.table("quarantine.unreadable_payments").read(), "bad_fields") == [("amount",)]
 
     smaller = log_frame(spark, CONSISTENT)
     with stopped_before_writing("gold.fact_orders"):
         refresh_warehouse(smaller, lake, at(15))
-    assert published_models(smaller, lake)["fact_orders"].count() == 2
+    assert published_models(lake)["fact_orders"].count() == 2
+    register_models(lake)
+    assert spark.table("gold.fact_orders").count() == 2
+
     refresh_warehouse(smaller, lake, at(15))
-    assert values(lake.table("gold.fact_orders").read(), "order_id") == [("ORD-1",)]
+    later = spark.newSession()
+    register_models(Lake(later, lake.root))
+    statements = {
+        "select order_id from gold.fact_orders": [("ORD-1",)],
+        "select count(*) from bronze.stg_payments join silver.silver_orders using (order_id)": [(2,)],
+        "select * from gold.daily_revenue order by date_day desc limit 10": [(day, 100, 1, 50)],
+        "select * from gold.customer_lifetime_value order by lifetime_value desc": [("USR-1", 100, 1, day, day)],
+        "select * from gold.top_selling_products limit 10": [("PRD-1", "Lamp", 2, 100, 1)],
+        "select * from gold.conversion_rate limit 10": [("USR-1", 1, 2, 200)],
+    }
+    assert {statement: later.sql(statement).collect() for statement in statements} == statements
 
 
 def test_a_sku_stays_with_its_stored_owner_until_that_gives_it_up(spark, lake):
@@ -92,17 +111,20 @@ def test_a_sku_stays_with_its_stored_owner_until_that_gives_it_up(spark, lake):
     assert load(log, at(4)) == ([("A", "Y"), ("B", "X")], [])
 
 
-def test_settled_rows_are_not_read_again_but_recent_ones_can_still_be_corrected(spark, lake):
+def test_settled_rows_are_parsed_again_exactly_when_one_lands_or_changes_behind_the_boundary(spark, lake):
     def load(rows, clock, settled_before):
         (done,) = load_clean_tables(log_frame(spark, rows), lake, clock, topics=[USERS], settled_before=settled_before)
-        return values(done.rows, "city", "load_action")
+        return [city for (city,) in values(done.rows, "city")], lake.table("state.settled_users").next_load_number() - 1
 
     settled = [log_row(USERS, at(1), city="Settled"), log_row(USERS, at(1), is_active="maybe")]
     recent = {"landed": at(2.1), "event_id": uuid(1), "city": "Recent"}
-    assert load([*settled, log_row(USERS, at(2), **recent)], at(2.2), at(2)) == [("Recent", "inserted")]
-    assert load([log_row(USERS, at(0), **recent)], at(2.3), at(2)) == [("Settled", "updated")]
-    assert load([log_row(USERS, at(1.5), **recent)], at(3.1), at(3)) == [("Recent", "updated")]
-    assert load([], at(3.2), None) == [("Recent", "updated")]
+    assert load([*settled, log_row(USERS, at(2), **recent)], at(2.2), at(2)) == (["Recent"], 1)
+    assert load([*settled, log_row(USERS, at(0), **recent)], at(2.3), at(2)) == (["Settled"], 1)
+
+    behind = {"event_id": uuid(2), "user_id": "USR-2"}
+    assert load([*settled, log_row(USERS, at(1.5), **behind, city="Late")], at(2.4), at(2)) == (["Late", "Settled"], 2)
+    assert load([*settled, log_row(USERS, at(1.5), **behind, city="Fixed")], at(3), at(2)) == (["Fixed", "Settled"], 3)
+    assert load([*settled, log_row(USERS, at(1.5), **behind, city="Again")], at(4), None) == (["Again", "Settled"], 3)
     assert quarantine_table(lake, "users_clean_unreadable").read().count() == 1
 
 
@@ -118,7 +140,7 @@ def test_loads_that_are_stopped_and_retried_agree_with_a_refresh(spark, lake):
     report = values(load_report(load_star(lake, lake, clock, strict=True)))
     assert report == values(load_report(load_star(lake, lake, clock))) and ("fact_payments", 2, 0, 0, 2) in report
     assert values(star_table(lake, USERS).read(), "user_sk") == keys
-    kpis = values(kpi_table(lake).read(), "metric_name", "metric_value")
+    kpis = values(MetricTable(lake).read(), "metric_name", "metric_value")
     assert kpis == [("daily_orders", 1), ("daily_revenue", 100)]
     assert reconcile_stars(preview_star(log, clock), lake).collect() == []
     assert extend_calendar(lake, at(3.9)).rows.count() == 732
@@ -198,3 +220,62 @@ def test_replayed_letters_land_and_the_rest_are_kept(spark, lake, tmp_path):
     start_ingestion(broker, lake).awaitTermination()
     event = json.loads(scan_log(lake).first().payload)
     assert (event["amount"], event["currency"], event["note"]) == (Decimal("12.5"), "EUR", note)
+
+
+def test_operating_everything_together_resumes_and_shares_one_metrics_table(spark, lake, tmp_path):
+    def minute(number):
+        return at(2.5) + timedelta(minutes=number)
+
+    log_table(lake).seed(log_frame(spark, CONSISTENT))
+    MetricTable(lake).seed(frame(spark, "stored_metrics", [{"metric_id": 41, "metric_name": "imported"}]))
+    payment, reject = {"event_id": uuid(1), "payment_id": "PAY-3"}, message(ORDERS, minute(1), quantity=0)
+    sent = [message(PAYMENTS, minute(0), **payment, amount=5), message(PAYMENTS, minute(1), **payment, amount=7)]
+    broker = FolderBroker(add_file(tmp_path, "topic_messages", [*sent, reject, reject, message(USERS, minute(3))]))
+
+    with stopped_before_writing("star.fact_payments"):
+        operate(broker, lake, [minute(1), minute(2.5)])
+    operate(broker, lake, [minute(1), minute(2.5)])
+
+    readings, series = MetricTable(lake).read().orderBy("metric_timestamp").collect(), {}
+    for row in readings:
+        series.setdefault(row.metric_name, []).append(row.metric_value)
+    assert series == {
+        "imported": [None],
+        "events_processed_per_minute": [1, 3, 0, 1],
+        "lag_monitoring_simulation": [599, 597, 600, 599],
+        "failed_events": [0, 1, 1, 1],
+        "total_revenue": [0, 105, 107, 107],
+        "daily_revenue": [105, 107],
+        "daily_orders": [1, 1],
+    }
+    assert len({row.metric_id for row in readings if row.metric_id > 41}) == len(readings) - 1
+
+
+def test_erasure_removes_the_details_of_closed_accounts_and_nothing_else(spark, lake):
+    log = [
+        log_row(USERS, at(1), event_id=uuid(1), signup_ts="never", extra=Raw('{"city": [1.10, 1e400, "2"]}')),
+        log_row(USERS, at(2), event_id=uuid(2), is_active="false"),
+        log_row(USERS, at(2), event_id=uuid(3), user_id="USR-10", is_active=MISSING),
+        log_row(ORDERS, event_id=uuid(4)),
+    ]
+    person = {"email": "someone@shop.example", "full_name": "Some One", "city": "Testville", "is_active": False}
+    users = [person | {"user_id": user_id} for user_id in ("USR-10", "USR-2")]
+    named = [(USERS, "USR-1, USR-2"), (USERS, "USR-1, USR-2"), (USERS, "USR-10"), (ORDERS, "USR-1, USR-2")]
+    letters = [{"source_topic": topic.name, "payload": payload} for topic, payload in named]
+
+    given = log_frame(spark, log), frame(spark, "dead_letters", letters), frame(spark, "stored_users", users)
+    assert values(erase_closed_accounts(*given, lake)) == [("USR-1", 2, 0, 2), ("USR-2", 0, 1, 2)]
+
+    tables = log_table(lake), dead_letter_table(lake), star_table(lake, USERS)
+    written = [table.read() for table in tables]
+    payloads = [payload for _, payload in values(written[0], "event_id", "payload")]
+    assert payloads[2:] == [row["payload"] for row in log[2:]]
+    for payload, row in zip(payloads[:2], log):
+        expected = json.loads(row["payload"], parse_float=str) | {"email": "USR-1@unknown.local", "full_name": "USR-1"}
+        assert expected.pop("city") and json.loads(payload, parse_float=str) == expected
+    assert values(written[1], "source_topic", "payload") == [(ORDERS.name, "USR-1, USR-2"), (USERS.name, "USR-10")]
+    assert values(written[2], "full_name", "city") == [("Some One", "Testville"), ("USR-2", None)]
+
+    erase_closed_accounts(*written, lake)
+    for before, table in zip(written, tables):
+        assert_same_rows(records(table.read()), records(before))

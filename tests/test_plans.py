@@ -71,3 +71,7 @@ def test_a_scan_of_one_topics_day_prunes_partitions(spark, lake, messy, nothing_
     plan = final_plan(scan_log(lake, "orders_events", date(2024, 1, 3)))
     filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
     assert "= orders_events" in filters and "= 2024-01-03" in filters
+
+
+def test_describing_a_refresh_parses_no_payload_again(spark, messy):
+    assert "from_json" not in final_plan(warehouse.warehouse_refresh(spark, messy.data_dir))

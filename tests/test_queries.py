@@ -136,6 +136,8 @@ def test_end_to_end_run_equals_the_sql_of_its_steps_in_turn(name, export, rows,
         "metrics_monitor_stream",
         "payment_velocity_stream",
         "linked_accounts",
+        "topic_silence_stream",
+        "fraud_threshold_backtest",
     ],
 )
 def test_query_on_empty_tables(name, export, rows):
@@ -143,6 +145,18 @@ def test_query_on_empty_tables(name, export, rows):
     assert_same_rows(rows, export.result(statement))
 
 
+def test_the_catalog_describes_every_column_of_the_newest_refresh(spark, messy):
+    found = {(row["model_name"], row["column_name"]): row for row in run("warehouse_catalog", spark, messy)}
+    for model in messy.result("warehouse_refresh"):
+        rows = messy.result(model["model_name"])
+        for column in rows[0]:
+            described, held = found.pop((model["model_name"], column)), [row[column] for row in rows]
+            exact = described["layer"], described["row_count"], described["null_count"]
+            assert exact == (model["layer"], len(held), held.count(None))
+            assert described["distinct_values"] == pytest.approx(len(set(held) - {None}), rel=0.03)
+    assert not found
+
+
 def test_statements_stand_alone(sample):
     for name in ("daily_revenue", "linked_accounts"):
         standalone = Oracle(sample.data_dir).select(plain_sql.statement(name))

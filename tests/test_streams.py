@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import json
+import logging
+import time
+from collections import Counter
 from datetime import UTC, timedelta
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -18,7 +23,8 @@ from tillflow.plans.catch_up import CurrentState
 from tillflow.sources.brokers import FolderBroker, KafkaBroker, from_kafka_records, stream_parquet
 from tillflow.sources.bronze import dead_letter_table, late_event_table, log_table, scan_log
 from tillflow.sources.exports import LOG_SCHEMA, MESSAGE_SCHEMA, read_export, read_log
-from tillflow.streaming import alerts, ingest, live_revenue, monitor, order_state, positions
+from tillflow.sources.metric_store import MetricTable
+from tillflow.streaming import alerts, ingest, live_revenue, monitor, order_state, positions, silence
 from tillflow.streaming.payment_match import match_table, start_payment_match
 from tillflow.streaming.velocity import start_velocity_alerts, velocity_alert_table
 from tillflow.topics import EVENT_TOPIC_NAMES, INVENTORY, ORDERS, PAYMENTS
@@ -50,7 +56,7 @@ def test_ingestion_resumes(spark, lake, messy, interrupted):
     log_table(lake).compact()
     assert_same_rows(records(scan_log(lake)), log)
     letters = records(dead_letter_table(lake).read())
-    assert_same_rows(letters, messy.result("rejected_messages"), ignore=("failure_reason", "payload"))
+    assert_same_rows(letters, messy.result("rejected_messages"), ignore=("failure_reason", "payload", "announced"))
     late = messy.select("SELECT * EXCLUDE (is_late) FROM late_arrivals WHERE is_late", "late_arrivals")
     assert_same_rows(records(late_event_table(lake).read()), late)
 
@@ -100,33 +106,77 @@ def test_monitor_resumes(spark, lake, messy, interrupted):
     revenue = sum(row["revenue"] for row in messy.result("daily_revenue"))
 
     def start(path):
-        return monitor.start_monitor(FolderBroker(path), lake, lambda: letters, lambda: revenue)
+        return monitor.start_monitor(FolderBroker(path), lake, lambda: letters, lambda _: revenue)
 
     interrupted(start, "monitoring.metrics")
-    readings = records(monitor.metric_table(lake).read())
+    readings = records(MetricTable(lake).read())
     assert_same_rows(readings, messy.result("minute_readings"), ignore=("metric_id", "created_at"))
 
 
-def test_a_running_monitor_holds_back_the_open_minute_and_fills_idle_ones(spark, lake, tmp_path):
+def eventually(query, observe, expected):
+    """Wait until a running consumer has stored what is expected."""
+    deadline = time.monotonic() + 120
+    while (found := observe()) != expected and query.isActive and time.monotonic() < deadline:
+        time.sleep(0.5)
+    assert found == expected, query.exception()
+
+
+def test_a_running_monitor_holds_back_the_open_minute_and_writes_idle_ones_unprompted(spark, lake, tmp_path):
     def deliver(*minutes):
         arrivals = [message(ORDERS, at(2) + timedelta(minutes=minute)) for minute in minutes]
         return FolderBroker(add_file(tmp_path, "topic_messages", arrivals))
 
     def shortfalls():
-        query.processAllAvailable()
-        readings = monitor.metric_table(lake).read().where("metric_name = 'lag_monitoring_simulation'")
+        readings = MetricTable(lake).read().where("metric_name = 'lag_monitoring_simulation'")
         return [row.metric_value for row in readings.orderBy("metric_timestamp").collect()]
 
-    letters = frame(spark, "dead_letters", [])
-    query = monitor.start_monitor(deliver(0, 0, 0, 0, 1), lake, lambda: letters, Decimal, 3, every="100 milliseconds")
+    letters, now = frame(spark, "dead_letters", []), Mock(return_value=at(2) + timedelta(minutes=1.2))
+    options = {"target_rate": 3, "every": "1 second", "now": now}
+    query = monitor.start_monitor(deliver(0, 0, 0, 0, 1), lake, lambda: letters, lambda _: Decimal(0), **options)
     try:
-        assert shortfalls() == [0]
-        deliver(1.5, 4)
-        assert shortfalls() == [0, 1, 3, 3]
+        eventually(query, shortfalls, [0])
+        now.return_value += timedelta(minutes=3)
+        eventually(query, shortfalls, [0, 2, 3, 3])
+        deliver(1.5)
+        eventually(query, shortfalls, [0, 1, 3, 3])
     finally:
         query.stop()
 
 
+def test_the_silence_watch_resumes(lake, messy, interrupted):
+    interrupted(lambda path: silence.start_silence_watch(FolderBroker(path), lake), "monitoring.silences")
+    assert_same_rows(records(silence.silence_table(lake).read()), messy.result("topic_silence_stream"))
+
+
+def test_a_running_watch_opens_a_silence_unprompted_and_closes_it_on_a_delivery(lake, tmp_path):
+    def deliver(minute):
+        return FolderBroker(add_file(tmp_path, "topic_messages", [message(ORDERS, at(2) + timedelta(minutes=minute))]))
+
+    def order_silences():
+        found = records(silence.silence_table(lake).read().where("topic = 'orders_events'"))
+        return [(row["resumed_at"], row["silent_micros"] / 60e6, row["status"]) for row in found]
+
+    now = Mock(return_value=at(2) + timedelta(minutes=11))
+    query = silence.start_silence_watch(deliver(0), lake, every="1 second", now=now)
+    try:
+        eventually(query, order_silences, [(None, 11, "warn")])
+        now.return_value += timedelta(minutes=29)
+        eventually(query, order_silences, [(None, 40, "error")])
+        deliver(30)
+        eventually(query, order_silences, [(at(2) + timedelta(minutes=30), 30, "warn")])
+    finally:
+        query.stop()
+
+
+def test_a_batch_lands_in_one_file_per_day_and_topic_and_late_events_count_once(lake, tmp_path, caplog):
+    sent = [message(topic, at(day)) for topic in (ORDERS, PAYMENTS) for day in (1, 2) for _ in range(50)]
+    sent += [message(ORDERS, at(1), arrived=at(1.5))] * 2
+    with caplog.at_level(logging.INFO, "tillflow"):
+        ingest.start_ingestion(FolderBroker(add_file(tmp_path, "topic_messages", sent)), lake).awaitTermination()
+    assert list(Counter(Path(file).parent for file in log_table(lake).uncombined().inputFiles()).values()) == [1] * 4
+    assert "1 accepted events came more than" in caplog.text
+
+
 def test_an_alert_keeps_its_id_and_first_values(lake, tmp_path):
     def deliver(when, amount, level):
         sent = [message(PAYMENTS, when, event_id=uuid(1), amount=amount), message(PAYMENTS, when, amount=5000)]

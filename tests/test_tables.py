@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators.relational import literal_rows
+from tillflow.sources import tables
 from tillflow.sources.folders import Folder
 
 SCHEMA = "day int, id string, value int"
@@ -89,3 +90,23 @@ def test_compaction_rewrites_only_the_partitions_that_changed(lake, rows):
     sources = {(folder.parent.name.split("-")[1], folder.name) for folder in folders}
     assert sources == {("full", "day=1"), ("partitions", "day=2")}
     assert [folder.rsplit("-", 1)[1] for folder in table.superseded()] == ["first"]
+
+
+def test_an_old_table_lists_only_its_newest_shelves_and_compacts_ever_more_rarely(lake, rows, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_SHELF", 4)
+    table, listed, names = lake.keyed_table("test.aged", SCHEMA, ["id"], compact_every=1), set(), Folder.names
+    for number in range(14):
+        table.upsert(rows((1, "a", number)), f"batch-{number}")
+    compactions = Path(table.folder.path).glob("*/load=*-full-")
+    assert sorted(int(load.name.strip("load=-full")) for load in compactions) == [2, 4, 6, 9, 13, 18]
+
+    monkeypatch.setattr(Folder, "names", lambda folder, *below: listed.update(below) or names(folder, *below))
+    table.upsert(rows((1, "a", 99)), "last")
+    assert contents(table) == [(1, "a", 99)] and len(listed) <= 2
+
+
+def test_an_oversized_partition_of_an_upsert_is_split(spark, lake, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"})
+    table = lake.keyed_table("test.split", SCHEMA, ["day", "id"], partition_by=["day"])
+    one_day = spark.range(20_000, numPartitions=4).selectExpr("1 AS day", "md5(string(id)) AS id")
+    assert len(table.upsert(one_day, "large").inputFiles()) > 1

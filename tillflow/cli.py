@@ -11,8 +11,9 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillflow.functions.values import in_utc
 from tillflow.operators import checks, marts, metrics
@@ -21,17 +22,20 @@ from tillflow.operators.constraints import LoadRefused, refuse_if_any
 from tillflow.plans import upkeep, views
 from tillflow.plans.clean_load import load_clean_tables
 from tillflow.plans.end_to_end import layer_counts, run_end_to_end
+from tillflow.plans.erasure import erase_closed_accounts
 from tillflow.plans.gate import load_through_gate
 from tillflow.plans.importing import IMPORTABLE, import_tables
 from tillflow.plans.insights import INSIGHTS, publish_insight
+from tillflow.plans.inventory_load import load_inventory_fact
 from tillflow.plans.loads import load_report
+from tillflow.plans.operation import operate
 from tillflow.plans.quality import ChecksFailed, check_freshness, check_warehouse, require_passing
 from tillflow.plans.reconcile import reconcile_stars
 from tillflow.plans.refresh import published_models, refresh_warehouse
 from tillflow.plans.replay import replay_dead_letters
 from tillflow.plans.star_load import load_star, star_table
 from tillflow.sources.brokers import Broker, FolderBroker, KafkaBroker, as_messages, stream_parquet
-from tillflow.sources.bronze import dead_letter_table, log_table, scan_log
+from tillflow.sources.bronze import dead_letter_table, log_table, scan_log, unannounced_letters
 from tillflow.sources.exports import LOG_SCHEMA
 from tillflow.sources.lake import Lake
 from tillflow.streaming.alerts import start_fraud_alerts, start_stock_alerts
@@ -41,6 +45,7 @@ from tillflow.streaming.monitor import MONITORED_TOPICS, start_monitor
 from tillflow.streaming.order_state import start_order_state
 from tillflow.streaming.payment_match import start_payment_match
 from tillflow.streaming.positions import position_table, start_position_tracking
+from tillflow.streaming.silence import start_silence_watch
 from tillflow.streaming.velocity import start_velocity_alerts
 from tillflow.topics import PRODUCTS, USERS, WAREHOUSE_TOPICS
 
@@ -95,6 +100,8 @@ _CLOCK = _option("--clock", "the run's time in ISO 8601 (default: now); give a r
 _EVERY = _option("--every", 'keep running with this trigger, such as "1 minute" (default: stop when caught up)')
 _SINCE = _option("--since", "ignore earlier arrivals (default: start from the earliest)", type=_moment)
 _STRICT = _option("--strict", "refuse the load if any row breaks a constraint", action="store_true")
+_WARN_AFTER = _option("--warn-after", "minutes", type=_minutes, default=checks.WARN_AFTER)
+_ERROR_AFTER = _option("--error-after", "minutes", type=_minutes, default=checks.ERROR_AFTER)
 _ROWS = _option("--rows", "how many rows to show", type=int, default=marts.PREVIEW_ROWS)
 
 
@@ -162,14 +169,20 @@ def _stock_alerts(lake: Lake, args: Arguments) -> None:
 def _monitor(lake: Lake, args: Arguments) -> None:
     """Record throughput, shortfall, failures and revenue for every minute."""
 
-    def revenue() -> Decimal:
+    def revenue(_: Column) -> Decimal:
         mart = lake.table("gold.daily_revenue")
         return metrics.total_revenue(mart.read()) if mart.exists() else Decimal(0)
 
-    letters = dead_letter_table(lake).read
+    letters = partial(unannounced_letters, lake)
     start_monitor(_broker(args), lake, letters, revenue, args.target_rate, args.since, args.every).awaitTermination()
 
 
+@_command("watch-silence", _broker_options, _EVERY, _WARN_AFTER, _ERROR_AFTER)
+def _watch_silence(lake: Lake, args: Arguments) -> None:
+    """Keep an alert for every stretch in which an event topic delivers nothing."""
+    start_silence_watch(_broker(args), lake, args.warn_after, args.error_after, args.every).awaitTermination()
+
+
 _LIVE_TABLES = {
     "revenue": start_live_revenue,
     "payment-matches": start_payment_match,
@@ -200,7 +213,7 @@ def _positions(lake: Lake, args: Arguments) -> None:
     "load-clean",
     _CLOCK,
     _STRICT,
-    _option("--settled-before", "a midnight that ingestion has passed; later runs skip earlier rows", type=_moment),
+    _option("--settled-before", "a past midnight; earlier rows are parsed again only if they change", type=_moment),
 )
 def _load_clean(lake: Lake, args: Arguments) -> None:
     """Upsert the latest state of every entity into the clean tables."""
@@ -214,6 +227,18 @@ def _load_star(lake: Lake, args: Arguments) -> None:
     _show(load_report(load_star(lake, lake, args.clock, args.strict)))
 
 
+@_command("load-inventory", _CLOCK)
+def _load_inventory(lake: Lake, args: Arguments) -> None:
+    """Rebuild the daily inventory fact."""
+    print(f"Stored {load_inventory_fact(scan_log(lake), lake, args.clock).count()} rows")
+
+
+@_command("operate", _option("clocks", "the times of the loads", nargs="+", type=_moment), _broker_options)
+def _operate(lake: Lake, args: Arguments) -> None:
+    """Work off the topics' backlog: ingest it, run both loads as of each clock, and monitor every minute."""
+    operate(_broker(args), lake, args.clocks)
+
+
 @_command("load-verified")
 def _load_verified(lake: Lake, args: Arguments) -> None:
     """Publish the current entities only if not one of them breaks a constraint."""
@@ -226,7 +251,7 @@ def _load_verified(lake: Lake, args: Arguments) -> None:
 @_command("reconcile")
 def _reconcile(lake: Lake, args: Arguments) -> None:
     """Count the rows in which the refreshed and the standing star schema differ."""
-    found = reconcile_stars(published_models(scan_log(lake), lake), lake)
+    found = reconcile_stars(published_models(lake), lake)
     _show(found.groupBy("table_name", "difference", "changed_columns").count().orderBy("table_name", "difference"))
 
 
@@ -245,17 +270,12 @@ def _refresh(lake: Lake, args: Arguments) -> None:
 @_command("test")
 def _test(lake: Lake, args: Arguments) -> None:
     """Run the data tests on the refreshed warehouse."""
-    report = check_warehouse(published_models(scan_log(lake), lake), lake)
+    report = check_warehouse(published_models(lake), lake)
     _show(report)
     require_passing(report)
 
 
-@_command(
-    "freshness",
-    _CLOCK,
-    _option("--warn-after", "minutes", type=_minutes, default=checks.WARN_AFTER),
-    _option("--error-after", "minutes", type=_minutes, default=checks.ERROR_AFTER),
-)
+@_command("freshness", _CLOCK, _WARN_AFTER, _ERROR_AFTER)
 def _freshness(lake: Lake, args: Arguments) -> None:
     """Tell whether the raw log is still being loaded."""
     result = check_freshness(lake, args.clock, args.warn_after, args.error_after)
@@ -294,6 +314,13 @@ def _compact_log(lake: Lake, args: Arguments) -> None:
     print(f"Kept {upkeep.compact_log(scan_log(lake), lake).count()} rows")
 
 
+@_command("erase-users", _ROWS)
+def _erase_users(lake: Lake, args: Arguments) -> None:
+    """Rewrite the raw log, the dead letters and the user dimension without the details of closed accounts."""
+    tables = [table.read() for table in (log_table(lake), dead_letter_table(lake), star_table(lake, USERS))]
+    _show(erase_closed_accounts(*tables, lake), args.rows)
+
+
 _REPORTS = {
     "revenue": ("gold_daily_revenue", marts.recent_revenue),
     "customers": ("gold_customer_lifetime_value", marts.top_customers),
@@ -316,7 +343,7 @@ def _counts(lake: Lake, args: Arguments) -> None:
     _show(layer_counts(lake))
 
 
-@_command("sql", _option("statement", "Spark SQL over views such as gold_daily_revenue"), _ROWS)
+@_command("sql", _option("statement", "Spark SQL over names such as gold.daily_revenue"), _ROWS)
 def _sql(lake: Lake, args: Arguments) -> None:
     """Query the lake's tables."""
     _show(views.run_sql(lake, args.statement), args.rows)

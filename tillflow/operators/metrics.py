@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import MONEY_TOTAL, money_total, succeeded
 from tillflow.functions.values import instant
 from tillflow.operators.marts import PREVIEW_ROWS
-from tillflow.operators.relational import top_rows, union_all
+from tillflow.operators.relational import literal_rows, top_rows, union_all
 
 METRIC_VALUE = "decimal(18,2)"
 TARGET_EVENTS_PER_MINUTE = 600
@@ -51,8 +51,8 @@ def minute_number(moment: Column | str) -> Column:
     return F.floor(F.unix_seconds(moment) / 60)
 
 
-def minute_readings(minutes: DataFrame, dead_letters: DataFrame, target_rate: int) -> DataFrame:
-    """The four readings of each minute, stamped with its end and numbered from its ``first_id``.
+def minute_readings(minutes: DataFrame, dead_letters: DataFrame, target_rate: int, id_step: int) -> DataFrame:
+    """The four readings of each minute, stamped with its end and numbered in steps from its ``first_id``.
 
     ``minutes`` has one row per ``minute`` with its ``deliveries``, ``dead_deliveries`` and ``revenue``. Failures
     add up from midnight, over both the dead-letter topic and the stored ``dead_letters``. Everything is counted
@@ -67,7 +67,7 @@ def minute_readings(minutes: DataFrame, dead_letters: DataFrame, target_rate: in
     values = (F.col("deliveries"), shortfall, F.col("failed"), F.col("revenue"))
     readings = [
         F.struct(
-            (F.col("first_id") + position).alias("metric_id"),
+            (F.col("first_id") + position * id_step).alias("metric_id"),
             F.lit(name).alias("metric_name"),
             value.cast(METRIC_VALUE).alias("metric_value"),
         )
@@ -89,12 +89,11 @@ _AMOUNT_COLUMNS = ("total_amount", "amount", "unit_price", "revenue", "lifetime_
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row count of each table and the sum of its main money column, null if it has none."""
 
-    def totals(name: str, rows: DataFrame) -> DataFrame:
+    def amounts(name: str, rows: DataFrame) -> DataFrame:
         amount = next((F.col(column) for column in _AMOUNT_COLUMNS if column in rows.columns), F.lit(None))
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(amount).cast(MONEY_TOTAL).alias("amount_total"),
-        )
+        return rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("row"), amount.alias("amount"))
 
-    return union_all(totals(name, rows) for name, rows in tables.items())
+    names = [{"table_name": name} for name in tables]
+    listed = literal_rows(next(iter(tables.values())).sparkSession, names, "table_name string, row int, amount int")
+    rows = union_all([listed, *(amounts(name, rows) for name, rows in tables.items())]).groupBy("table_name")
+    return rows.agg(F.count("row").alias("row_count"), F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"))

@@ -103,6 +103,11 @@ def greatest_id(rows: DataFrame, name: str) -> Column:
     return rows.agg(F.greatest(F.max(name), F.lit(0).cast("bigint"))).scalar()
 
 
+def distinct_values(rows: DataFrame, name: str) -> list:
+    """The values of a column that can have only few, such as a date."""
+    return rows.agg(F.collect_set(name)).first()[0]
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with a ``row_no`` from 1. Each task keeps only its own best ``count``."""
     row_no = F.row_number().over(Window.orderBy(*order))

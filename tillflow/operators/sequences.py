@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -98,8 +99,21 @@ def with_running(sliced: DataFrame, key: Sequence[str], order: Sequence[str], **
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 by ascending ``order``, overall or ``within`` groups, without sorting in one task."""
-    group = F.struct(*within) if within else F.lit(0)
-    placed = rows.withColumns({"rank_group": group, "rank_position": F.struct(*order)})
+    if not within:
+        return _with_overall_rank(rows, name, order)
+    placed = rows.withColumns({"rank_group": F.struct(*within), "rank_position": F.struct(*order)})
     sliced = slice_in_order(placed, ["rank_group"], ["rank_position"])
     counted = with_running(sliced, ["rank_group"], ["rank_position"], ahead=sum_before(F.lit(1)))
     return counted.select(*rows.columns, (F.col("ahead") + 1).alias(name))
+
+
+def _with_overall_rank(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and number each slice while it is stored, then add the sizes of the slices before it."""
+    # The lower 33 bits of this id count the rows of a partition.
+    places = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(2**33 - 1)}
+    with cached(rows):
+        numbered = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    sizes = dict(numbered.groupBy(SLICE).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_ranks = F.from_json(F.lit(str(list(firsts))), "array<bigint>")
+    return numbered.withColumn(name, F.col(name) + first_ranks[F.col(SLICE)]).drop(SLICE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +78,19 @@ def original(log: DataFrame, topic: Topic, *columns: str) -> DataFrame:
     return first_per_key(staged(log, topic).dropna(subset=topic.key), topic.key, VERSION_ORDER, columns)
 
 
+def typed_rows(log: DataFrame, topic: Topic) -> DataFrame:
+    """Every log row of a topic, typed. Only an unreadable one has a ``fault``, which holds its payload."""
+    fault = F.when(~is_readable(), F.struct(*UNREADABLE_COLUMNS)).alias("fault")
+    return read_payloads(log, topic).select(*VERSION_ORDER, *topic.field_names, fault)
+
+
+def last_versions(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last row of each key in version order, whole."""
+    # Grouping sorts by the first column, and a hash sorts much faster than ids that all begin alike.
+    hashed = events.withColumn("key_hash", F.xxhash64(*key))
+    return last_per_key(hashed, ["key_hash", *key], VERSION_ORDER).drop("key_hash")
+
+
 def sift(log: DataFrame, topic: Topic, earlier: DataFrame | None = None) -> DataFrame:
     """The current entities and the unreadable rows of a topic, from one pass over its payloads.
 
@@ -84,20 +98,12 @@ def sift(log: DataFrame, topic: Topic, earlier: DataFrame | None = None) -> Data
     only those rows carry their payload through the shuffle. Given the ``earlier`` result for other rows of the
     same log, the result covers those too.
     """
-    rows = read_payloads(log, topic).select(
-        *VERSION_ORDER, *topic.field_names, F.when(~is_readable(), F.struct(*UNREADABLE_COLUMNS)).alias("fault")
-    )
-    if earlier is not None:
-        rows = rows.unionByName(earlier)
-    # Grouping sorts by the first column, and a hash sorts much faster than ids that all begin alike.
-    helpers = {
-        "key_hash": F.xxhash64(*topic.key),
-        "fault_key": F.concat_ws("/", "fault.event_id", "fault.ingestion_date"),
-    }
-    return last_per_key(rows.withColumns(helpers), [*helpers, *topic.key], VERSION_ORDER).drop(*helpers)
+    rows = typed_rows(log, topic) if earlier is None else typed_rows(log, topic).unionByName(earlier)
+    rows = rows.withColumn("fault_key", F.concat_ws("/", "fault.event_id", "fault.ingestion_date"))
+    return last_versions(rows, ["fault_key", *topic.key]).drop("fault_key")
 
 
 def split_sifted(sifted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate the result of :func:`sift` into current entities and unreadable rows."""
+    """Separate the result of :func:`sift` or :func:`typed_rows` into readable and unreadable rows."""
     fault = F.col("fault")
     return sifted.where(fault.isNull()).drop("fault"), sifted.where(fault.isNotNull()).select("fault.*")

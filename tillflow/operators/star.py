@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import MONEY, instant
 from tillflow.operators.relational import join_parent, last_per_key
-from tillflow.operators.staging import current
+from tillflow.operators.staging import current, last_versions, staged
 from tillflow.topics import ORDERS, PAYMENTS, PRODUCTS, USERS, Topic
 
 UNKNOWN = "Unknown"
@@ -32,7 +32,12 @@ def as_silver(entities: DataFrame, topic: Topic, *extra: str) -> DataFrame:
 
 def silver(log: DataFrame, topic: Topic) -> DataFrame:
     """The current-state table of a topic, straight from the log."""
-    return as_silver(current(log, topic, *topic.field_names, "event_timestamp"), topic)
+    return as_silver(last_versions(staged(log, topic), topic.key), topic)
+
+
+def placeholder_email(user_id: Column) -> Column:
+    """The address of a user whose real one isn't known."""
+    return F.concat_ws("", user_id, F.lit("@unknown.local"))
 
 
 def _with_placeholders(known: DataFrame, placeholders: DataFrame, topic: Topic) -> DataFrame:
@@ -43,16 +48,11 @@ def _with_placeholders(known: DataFrame, placeholders: DataFrame, topic: Topic)
 
 def dim_users(users: DataFrame, orders: DataFrame) -> DataFrame:
     """All current users, and a placeholder for everyone who ordered without having a profile."""
-    placeholders = (
-        orders.select("user_id")
-        .distinct()
-        .withColumns(
-            {
-                "email": F.concat_ws("", "user_id", F.lit("@unknown.local")),
-                "full_name": F.col("user_id"),
-                "is_active": F.lit(True),
-            }
-        )
+    placeholders = orders.select(
+        "user_id",
+        placeholder_email(F.col("user_id")).alias("email"),
+        F.col("user_id").alias("full_name"),
+        F.lit(True).alias("is_active"),
     )
     return _with_placeholders(users.withColumn("standing", F.lit(1)), placeholders, USERS)
 
@@ -62,18 +62,13 @@ def dim_products(products: DataFrame, orders: DataFrame) -> DataFrame:
 
     A record with an unknown category and a negative price is worth less than a placeholder and yields to one.
     """
-    placeholders = (
-        orders.select("product_id")
-        .distinct()
-        .withColumns(
-            {
-                "sku": F.concat_ws("", F.lit("SKU-"), F.replace("product_id", F.lit("PRD-"))),
-                "product_name": F.col("product_id"),
-                "category": F.lit(UNKNOWN),
-                "unit_price": F.lit(0).cast(MONEY),
-                "is_active": F.lit(True),
-            }
-        )
+    placeholders = orders.select(
+        "product_id",
+        F.concat_ws("", F.lit("SKU-"), F.replace("product_id", F.lit("PRD-"))).alias("sku"),
+        F.col("product_id").alias("product_name"),
+        F.lit(UNKNOWN).alias("category"),
+        F.lit(0).cast(MONEY).alias("unit_price"),
+        F.lit(True).alias("is_active"),
     )
     standing = F.when((F.col("category") == UNKNOWN) & (F.col("unit_price") < 0), -1).otherwise(1)
     return _with_placeholders(products.withColumn("standing", standing), placeholders, PRODUCTS)

@@ -36,7 +36,7 @@ def backfill(
 
     def load_clean(clock: datetime) -> list[Load]:
         if clock == clocks[-1]:
-            return load_clean_tables(log, lake, clock, topics=topics)
+            return load_clean_tables(log, lake, clock, topics=topics, settled_before=max(clocks[:-1], default=None))
         seen = log.where(F.col("ingestion_ts") < instant(clock))
         return load_clean_tables(seen, lake, clock, topics=topics, settled_before=clock)
 

@@ -1,8 +1,9 @@
 """Keep a current-state table up to date from the log rows that changed, without parsing the log again.
 
 A correction can move an event back in time, to another entity or out of reach, so the stored winner alone can't
-tell what comes next. The job therefore also keeps every typed version, and picks the winner anew for just the
-entities that a change touches. The table always equals a full rebuild.
+tell what comes next. The job therefore also keeps every typed version by the day it landed, and Spark's state store
+remembers on which days each entity has one. The winner is picked anew for just the entities that a change touches,
+from just their days. The table always equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -14,13 +15,20 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.arrivals import LOG_KEY, combine_log_rows
 from tillflow.operators.merge import differences
-from tillflow.operators.relational import join_parent, last_per_key, literal_rows, with_keys, without_keys
+from tillflow.operators.relational import (
+    distinct_values,
+    join_parent,
+    last_per_key,
+    literal_rows,
+    with_keys,
+    without_keys,
+)
 from tillflow.operators.staging import VERSION_ORDER, is_readable, read_payloads, staged
 from tillflow.operators.star import as_silver
 from tillflow.session import materialize, run_together
 from tillflow.sources.exports import LOG_SCHEMA
 from tillflow.sources.lake import Lake
-from tillflow.sources.tables import KeyedTable
+from tillflow.streaming.entity_days import EntityDays
 from tillflow.topics import Topic
 
 
@@ -29,31 +37,39 @@ def changed_log_rows(log: DataFrame, incoming: DataFrame, topic: Topic) -> DataF
 
     Only the days of the incoming rows are read. A message of any topic can overwrite a row with the same key.
     """
-    days = incoming.agg(F.collect_set("ingestion_date")).first()[0]
-    stored = log.where(F.col("ingestion_date").isin(days))
+    stored = log.where(F.col("ingestion_date").isin(distinct_values(incoming, "ingestion_date")))
     rows = incoming.withColumn("is_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     is_affected = F.bool_or("is_incoming") & F.bool_or(F.col("topic_name") == topic.name)
     keys = rows.groupBy(*LOG_KEY).agg(is_affected.alias("is_affected")).where("is_affected")
     return combine_log_rows(join_parent(rows, keys, list(LOG_KEY), "left_semi"))
 
 
+def _deletable(like: DataFrame) -> str:
+    return ", ".join([*(f"{column} {data_type}" for column, data_type in like.dtypes), "is_deleted boolean"])
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_deleted").eqNullSafe(True))
+
+
 class CurrentState:
-    """The current-state table of one topic, as ``current.<entity>``, and the tables that keep it up to date."""
+    """The current-state table of one topic, as ``current.<entity>``, and the tables that keep it up to date.
 
-    def __init__(self, lake: Lake, topic: Topic):
+    One that ``stays_open`` keeps the state store loaded from one batch to the next, until it is closed.
+    """
+
+    def __init__(self, lake: Lake, topic: Topic, stays_open: bool = False):
         self.lake, self.topic = lake, topic
         (self.key,) = topic.key
         no_versions = staged(literal_rows(lake.spark, [], LOG_SCHEMA), topic)
-        self._versions = self._table(f"{topic.entity}_versions", no_versions, LOG_KEY)
-        self._state = self._table(topic.entity, self._winners(no_versions), topic.key)
-        self._changes = lake.table(f"current.{topic.entity}_changes")
+        name, by_day = f"current.{topic.entity}", ["ingestion_date"]
+        self._versions = lake.keyed_table(f"{name}_versions", _deletable(no_versions), LOG_KEY, partition_by=by_day)
+        self._state = lake.keyed_table(name, _deletable(self._winners(no_versions)), topic.key, combine=self._latest)
+        self._changes = lake.table(f"{name}_changes")
+        self._days = EntityDays(lake, topic, stays_open)
 
-    def _table(self, name: str, like: DataFrame, key: tuple[str, ...]) -> KeyedTable:
-        def combine(rows: DataFrame) -> DataFrame:
-            return last_per_key(rows, key, ["load"]).where(~F.col("is_deleted").eqNullSafe(True))
-
-        schema = ", ".join([*(f"{column} {data_type}" for column, data_type in like.dtypes), "is_deleted boolean"])
-        return self.lake.keyed_table(f"current.{name}", schema, key, combine=combine)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return _undeleted(last_per_key(rows, self.topic.key, ["load"]))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return as_silver(last_per_key(versions, self.topic.key, VERSION_ORDER), self.topic)
@@ -66,9 +82,15 @@ class CurrentState:
         """Whether the table has been built."""
         return self._state.exists()
 
+    def close(self) -> None:
+        """Release the state store."""
+        self._days.close()
+
     def rebuild(self, log: DataFrame) -> None:
         """Start over from the whole log."""
-        self._state.replace(self._winners(self._versions.replace(staged(log, self.topic))))
+        versions = self._versions.replace(staged(log, self.topic))
+        self._days.add(versions)
+        self._state.replace(self._winners(versions))
 
     def catch_up(self, changed: DataFrame, label: str) -> DataFrame:
         """Apply new and corrected log rows, once per label, and return the entities that changed.
@@ -94,12 +116,12 @@ class CurrentState:
         return read_payloads(own, self.topic).select(*VERSION_ORDER, *self.topic.field_names, is_deleted)
 
     def _changes_from(self, fresh: DataFrame) -> DataFrame:
-        log_keys = fresh.select(*LOG_KEY)
-        readable = fresh.where(~F.col("is_deleted"))
-        touched = materialize(self._versions.lookup(log_keys).unionByName(readable).select(self.key).distinct())
-        surviving = without_keys(with_keys(self._versions.read(), touched), log_keys)
-        winners = self._winners(surviving.unionByName(readable))
-        found = differences(self._state.lookup(touched).drop("is_deleted"), winners, self.key)
+        log_keys, readable = fresh.select(*LOG_KEY), _undeleted(fresh)
+        touched = materialize(_undeleted(self._versions.lookup(log_keys)).unionByName(readable))
+        nearby = self._versions.read().where(F.col("ingestion_date").isin(self._days.add(touched)))
+        stored = materialize(with_keys(_undeleted(nearby), touched.select(self.key)))
+        winners = self._winners(without_keys(stored, log_keys).unionByName(readable))
+        found = differences(self._winners(stored), winners, self.key)
         before, after = F.col("left"), F.col("right")
         change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
         return found.select(self.key, change_type.alias("change_type"), before.alias("before"), after.alias("after"))

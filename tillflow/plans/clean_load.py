@@ -5,21 +5,19 @@ Unlike a refresh it never deletes, keeps audit times, fills in missing descripti
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillflow.functions.values import in_utc, instant
-from tillflow.operators.constraints import CONSTRAINTS, check_own_rules, is_valid, refuse_if_any
+from tillflow.operators.constraints import CONSTRAINTS, check_own_rules, refuse_if_any
 from tillflow.operators.merge import LOAD_ACTION, upsert
 from tillflow.operators.staging import sift, split_sifted
 from tillflow.operators.star import as_silver
-from tillflow.plans.loads import Load, quarantine_table
-from tillflow.session import cached, run_for_each, run_together
+from tillflow.plans.loads import Load, Screened, finished_load, quarantine_table, screen
+from tillflow.plans.settled import SettledLog
+from tillflow.session import cached, run_for_each
 from tillflow.sources.exports import AUDIT_COLUMNS
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table, run_label
@@ -64,50 +62,6 @@ def clean_candidates(entities: DataFrame, topic: Topic) -> DataFrame:
     return rows.fillna(STAND_INS.get(topic, {}))
 
 
-@contextmanager
-def _sifted_log(log: DataFrame, topic: Topic, lake: Lake, settled_before: datetime | None) -> Iterator[DataFrame]:
-    """Sift the whole log, but take its settled part from a stored summary, which is labelled with how far it goes."""
-    table = lake.table(f"state.settled_{topic.entity}")
-    summary, summarized_until = None, None
-    if table.exists():
-        summary = table.read()
-        summarized_until = datetime.fromisoformat(table.last_label())
-        log = log.where(F.col("ingestion_ts") >= instant(summarized_until))
-
-    if settled_before is not None and (summary is None or in_utc(settled_before) > summarized_until):
-        is_settled = F.col("ingestion_ts") < instant(settled_before)
-        summary = table.replace(sift(log.where(is_settled), topic, summary), run_label(settled_before))
-        log = log.where(~is_settled)
-        if log.isEmpty():
-            yield summary
-            return
-
-    with cached(sift(log, topic, summary)) as sifted:
-        yield sifted
-
-
-def _screen(sifted: DataFrame, topic: Topic, target: Lake, label: str) -> tuple[DataFrame, DataFrame]:
-    """Quarantine the unreadable rows and the refused candidates. Returns the accepted and the refused ones."""
-    entities, faulty = split_sifted(sifted)
-    candidates = clean_candidates(entities, topic)
-    rules = CONSTRAINTS[topic]
-    invalid = check_own_rules(candidates, rules, clean_table(target, topic).read()).where(~is_valid())
-    writes = {
-        "unreadable": partial(quarantine_table(target, f"{_name(topic)}_unreadable").replace, faulty, label),
-        "refused": partial(quarantine_table(target, _name(topic)).replace, invalid, label),
-    }
-    refused = run_together(target.spark, writes)["refused"]
-    return candidates.dropna(subset=rules.key).join(refused, rules.key, "left_anti"), refused
-
-
-def _finished_load(target: Lake, topic: Topic, label: str) -> Load | None:
-    """What an earlier attempt of the same run has already loaded."""
-    rows = clean_table(target, topic).written_by(label)
-    if rows is None:
-        return None
-    return Load(_name(topic), rows, quarantine_table(target, _name(topic)).written_by(label))
-
-
 def load_clean_tables(
     log: DataFrame,
     target: Lake,
@@ -122,26 +76,30 @@ def load_clean_tables(
     raises :class:`LoadRefused` and its table stays as it was. A retry with the same clock finishes the tables that
     are missing and leaves the others alone.
 
-    ``settled_before`` promises that the rows which landed before that instant are final; a day's rows are, once
-    ingestion has passed its end. Later runs then parse only the rows that landed since.
+    With ``settled_before``, the rows that landed before that instant are parsed only if they have changed since the
+    last run with this option; a day's rows rarely do once ingestion has passed its end. The result is the same.
     """
-    label = run_label(clock)
-
-    def screen(topic: Topic) -> tuple[DataFrame, DataFrame]:
-        sifted = caches.enter_context(_sifted_log(log, topic, target, settled_before))
-        return _screen(sifted, topic, target, label)
+    label, tables = run_label(clock), {topic: clean_table(target, topic) for topic in topics}
+    loads = {topic: finished_load(target, _name(topic), table, label) for topic, table in tables.items()}
+    missing = [topic for topic in topics if loads[topic] is None]
+    settled = SettledLog(log, target, missing, settled_before) if settled_before and missing else None
+
+    def check(topic: Topic) -> Screened:
+        sifted = caches.enter_context(cached(settled.sift(topic) if settled else sift(log, topic)))
+        entities, faulty = split_sifted(sifted)
+        quarantine_table(target, f"{_name(topic)}_unreadable").replace(faulty, label)
+        checked = check_own_rules(clean_candidates(entities, topic), CONSTRAINTS[topic], tables[topic].read())
+        return caches.enter_context(screen(checked, target, _name(topic), label))
 
     def publish(topic: Topic) -> Load:
         accepted, refused = screened[topic]
         if strict:
             refuse_if_any({_name(topic): refused})
-        table = clean_table(target, topic)
-        merged = upsert(table.read(), accepted, CONSTRAINTS[topic].key, clock)
-        return Load(_name(topic), table.replace(merged, label), refused)
+        merged = upsert(tables[topic].read(), accepted, CONSTRAINTS[topic].key, clock)
+        return Load(_name(topic), tables[topic].replace(merged, label), refused)
 
-    loads = {topic: _finished_load(target, topic, label) for topic in topics}
     with ExitStack() as caches:
-        screened = run_for_each(target.spark, screen, [topic for topic in topics if loads[topic] is None])
+        screened = run_for_each(target.spark, check, missing)
         for wave in ((USERS, PRODUCTS), (ORDERS, PAYMENTS, SHIPPING)):
             loads |= run_for_each(target.spark, publish, [topic for topic in wave if topic in screened])
     return list(loads.values())

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from tillflow.plans.star_load import kpi_table, star_table
+from tillflow.plans.star_load import star_table
 from tillflow.session import run_for_each
 from tillflow.sources.bronze import dead_letter_table, log_table, verdict_table
 from tillflow.sources.exports import read_export
 from tillflow.sources.lake import Lake
+from tillflow.sources.metric_store import MetricTable
 from tillflow.topics import PRODUCTS, USERS
 
 # The table that continues each export.
@@ -20,7 +21,7 @@ _TARGETS = {
     "dead_letters": dead_letter_table,
     "stored_users": partial(star_table, topic=USERS),
     "stored_products": partial(star_table, topic=PRODUCTS),
-    "stored_metrics": kpi_table,
+    "stored_metrics": MetricTable,
     "payment_reviews": verdict_table,
 }
 IMPORTABLE = tuple(_TARGETS)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.constraints import is_valid
 from tillflow.operators.merge import LOAD_ACTION
 from tillflow.operators.relational import literal_rows, union_all
+from tillflow.session import cached
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table
 
@@ -19,6 +23,21 @@ def quarantine_table(lake: Lake, table_name: str) -> Table:
     return lake.table(f"quarantine.{table_name}")
 
 
+class Screened(NamedTuple):
+    """The rows that may be loaded, and those that were quarantined."""
+
+    accepted: DataFrame
+    refused: DataFrame
+
+
+@contextmanager
+def screen(checked: DataFrame, lake: Lake, table_name: str, label: str) -> Iterator[Screened]:
+    """Split checked rows on their ``violations``. They stay cached within the block, so they are checked once."""
+    with cached(checked):
+        refused = quarantine_table(lake, table_name).replace(checked.where(~is_valid()), label)
+        yield Screened(checked.where(is_valid()).drop("violations"), refused)
+
+
 @dataclass(frozen=True)
 class Load:
     """A table as one run left it, each row with its ``load_action``, and the rows that the run refused."""
@@ -34,6 +53,12 @@ class Load:
         return cls(table_name, kept.unionByName(added.withColumn(LOAD_ACTION, F.lit("inserted"))))
 
 
+def finished_load(lake: Lake, table_name: str, table: Table, label: str) -> Load | None:
+    """What an earlier attempt of the same run has already loaded."""
+    rows = table.written_by(label)
+    return None if rows is None else Load(table_name, rows, quarantine_table(lake, table_name).written_by(label))
+
+
 def load_report(loads: Iterable[Load]) -> DataFrame:
     """How many rows a run inserted, updated and set aside per table, and how many each table then had."""
     loads = list(loads)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import marts, star
 from tillflow.operators.metrics import table_totals
-from tillflow.operators.relational import last_per_key, shared
-from tillflow.operators.staging import VERSION_ORDER, sift, split_sifted, staged, unreadable
-from tillflow.session import cached, materialize, run_for_each
+from tillflow.operators.relational import shared
+from tillflow.operators.staging import last_versions, split_sifted, staged, typed_rows, unreadable
+from tillflow.session import materialize, run_for_each, run_together
 from tillflow.sources.lake import Lake
+from tillflow.sources.tables import Table
 from tillflow.topics import EVENT_TOPICS, WAREHOUSE_TOPICS, Topic
 
 Models = Mapping[str, DataFrame]
@@ -29,16 +30,22 @@ MARTS: dict[str, Callable[[Models], DataFrame]] = {
     "conversion_rate": lambda gold: marts.conversion_rate(gold["fact_orders"], gold["fact_payments"]),
 }
 LAYERS = {"bronze": (*STAGING_MODELS,), "silver": (*SILVER_MODELS,), "gold": (*STAR_MODELS, *MARTS)}
+LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
+
+
+def staging_columns(topic: Topic) -> list[str]:
+    """The columns of a staging model."""
+    return ["event_id", "event_timestamp", "ingestion_ts", *topic.field_names]
 
 
 def staging_view(log: DataFrame, topic: Topic) -> DataFrame:
-    """A topic's staged events as the warehouse shows them."""
-    return staged(log, topic).select("event_id", "event_timestamp", "ingestion_ts", *topic.field_names)
+    """A topic's staging model, straight from the log."""
+    return staged(log, topic).select(*staging_columns(topic))
 
 
-def staging_views(log: DataFrame) -> dict[str, DataFrame]:
-    """The five staging models, by name."""
-    return {name: staging_view(log, topic) for name, topic in STAGING_MODELS.items()}
+def model_table(lake: Lake, name: str) -> Table:
+    """Where a model is stored. A staging model is the view of the rows there that have no ``fault``."""
+    return lake.table(f"{LAYER_OF[name]}.{name}")
 
 
 def star_models(silver: Models, clock: datetime) -> dict[str, DataFrame]:
@@ -64,7 +71,7 @@ def preview_staging_and_star(log: DataFrame, clock: datetime) -> dict[str, DataF
     """Like :func:`preview_star`, with the staging models. The typed events go to scratch, to be parsed just once."""
     events = run_for_each(log.sparkSession, lambda topic: materialize(staged(log, topic)), WAREHOUSE_TOPICS)
     silver = {
-        name: shared(star.as_silver(last_per_key(events[topic], topic.key, VERSION_ORDER), topic))
+        name: shared(star.as_silver(last_versions(events[topic], topic.key), topic))
         for name, topic in SILVER_MODELS.items()
     }
     return {name: events[topic] for name, topic in STAGING_MODELS.items()} | star_models(silver, clock)
@@ -73,43 +80,38 @@ def preview_staging_and_star(log: DataFrame, clock: datetime) -> dict[str, DataF
 def refresh_warehouse(log: DataFrame, target: Lake, clock: datetime) -> dict[str, DataFrame]:
     """Publish all twenty models and return them by name.
 
-    Staging models become temporary views named ``bronze_<model>``; the others replace their table in full. Each
-    layer reads the stored tables of the one before, so every payload is parsed once. Unreadable log rows go to
-    ``quarantine.unreadable_<entity>``. A table whose rebuild fails stays readable as it was.
+    Every payload is parsed once, into a typed copy of its topic. The staging models are views of those copies, and
+    unreadable rows go from there to ``quarantine.unreadable_<entity>``. The other models replace their table in full,
+    layer by layer. A table whose rebuild fails stays readable as it was.
     """
-    views = staging_views(log)
-    for name, view in views.items():
-        view.createOrReplaceTempView(f"bronze_{name}")
-
-    def publish_star(name: str) -> DataFrame:
-        return target.table(f"gold.{name}").replace(planned[name])
-
-    def publish_mart(name: str) -> DataFrame:
-        return target.table(f"gold.{name}").replace(MARTS[name](gold))
+    models: dict[str, DataFrame] = {}
 
-    by_topic = run_for_each(target.spark, partial(_publish_topic, log, target), EVENT_TOPICS)
-    silver = {name: by_topic[topic] for name, topic in SILVER_MODELS.items()}
-    planned = star_models(silver, clock)
-    gold = run_for_each(target.spark, publish_star, STAR_MODELS)
-    return views | silver | gold | run_for_each(target.spark, publish_mart, MARTS)
+    def publish(name: str, rows: DataFrame) -> None:
+        models[name] = model_table(target, name).replace(rows)
 
+    def publish_topic(topic: Topic) -> None:
+        quarantine, view = target.table(f"quarantine.unreadable_{topic.entity}"), f"stg_{topic.entity}"
+        if view not in STAGING_MODELS:
+            quarantine.replace(unreadable(log, (topic,)))
+            return
+        events, faulty = split_sifted(model_table(target, view).replace(typed_rows(log, topic)))
+        models[view] = events.select(*staging_columns(topic))
+        silver = partial(publish, f"silver_{topic.entity}", star.as_silver(last_versions(events, topic.key), topic))
+        run_together(target.spark, {"silver": silver, "quarantine": partial(quarantine.replace, faulty)})
 
-def _publish_topic(log: DataFrame, target: Lake, topic: Topic) -> DataFrame | None:
-    """Quarantine a topic's unreadable rows and, if it has a current-state table, replace and return that."""
-    quarantine = target.table(f"quarantine.unreadable_{topic.entity}")
-    if topic not in WAREHOUSE_TOPICS:
-        quarantine.replace(unreadable(log, (topic,)))
-        return None
-    with cached(sift(log, topic)) as sifted:
-        entities, faulty = split_sifted(sifted)
-        quarantine.replace(faulty)
-        return target.table(f"silver.silver_{topic.entity}").replace(star.as_silver(entities, topic))
+    run_for_each(target.spark, publish_topic, EVENT_TOPICS)
+    planned = star_models(models, clock)
+    run_for_each(target.spark, lambda name: publish(name, planned[name]), STAR_MODELS)
+    run_for_each(target.spark, lambda name: publish(name, MARTS[name](models)), MARTS)
+    return {name: models[name] for name in LAYER_OF}
 
 
-def published_models(log: DataFrame, lake: Lake) -> dict[str, DataFrame]:
+def published_models(lake: Lake) -> dict[str, DataFrame]:
     """The twenty models as the last refresh left them."""
-    tables = {name: lake.table(f"{layer}.{name}").read() for layer in ("silver", "gold") for name in LAYERS[layer]}
-    return staging_views(log) | tables
+    models = {name: model_table(lake, name).read() for name in LAYER_OF}
+    for name, topic in STAGING_MODELS.items():
+        models[name] = split_sifted(models[name])[0].select(*staging_columns(topic))
+    return models
 
 
 def describe_models(models: Models) -> DataFrame:

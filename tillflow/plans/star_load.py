@@ -7,21 +7,24 @@ audit times, and they refuse orphans where a refresh invents placeholders.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.operators import star
-from tillflow.operators.constraints import CONSTRAINTS, check_parents, is_valid, refuse_if_any
+from tillflow.operators.constraints import CONSTRAINTS, check_parents, refuse_if_any
 from tillflow.operators.merge import LOAD_ACTION, new_rows, upsert, upsert_dimension
 from tillflow.operators.metrics import daily_kpis
-from tillflow.operators.relational import assign_ids, greatest_id
+from tillflow.operators.relational import union_all
 from tillflow.plans.clean_load import clean_table
-from tillflow.plans.loads import Load, quarantine_table
+from tillflow.plans.loads import Load, Screened, finished_load, screen
 from tillflow.session import run_for_each, run_together
-from tillflow.sources.exports import AUDIT_COLUMNS, METRIC_SCHEMA, PRODUCT_DIMENSION_SCHEMA, USER_DIMENSION_SCHEMA
+from tillflow.sources.exports import AUDIT_COLUMNS, PRODUCT_DIMENSION_SCHEMA, USER_DIMENSION_SCHEMA
 from tillflow.sources.lake import Lake
+from tillflow.sources.metric_store import ID_STEP, LOADS, MetricTable
 from tillflow.sources.tables import Table, run_label
 from tillflow.topics import ORDERS, PAYMENTS, PRODUCTS, SHIPPING, USERS, Topic
 
@@ -58,11 +61,6 @@ def calendar_table(lake: Lake) -> Table:
     return lake.table("star.dim_date", _CALENDAR_SCHEMA)
 
 
-def kpi_table(lake: Lake) -> Table:
-    """The metrics table that this job adds two rows to with each run."""
-    return lake.table("star.metrics", METRIC_SCHEMA)
-
-
 def load_dimension(clean: DataFrame, topic: Topic, target: Lake, clock: datetime) -> Load:
     """Overwrite the attributes of known users or products and add new ones. Surrogate keys never change."""
     incoming = clean.select(*topic.field_names)
@@ -81,56 +79,49 @@ def extend_calendar(target: Lake, clock: datetime) -> Load:
     return Load.of_append("dim_date", table.read(), added, "date_sk")
 
 
-def _set_orphans_aside(
-    facts: DataFrame, topic: Topic, parents: Mapping[Topic, DataFrame], target: Lake, label: str
-) -> DataFrame:
-    """Quarantine and return the facts that lack a parent. Once a run has loaded a fact, its verdict stands."""
-    quarantine = quarantine_table(target, TABLE_NAMES[topic])
-    if star_table(target, topic).written_by(label) is not None:
-        return quarantine.written_by(label)
-    links = {column: parents[parent] for column, parent in CONSTRAINTS[topic].parents.items()}
-    return quarantine.replace(check_parents(facts, links).where(~is_valid()), label)
-
-
 def load_facts(clean: Mapping[Topic, DataFrame], target: Lake, clock: datetime, strict: bool = False) -> list[Load]:
     """Upsert orders, payments and shipments. All are checked against their parents before any is published.
 
     Orphans go to the quarantine and are tried again by the next run. With ``strict``, a single one raises
-    :class:`LoadRefused` and no fact changes.
+    :class:`LoadRefused` and no fact changes. Once a run has loaded a fact, a retry lets its verdicts stand.
     """
-    spark = target.spark
-    label = run_label(clock)
-    incoming = {topic: shape(clean[topic]) for topic, shape in _FACT_SHAPES.items() if topic in clean}
-    children = [topic for topic in incoming if topic is not ORDERS]
+    spark, label = target.spark, run_label(clock)
+    children = [topic for topic in (PAYMENTS, SHIPPING) if topic in clean]
+    tables = {topic: star_table(target, topic) for topic in (ORDERS, *children)}
+    loads = {topic: finished_load(target, TABLE_NAMES[topic], table, label) for topic, table in tables.items()}
     parents = {topic: star_table(target, topic).read() for topic in (USERS, PRODUCTS)}
 
-    def set_aside(topic: Topic) -> DataFrame:
-        return _set_orphans_aside(incoming[topic], topic, parents, target, label)
-
-    def merge(topic: Topic, stored: DataFrame) -> DataFrame:
-        key = CONSTRAINTS[topic].key
-        return upsert(stored, incoming[topic].join(refused[topic], key, "left_anti"), key, clock)
+    def check(topic: Topic) -> Screened:
+        if done := loads[topic]:
+            return Screened(done.rows, done.refused)
+        links = {column: parents[parent] for column, parent in CONSTRAINTS[topic].parents.items()}
+        checked = check_parents(_FACT_SHAPES[topic](clean[topic]), links)
+        return caches.enter_context(screen(checked, target, TABLE_NAMES[topic], label))
 
     def publish(topic: Topic) -> Load:
-        rows = star_table(target, topic).replace_once(partial(merge, topic), label)
-        return Load(TABLE_NAMES[topic], rows, refused[topic])
-
-    refused = {ORDERS: set_aside(ORDERS)}
-    # Payments and shipments are judged against the order fact as it will be, before it is published.
-    parents[ORDERS] = merge(ORDERS, star_table(target, ORDERS).read())
-    refused |= run_for_each(spark, set_aside, children)
-    if strict:
-        refuse_if_any({TABLE_NAMES[topic]: rows for topic, rows in refused.items()})
-    # Orders go first, so that a stop in between leaves no payment or shipment without its order.
-    return [publish(ORDERS), *run_for_each(spark, publish, children).values()]
+        if loads[topic]:
+            return loads[topic]
+        merged = upsert(tables[topic].read(), screened[topic].accepted, CONSTRAINTS[topic].key, clock)
+        return Load(TABLE_NAMES[topic], tables[topic].replace(merged, label), screened[topic].refused)
+
+    with ExitStack() as caches:
+        screened = {ORDERS: check(ORDERS)}
+        # Payments and shipments are judged against the keys that the order fact will have.
+        order_keys = [orders.select("order_id") for orders in (tables[ORDERS].read(), screened[ORDERS].accepted)]
+        parents[ORDERS] = union_all(order_keys).distinct()
+        screened |= run_for_each(spark, check, children)
+        if strict:
+            refuse_if_any({TABLE_NAMES[topic]: rows.refused for topic, rows in screened.items()})
+        # Orders go first, so that a stop in between leaves no payment or shipment without its order.
+        return [publish(ORDERS), *run_for_each(spark, publish, children).values()]
 
 
 def append_kpis(target: Lake, clock: datetime) -> Load:
-    """Append the revenue and the order count of the clock's date, both or neither."""
-    table = kpi_table(target)
+    """Append the revenue and the order count of the clock's date to the shared metrics table, both or neither."""
+    table = MetricTable(target)
     kpis = daily_kpis(star_table(target, ORDERS).read(), star_table(target, PAYMENTS).read(), clock)
-    numbered = assign_ids(kpis, "metric_id", ["metric_name"], above=greatest_id(table.read(), "metric_id"))
-    added = table.append(numbered, run_label(clock))
+    metric_id = table.next_id(LOADS) + F.when(F.col("metric_name") == "daily_orders", ID_STEP).otherwise(0)
+    added = table.loaded.append(kpis.withColumn("metric_id", metric_id), run_label(clock))
     return Load.of_append("metrics", table.read(), added, "metric_id")
 
 

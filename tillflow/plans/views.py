@@ -10,28 +10,26 @@ from pyspark.sql import DataFrame
 
 from tillflow.operators.arrivals import ARRIVAL_COLUMNS
 from tillflow.operators.merge import LOAD_ACTION
+from tillflow.plans.catalog import register_models
 from tillflow.plans.catch_up import CurrentState
 from tillflow.plans.clean_load import clean_table
 from tillflow.plans.insights import INSIGHTS, insight_table
+from tillflow.plans.inventory_load import inventory_fact_table
 from tillflow.plans.quality import report_table
 from tillflow.plans.refresh import LAYERS, STAGING_MODELS, staging_view
-from tillflow.plans.star_load import TABLE_NAMES, calendar_table, kpi_table, star_table
+from tillflow.plans.star_load import TABLE_NAMES, calendar_table, star_table
 from tillflow.sources.bronze import dead_letter_table, late_event_table, scan_log
 from tillflow.sources.lake import Lake
+from tillflow.sources.metric_store import MetricTable
 from tillflow.streaming.alerts import fraud_alert_table, stock_alert_table
 from tillflow.streaming.live_revenue import revenue_table
-from tillflow.streaming.monitor import metric_table
 from tillflow.streaming.order_state import read_order_state
 from tillflow.streaming.payment_match import match_table
+from tillflow.streaming.silence import silence_table
 from tillflow.streaming.velocity import velocity_alert_table
 from tillflow.topics import Topic
 
 
-def all_metrics(lake: Lake) -> DataFrame:
-    """The monitor's readings and the loads' KPIs. Each job numbers its own rows, so an id can occur twice here."""
-    return metric_table(lake).read().unionByName(kpi_table(lake).read().drop(LOAD_ACTION))
-
-
 def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
     """How to read each view, by its name: the layer, an underscore and the table."""
 
@@ -54,19 +52,23 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
         **{f"clean_{topic.entity}": clean_table(lake, topic).read for topic in TABLE_NAMES},
         **{f"star_{name}": star_table(lake, topic).read for topic, name in TABLE_NAMES.items()},
         "star_dim_date": calendar_table(lake).read,
+        "star_fact_inventory_daily": inventory_fact_table(lake).read,
         "live_orders": partial(read_order_state, lake),
         "live_revenue": revenue_table(lake).read,
         "live_payment_matches": match_table(lake).read,
         "live_velocity_alerts": velocity_alert_table(lake).read,
         **{f"insights_{name}": insight_table(lake, name).read for name in INSIGHTS},
-        "monitoring_metrics": partial(all_metrics, lake),
+        "monitoring_metrics": MetricTable(lake).read,
+        "monitoring_silences": silence_table(lake).read,
         "monitoring_quality_report": report_table(lake).read,
     }
 
 
 def run_sql(lake: Lake, statement: str) -> DataFrame:
-    """Run a statement on the tables as they stand now. Only the views that it mentions are opened."""
+    """Run a statement on the views that it mentions, or on the refreshed models as ``<layer>.<model>``."""
     words = set(re.findall(r"\w+", statement.lower()))
+    if words & LAYERS.keys():
+        register_models(lake)
     for name, read in readers(lake).items():
         if name in words:
             read().drop(LOAD_ACTION, *ARRIVAL_COLUMNS).createOrReplaceTempView(name)

@@ -10,6 +10,12 @@ SCHEDULED_RUNS = (FIRST_RUN, LAST_RUN)
 # When the last of the exported topic messages has arrived.
 TOPICS_DRAINED = datetime(2024, 3, 4, tzinfo=UTC)
 MONITORING_STARTED = datetime(2024, 3, 1, tzinfo=UTC)
+# The loads that fall within the exported topic messages.
+LOADS_WHILE_STREAMING = (
+    datetime(2024, 2, 26, 18, 20, tzinfo=UTC),
+    datetime(2024, 2, 29, 12, tzinfo=UTC),
+    datetime(2024, 3, 3, 23, 50, tzinfo=UTC),
+)
 FRESHNESS_CHECKS = tuple(LAST_RUN.replace(minute=minute) for minute in (5, 15, 45))
 
 TODAY = LAST_RUN.date()

@@ -13,6 +13,7 @@ from tillflow.operators.arrivals import log_rows
 from tillflow.operators.staging import staged
 from tillflow.plans import upkeep
 from tillflow.plans.catch_up import CurrentState, changed_log_rows
+from tillflow.plans.erasure import erase_closed_accounts
 from tillflow.plans.replay import replay_dead_letters
 from tillflow.session import materialize, run_together, scratch_folder
 from tillflow.sources.brokers import FolderBroker, as_messages
@@ -35,7 +36,7 @@ def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an envelope for every rejected message, and return the dead-letter table."""
     table = dead_letter_table(Lake.scratch(spark, "dead-letters"))
     table.upsert(validation.dead_letters(_validated(spark, data_dir)), "export")
-    return table.read()
+    return table.read().drop("announced")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.drop("payload", "schema_version", "source_service", "created_at", "updated_at")
 
 
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the log, the dead letters and the users without closed accounts' details, and return the receipt."""
+    tables = [read_export(spark, data_dir, name) for name in ("events_raw", "dead_letters", "stored_users")]
+    return erase_closed_accounts(*tables, Lake.scratch(spark, "erasure"))
+
+
 def unreadable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the log rows that staging cannot read, and list them with the fields at fault."""
     return upkeep.quarantine_unreadable(read_log(spark, data_dir), Lake.scratch(spark, "quarantine")).drop("payload")

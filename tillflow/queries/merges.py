@@ -16,10 +16,11 @@ from tillflow.plans.importing import import_tables
 from tillflow.plans.loads import Load, load_report
 from tillflow.plans.reconcile import reconcile_stars
 from tillflow.plans.refresh import preview_star
-from tillflow.plans.star_load import kpi_table, load_star_from, merge_into_star, star_table
+from tillflow.plans.star_load import load_star_from, merge_into_star, star_table
 from tillflow.queries.clocks import SCHEDULED_RUNS
 from tillflow.sources.exports import read_export, read_log
 from tillflow.sources.lake import Lake
+from tillflow.sources.metric_store import MetricTable
 from tillflow.topics import ORDERS, PAYMENTS, PRODUCTS, SHIPPING, USERS, Topic
 
 _STANDING_EXPORTS = ("stored_users", "stored_products", "stored_metrics")
@@ -44,6 +45,13 @@ def _star_table(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
     return star_table(lake, topic).read().drop(LOAD_ACTION)
 
 
+def new_readings(lake: Lake, data_dir: str) -> DataFrame:
+    """The rows that a lake's metrics table has gained since it was imported."""
+    last_stored = greatest_id(read_export(lake.spark, data_dir, "stored_metrics"), "metric_id")
+    added = MetricTable(lake).read().where(F.col("metric_id") > last_stored)
+    return added.select("metric_name", "metric_timestamp", "metric_value", "metric_id")
+
+
 def _run_reports(runs: Sequence[Sequence[Load]]) -> DataFrame:
     return union_all(
         load_report(loads).select(F.lit(run_no).alias("run_no"), "*") for run_no, loads in enumerate(runs, start=1)
@@ -104,9 +112,7 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue and order count that each run adds to the metrics table."""
     lake = _standing_lake(spark, data_dir, _STANDING_EXPORTS)
     backfill(read_log(spark, data_dir), lake, SCHEDULED_RUNS, with_ancestors(PAYMENTS), then=load_star_from)
-    last_stored = greatest_id(read_export(spark, data_dir, "stored_metrics"), "metric_id")
-    added = kpi_table(lake).read().where(F.col("metric_id") > last_stored)
-    return added.select("metric_name", "metric_timestamp", "metric_value", "metric_id")
+    return new_readings(lake, data_dir)
 
 
 def bronze_to_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.operators.arrivals import ARRIVAL_COLUMNS
 from tillflow.operators.metrics import total_revenue
-from tillflow.operators.relational import greatest_id, union_all
+from tillflow.operators.relational import union_all
 from tillflow.plans.end_to_end import run_end_to_end
 from tillflow.plans.importing import import_tables
-from tillflow.queries.clocks import MONITORING_STARTED, TOPICS_DRAINED
+from tillflow.plans.operation import operate
+from tillflow.queries.clocks import LOADS_WHILE_STREAMING, MONITORING_STARTED, TOPICS_DRAINED
+from tillflow.queries.merges import new_readings
 from tillflow.queries.warehouse import daily_revenue
 from tillflow.session import run_for_each
 from tillflow.sources.brokers import FolderBroker, stream_parquet
@@ -20,10 +21,11 @@ from tillflow.sources.lake import Lake
 from tillflow.streaming import alerts
 from tillflow.streaming.ingest import start_ingestion
 from tillflow.streaming.live_revenue import revenue_table, start_live_revenue
-from tillflow.streaming.monitor import MONITORED_TOPICS, metric_table, start_monitor
+from tillflow.streaming.monitor import MONITORED_TOPICS, start_monitor
 from tillflow.streaming.order_state import read_order_state, start_order_state
 from tillflow.streaming.payment_match import match_table, start_payment_match
 from tillflow.streaming.positions import position_table, start_position_tracking
+from tillflow.streaming.silence import silence_table, start_silence_watch
 from tillflow.streaming.velocity import start_velocity_alerts, velocity_alert_table
 from tillflow.topics import EVENT_TOPIC_NAMES
 
@@ -58,13 +60,26 @@ def inventory_alert_stream(spark: SparkSession, data_dir: str, batch_size: int |
 def metrics_monitor_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Add each minute's four readings to a copy of the stored metrics, and return the new ones."""
     lake = Lake.scratch(spark, "monitor")
-    stored = read_export(spark, data_dir, "stored_metrics")
-    metric_table(lake).seed(stored)
+    import_tables(lake, data_dir, ["stored_metrics"])
     letters = read_export(spark, data_dir, "dead_letters")
     revenue = total_revenue(daily_revenue(spark, data_dir))
-    start_monitor(exported_topics(data_dir, batch_size), lake, lambda: letters, lambda: revenue).awaitTermination()
-    added = metric_table(lake).read().where(F.col("metric_id") > greatest_id(stored, "metric_id"))
-    return added.select("metric_name", "metric_timestamp", "metric_value", "metric_id")
+    start_monitor(exported_topics(data_dir, batch_size), lake, lambda: letters, lambda _: revenue).awaitTermination()
+    return new_readings(lake, data_dir)
+
+
+def topic_silence_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Every stretch of more than ten minutes in which an event topic delivered nothing."""
+    lake = Lake.scratch(spark, "silences")
+    start_silence_watch(exported_topics(data_dir, batch_size), lake).awaitTermination()
+    return silence_table(lake).read()
+
+
+def scheduled_operation(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Ingest, load three times and monitor, and return what both writers added to their shared metrics table."""
+    lake = Lake.scratch(spark, "operation")
+    import_tables(lake, data_dir, ["events_raw", "dead_letters", "stored_users", "stored_products", "stored_metrics"])
+    operate(exported_topics(data_dir, batch_size), lake, LOADS_WHILE_STREAMING)
+    return new_readings(lake, data_dir)
 
 
 def consumer_positions_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:

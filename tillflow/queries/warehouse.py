@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.analytics import revenue
+from tillflow.functions.values import instant
 from tillflow.operators import marts, metrics, star
 from tillflow.operators.relational import shared, union_all
 from tillflow.operators.staging import current
-from tillflow.plans import refresh
-from tillflow.queries.clocks import LAST_RUN
+from tillflow.plans import catalog, refresh
+from tillflow.plans.inventory_load import load_inventory_fact
+from tillflow.queries.clocks import FIRST_RUN, LAST_RUN
 from tillflow.sources.exports import read_export, read_log
 from tillflow.sources.lake import Lake
 from tillflow.topics import ORDERS, PAYMENTS, PRODUCTS, SHIPPING, USERS
@@ -169,3 +171,17 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, clock: datetime = LAST
     """Rebuild all twenty models, and describe what was published."""
     lake = Lake.scratch(spark, "refresh")
     return refresh.describe_models(refresh.refresh_warehouse(read_log(spark, data_dir), lake, clock))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh at both scheduled runs, name the models for SQL each time, and describe the columns behind the names."""
+    log, lake = read_log(spark, data_dir), Lake.scratch(spark, "catalog")
+    for clock, seen in (FIRST_RUN, log.where(F.col("ingestion_ts") < instant(FIRST_RUN))), (LAST_RUN, log):
+        refresh.refresh_warehouse(seen, lake, clock)
+        catalog.register_models(lake)
+    return catalog.describe_columns(spark)
+
+
+def fact_inventory_daily(spark: SparkSession, data_dir: str, clock: datetime = LAST_RUN) -> DataFrame:
+    """Store and return the closing stock and its value per product, warehouse and day."""
+    return load_inventory_fact(read_log(spark, data_dir), Lake.scratch(spark, "inventory-fact"), clock)

@@ -35,6 +35,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Cached rows are short-lived and mostly unique text, which Spark would spend much time failing to compress.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Streams keep state for good. RocksDB holds it on disk, and a batch reads and saves only the keys it touches.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -17,15 +17,15 @@ from tillflow.sources.tables import KeyedTable, Table
 LOG_LAYOUT = ("ingestion_date", "topic_name")
 
 _ENVELOPE_SCHEMA = """source_topic string, partition_no int, msg_offset bigint, event_id string,
-    event_timestamp timestamp, failure_class string, failure_reason string, payload string"""
+    event_timestamp timestamp, failure_class string, failure_reason string, payload string, announced boolean"""
 _LATE_EVENT_SCHEMA = """topic string, partition_no int, msg_offset bigint, event_id string,
     event_timestamp timestamp, arrival_ts timestamp, delay_micros bigint"""
 
 
-def log_table(lake: Lake) -> KeyedTable:
+def log_table(lake: Lake, **options) -> KeyedTable:
     """The raw log: one row per event id and ingestion date, whatever the topic."""
-    schema = f"{LOG_SCHEMA}, {ARRIVAL_SCHEMA}"
-    return lake.keyed_table("bronze.events_raw", schema, LOG_KEY, combine=combine_log_rows, partition_by=LOG_LAYOUT)
+    options |= {"combine": combine_log_rows, "partition_by": LOG_LAYOUT}
+    return lake.keyed_table("bronze.events_raw", f"{LOG_SCHEMA}, {ARRIVAL_SCHEMA}", LOG_KEY, **options)
 
 
 def scan_log(lake: Lake, topic: str | None = None, day: date | None = None) -> DataFrame:
@@ -39,9 +39,17 @@ def scan_log(lake: Lake, topic: str | None = None, day: date | None = None) -> D
 
 
 def dead_letter_table(lake: Lake) -> KeyedTable:
-    """One envelope per rejected message. Imported letters have no position and are kept as they are."""
+    """One envelope per rejected message, and whether it was also ``announced`` on the dead-letter topic.
+
+    Imported letters have no position and are kept as they are.
+    """
     key = ("source_topic", "partition_no", "msg_offset")
-    return lake.keyed_table("bronze.dead_letters", _ENVELOPE_SCHEMA, key)
+    return lake.keyed_table("bronze.dead_letters", _ENVELOPE_SCHEMA, key, keyless=F.isnull("msg_offset"))
+
+
+def unannounced_letters(lake: Lake) -> DataFrame:
+    """The dead letters that a reader of the dead-letter topic doesn't see."""
+    return dead_letter_table(lake).read().where(~F.col("announced").eqNullSafe(True))
 
 
 def verdict_table(lake: Lake) -> Table:

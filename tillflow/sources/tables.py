@@ -3,6 +3,7 @@
 Every write is an ordinary Spark write into a new numbered folder, ``load=<number>-<mode>-<label>``, and counts
 once Spark has put its ``_SUCCESS`` file there. A failed write is therefore never seen and the table stays as it
 was. The label names the batch or run that wrote the folder, which is how a retry knows what is already done.
+Loads stand on shelves of 500 and only the newest shelves are listed, so a write doesn't get slower with age.
 
 A table has one writer at a time. No file is ever changed or removed; :meth:`Table.superseded` lists the
 folders that a retention policy may expire.
@@ -11,8 +12,9 @@ folders that a retention policy may expire.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,20 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.values import in_utc
-from tillflow.operators.relational import last_per_key, with_keys, without_keys
+from tillflow.operators.relational import distinct_values, last_per_key, with_keys, without_keys
 from tillflow.sources.folders import Folder
 
 # A load holds the whole table, whole partitions of it, or rows on top of what came before.
 _FULL, _PARTITIONS, _ADDED = "full", "partitions", "added"
 _LOAD_NAME = re.compile(rf"load=(\d+)-({_FULL}|{_PARTITIONS}|{_ADDED})-([\w.-]*)")
 
+LOADS_PER_SHELF = 500
+
 
 class _Load(NamedTuple):
-    name: str
     number: int
     mode: str
     label: str
 
+    @property
+    def name(self) -> str:
+        return f"shelf={self.number // LOADS_PER_SHELF:07d}/load={self.number:09d}-{self.mode}-{self.label}"
+
 
 def run_label(clock: datetime) -> str:
     """The label of a scheduled run: its clock in ISO 8601. A retry has the same clock and so the same label."""
@@ -57,15 +64,22 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._live_loads())
+        return self.last_label() is not None
+
+    def location(self) -> str:
+        """The folder of the last full write, which any Parquet reader can open."""
+        for load in self._loads():
+            if load.mode == _FULL and self._succeeded(load):
+                return self.folder.child(load.name)
+        raise FileNotFoundError(f"Nothing has been written to {self.folder.path} yet.")
 
     def last_label(self) -> str | None:
         """The label of the last successful write, if there is one."""
-        return next((load.label for load in reversed(self._loads()) if self._succeeded(load)), None)
+        return next((load.label for load in self._loads() if self._succeeded(load)), None)
 
     def written_by(self, label: str) -> DataFrame | None:
-        """The rows that the last successful write with this label stored, if there is one."""
-        for load in reversed(self._loads()):
+        """The rows that the last successful write with this label stored, if it is among the last 500 writes."""
+        for load in islice(self._loads(), LOADS_PER_SHELF):
             if load.label == label and self._succeeded(load):
                 return self._scan([load.name]).drop("load")
         return None
@@ -91,7 +105,7 @@ class Table:
 
     def next_load_number(self) -> int:
         """A number greater than that of every write so far, failed ones included."""
-        return max((load.number for load in self._loads()), default=0) + 1
+        return next((load.number for load in self._loads()), 0) + 1
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs: those replaced since, and those of failed writes."""
@@ -103,9 +117,11 @@ class Table:
     def _needed(self, live: list[_Load]) -> set[str]:
         return {load.name for load in live}
 
-    def _loads(self) -> list[_Load]:
-        found = filter(None, map(_LOAD_NAME.fullmatch, self.folder.names()))
-        return [_Load(match[0], int(match[1]), match[2], match[3]) for match in found]
+    def _loads(self) -> Iterator[_Load]:
+        """All writes, the newest first. A shelf is listed only when it is reached."""
+        for shelf in reversed(self.folder.names()):
+            for match in filter(None, map(_LOAD_NAME.fullmatch, reversed(self.folder.names(shelf)))):
+                yield _Load(int(match[1]), match[2], match[3])
 
     def _succeeded(self, load: _Load) -> bool:
         return self.folder.has(load.name, "_SUCCESS")
@@ -113,7 +129,7 @@ class Table:
     def _live_loads(self) -> list[_Load]:
         """The last full load and the later ones, oldest first, without added rows that were compacted since."""
         live, compacted = [], False
-        for load in reversed(self._loads()):
+        for load in self._loads():
             if (compacted and load.mode == _ADDED) or not self._succeeded(load):
                 continue
             live.append(load)
@@ -136,16 +152,16 @@ class Table:
         reader = self.spark.read.option("basePath", self.folder.path)
         paths = [self.folder.child(name) for name in names]
         if schema is None:
-            return reader.parquet(*paths)
+            return reader.parquet(*paths).drop("shelf")
         with_load = StructType([*schema]).add("load", "string")
         return reader.schema(with_load).parquet(*paths).select(*with_load.names)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        name = f"load={self.next_load_number():09d}-{mode}-{label}"
-        if not _LOAD_NAME.fullmatch(name):
+        name = _Load(self.next_load_number(), mode, label).name
+        if not _LOAD_NAME.fullmatch(name.partition("/")[2]):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         rows = self._conform(rows)
-        if self.partition_by and mode != _ADDED:
+        if self.partition_by:
             # Gathers each partition into few files, yet splits an oversized one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -159,7 +175,9 @@ class KeyedTable(Table):
     An upsert only appends the batch's rows. Readers ``combine`` them with the stored row of the same key; by
     default the latest write wins. Every ``compact_every`` upserts the combined rows are stored. If the table is
     partitioned, the first partition column must be part of the key, and only the partitions that changed are
-    combined or rewritten. Only in a table without partitions may ``combine`` drop a key.
+    combined or rewritten. A table without partitions is rewritten whole, so it also waits until it has a quarter
+    more writes than last time, which keeps the cost per batch level; only there may ``combine`` drop a key.
+    Stored rows that meet ``keyless`` are never upserted and bypass the combining.
     """
 
     def __init__(
@@ -170,17 +188,19 @@ class KeyedTable(Table):
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
-        compact_every: int = 50,
+        compact_every: float = 50,
+        keyless: Column | None = None,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
         self.combine = combine or (lambda rows: last_per_key(rows, self.key, ["load"]))
         self.compact_every = compact_every
+        self.keyless = F.lit(False) if keyless is None else keyless
 
     def upsert(self, rows: DataFrame, label: str) -> DataFrame:
         """Apply rows to their keys, once per label, and return the given rows as stored."""
         stored = self.append(rows, label)
-        if len(self._pending(self._live_loads())) >= self.compact_every:
+        if self._is_due():
             self.compact()
         return stored
 
@@ -189,36 +209,50 @@ class KeyedTable(Table):
         settled, unsettled, pending = self._layout()
         if not pending:
             return self._scan(settled).drop("load")
-        merged = self._merge(unsettled, pending)
+        merged = self._merge(unsettled, self._scan(pending))
         return self._scan(settled).drop("load").unionByName(merged) if settled else merged
 
+    def read_without(self, ignored: Column) -> DataFrame:
+        """What :meth:`read` would give if the pending upserts had not held the ``ignored`` rows."""
+        settled, unsettled, pending = self._layout()
+        return self._scan(settled).drop("load").unionByName(self._merge(unsettled, self._scan(pending).where(~ignored)))
+
     def uncombined(self) -> DataFrame:
         """The stored rows and those of the pending upserts, as one plain scan. A key may have several."""
         settled, unsettled, pending = self._layout()
         return self._scan([*settled, *unsettled, *pending])
 
-    def lookup(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
-        """The rows that match ``keys`` in its key columns. ``within`` limits the partitions searched."""
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` in its key columns. Only the partitions that ``keys`` names are read."""
         rows = self.uncombined()
-        return self._combined(with_keys(rows if within is None else rows.where(within), keys))
+        for name in self.partition_by[:1]:
+            rows = rows.where(F.col(name).isin(distinct_values(keys, name)))
+        return self._combined(with_keys(rows, keys))
 
     def compact(self) -> None:
         """Store the outcome of the pending upserts, so that readers no longer have to work it out."""
         _, unsettled, pending = self._layout()
         if pending:
-            self._write(self._merge(unsettled, pending), _PARTITIONS if self.partition_by else _FULL, "")
+            self._write(self._merge(unsettled, self._scan(pending)), _PARTITIONS if self.partition_by else _FULL, "")
+
+    def _is_due(self) -> bool:
+        """Whether to compact now. Only every so many writes look back for the last compaction."""
+        newest = self.next_load_number() - 1
+        if newest % self.compact_every:
+            return False
+        compacted = next((load.number for load in self._loads() if load.mode != _ADDED and self._succeeded(load)), 0)
+        return bool(self.partition_by) or 4 * newest >= 5 * compacted
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._conform(self.combine(rows))
 
-    def _merge(self, stored_folders: list[str], pending_folders: list[str]) -> DataFrame:
-        changes = self._scan(pending_folders)
+    def _merge(self, stored_folders: list[str], changes: DataFrame) -> DataFrame:
         if not stored_folders:
             return self._combined(changes)
         stored = self._scan(stored_folders)
-        keys = changes.select(*self.key)
-        touched = self._combined(with_keys(stored, keys).unionByName(changes))
-        return without_keys(stored, keys).drop("load").unionByName(touched)
+        keyed, keys = stored.where(~self.keyless), changes.select(*self.key)
+        touched = self._combined(with_keys(keyed, keys).unionByName(changes))
+        return without_keys(keyed, keys).unionByName(stored.where(self.keyless)).drop("load").unionByName(touched)
 
     @staticmethod
     def _pending(live: list[_Load]) -> list[str]:
@@ -245,5 +279,5 @@ class KeyedTable(Table):
 
     def _needed(self, live: list[_Load]) -> set[str]:
         # The last upsert stays even once it is compacted: its label tells a restarted stream that it is done.
-        last_upsert = [load.name for load in self._loads() if load.mode == _ADDED][-1:]
-        return {folder.split("/")[0] for folders in (*self._layout(), last_upsert) for folder in folders}
+        last_upsert = [load.name for load in self._loads() if load.mode == _ADDED][:1]
+        return {"/".join(folder.split("/")[:2]) for folders in (*self._layout(), last_upsert) for folder in folders}

@@ -5,8 +5,12 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable
+from contextlib import suppress
+from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.sources.lake import Lake
@@ -17,6 +21,17 @@ logger = logging.getLogger(__name__)
 _CALLBACK_SETUP = threading.Lock()
 
 
+def wall_clock() -> datetime:
+    """The present instant."""
+    return datetime.now(UTC)
+
+
+def with_heartbeat(rows: DataFrame) -> DataFrame:
+    """The same stream, but with a batch at every trigger, even if that is empty."""
+    beats = rows.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return rows.unionByName(beats.where(F.lit(False)).select(), allowMissingColumns=True)
+
+
 def start_consumer(
     lake: Lake,
     group: str,
@@ -43,3 +58,14 @@ def start_consumer(
     with _CALLBACK_SETUP:
         writer = writer.foreachBatch(run)
     return writer.start()
+
+
+def after_termination(query: StreamingQuery, action: Callable[[], object]) -> None:
+    """Run an action once a query has ended. If it failed, that is for its owner to report."""
+
+    def wait() -> None:
+        with suppress(StreamingQueryException):
+            query.awaitTermination()
+        action()
+
+    threading.Thread(target=wait, daemon=True).start()

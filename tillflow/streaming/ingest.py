@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -18,7 +19,7 @@ from tillflow.session import cached, materialize, run_for_each
 from tillflow.sources.brokers import Broker, as_messages
 from tillflow.sources.bronze import dead_letter_table, late_event_table, log_table
 from tillflow.sources.lake import Lake
-from tillflow.streaming.consumer import start_consumer
+from tillflow.streaming.consumer import after_termination, start_consumer
 from tillflow.topics import DEAD_LETTER_TOPIC, EVENT_TOPIC_NAMES, Topic
 
 logger = logging.getLogger(__name__)
@@ -44,16 +45,18 @@ def start_ingestion(
     late_after: timedelta = LATE_AFTER,
     announce_to: Broker | None = None,
     keep_current: Sequence[Topic] = (),
+    compact: bool = True,
 ) -> StreamingQuery:
     """Start the consumer that fills the raw log. The broker sets the batch size.
 
     A batch is validated once and then only appended, so its cost doesn't grow with the log. No event is
     dropped for being late; late ones are counted and also listed in ``bronze.late_events``. With ``announce_to``,
     rejects are also sent to that broker's dead-letter topic, at least once. The topics in ``keep_current`` have
-    their :class:`CurrentState` caught up with every batch, and built first if need be.
+    their :class:`CurrentState` caught up with every batch, and built first if need be. Without ``compact`` the log
+    keeps every message apart, so that it can still be read as of any arrival time.
     """
-    log = log_table(lake)
-    states = [CurrentState(lake, topic) for topic in keep_current]
+    log = log_table(lake) if compact else log_table(lake, compact_every=math.inf)
+    states = [CurrentState(lake, topic, stays_open=every is not None) for topic in keep_current]
     for state in states:
         if not state.exists():
             state.rebuild(log.read())
@@ -66,17 +69,23 @@ def start_ingestion(
         log.upsert(rows, label)
 
     def reject(validated: DataFrame, label: str) -> None:
-        letters = dead_letter_table(lake).upsert(dead_letters(validated), label)
+        letters = dead_letters(validated).withColumn("announced", F.lit(announce_to is not None))
+        letters = dead_letter_table(lake).upsert(letters, label)
         if announce_to is not None:
             announce_to.publish(dead_letter_messages(letters.distinct()))
 
     def report_late(validated: DataFrame, label: str) -> None:
         late = late_event_table(lake).upsert(arrival_delays(validated, late_after).where("is_late"), label)
         if logger.isEnabledFor(logging.INFO):
-            logger.info("%d accepted deliveries came more than %s late", late.count(), late_after)
+            logger.info("%d accepted events came more than %s late", late.distinct().count(), late_after)
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(validate(_over_all_cores(batch))) as validated:
+            # Fills the cache, or the steps would each validate the same messages on different executors.
+            validated.write.format("noop").mode("append").save()
             run_for_each(lake.spark, lambda step: step(validated, label), [land, reject, report_late])
 
-    return start_consumer(lake, "ingestion", broker.subscribe(lake.spark, EVENT_TOPIC_NAMES), store, every)
+    query = start_consumer(lake, "ingestion", broker.subscribe(lake.spark, EVENT_TOPIC_NAMES), store, every)
+    for state in states:
+        after_termination(query, state.close)
+    return query

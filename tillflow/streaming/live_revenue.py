@@ -1,7 +1,8 @@
 """Keep hourly revenue per currency up to date, taking refunds and corrections back out.
 
-A payment may change however late, so no watermark can close an hour. The consumer keeps each payment's state and
-books only the difference that a batch makes.
+A payment may change however late, so no watermark can close an hour. Spark's state store keeps each payment's latest
+message and the hours that it was ever booked in. A batch rebooks its payments in those hours and adds the hours up
+anew, for which it reads only their days.
 """
 
 from __future__ import annotations
@@ -10,74 +11,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.measures import MONEY_TOTAL, succeeded
+from tillflow.functions.measures import MONEY_TOTAL, money_total, succeeded
 from tillflow.operators.relational import last_per_key
-from tillflow.operators.validation import ARRIVAL_TYPE, accepted_events
-from tillflow.session import cached
+from tillflow.operators.validation import accepted_events
 from tillflow.sources.brokers import Broker
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import KeyedTable
 from tillflow.streaming.consumer import start_consumer
 from tillflow.topics import PAYMENTS
 
-_RECENCY = ("event_timestamp", "arrival")
-_VALUES = ("amount", "currency", "payment_status")
-_STATE_SCHEMA = f"""payment_id string, event_timestamp timestamp, arrival {ARRIVAL_TYPE}, amount decimal(12,2),
-    currency string, payment_status string"""
 _REVENUE_KEY = ("hour_start", "currency")
 _REVENUE_SCHEMA = f"hour_start timestamp, currency string, payments bigint, revenue {MONEY_TOTAL}"
-
-
-def _latest_states(payments: DataFrame) -> DataFrame:
-    return last_per_key(payments, PAYMENTS.key, _RECENCY, [*_RECENCY, *_VALUES])
-
-
-def _add_up(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy(*_REVENUE_KEY).agg(
-        F.sum("payments").alias("payments"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")
-    )
+# A booking without an amount has been taken back.
+_BOOKING_SCHEMA = "day date, hour_start timestamp, currency string, payment_id string, amount decimal(12,2)"
 
 
 def revenue_table(lake: Lake) -> KeyedTable:
     """One row per hour and currency that has a successful payment."""
-    return lake.keyed_table(
-        "live.revenue", _REVENUE_SCHEMA, _REVENUE_KEY, combine=lambda rows: _add_up(rows).where(F.col("payments") > 0)
-    )
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, _REVENUE_KEY, ["load"]).where(F.col("payments") > 0)
 
-def revenue_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What to add to each hour: every newer state is booked, and the state it replaces is taken back."""
+    return lake.keyed_table("live.revenue", _REVENUE_SCHEMA, _REVENUE_KEY, combine=combine)
 
-    def state(name: str, sign: int) -> Column:
-        return F.struct(*_RECENCY, *_VALUES, F.lit(sign).alias("sign")).alias(name)
 
-    def recency(name: str) -> Column:
-        return F.struct(*[F.col(name)[part].alias(part) for part in _RECENCY])
-
-    pairs = incoming.select("payment_id", state("new", 1)).join(
-        stored.select("payment_id", state("old", -1)), "payment_id", "left"
-    )
-    is_newer = F.col("old").isNull() | (recency("new") > recency("old"))
-    moves = pairs.where(is_newer).select(F.inline(F.array("new", "old")))
-    return _add_up(
-        moves.where(succeeded()).select(
-            F.date_trunc("hour", "event_timestamp").alias("hour_start"),
-            "currency",
-            F.col("sign").alias("payments"),
-            (F.col("sign") * F.col("amount")).alias("revenue"),
-        )
-    )
+def _account() -> Column:
+    """Where a message books its amount, if anywhere."""
+    return F.when(succeeded(), F.struct(F.date_trunc("hour", "event_timestamp").alias("hour_start"), "currency"))
 
 
 def start_live_revenue(broker: Broker, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Start the consumer that keeps ``live.revenue`` up to date from the accepted payment messages."""
-    states = lake.keyed_table("state.payments", _STATE_SCHEMA, PAYMENTS.key, combine=_latest_states)
-
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(_latest_states(accepted_events(batch, [PAYMENTS], [*PAYMENTS.key, *_VALUES]))) as incoming:
-            stored = states.lookup(incoming.select(*PAYMENTS.key))
-            # The revenue goes first: once the states have moved on, a retry could not work out the difference.
-            revenue_table(lake).upsert(revenue_changes(stored, incoming), label)
-            states.upsert(incoming, label)
-
-    return start_consumer(lake, "live_revenue", broker.subscribe(lake.spark, [PAYMENTS.name]), store, every)
+    key = ("day", *_REVENUE_KEY, "payment_id")
+    bookings = lake.keyed_table("state.payments", _BOOKING_SCHEMA, key, partition_by=["day"])
+
+    def store(payments: DataFrame, label: str) -> None:
+        amount = F.when(F.col("account") == F.col("latest.account"), F.col("latest.amount")).alias("amount")
+        rebooked = payments.withColumn("account", F.explode("accounts")).select("account.*", "payment_id", amount)
+        rebooked = bookings.upsert(rebooked.withColumn("day", F.to_date("hour_start")), label)
+        touched = bookings.lookup(rebooked.select("day", *_REVENUE_KEY)).groupBy(*_REVENUE_KEY)
+        totals = touched.agg(F.count("amount").alias("payments"), money_total("amount").alias("revenue"))
+        revenue_table(lake).upsert(totals, label)
+
+    fields = ["payment_id", "amount", "currency", "payment_status"]
+    events = accepted_events(broker.subscribe(lake.spark, [PAYMENTS.name]), [PAYMENTS], fields)
+    latest = F.max(F.struct("event_timestamp", "arrival", _account().alias("account"), "amount")).alias("latest")
+    states = events.groupBy("payment_id").agg(latest, F.collect_set(_account()).alias("accounts"))
+    return start_consumer(lake, "live_revenue", states, store, every, output_mode="update")

@@ -7,10 +7,11 @@ from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.values import in_utc
 from tillflow.operators.metrics import (
     MINUTE_METRICS,
     MINUTES_PER_DAY,
@@ -18,23 +19,18 @@ from tillflow.operators.metrics import (
     minute_number,
     minute_readings,
 )
-from tillflow.operators.relational import greatest_id
 from tillflow.session import cached
 from tillflow.sources.brokers import Broker
-from tillflow.sources.exports import METRIC_SCHEMA
 from tillflow.sources.lake import Lake
+from tillflow.sources.metric_store import ID_STEP, MONITOR, MetricTable
 from tillflow.sources.tables import KeyedTable
-from tillflow.streaming.consumer import start_consumer
+from tillflow.streaming.consumer import start_consumer, wall_clock, with_heartbeat
 from tillflow.topics import DEAD_LETTER_TOPIC, EVENT_TOPIC_NAMES
 
 MONITORED_TOPICS = (*EVENT_TOPIC_NAMES, DEAD_LETTER_TOPIC)
 
 _MINUTE_SCHEMA = "minute bigint, deliveries bigint, dead_deliveries bigint, first_id bigint, revenue decimal(18,2)"
-
-
-def metric_table(lake: Lake) -> KeyedTable:
-    """The monitor's readings. Rows that were imported into it are never changed."""
-    return lake.keyed_table("monitoring.metrics", METRIC_SCHEMA, ["metric_id"])
+_IDS_PER_MINUTE = len(MINUTE_METRICS) * ID_STEP
 
 
 def _minute_table(lake: Lake) -> KeyedTable:
@@ -59,72 +55,73 @@ def _count_per_minute(deliveries: DataFrame) -> DataFrame:
 
 
 class _Span(NamedTuple):
-    """The minutes that a batch touches, the newest one seen so far, and the first id that is still free."""
+    """The minutes that a batch touches, and the first id that is still free."""
 
     first: int
     last: int
-    newest: int
     free_id: int
 
 
-def _span_of(counts: DataFrame, minutes: DataFrame, metrics: DataFrame) -> _Span | None:
+def _span_of(counts: DataFrame, minutes: DataFrame, next_id: Column, present: int | None) -> _Span | None:
     """A batch's span reaches to the minutes known so far, to fill an idle gap and close a minute held back."""
     ends = (F.min("minute").alias("first"), F.max("minute").alias("last"))
     stored = minutes.agg(F.struct(*ends, F.max("first_id").alias("first_id"))).scalar()
-    batch, known, last_id = counts.agg(F.struct(*ends)).select("*", stored, greatest_id(metrics, "metric_id")).first()
-    if batch.first is None:
+    batch, known, free_id = counts.agg(F.struct(*ends)).select("*", stored, next_id).first()
+    has_moved_on = present is not None and (known.last is None or present > known.last)
+    touched = [minute for minute in (*batch, present if has_moved_on else None) if minute is not None]
+    if not touched:
         return None
     if known.first is None:
-        return _Span(batch.first, batch.last, batch.last, last_id + 1)
-    return _Span(
-        first=min(batch.first, known.last),
-        last=max(batch.last, known.first),
-        newest=max(batch.last, known.last),
-        free_id=max(last_id + 1, known.first_id + len(MINUTE_METRICS)),
-    )
+        return _Span(min(touched), max(touched), free_id)
+    return _Span(min(*touched, known.last), max(*touched, known.first), max(free_id, known.first_id + _IDS_PER_MINUTE))
 
 
-def _every_minute(counts: DataFrame, span: _Span, revenue: Decimal) -> DataFrame:
-    minutes = counts.sparkSession.range(span.first, span.last + 1).toDF("minute")
-    first_id = span.free_id + (F.col("minute") - span.first) * len(MINUTE_METRICS)
-    filled = minutes.join(counts, "minute", "left").fillna(0)
-    return filled.withColumns({"first_id": first_id, "revenue": F.lit(revenue)})
+def _every_minute(counts: DataFrame, span: _Span, revenue: Callable[[Column], Column | Decimal]) -> DataFrame:
+    minute = F.col("minute")
+    filled = counts.sparkSession.range(span.first, span.last + 1).toDF("minute").join(counts, "minute", "left")
+    first_id = span.free_id + (minute - span.first) * _IDS_PER_MINUTE
+    total = F.lit(revenue(F.timestamp_seconds((minute + 1) * 60)))
+    return filled.fillna(0).withColumns({"first_id": first_id, "revenue": total})
 
 
 def start_monitor(
     broker: Broker,
     lake: Lake,
     dead_letters: Callable[[], DataFrame],
-    revenue: Callable[[], Decimal],
+    revenue: Callable[[Column], Column | Decimal],
     target_rate: int = TARGET_EVENTS_PER_MINUTE,
     since: datetime | None = None,
     every: str | None = None,
+    now: Callable[[], datetime] = wall_clock,
 ) -> StreamingQuery:
     """Start the consumer that writes four readings per minute, from the first arrival to the last.
 
-    Every delivery counts, repeated or invalid, and idle minutes read 0. ``dead_letters`` and ``revenue`` are asked
-    for their present state with each batch. A monitor that keeps running holds back the newest minute, which is
-    still filling up. Deliveries for a minute that was already written correct its readings in place.
+    Every delivery counts, repeated or invalid, and idle minutes read 0. With each batch ``dead_letters`` is asked for
+    those that aren't on the dead-letter topic, and ``revenue`` for the total at a minute's end. A monitor that keeps
+    running writes each minute once it is over ``now``, even if no topic delivers anything. Deliveries for a minute
+    that was already written correct its readings in place.
     """
-    minutes = _minute_table(lake)
-    metrics = metric_table(lake)
+    minutes, metrics = _minute_table(lake), MetricTable(lake)
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(_count_per_minute(batch)) as counts:
-            span = _span_of(counts, minutes.read(), metrics.read())
-            if span is None:
-                return
-            minutes.upsert(_every_minute(counts, span, revenue()), label)
-        publish(span.newest - 1 if every else span.newest, label)
-
-    def publish(through: int, label: str) -> None:
-        # Taken from what was stored, since on a retry the batch's own minutes are already known.
-        start = minutes.written_by(label).agg(F.min("minute")).first()[0]
-        midnight = start - start % MINUTES_PER_DAY
-        counted = minutes.read().where(F.col("minute").between(midnight, through))
+        present = int(in_utc(now()).timestamp() // 60) if every else None
+        touched = minutes.written_by(label)
+        if touched is None:
+            with cached(_count_per_minute(batch)) as counts:
+                span = _span_of(counts, minutes.read(), metrics.next_id(MONITOR), present)
+                if span is None:
+                    return
+                touched = minutes.upsert(_every_minute(counts, span, revenue), label)
+        publish(touched.agg(F.min("minute")).first()[0], present, label)
+
+    def publish(start: int, present: int | None, label: str) -> None:
+        midnight, minute = start - start % MINUTES_PER_DAY, F.col("minute")
+        counted = minutes.read().where(minute >= midnight)
+        # The newest minute is part of every later span, so only that one can safely wait for its end.
+        is_filling = minute.eqNullSafe(present) & (minute == counted.agg(F.max(minute)).scalar())
         letters = dead_letters().where(F.col("event_timestamp") >= F.timestamp_seconds(F.lit(midnight * 60)))
-        readings = minute_readings(counted, letters, target_rate)
-        metrics.upsert(readings.where(minute_number("metric_timestamp") > start), label)
+        readings = minute_readings(counted.where(~is_filling) if every else counted, letters, target_rate, ID_STEP)
+        metrics.monitored.upsert(readings.where(minute_number("metric_timestamp") > start), label)
 
     deliveries = broker.subscribe(lake.spark, MONITORED_TOPICS, since).select("topic", "arrival_ts")
-    return start_consumer(lake, "monitor", deliveries, store, every)
+    return start_consumer(lake, "monitor", with_heartbeat(deliveries), store, every)

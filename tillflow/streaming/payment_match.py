@@ -1,7 +1,9 @@
 """Match the order stream with the payment stream to find orders that weren't paid in time.
 
 A stream-to-stream outer join needs a watermark and would drop late messages, and it could not revise a match
-when an earlier placement turns up. So the consumer stores both sides and matches the orders a batch touches anew.
+when an earlier placement turns up. So the consumer files both sides by day: a placement under its own, a payment under
+every day on which a placement could still be waiting for it. A batch matches its orders anew within just the days it
+touches, and an order's row is that of its earliest day.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.measures import exceeds, micros_between, succeeded
-from tillflow.operators.relational import first_per_key, join_parent, shared
+from tillflow.operators.relational import first_per_key, join_parent, last_per_key, shared
 from tillflow.operators.validation import ARRIVAL_TYPE, accepted_events
 from tillflow.sources.brokers import Broker
 from tillflow.sources.lake import Lake
@@ -24,8 +26,9 @@ from tillflow.topics import ORDERS, PAYMENTS
 PAY_WITHIN = timedelta(minutes=30)
 
 # An order's successful payments, one per instant, and its placement as the row without a ``paid_at``.
-_STEP_KEY = ("order_id", "paid_at")
-_STEP_SCHEMA = f"""order_id string, paid_at timestamp, event_timestamp timestamp, arrival {ARRIVAL_TYPE},
+_DAILY_KEY = ["day", "order_id"]
+_STEP_KEY = (*_DAILY_KEY, "paid_at")
+_STEP_SCHEMA = f"""day date, order_id string, paid_at timestamp, event_timestamp timestamp, arrival {ARRIVAL_TYPE},
     payment_id string, amount decimal(12,2)"""
 _MATCH_SCHEMA = """order_id string, placed_at timestamp, paid_in_time boolean, payment_id string, paid_at timestamp,
     amount decimal(12,2)"""
@@ -33,7 +36,11 @@ _MATCH_SCHEMA = """order_id string, placed_at timestamp, paid_in_time boolean, p
 
 def match_table(lake: Lake) -> KeyedTable:
     """One row per placed order, with its first successful payment in time if there is one."""
-    return lake.keyed_table("live.payment_matches", _MATCH_SCHEMA, ORDERS.key)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows.withColumn("lead", -F.unix_micros("placed_at")), ORDERS.key, ["lead", "load"])
+
+    return lake.keyed_table("live.payment_matches", _MATCH_SCHEMA, ORDERS.key, combine=combine)
 
 
 def _earliest_steps(steps: DataFrame) -> DataFrame:
@@ -44,18 +51,19 @@ def _earliest_steps(steps: DataFrame) -> DataFrame:
 def _match(steps: DataFrame, within: timedelta) -> DataFrame:
     is_payment = F.col("paid_at").isNotNull()
     wait = micros_between("placed_at", "paid_at")
-    placed = steps.where(~is_payment).select("order_id", F.col("event_timestamp").alias("placed_at"))
-    payments = join_parent(steps.where(is_payment), placed, "order_id", "inner")
+    placed = steps.where(~is_payment).select(*_DAILY_KEY, F.col("event_timestamp").alias("placed_at"))
+    payments = join_parent(steps.where(is_payment), placed, _DAILY_KEY, "inner")
     in_time = payments.where((wait >= 0) & ~exceeds(wait, within))
-    first = first_per_key(in_time, ORDERS.key, ["paid_at"], ["payment_id", "paid_at", "amount"])
-    return placed.join(first, "order_id", "left").withColumn("paid_in_time", is_payment)
+    first = first_per_key(in_time, _DAILY_KEY, ["paid_at"], ["payment_id", "paid_at", "amount"])
+    return placed.join(first, _DAILY_KEY, "left").withColumn("paid_in_time", is_payment)
 
 
 def start_payment_match(
     broker: Broker, lake: Lake, within: timedelta = PAY_WITHIN, every: str | None = None
 ) -> StreamingQuery:
     """Start the consumer that keeps ``live.payment_matches``. Either side may come first; refunds undo nothing."""
-    steps = lake.keyed_table("state.order_steps", _STEP_SCHEMA, _STEP_KEY, combine=_earliest_steps)
+    layout = {"combine": _earliest_steps, "partition_by": ["day"]}
+    steps = lake.keyed_table("state.order_steps", _STEP_SCHEMA, _STEP_KEY, **layout)
     fields = ["order_id", "order_status", "payment_id", "amount", "payment_status"]
 
     def store(batch: DataFrame, label: str) -> None:
@@ -63,8 +71,9 @@ def start_payment_match(
         events = accepted_events(batch, [ORDERS, PAYMENTS], fields)
         events = events.where(F.when(is_payment, succeeded()).otherwise(F.col("order_status") == "PLACED"))
         paid_at = F.when(is_payment, F.col("event_timestamp"))
-        added = steps.upsert(_earliest_steps(events.withColumn("paid_at", paid_at)), label)
-        touched = shared(steps.lookup(added.select("order_id")))
+        days = F.sequence(F.to_date(F.coalesce(paid_at - within, "event_timestamp")), F.to_date("event_timestamp"))
+        added = steps.upsert(_earliest_steps(events.withColumns({"paid_at": paid_at, "day": F.explode(days)})), label)
+        touched = shared(steps.lookup(added.select(*_DAILY_KEY)))
         match_table(lake).upsert(_match(touched, within), label)
 
     messages = broker.subscribe(lake.spark, [ORDERS.name, PAYMENTS.name])

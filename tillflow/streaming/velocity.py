@@ -57,8 +57,7 @@ def start_velocity_alerts(
             {"window_date": F.to_date("window_start"), "failed": F.col("payment_status") == "FAILED"}
         )
         added = attempts.upsert(_distinct_attempts(windowed), label)
-        days = added.agg(F.collect_set("window_date")).first()[0]
-        touched = attempts.lookup(added.select(*_WINDOW_KEY), within=F.col("window_date").isin(days))
+        touched = attempts.lookup(added.select(*_WINDOW_KEY))
         counts = touched.groupBy("user_id", "window_start").agg(
             F.count("*").alias("payments"),
             F.count_if("failed").alias("failed_payments"),
