@@ -51,7 +51,7 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing.
 
-    Each language is learned from whole texts, drawn by their hash, of about ``sample_bytes`` in all. The languages
+    Each language is learned from distinct whole texts, drawn by their hash, of about ``sample_bytes``. The languages
     share ``max_grams`` n-grams equally and keep their most frequent, which bounds what is collected and broadcast. At
     most ``calibration_texts`` set the tolerance, such that about ``false_rejections`` of like texts exceed it.
     """
@@ -63,7 +63,7 @@ def train_language_models(
         return LanguageModels(order, [], [], np.empty(0))
 
     shares = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, sample_bytes / max(size, 1))])
-    sample = labelled.where(drawn("text", shares[F.col("lang")]))
+    sample = labelled.where(drawn("text", shares[F.col("lang")])).distinct()
     sample = store(sample.withColumn("held_back", drawn("text", _HELD_BACK, seed=1)))
     counts = _frequent_grams(sample, order, max_grams // len(sizes))
     if not len(counts):

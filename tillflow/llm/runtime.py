@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -16,6 +17,7 @@ from tillflow.session import configure, materialize
 BATCH_BYTES = 2 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**40
+_SHIPPING = threading.Lock()
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -25,12 +27,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     package = Path(__file__).resolve().parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "library", f"{package.name}-sources.zip")
-    if package.is_dir() and not archive.exists():
-        archive.parent.mkdir(exist_ok=True)
-        with zipfile.ZipFile(archive, "w") as sources:
-            for module in package.rglob("*.py"):
-                sources.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        if package.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w") as sources:
+                for module in package.rglob("*.py"):
+                    sources.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+            spark.sparkContext.addPyFile(str(archive))
     return spark
 
 
