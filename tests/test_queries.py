@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
@@ -145,6 +146,22 @@ def test_query_on_empty_tables(name, export, rows):
     assert_same_rows(rows, export.result(statement))
 
 
+@pytest.mark.parametrize("export", ["sample"], indirect=True)
+@pytest.mark.parametrize("name", ["scheduled_operation"])
+def test_the_scheduled_operation_adds_rejects_and_loads_to_the_monitors_readings(name, export, rows):
+    rejected_at = [letter["event_timestamp"] for letter in export.result("rejected_messages")]
+    expected = [row for row in export.result("minute_readings") if row["metric_name"] != "total_revenue"]
+    for row in expected:
+        if row["metric_name"] == "failed_events":
+            end, day = row["metric_timestamp"], (row["metric_timestamp"] - timedelta(minutes=1)).date()
+            row["metric_value"] += sum(moment < end and moment.date() == day for moment in rejected_at)
+    others = {"total_revenue", "daily_revenue", "daily_orders"}
+    assert_same_rows([row for row in rows if row["metric_name"] not in others], expected, ignore=("metric_id",))
+
+    assert len({row["metric_id"] for row in rows}) == len(rows) == len(expected) // 3 * 4 + 6
+    assert len({row["metric_value"] for row in rows if row["metric_name"] == "total_revenue"}) == 4
+
+
 def test_the_catalog_describes_every_column_of_the_newest_refresh(spark, messy):
     found = {(row["model_name"], row["column_name"]): row for row in run("warehouse_catalog", spark, messy)}
     for model in messy.result("warehouse_refresh"):

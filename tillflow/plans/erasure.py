@@ -39,13 +39,12 @@ def erase_closed_accounts(log: DataFrame, letters: DataFrame, users: DataFrame,
     many rows of each table every closed account had. Erasing the result again changes nothing.
     """
     closed = materialize(closed_accounts(log, users))
-    profiles = materialize(_profiles(log, closed).select(*log.columns, "user_id", "closed"))
-    mentions = materialize(_mentions(letters, closed))
     is_closed = F.col("closed")
-
     scrubbed = F.when(is_closed, with_members(F.col("payload"), _stand_ins())).otherwise(F.col("payload"))
-    other_events = log.where(F.col("topic_name") != USERS.name)
-    new_log = other_events.unionByName(profiles.withColumn("payload", scrubbed).select(*log.columns))
+    profiles = _profiles(log, closed).withColumn("payload", scrubbed).select(*log.columns, "user_id", "closed")
+    profiles, mentions = materialize(profiles), materialize(_mentions(letters, closed))
+
+    new_log = log.where(F.col("topic_name") != USERS.name).unionByName(profiles.select(*log.columns))
     new_letters = letters.join(mentions, _letter_key() == F.col("letter"), "left_anti")
     blanked = {name: F.when(is_closed, value).otherwise(F.col(name)) for name, value in _stand_ins().items()}
     new_users = users.join(closed, "user_id", "left").withColumns(blanked).drop("closed")

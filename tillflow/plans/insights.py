@@ -9,6 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tillflow.analytics import accounts, buyers, carriers, customers, inventory, orders, revenue, traffic
+from tillflow.analytics.backtest import threshold_backtest
+from tillflow.analytics.statuses import status_transitions
 from tillflow.functions.values import in_utc
 from tillflow.learning import anomalies, delivery, demand, fraud, recommendations, segments
 from tillflow.sources.bronze import dead_letter_table, scan_log, verdict_table
@@ -40,6 +42,7 @@ INSIGHTS: dict[str, Callable[[_Run], DataFrame]] = {
     "order_funnel": lambda run: orders.order_funnel(run.log),
     "payment_reconciliation": lambda run: orders.reconcile_payments(run.log),
     "price_audit": lambda run: orders.audit_prices(run.log),
+    "status_transitions": lambda run: status_transitions(run.log),
     "revenue_rollup": lambda run: revenue.revenue_rollup(run.log),
     "revenue_restatement": lambda run: revenue.revenue_restatement(run.log, run.clock),
     "user_history": lambda run: customers.user_history(run.log),
@@ -50,6 +53,7 @@ INSIGHTS: dict[str, Callable[[_Run], DataFrame]] = {
     "low_stock_episodes": lambda run: inventory.low_stock_episodes(run.log),
     "linked_accounts": lambda run: accounts.linked_accounts(run.log),
     "risk_spread": lambda run: accounts.risk_spread(run.log),
+    "threshold_backtest": lambda run: threshold_backtest(run.log, verdict_table(run.lake).read()),
     "reject_rate": lambda run: traffic.daily_reject_rate(run.log, dead_letter_table(run.lake).read()),
     "schema_drift": lambda run: traffic.schema_drift(run.log),
     "ingest_delay": lambda run: traffic.ingest_delay(run.log),
