@@ -26,11 +26,12 @@ from tillflow.llm.arrays import as_binary, as_lists, bounds_of, find, from_binar
 from tillflow.llm.runtime import Batches, column_function, id_and_text, map_partitions, prepare
 from tillflow.llm.words import SPACE
 
-BLOCK_BYTES = 12 * 2**20
+BLOCK_BYTES = 6 * 2**20
 
 # How byte-level vocabularies cut a text into the pieces within which merges happen.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NONE = -1
+_FILED_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -195,16 +196,18 @@ class _PairIndex:
         positions = np.arange(len(self.symbols), dtype=np.int32)
         self.previous, self.next = positions - 1, positions + 1
         self.previous[piece_bounds[:-1]] = self.next[piece_bounds[1:] - 1] = self.next[-1] = len(symbols)
-        self.occurrences: dict[int, list[np.ndarray]] = defaultdict(list)
+        # Positions are packed as bytes, because a block files them in about a million small portions.
+        self.occurrences: dict[int, bytearray] = defaultdict(bytearray)
         self.active: list[int] = []
-        self._file(positions[:-1])
+        for some in np.array_split(positions[:-1], len(symbols) // _FILED_AT_ONCE + 1):
+            self._file(some)
 
     def merge_all(self) -> np.ndarray:
         """Apply all ranks, and return the token at each position, or -1 where it was merged into the one before."""
         while self.active:
             rank = heapq.heappop(self.active)
             left, right, merged = self.vocabulary.merges[rank]
-            at = np.concatenate(self.occurrences.pop(rank))
+            at = np.frombuffer(self.occurrences.pop(rank), np.int32)
             at = at[(self.symbols[at] == left) & (self.symbols[self.next[at]] == right)]
             if len(at):
                 self._merge(self._without_overlaps(at) if left == right else at, merged)
@@ -229,9 +232,9 @@ class _PairIndex:
     def _file(self, at: np.ndarray) -> None:
         ranks = self.vocabulary.ranks(self.symbols[at], self.symbols[self.next[at]])
         order = np.argsort(ranks)[np.count_nonzero(ranks < 0) :]
-        at, ranks = at[order], ranks[order]
+        at, ranks = memoryview(at[order]), ranks[order]
         starts, lengths = runs(ranks)
         for rank, start, length in zip(ranks[starts].tolist(), starts.tolist(), lengths.tolist()):
             if rank not in self.occurrences:
                 heapq.heappush(self.active, rank)
-            self.occurrences[rank].append(at[start : start + length])
+            self.occurrences[rank] += at[start : start + length]
