@@ -24,6 +24,7 @@ STRIDE = 16
 _PADDING = FEATURES
 _OVERSAMPLING = 8
 _PASSAGES_PER_TASK = 20_000
+_STRIPS = 32
 
 
 @dataclass(frozen=True)
@@ -151,8 +152,10 @@ def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
 
 
 def _left_singular_vectors(thin: np.ndarray) -> np.ndarray:
-    """By descending singular value, without the directions that are only rounding noise."""
-    precise = thin.astype(np.float64)
-    squares, directions = np.linalg.eigh(precise.T @ precise)
+    """By descending singular value, without the directions that are only rounding noise. Overwrites its input."""
+    strips = np.array_split(thin, _STRIPS)
+    squares, directions = np.linalg.eigh(sum(strip.T @ strip.astype(np.float64) for strip in strips))
     kept = np.flatnonzero(squares > 1e-10 * squares.max(initial=0))[::-1]
-    return (precise @ (directions[:, kept] / np.sqrt(squares[kept]))).astype(np.float32)
+    for strip in strips:
+        strip[:, : len(kept)] = strip @ (directions[:, kept] / np.sqrt(squares[kept]))
+    return thin[:, : len(kept)]
