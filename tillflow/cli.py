@@ -31,7 +31,7 @@ from tillflow.plans.loads import load_report
 from tillflow.plans.operation import operate
 from tillflow.plans.quality import ChecksFailed, check_freshness, check_warehouse, require_passing
 from tillflow.plans.reconcile import reconcile_stars
-from tillflow.plans.refresh import published_models, refresh_warehouse
+from tillflow.plans.refresh import published_models, refresh_warehouse, staging_views
 from tillflow.plans.replay import replay_dead_letters
 from tillflow.plans.star_load import load_star, star_table
 from tillflow.sources.brokers import Broker, FolderBroker, KafkaBroker, as_messages, stream_parquet
@@ -269,8 +269,8 @@ def _refresh(lake: Lake, args: Arguments) -> None:
 
 @_command("test")
 def _test(lake: Lake, args: Arguments) -> None:
-    """Run the data tests on the refreshed warehouse."""
-    report = check_warehouse(published_models(lake), lake)
+    """Run the data tests on the refreshed tables, and on the staging models as the log has them now."""
+    report = check_warehouse(published_models(lake) | staging_views(scan_log(lake)), lake)
     _show(report)
     require_passing(report)
 

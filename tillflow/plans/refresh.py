@@ -43,6 +43,11 @@ def staging_view(log: DataFrame, topic: Topic) -> DataFrame:
     return staged(log, topic).select(*staging_columns(topic))
 
 
+def staging_views(log: DataFrame) -> dict[str, DataFrame]:
+    """The five staging models straight from the log, by name."""
+    return {name: staging_view(log, topic) for name, topic in STAGING_MODELS.items()}
+
+
 def model_table(lake: Lake, name: str) -> Table:
     """Where a model is stored. A staging model is the view of the rows there that have no ``fault``."""
     return lake.table(f"{LAYER_OF[name]}.{name}")
