@@ -35,7 +35,8 @@ class Matching:
     """What counts as a near duplicate, and how candidates are found.
 
     A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_width) ** bands``: by default 6 in
-    100,000 at the threshold and 3 in 10 million at 0.85. ``tile_shingles`` bounds a task's memory, not the result.
+    100,000 at the threshold and 3 in 10 million at 0.85. ``tile_shingles`` bounds a task's memory and ``tile_texts``
+    its comparisons; neither changes the result.
     """
 
     shingle_words: int = 5
@@ -43,6 +44,7 @@ class Matching:
     bands: int = 32
     band_width: int = 6
     tile_shingles: int = 1_000_000
+    tile_texts: int = 256
 
 
 def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -123,7 +125,8 @@ def _links_across_tiles(crowds: DataFrame, links: DataFrame, texts: DataFrame, m
 
 
 def _tile_counts(members: DataFrame, name: str, matching: Matching) -> DataFrame:
-    return members.groupBy("leader").agg(F.ceil(F.sum("shingles") / matching.tile_shingles).alias(name))
+    needed = F.greatest(F.sum("shingles") / matching.tile_shingles, F.count("*") / matching.tile_texts)
+    return members.groupBy("leader").agg(F.ceil(needed).alias(name))
 
 
 def _own_tile(count: str) -> Column:
