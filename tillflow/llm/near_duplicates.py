@@ -102,6 +102,8 @@ def _verified_links(members: DataFrame, texts: DataFrame, matching: Matching) ->
     members = members.join(tiles, "leader")
     leaders = tiles.select("leader", _every_tile("tiles").alias("tile"), F.col("leader").alias("node"))
     placed = members.select("leader", _own_tile("tiles").alias("tile"), "node").unionByName(leaders)
+    # The corpus is searched for the candidates' texts once. All later joins see only those.
+    texts = store(texts.join(placed.select("node").distinct(), "node"))
     links = _verify(placed, texts, matching)
     if not tiles.where(F.col("tiles") > 1).isEmpty():
         links = links.unionByName(_links_across_tiles(members.where(F.col("tiles") > 1), links, texts, matching))
