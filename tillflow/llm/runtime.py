@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.session import configure, materialize
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**40
 _SHIPPING = threading.Lock()
@@ -39,8 +39,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn each partition's stream of Arrow batches into another."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker may now sit idle beside busy ones, and its executor pays for all of them.
+        pa.default_memory_pool().release_unused()
+
     prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
