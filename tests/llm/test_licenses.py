@@ -71,7 +71,13 @@ def test_own_templates_can_be_learned_without_any_document(spark):
 
 
 def test_query_finds_the_notices_of_the_corpus_and_nothing_else(spark, corpus_dir):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT", "proprietary": "rights reserved"}
+    marks = {
+        "Apache": "Apache License",
+        "CC-BY-NC": "CC BY-NC",
+        "GPL": "GNU General Public License",
+        "MIT": "MIT License",
+        "proprietary": "All rights reserved",
+    }
     texts = sql_result(corpus_dir, "SELECT doc_id, text FROM documents")
     expected = {row["doc_id"]: [family for family, mark in marks.items() if mark in row["text"]] for row in texts}
     assert dict(queries.document_licenses(spark, corpus_dir).select("doc_id", "licenses").collect()) == expected
