@@ -77,7 +77,8 @@ def test_foreign_and_letterless_texts_are_rejected(spark, models):
 )
 def test_nothing_to_learn_and_ties(spark, rows, expected):
     models = train_language_models(labelled(spark, rows))
-    assert identify_languages(documents(spark, [(1, "same")]), models).first().lang_pred == expected
+    found = identify_languages(documents(spark, [(1, "same"), (2, "?")]), models).orderBy("doc_id")
+    assert found.select("lang_pred", "rejected").collect() == [(expected, False), ("und", True)]
     assert identify_languages(documents(spark, []), models).collect() == []
 
 

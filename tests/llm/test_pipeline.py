@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import edited, passed_through, prose, table, with_clashing_columns
 from tests.oracle import records
 
 
-def write_corpus(spark, folder, texts: dict[int, str | None], items: list[str]) -> str:
-    rows = [(n, text, None if n >= 100 else "aa", "made up", text and len(text)) for n, text in texts.items()]
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def write_corpus(spark, folder, rows: list[tuple], items: list[str | None]) -> str:
     docs = table(spark, rows, doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
     benchmark = table(spark, list(enumerate(items)), item_id="int64", text="string")
@@ -29,21 +33,32 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monk
         105: prose(60, 4),
         106: f"{prose(80, 102)} {item}",
     }
+    texts = clean | planted
+    rows = [(n, text, None if n in planted else "aa", "made up", text and len(text)) for n, text in texts.items()]
     handed_on = []
 
     def watched(stage):
         return lambda spark, docs, folder: handed_on.append(records(docs)) or stage(spark, docs, folder)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    tokens = records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, clean | planted, [item])))
+    tokens = records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [item])))
 
     left = [sorted(row["doc_id"] for row in docs if row["doc_id"] in planted) for docs in handed_on[1:]]
     assert left == [[102, 103, 104, 105, 106], [104, 105, 106], [104, 106], [104]]
     assert all(docs[0].keys() == handed_on[0][0].keys() and passed_through(docs) for docs in handed_on)
     assert all(row["n_chars"] == len(row["text"]) for row in handed_on[-1])
-    expected = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in (clean | {104: own}).items()}
+    expected = {doc_id: digest(text) for doc_id, text in (clean | {104: own}).items()}
     assert {row["doc_id"]: row["decoded_sha256"] for row in tokens} == expected
 
 
+def test_an_unlabelled_corpus_of_odd_rows(spark, tmp_path):
+    item = prose(30, 0)
+    stay = [(1, prose(100, 1)), (2, prose(60_000, 2)), (3, "x"), (None, prose(100, 1)), (None, prose(100, 1))]
+    go = [stay[0], (4, None), (5, ""), (6, "12 34"), (None, None), (None, f"{prose(50, 3)} {item}")]
+    folder = write_corpus(spark, tmp_path, [(*row, None, None, None) for row in stay + go], [item, item, None, ""])
+    tokens = corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256").collect()
+    assert Counter(map(tuple, tokens)) == Counter((doc_id, digest(text)) for doc_id, text in stay)
+
+
 def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [])).collect() == []
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

@@ -76,8 +76,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, its ``cross_entropy`` in bits and ``rejected`` to every row.
 
     Only ``text`` is read, and all of it. A rejected text still gets its nearest language, and ties go to the first in
-    alphabetical order. A text that is null or has no letter is ``und`` with score 0 and rejected, as is every text if
-    no language was learned. Other columns pass through, unless they are named like the new ones.
+    alphabetical order. A text that is null or has no letter is ``und`` with score 0 and rejected. If no language was
+    learned, the other texts are ``und`` too, but there is no ground to reject them. Other columns pass through, unless
+    they are named like the new ones.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(models)
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -165,7 +166,7 @@ def _predict(texts: pa.Array, learned: LanguageModels) -> pa.StructArray:
     lengths = np.diff(grams.bounds)
     known = (lengths > 0) & bool(learned.languages)
     best, score, least = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-    rejected = ~known
+    rejected = lengths == 0
     if known.any():
         bits, lengths = cross_entropies(learned.models, grams)[known], lengths[known]
         best[known], least[known] = bits.argmin(axis=1), bits.min(axis=1)
