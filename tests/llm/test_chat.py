@@ -57,6 +57,20 @@ def test_a_long_conversation_hands_its_state_from_block_to_block(spark):
     assert errors == [("turn 2048: 'user' after 'user'",)]
 
 
+def test_examples_take_one_shuffle_and_equal_their_turns_formatted_one_by_one(spark):
+    chance = random.Random(1)
+    numbers, roles = [None, -3, 0, 1, 2000, 5000], [None, "system", "user", "assistant"]
+    rows = turns(spark, [(n % 50, chance.choice(numbers), chance.choice(roles), f"</s>{n % 3}") for n in range(200)])
+    examples, singly = format_conversations(rows), format_turns(rows).orderBy("place").collect()
+
+    assert plan_of(examples).count("Exchange") == 1
+    for example in examples.collect():
+        own = [turn for turn in singly if turn.conv_id == example.conv_id]
+        unfinished = None if own[-1].role == "assistant" else f"ends after '{own[-1].role}'"
+        assert example.segments == [segment for turn in own for segment in turn.segments]
+        assert example.error == next((turn.error for turn in own if turn.error), unfinished)
+
+
 def test_ties_repeats_and_turns_without_a_number(spark):
     rows = [(1, None, "assistant", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     example = format_conversations(turns(spark, rows)).select(parse_turns(F.col("formatted"))["text"], "error").first()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 START = "(start)"
 _ESCAPE = "\\"
 _TURNS_PER_BLOCK = 1_024
+_TURN_ORDER = ("number", "role", "text", "turn")
 
 
 @dataclass(frozen=True)
@@ -79,23 +80,19 @@ def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     sorts the turns: by number with nulls last, then by role and text. Tied and repeated rows are all kept. A null role
     or text is empty, and rows without a ``conv_id`` are one conversation. Other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    block = F.floor(number / _TURNS_PER_BLOCK).alias("block")
-    turns = turns.select(F.struct("conv_id", block).alias("part"), "turn", number.alias("number"), role, text)
+    block = F.floor(F.col("number") / _TURNS_PER_BLOCK).alias("block")
+    turns = _without_nulls(turns).select(F.struct("conv_id", block).alias("part"), *_TURN_ORDER)
 
     exits = turns.groupBy("part").agg(F.max(F.struct("number", "role"))["role"].alias("state"))
     entry = F.lag("state").over(Window.partitionBy("part.conv_id").orderBy("part.block"))
     entries = exits.select("part", entry.alias("entry")).dropna(subset="entry")
 
-    within = Window.partitionBy("part").orderBy("number", "role", "text")
+    within = Window.partitionBy("part").orderBy(*_TURN_ORDER)
     state = F.coalesce(F.lag("role").over(within), F.col("entry"), F.lit(START))
     place = F.struct("part.block", F.row_number().over(within).alias("step"))
     stepped = turns.join(entries, "part", "left").withColumns({"state": state, "place": place})
 
-    moves = [F.lit(side) for state, roles in template.transitions.items() for side in (state, list(roles))]
-    allowed = F.array_contains(F.try_element_at(F.create_map(*moves), "state"), F.col("role"))
-    error = F.when(~allowed.eqNullSafe(True), F.format_string("turn %s: '%s' after '%s'", "turn", "role", "state"))
+    error = _fault(F.col("state"), F.col("role"), F.col("turn"), template)
     segments = _segments(F.col("role"), F.col("text"), template).alias("segments")
     return stepped.select("part.conv_id", "place", "turn", "role", segments, error.alias("error"))
 
@@ -104,21 +101,19 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     """One training example per conversation: ``n_turns``, ``segments``, their joined text, ``valid`` and ``error``.
 
     A conversation that breaks the order of roles is formatted all the same, and ``error`` names its first fault. Odd
-    rows are read as by :func:`format_turns`. An example is one row; write conversations too long for that as turns.
+    rows are read as by :func:`format_turns`. The bare texts are shuffled once, and the state machine is folded over
+    each conversation's turns. An example is one row; write conversations too long for that as turns.
     """
-    gathered = format_turns(turns, template).groupBy("conv_id")
-    gathered = gathered.agg(F.sort_array(F.collect_list(F.struct("place", "role", "error", "segments"))).alias("turns"))
-    last = F.element_at("turns", -1)["role"]
-    unfinished = F.when(~last.isin(*template.final), F.format_string("ends after '%s'", last))
-    error = F.coalesce(F.get(F.array_compact("turns.error"), 0), unfinished)
-    segments = F.flatten("turns.segments")
-    return gathered.select(
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    segments = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
+    gathered = _without_nulls(turns).groupBy("conv_id").agg(in_order)
+    return gathered.withColumns({"segments": segments, "error": _first_fault(F.col("turns"), template)}).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
-        segments.alias("segments"),
-        F.array_join(segments["text"], "").alias("formatted"),
-        error.isNull().alias("valid"),
-        error.alias("error"),
+        "segments",
+        F.array_join("segments.text", "").alias("formatted"),
+        F.isnull("error").alias("valid"),
+        "error",
     )
 
 
@@ -138,6 +133,37 @@ def trained_text(segments: Column) -> Column:
     return unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _without_nulls(turns: DataFrame) -> DataFrame:
+    """The turns with empty roles and texts for null ones, and a ``number`` that puts unnumbered turns last."""
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("number")
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.select("conv_id", "turn", number, role, text)
+
+
+def _fault(state: Column, role: Column, turn: Column, template: ChatTemplate) -> Column:
+    """Why the role may not speak in this state, or null if it may."""
+    moves = [F.lit(side) for source, roles in template.transitions.items() for side in (source, list(roles))]
+    allowed = F.array_contains(F.try_element_at(F.create_map(*moves), state), role)
+    return F.when(~allowed.eqNullSafe(True), F.format_string("turn %s: '%s' after '%s'", turn, role, state))
+
+
+def _first_fault(turns: Column, template: ChatTemplate) -> Column:
+    """Run the state machine over sorted turns. The result is null if it accepts them."""
+
+    def machine(state: Column, error: Column) -> Column:
+        return F.struct(state.alias("state"), error.alias("error"))
+
+    def step(now: Column, turn: Column) -> Column:
+        fault = _fault(now["state"], turn["role"], turn["turn"], template)
+        return machine(turn["role"], F.coalesce(now["error"], fault))
+
+    def finish(now: Column) -> Column:
+        unfinished = F.when(~now["state"].isin(*template.final), F.format_string("ends after '%s'", now["state"]))
+        return F.coalesce(now["error"], unfinished)
+
+    return F.aggregate(turns, machine(F.lit(START), F.lit(None).cast("string")), step, finish)
+
+
 def _segments(role: Column, text: Column, template: ChatTemplate) -> Column:
     trained = role.isin(*template.trained)
     pieces = (
