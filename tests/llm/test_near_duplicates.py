@@ -10,7 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, passed_through, prose, sql_result, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    passed_through,
+    plan_of,
+    prose,
+    sql_result,
+    with_clashing_columns,
+)
 from tests.oracle import records
 from tillflow.llm import queries
 from tillflow.llm.bagminhash import Bags, shingle_bags, signatures
@@ -74,6 +83,12 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(row["doc_id"] for row in kept) == {4: 1, None: 2, 5: 1} and passed_through(kept)
 
 
+def test_rows_with_distinct_or_no_ids_are_kept_without_being_ranked(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, prose(50, 0)), (2, prose(50, 0)), *[(None, prose(50, 1))] * 300]))
+    assert "Window" not in plan_of(kept)
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 300}
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

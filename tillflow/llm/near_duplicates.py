@@ -71,14 +71,23 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row of each of the :func:`duplicate_classes`, that with the smallest id, and all rows without an id."""
-    keepers = store(duplicate_classes(docs, matching).select(F.col("class_id").alias("key")).dropna().distinct())
-    nameless = F.col("row.doc_id").isNull()
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    rows = rows.join(keepers.withColumn("keeps", F.lit(True)), "key", "left").where(nameless | F.col("keeps"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(nameless, "row.text"))
-    return rows.withColumn("copy", copy).where(nameless | (F.col("copy") == 1)).select("row.*")
+    """One row of each of the :func:`duplicate_classes`, that with the smallest id, and all rows without an id.
+
+    Of rows that share a kept id, the one with the least text stays. Only those rows are ranked, and each task reduces
+    its own first. All columns pass through.
+    """
+    key = F.col("doc_id").cast("bigint").alias("key")
+    verdicts = duplicate_classes(docs, matching).dropna(subset="doc_id").groupBy(key)
+    verdicts = verdicts.agg(F.bool_and("is_duplicate").alias("goes"), (F.count("*") > 1).alias("repeats"))
+    affected = store(verdicts.where(F.col("goes") | F.col("repeats")))
+
+    rows = docs.select(F.struct("*").alias("row"), key)
+    kept, repeated = rows.join(affected, "key", "left_anti"), affected.where(~F.col("goes"))
+    if not repeated.isEmpty():
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
+        copies = rows.join(repeated, "key", "left_semi").withColumn("copy", copy)
+        kept = kept.unionByName(copies.where(F.col("copy") == 1).drop("copy"))
+    return kept.select("row.*")
 
 
 def _sign(batch: pa.RecordBatch, matching: Matching) -> dict:
