@@ -23,6 +23,7 @@ from tillflow.plans.erasure import erase_closed_accounts
 from tillflow.plans.gate import load_through_gate
 from tillflow.plans.loads import load_report, quarantine_table
 from tillflow.plans.operation import operate
+from tillflow.plans.quality import check_freshness
 from tillflow.plans.reconcile import reconcile_stars
 from tillflow.plans.refresh import preview_star, published_models, refresh_warehouse
 from tillflow.plans.replay import replay_dead_letters
@@ -279,3 +280,11 @@ def test_erasure_removes_the_details_of_closed_accounts_and_nothing_else(spark,
     erase_closed_accounts(*written, lake)
     for before, table in zip(written, tables):
         assert_same_rows(records(table.read()), records(before))
+
+
+def test_freshness_finds_the_newest_row_under_an_old_ingestion_date(spark, lake):
+    backdated = log_row(ORDERS, at(1), landed=at(20.5)) | {"ingestion_date": at(1).date()}
+    log_table(lake).seed(log_frame(spark, [backdated, log_row(ORDERS, at(20))]))
+    fresh, stale = (check_freshness(lake, at(day)) for day in (20.5, 30.5))
+    assert (fresh.status, fresh.age_seconds) == ("pass", 0)
+    assert (stale.status, stale.age_seconds) == ("error", 10 * 86_400)

@@ -69,7 +69,10 @@ def require_passing(report: DataFrame) -> None:
 def check_freshness(
     lake: Lake, clock: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
 ) -> Row:
-    """The age and status of the lake's raw log. Older days are read only if the recent ones are empty."""
+    """The age and status of the lake's raw log, whatever day its newest row is filed under.
+
+    Parquet's statistics skip the row groups that are too old to pass. They are read only if there is no newer row.
+    """
     log = scan_log(lake)
-    recent = log.where(F.col("ingestion_date") >= F.to_date(instant(clock - error_after)))
+    recent = log.where(F.col("ingestion_ts") >= instant(clock - error_after))
     return source_freshness(log if recent.isEmpty() else recent, [clock], warn_after, error_after).first()
