@@ -72,6 +72,15 @@ def test_quotes_and_paraphrases_are_found_among_more_items_than_the_space_has_di
     assert all(sum((n, n) in found for n in leaky if n % 4 == form) >= 90 for form in (2, 3))
 
 
+def test_short_items_are_found_in_the_middle_of_prose(spark):
+    items = {number: prose(5 + number % 16, 1000 + number) for number in range(2000)}
+    quotes = {n: items[n] for n in range(400)}
+    paraphrases = {n: edited(items[n], 0.1, n) for n in range(400, 800) if n % 16 >= 7}
+    leaky = {n: f"{prose(40 + n % 17, n)} {leak} {prose(40, -n - 1)}" for n, leak in (quotes | paraphrases).items()}
+    found = find_leaks(documents(spark, leaky.items()), benchmark(spark, items.items())).collect()
+    assert {row.doc_id for row in found if row.item_id == row.doc_id} == leaky.keys()
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer_and_odd_rows_are_clean(spark):
     question, answer = " ".join(f"asked{number}" for number in range(30)), "replied1 replied2"
     loose, quote = edited(question, 0.33, 0), f"{prose(40_000, 1)} {question}"

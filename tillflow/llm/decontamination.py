@@ -1,8 +1,10 @@
 """Find benchmark items in a corpus, whether they are quoted or paraphrased.
 
 Every passage of every document is projected into a latent semantic space and compared with the items' passages by
-cosine. Around each candidate, the stretch of the document that fits the item best is then checked term by term: how
-much of the item it holds in order (the longest common subsequence), and whether the item's answer is there.
+cosine. The prose around a short item drowns it in its passage, so an index of the items' terms adds every place that
+holds enough of an item, whatever the cosine. Around each candidate, the stretch of the document that fits the item best
+is then checked term by term: how much of the item it holds in order (the longest common subsequence), and whether the
+item's answer is there.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.arrays import find
 from tillflow.llm.latent import STRIDE, LatentSpace, Passages, feature_of, fit_latent_space
+from tillflow.llm.overlaps import TermIndex
 from tillflow.llm.runtime import Batches, id_and_text, map_partitions, store, unpack, whole_text
 from tillflow.llm.words import split_terms
 from tillflow.operators.relational import union_all
@@ -33,7 +37,8 @@ class Criteria:
     A candidate has ``cosine`` with a passage of the item, and reaches ``strength`` times as far in its direction. It
     must hold ``coverage`` of the IDF weight of the item's terms, and either ``quoted`` of the terms in order, or
     ``paraphrased`` of them and ``answer`` of the answer's weight. An item of under ``min_terms`` terms can't be told
-    from chance and matches nothing. The benchmark is searched for in blocks of about ``block_bytes``.
+    from chance and matches nothing. A stretch that meets those shares with at least ``min_terms`` terms in order needs
+    no cosine. The benchmark is searched for in blocks of about ``block_bytes``.
     """
 
     cosine: float = 0.5
@@ -124,28 +129,51 @@ class _Search:
         self.space, self.criteria, self.item_ids = space, criteria, items["item_id"].combine_chunks()
         self.items, self.answers = Passages.of(items["text"]), split_terms(items["answer"])
         self.answer_hashes = self.answers.hashes()
-        vectors = space.embed(self.items)
+        self.vectors = vectors = space.embed(self.items)
         lengths = np.linalg.norm(vectors, axis=1)
         self.probes = np.flatnonzero((lengths > 0) & (self.items.terms.counts[self.items.row] >= criteria.min_terms))
         self.lengths, self.directions = lengths[self.probes], vectors[self.probes] / lengths[self.probes, None]
         self.item = lru_cache(4096)(self._describe)
+        widths = _widest(self.items.terms.counts)
+        self.term_index = TermIndex(self.items, space.idf, widths, criteria.coverage, criteria.min_terms)
 
     def run(self, batches: Batches) -> Batches:
         """The leaks of each batch."""
         for batch in batches:
             passages, best = Passages.of(batch["text"]), {}
-            for row, item, expected_start, cosine in self._candidates(passages):
-                if found := self._check(passages, row, self.item(item), expected_start):
-                    best[row, item] = max(best.get((row, item), ()), (*found, cosine))
+            for row, item, found in self._leaks(passages):
+                best[row, item] = max(best.get((row, item), ()), found)
             if best:
                 (rows, items), (lcs, answer, start, end, cosine) = zip(*best), zip(*best.values())
                 keys = {name: batch[name].take(list(rows)) for name in ("doc_id", "text_hash")}
                 evidence = {"start": start, "end": end, "cosine": cosine, "lcs_share": lcs, "answer_share": answer}
                 yield pa.record_batch(keys | {"item_id": self.item_ids.take(list(items))} | evidence)
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """The text, the item, the term at which the item would start there, and the cosine."""
-        vectors = self.space.embed(passages)
+    def _leaks(self, passages: Passages) -> Iterator[tuple[int, int, tuple]]:
+        """The text, the item and the evidence of every occurrence. One may be found several times."""
+        vectors, stretches = self.space.embed(passages), list(self.term_index.search(passages))
+        pairs = np.unique(np.array([row << 32 | item for row, item, _ in stretches], np.int64))
+        for row, item, start, cosine in self._candidates(passages, vectors, pairs):
+            if found := self._check(passages, row, self.item(item), start):
+                yield row, item, (*found, cosine)
+        for row, item, start in stretches:
+            found = self._check(passages, row, self.item(item), start)
+            if found and found[0] >= self.criteria.min_terms / self.item(item).length:
+                yield row, item, (*found, self._cosine(passages, vectors, row, item, start))
+
+    def _cosine(self, passages: Passages, vectors: np.ndarray, row: int, item: int, start: int) -> float:
+        """The greatest cosine of the text's passage at that term with a passage of the item."""
+        first, last = np.searchsorted(passages.row, [row, row + 1])
+        vector = vectors[min(first + start // STRIDE, last - 1)]
+        own = self.vectors[slice(*np.searchsorted(self.items.row, [item, item + 1]))]
+        lengths = np.linalg.norm(own, axis=1) * np.linalg.norm(vector)
+        return float(np.max(own @ vector / np.where(lengths > 0, lengths, 1)))
+
+    def _candidates(self, passages: Passages, vectors: np.ndarray, pairs: np.ndarray) -> Iterator[tuple]:
+        """The text, the item, the term at which the item would start there, and the cosine.
+
+        Only the ``pairs`` of text and item share enough terms to pass the checks, so no others are listed.
+        """
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         for first in range(0, len(self.probes), _PROBES_AT_ONCE):
             some = slice(first, first + _PROBES_AT_ONCE)
@@ -154,6 +182,7 @@ class _Search:
             passage, probe = np.divmod(strong, reach.shape[1])
             cosine = reach[passage, probe] / lengths[passage]
             near = cosine >= self.criteria.cosine
+            near &= find(pairs, passages.row[passage] << 32 | self.items.row[self.probes[some]][probe]) >= 0
             passage, probe = passage[near], self.probes[some][probe[near]]
             start = passages.start[passage] - self.items.start[probe]
             yield from zip(*(v.tolist() for v in (passages.row[passage], self.items.row[probe], start, cosine[near])))
@@ -168,8 +197,7 @@ class _Search:
         if _held(item.weights, around) < criteria.coverage:
             return None
 
-        # A paraphrase may be half again as long as the item.
-        width = min(item.length * 3 // 2, len(around))
+        width = min(_widest(item.length), len(around))
         gathered = np.cumsum([0, *(item.weights.get(term, 0) for term in around)])
         offset = int(np.argmax(gathered[width:] - gathered[:-width]))
         begin, stretch = begin + offset, around[offset : offset + width]
@@ -199,5 +227,10 @@ class _Search:
         return dict(zip(distinct.tolist(), (idf / idf.sum()).tolist()))
 
 
+def _widest(length: int | np.ndarray) -> int | np.ndarray:
+    """A paraphrase may be half again as long as the item."""
+    return length * 3 // 2
+
+
 def _held(weights: dict[int, float], terms: Sequence[int]) -> float:
     return round(sum(map(weights.get, weights.keys() & terms)), 6)
