@@ -81,6 +81,21 @@ def test_short_items_are_found_in_the_middle_of_prose(spark):
     assert {row.doc_id for row in found if row.item_id == row.doc_id} == leaky.keys()
 
 
+def test_a_long_part_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
+    items = {0: prose(59, 1000), 1: prose(300, 1001)}
+
+    def part(item, start, length):
+        return " ".join(items[item].split()[start : start + length])
+
+    parts = [part(0, 0, 40), part(1, 70, 100), part(1, 25, 13), edited(part(1, 32, 48), 0.2, 1), part(1, 25, 12)]
+    texts = [f"{prose(50, n, 'bb')} {text} {prose(50, -n, 'bb')}" for n, text in enumerate(parts)]
+    docs = documents(spark, enumerate([*texts, part(1, 25, 7), part(1, 32, 7)])).coalesce(1)
+    found = {row.doc_id: row for row in find_leaks(docs, benchmark(spark, items.items())).collect()}
+    assert {doc_id: row.item_id for doc_id, row in found.items()} == {0: 0, 1: 1, 2: 1, 3: 1}
+    assert [found[n].lcs_share for n in range(3)] == [40 / 59, 100 / 300, 13 / 300]
+    assert [texts[n].encode()[found[n].start : found[n].end].decode() for n in range(3)] == parts[:3]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer_and_odd_rows_are_clean(spark):
     question, answer = " ".join(f"asked{number}" for number in range(30)), "replied1 replied2"
     loose, quote = edited(question, 0.33, 0), f"{prose(40_000, 1)} {question}"

@@ -4,7 +4,7 @@ Every passage of every document is projected into a latent semantic space and co
 cosine. The prose around a short item drowns it in its passage, so an index of the items' terms adds every place that
 holds enough of an item, whatever the cosine. Around each candidate, the stretch of the document that fits the item best
 is then checked term by term: how much of the item it holds in order (the longest common subsequence), and whether the
-item's answer is there.
+item's answer is there. A part of an item is a leak too: a long unbroken run of its terms, or most of a passage of it.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import find
+from tillflow.llm.arrays import find, ranges
 from tillflow.llm.latent import STRIDE, LatentSpace, Passages, feature_of, fit_latent_space
-from tillflow.llm.overlaps import TermIndex
+from tillflow.llm.overlaps import RunIndex, TermIndex, widest
 from tillflow.llm.runtime import Batches, id_and_text, map_partitions, store, unpack, whole_text
 from tillflow.llm.words import split_terms
 from tillflow.operators.relational import union_all
@@ -38,7 +38,8 @@ class Criteria:
     must hold ``coverage`` of the IDF weight of the item's terms, and either ``quoted`` of the terms in order, or
     ``paraphrased`` of them and ``answer`` of the answer's weight. An item of under ``min_terms`` terms can't be told
     from chance and matches nothing. A stretch that meets those shares with at least ``min_terms`` terms in order needs
-    no cosine. The benchmark is searched for in blocks of about ``block_bytes``.
+    no cosine. Nor does a part of an item, however long the item: ``run`` consecutive terms, or ``quoted`` of one of its
+    passages in order. The benchmark is searched for in blocks of about ``block_bytes``.
     """
 
     cosine: float = 0.5
@@ -49,6 +50,7 @@ class Criteria:
     answer: float = 0.5
     min_terms: int = 5
     block_bytes: int = 4 * 2**20
+    run: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -134,8 +136,16 @@ class _Search:
         self.probes = np.flatnonzero((lengths > 0) & (self.items.terms.counts[self.items.row] >= criteria.min_terms))
         self.lengths, self.directions = lengths[self.probes], vectors[self.probes] / lengths[self.probes, None]
         self.item = lru_cache(4096)(self._describe)
-        widths = _widest(self.items.terms.counts)
-        self.term_index = TermIndex(self.items, space.idf, widths, criteria.coverage, criteria.min_terms)
+        hashes, terms, row = self.items.hashes, self.items.terms, self.items.row
+        self.term_index = TermIndex(hashes, terms.counts, space.idf, criteria.coverage, criteria.min_terms)
+        self.run_index = RunIndex(self.items, criteria.run, criteria.min_terms)
+
+        # The parts are the passages of the items that have several. The last is moved back so that it is full too.
+        self.part_starts = np.minimum(terms.bounds[row] + self.items.start, terms.bounds[row + 1] - 2 * STRIDE)
+        sizes = np.where(terms.counts[row] > 2 * STRIDE, 2 * STRIDE, 0)
+        parts = hashes[ranges(self.part_starts, sizes)]
+        self.part_index = TermIndex(parts, sizes, space.idf, criteria.coverage, criteria.min_terms)
+        self.part = lru_cache(4096)(self._describe_part)
 
     def run(self, batches: Batches) -> Batches:
         """The leaks of each batch."""
@@ -160,6 +170,13 @@ class _Search:
             found = self._check(passages, row, self.item(item), start)
             if found and found[0] >= self.criteria.min_terms / self.item(item).length:
                 yield row, item, (*found, self._cosine(passages, vectors, row, item, start))
+        for row, item, begin, end in self.run_index.search(passages):
+            cosine = self._cosine(passages, vectors, row, item, begin - passages.terms.bounds[row])
+            yield row, item, (*_evidence(passages, row, self.item(item), begin, end), cosine)
+        for row, part, start in self.part_index.search(passages):
+            if found := self._check_part(passages, row, part, start):
+                item = int(self.items.row[part])
+                yield row, item, (*found, self._cosine(passages, vectors, row, item, start))
 
     def _cosine(self, passages: Passages, vectors: np.ndarray, row: int, item: int, start: int) -> float:
         """The greatest cosine of the text's passage at that term with a passage of the item."""
@@ -188,38 +205,47 @@ class _Search:
             yield from zip(*(v.tolist() for v in (passages.row[passage], self.items.row[probe], start, cosine[near])))
 
     def _check(self, passages: Passages, row: int, item: _Item, expected_start: int) -> tuple | None:
-        """The LCS share, the answer share and the byte range of a leak near the expected start, if there is one."""
-        terms, criteria = passages.terms, self.criteria
-        first, last = terms.bounds[row : row + 2].tolist()
+        """The evidence of a leak of the whole item near the expected start, if there is one."""
+        if not (span := self._best_stretch(passages, row, item, expected_start)):
+            return None
+        found, criteria = _evidence(passages, row, item, *span), self.criteria
+        lcs, answer = found[:2]
+        return found if lcs >= criteria.quoted or (lcs >= criteria.paraphrased and answer >= criteria.answer) else None
+
+    def _check_part(self, passages: Passages, row: int, number: int, expected_start: int) -> tuple | None:
+        """The evidence of a quote of one passage of an item near the expected start, if there is one."""
+        part = self.part(number)
+        if not (span := self._best_stretch(passages, row, part, expected_start)):
+            return None
+        lcs = lcs_length(part.places, part.length, passages.hashes[slice(*span)].tolist())
+        if lcs < self.criteria.run or lcs / part.length < self.criteria.quoted:
+            return None
+        return _evidence(passages, row, self.item(int(self.items.row[number])), *span)
+
+    def _best_stretch(self, passages: Passages, row: int, item: _Item, expected_start: int) -> tuple[int, int] | None:
+        """The range of terms near the expected start that gathers most of the item's weight, if it holds enough."""
+        first, last = passages.terms.bounds[row : row + 2].tolist()
         slack = 2 * STRIDE + item.length
         begin = first + max(expected_start - slack, 0)
         around = passages.hashes[begin : min(first + expected_start + item.length + slack, last)].tolist()
-        if _held(item.weights, around) < criteria.coverage:
+        if _held(item.weights, around) < self.criteria.coverage:
             return None
 
-        width = min(_widest(item.length), len(around))
+        width = min(widest(item.length), len(around))
         gathered = np.cumsum([0, *(item.weights.get(term, 0) for term in around)])
         offset = int(np.argmax(gathered[width:] - gathered[:-width]))
-        begin, stretch = begin + offset, around[offset : offset + width]
-        if _held(item.weights, stretch) < criteria.coverage:
-            return None
-
-        lcs = lcs_length(item.places, item.length, stretch) / item.length
-        answer_end = min(begin + width + STRIDE + 2 * len(item.answer_weights), last)
-        answer = _held(item.answer_weights, passages.hashes[begin:answer_end].tolist())
-        if lcs < criteria.quoted and (lcs < criteria.paraphrased or answer < criteria.answer):
-            return None
-        shared = [begin + place for place, term in enumerate(stretch) if term in item.places]
-        return lcs, answer, terms.starts[shared[0]] - terms.offsets[row], terms.ends[shared[-1]] - terms.offsets[row]
+        held = _held(item.weights, around[offset : offset + width])
+        return (begin + offset, begin + offset + width) if held and held >= self.criteria.coverage else None
 
     def _describe(self, number: int) -> _Item:
         terms = self.items.hashes[slice(*self.items.terms.bounds[number : number + 2])]
         answer = self.answer_hashes[slice(*self.answers.bounds[number : number + 2])]
-        places: dict[int, int] = {}
-        for place, term in enumerate(terms.tolist()):
-            places[term] = places.get(term, 0) | 1 << place
         answer = answer if len(answer) else terms[len(terms) * 3 // 4 :]
-        return _Item(len(terms), places, self._weigh(terms), self._weigh(answer))
+        return _Item(len(terms), _places(terms), self._weigh(terms), self._weigh(answer))
+
+    def _describe_part(self, number: int) -> _Item:
+        terms = self.items.hashes[self.part_starts[number] :][: 2 * STRIDE]
+        return _Item(len(terms), _places(terms), self._weigh(terms), {})
 
     def _weigh(self, terms: np.ndarray) -> dict[int, float]:
         distinct = np.unique(terms)
@@ -227,9 +253,21 @@ class _Search:
         return dict(zip(distinct.tolist(), (idf / idf.sum()).tolist()))
 
 
-def _widest(length: int | np.ndarray) -> int | np.ndarray:
-    """A paraphrase may be half again as long as the item."""
-    return length * 3 // 2
+def _evidence(passages: Passages, row: int, item: _Item, begin: int, end: int) -> tuple:
+    """The LCS share, the answer share and the byte range of what a range of terms holds of the item."""
+    terms, stretch = passages.terms, passages.hashes[begin:end].tolist()
+    lcs = lcs_length(item.places, item.length, stretch) / item.length
+    answer_end = min(end + STRIDE + 2 * len(item.answer_weights), terms.bounds[row + 1])
+    answer = _held(item.answer_weights, passages.hashes[begin:answer_end].tolist())
+    shared = [begin + place for place, term in enumerate(stretch) if term in item.places]
+    return lcs, answer, terms.starts[shared[0]] - terms.offsets[row], terms.ends[shared[-1]] - terms.offsets[row]
+
+
+def _places(terms: np.ndarray) -> dict[int, int]:
+    places: dict[int, int] = {}
+    for place, term in enumerate(terms.tolist()):
+        places[term] = places.get(term, 0) | 1 << place
+    return places
 
 
 def _held(weights: dict[int, float], terms: Sequence[int]) -> float:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tillflow.llm.arrays import bounds_of, find, ranges, runs, tally
+from tillflow.llm.arrays import bounds_of, find, ranges, row_hashes, runs, sliding, tally
 from tillflow.llm.latent import STRIDE, Passages, feature_of
 
 _HITS_AT_ONCE = 2**18
@@ -14,14 +14,20 @@ _FILTER_BITS = 20
 _ROUNDING = 1e-5
 
 
+def widest(length: int | np.ndarray) -> int | np.ndarray:
+    """A paraphrase may be half again as long as the item."""
+    return length * 3 // 2
+
+
 class TermIndex:
-    """Finds every stretch of an item's ``widths`` terms that may hold ``coverage`` of the item's IDF weight.
+    """Finds every stretch, as wide as a paraphrase, that may hold ``coverage`` of an item's IDF weight.
 
+    The items are given as the flat ``hashes`` of their terms and the ``counts`` of those.
     An item's commonest terms, up to half that coverage, are taken as present everywhere and so need no lookup.
     """
 
-    def __init__(self, items: Passages, idf: np.ndarray, widths: np.ndarray, coverage: float, min_terms: int):
-        item, term, _ = tally(items.hashes, items.terms.bounds)
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, idf: np.ndarray, coverage: float, min_terms: int):
+        (item, term, _), widths = tally(hashes, bounds_of(counts)), widest(counts)
         term = term[np.lexsort((idf[feature_of(term)], item))]
         weight = idf[feature_of(term)].astype(float)
         weight /= np.bincount(item, weight)[item]
@@ -29,7 +35,7 @@ class TermIndex:
         common = total - np.repeat((total - weight)[firsts], sizes) <= coverage / 2
         self.needed = coverage - np.bincount(item[common], weight[common], len(widths)) - _ROUNDING
 
-        listed = ~common & (items.terms.counts[item] >= min_terms)
+        listed = ~common & (counts[item] >= min_terms)
         self.item, self.weight, self.widths, self.terms = item[listed], weight[listed], widths, _Keys(term[listed])
         self.code = find(self.terms.keys, term[listed])
 
@@ -57,6 +63,37 @@ class TermIndex:
         return zip(*(column[distinct].tolist() for column in found))
 
 
+class RunIndex:
+    """Finds every unbroken run of ``run`` terms of an item, or of all the terms of a shorter one."""
+
+    def __init__(self, items: Passages, run: int, min_terms: int):
+        counts, self.tables = items.terms.counts, {}
+        widths = np.where(counts >= min_terms, np.minimum(counts, run), 0)
+        for width in np.unique(widths[widths > 0]).tolist():
+            own = np.flatnonzero(widths == width)
+            item, offset = np.repeat(own, counts[own] - width + 1), ranges(0, counts[own] - width + 1)
+            hashes = row_hashes(sliding(items.hashes, width))[items.terms.bounds[item] + offset]
+            order = np.argsort(hashes, kind="stable")
+            order = order[runs(hashes[order], item[order])[0]]
+            self.tables[width] = _Keys(hashes), bounds_of(runs(hashes[order])[1]), item[order]
+
+    def search(self, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+        """The text, the item, and the range of the batch's terms that consecutive runs of the item cover."""
+        bounds = passages.terms.bounds
+        for width, (phrases, holder_bounds, holders) in self.tables.items():
+            places, codes = phrases.locate(row_hashes(sliding(passages.hashes, width)))
+            rows = np.searchsorted(bounds, places, "right") - 1
+            inside, spans = places + width <= bounds[rows + 1], {}
+            for row, place, code in zip(*(column[inside].tolist() for column in (rows, places, codes))):
+                for item in holders[holder_bounds[code] : holder_bounds[code + 1]].tolist():
+                    begin, end = spans.get((row, item), (place, place))
+                    if end < place:
+                        yield row, item, begin, end
+                        begin = place
+                    spans[row, item] = begin, place + width
+            yield from ((*pair, *span) for pair, span in spans.items())
+
+
 class _Keys:
     """Sorted distinct hashes, behind a table of their leading bits that spares most values the binary search."""
 
