@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.oracle import records
-from tillflow.llm import queries
+from tillflow.llm import decontamination, queries
 from tillflow.llm.decontamination import Criteria, drop_contaminated, find_leaks, flag_contaminated, lcs_length
 from tillflow.llm.latent import Passages, feature_of, fit_latent_space
 
@@ -96,6 +97,14 @@ def test_a_long_part_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
     assert [texts[n].encode()[found[n].start : found[n].end].decode() for n in range(3)] == parts[:3]
 
 
+def test_paraphrases_are_found_where_the_space_saw_little_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "fit_latent_space", partial(fit_latent_space, sample_passages=200))
+    items = {number: prose(10 + number % 5, 1000 + number) for number in range(500)}
+    leaky = {n: f"{prose(60 + n % 17, n)} {edited(item, 0.1, n)} {prose(60, -n - 1)}" for n, item in items.items()}
+    found = find_leaks(documents(spark, leaky.items()), benchmark(spark, items.items()))
+    assert set(found.select("doc_id", "item_id").collect()) == {(n, n) for n in leaky}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer_and_odd_rows_are_clean(spark):
     question, answer = " ".join(f"asked{number}" for number in range(30)), "replied1 replied2"
     loose, quote = edited(question, 0.33, 0), f"{prose(40_000, 1)} {question}"
