@@ -72,6 +72,16 @@ def test_foreign_and_letterless_texts_are_rejected(spark, models):
     assert [row["text"] for row in kept] == [prose(20, -1)] and passed_through(kept)
 
 
+def test_the_floor_overrides_a_tighter_calibration_unless_it_is_turned_off(spark):
+    rows = labelled(spark, [(prose(100, seed), "aa") for seed in range(300)])
+    floored, calibrated = train_language_models(rows), train_language_models(rows, least_tolerance=0)
+    assert 0 < calibrated.tolerance == floored.calibrated_tolerance < floored.tolerance == 1.5
+
+    docs = documents(spark, [(1, prose(100, 0)), (2, f"{prose(100, -1)} {prose(3, 0, 'dd')}")])
+    assert sorted(row.doc_id for row in drop_rejected(docs, floored).collect()) == [1, 2]
+    assert [row.doc_id for row in drop_rejected(docs, calibrated).collect()] == [1]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], "und"), ([("?", "aa")], "und"), ([("same", "zz"), ("same", "yy")], "yy")]
 )

@@ -2,7 +2,8 @@
 
 Spark counts the n-grams of a bounded sample of labelled texts. A fifth of the sample is first held back to calibrate
 two things: how a lead in bits translates into a probability, and how many bits beyond the usual a text of a known
-language may cost. A text that costs more, such as one in a language that was never learned, is rejected.
+language may cost. That tolerance is raised to a floor, ``least_tolerance``, where calibration gives less. A text that
+costs more, such as one in a language that was never learned, is rejected.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ MAX_LANGUAGES = 1_000
 _HELD_BACK = 0.2
 # A text of this many characters strays from the usual bits as much by chance as long texts do by their content.
 _STEADY_LENGTH = 200
-_LEAST_TOLERANCE = 1.5
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """One character model per language, and their calibration. Without calibration, nothing is too unusual."""
+    """One character model per language, and their calibration. Without calibration, nothing is too unusual.
+
+    Texts are judged by ``tolerance``, the greater of ``calibrated_tolerance`` and the floor given in training.
+    """
 
     order: int
     languages: list[str]
@@ -39,6 +42,7 @@ class LanguageModels:
     usual_bits: np.ndarray
     tolerance: float = math.inf
     sharpness: float = 1.0
+    calibrated_tolerance: float = math.inf
 
 
 def train_language_models(
@@ -48,12 +52,17 @@ def train_language_models(
     max_grams: int = 2_000_000,
     calibration_texts: int = 20_000,
     false_rejections: float = 0.001,
+    least_tolerance: float = 1.5,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing.
 
     Each language is learned from distinct whole texts, drawn by their hash, of about ``sample_bytes``. The languages
     share ``max_grams`` n-grams equally and keep their most frequent, which bounds what is collected and broadcast. At
-    most ``calibration_texts`` set the tolerance, such that about ``false_rejections`` of like texts exceed it.
+    most ``calibration_texts`` calibrate a tolerance, such that about ``false_rejections`` of like texts exceed it.
+
+    ``least_tolerance``, in bits per character, overrides a tighter calibration, and fewer texts are then rejected. It
+    spares the most unusual texts of a clean corpus, but also foreign ones that come as close. With 0, calibration
+    alone decides.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).limit(MAX_LANGUAGES + 1).collect()
@@ -69,7 +78,8 @@ def train_language_models(
     if not len(counts):
         return LanguageModels(order, [], [], np.empty(0))
     calibrated = _calibrate(_estimate(counts, "trial", order), sample, calibration_texts, false_rejections)
-    return replace(calibrated, models=_estimate(counts, "total", order).models)
+    tolerance = max(calibrated.calibrated_tolerance, least_tolerance)
+    return replace(calibrated, models=_estimate(counts, "total", order).models, tolerance=tolerance)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -146,9 +156,9 @@ def _calibrate(trial: LanguageModels, sample: DataFrame, limit: int, false_rejec
     right = bits.argmin(axis=1) == truth
     least, lengths, truth = bits.min(axis=1)[right], lengths[right], truth[right]
     usual = np.array([np.median(least[truth == known]) if known in truth else np.inf for known in range(bits.shape[1])])
-    excess = np.append(_excess(least, usual[truth], lengths), _LEAST_TOLERANCE)
-    tolerance = max(np.quantile(excess, 1 - false_rejections, method="higher"), _LEAST_TOLERANCE)
-    return replace(trial, usual_bits=usual, tolerance=float(tolerance), sharpness=float(sharpness))
+    excess = _excess(least, usual[truth], lengths)
+    tolerance = np.quantile(excess, 1 - false_rejections, method="higher") if len(excess) else math.inf
+    return replace(trial, usual_bits=usual, calibrated_tolerance=float(tolerance), sharpness=float(sharpness))
 
 
 def _log_scores(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
