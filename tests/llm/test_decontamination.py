@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from functools import partial
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.oracle import records
-from tillflow.llm import decontamination, queries
+from tillflow.llm import decontamination, latent, queries
 from tillflow.llm.decontamination import Criteria, drop_contaminated, find_leaks, flag_contaminated, lcs_length
 from tillflow.llm.latent import Passages, feature_of, fit_latent_space
 
@@ -43,6 +43,29 @@ def test_the_space_captures_nearly_as_much_as_an_exact_svd(spark):
     assert np.sum((matrix @ basis) ** 2) >= 0.85 * np.sum(np.linalg.svd(matrix, compute_uv=False)[:12] ** 2)
 
 
+def test_every_text_of_a_large_corpus_shapes_the_space(spark):
+    rare = [f"rare{number}" for number in range(100)]
+    texts = [f"{word} {'common ' * 16_000}" for word in rare]
+    space = fit_latent_space(documents(spark, enumerate(texts)), documents(spark, []), rank=4)
+    assert space.feature_vectors[feature_of(Passages.of(pa.array(rare)).hashes)].any(axis=1).all()
+
+
+def test_the_distributed_product_equals_the_dense_one_over_all_passages(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("abcdefghij", k=length)) for length in (0, 1, 17, 33, 300_000, 500)]
+    passages, numbers = Passages.of(pa.array(texts)), np.random.default_rng(0)
+    idf = np.append(numbers.uniform(1, 2, latent.FEATURES), 0).astype(np.float32)
+    basis = numbers.random((len(idf), 3), np.float32)
+
+    features = np.hstack([passages.halves[passages.first_half], passages.halves[passages.first_half + 1]])
+    used = np.unique(features)
+    dense = (features[:, :, None] == used).sum(axis=1) * idf[used] / np.linalg.norm(idf[features], axis=1)[:, None] / 2
+    matrix = latent._list_halves(documents(spark, enumerate(texts * 2))).selectExpr("*", "0.5D AS weight")
+    product = latent.gram_product(matrix.repartition(3), idf, basis)
+    assert product[used] == pytest.approx(dense.T @ dense @ basis[used], rel=1e-4)
+    assert not np.delete(product, used, axis=0).any()
+
+
 def test_bit_parallel_lcs_equals_the_table():
     chance = random.Random(0)
     for _ in range(200):
@@ -98,7 +121,11 @@ def test_a_long_part_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
 
 
 def test_paraphrases_are_found_where_the_space_saw_little_of_the_corpus(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "fit_latent_space", partial(fit_latent_space, sample_passages=200))
+    def fit_on_200_passages(docs, items):
+        little = fit_latent_space(docs.where("doc_id < 22"), items.where("item_id < 100"))
+        return replace(fit_latent_space(docs, items), feature_vectors=little.feature_vectors)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit_on_200_passages)
     items = {number: prose(10 + number % 5, 1000 + number) for number in range(500)}
     leaky = {n: f"{prose(60 + n % 17, n)} {edited(item, 0.1, n)} {prose(60, -n - 1)}" for n, item in items.items()}
     found = find_leaks(documents(spark, leaky.items()), benchmark(spark, items.items()))

@@ -40,6 +40,9 @@ class Criteria:
     from chance and matches nothing. A stretch that meets those shares with at least ``min_terms`` terms in order needs
     no cosine. Nor does a part of an item, however long the item: ``run`` consecutive terms, or ``quoted`` of one of its
     passages in order. The benchmark is searched for in blocks of about ``block_bytes``.
+
+    A few common words in the right order are no paraphrase. Short of a quote, the shared terms must be so rare that
+    an unrelated passage holds them all with at most the probability ``chance``, or once in the whole search.
     """
 
     cosine: float = 0.5
@@ -51,6 +54,7 @@ class Criteria:
     min_terms: int = 5
     block_bytes: int = 4 * 2**20
     run: int = 13
+    chance: float = 1e-6
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -210,7 +214,16 @@ class _Search:
             return None
         found, criteria = _evidence(passages, row, item, *span), self.criteria
         lcs, answer = found[:2]
-        return found if lcs >= criteria.quoted or (lcs >= criteria.paraphrased and answer >= criteria.answer) else None
+        if lcs >= criteria.quoted:
+            return found
+        is_paraphrase = lcs >= criteria.paraphrased and answer >= criteria.answer
+        return found if is_paraphrase and not self._may_be_chance(item, passages.hashes[slice(*span)]) else None
+
+    def _may_be_chance(self, item: _Item, stretch: np.ndarray) -> bool:
+        """Whether unrelated text may share as much with the item. An IDF is minus the log of a term's probability."""
+        shared = np.fromiter(item.weights.keys() & stretch.tolist(), stretch.dtype)
+        probability = math.exp(-self.space.idf[feature_of(shared)].sum(dtype=float))
+        return probability > self.criteria.chance and probability * self.space.comparisons > 1
 
     def _check_part(self, passages: Passages, row: int, number: int, expected_start: int) -> tuple | None:
         """The evidence of a quote of one passage of an item near the expected start, if there is one."""

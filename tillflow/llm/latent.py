@@ -8,6 +8,7 @@ task multiplies its own rows as ``A'(A Q)``, Spark sums the products, and only t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_lists, bounds_of, from_binary, owners, ranges
-from tillflow.llm.runtime import Batches, drawn, map_batches, map_partitions, store, whole_text
+from tillflow.llm.arrays import as_binary, bounds_of, from_binary, owners, ranges, runs
+from tillflow.llm.runtime import Batches, map_batches, map_partitions, store, whole_text
 from tillflow.llm.words import Words, split_terms
+from tillflow.operators.relational import union_all
 
 FEATURES = 2**15
 STRIDE = 16
 _PADDING = FEATURES
 _OVERSAMPLING = 8
-_PASSAGES_PER_TASK = 20_000
+_HALVES_PER_TASK = 2**20
+_HALVES_AT_ONCE = 2**14
+_ROWS_AT_ONCE = 1024
 _STRIPS = 32
 
 
@@ -52,10 +56,14 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each feature's ``idf``, and its row of the right singular vectors times that weight."""
+    """Each feature's ``idf``, and its row of the right singular vectors times that weight.
+
+    ``comparisons`` is about how many pairs there are of a passage of the corpus and one of the queries.
+    """
 
     idf: np.ndarray
     feature_vectors: np.ndarray
+    comparisons: float
 
     def embed(self, passages: Passages) -> np.ndarray:
         """Project the passages' TF-IDF vectors. Each half is summed once for the two passages that it is in."""
@@ -68,44 +76,54 @@ def feature_of(term_hashes: np.ndarray) -> np.ndarray:
     return term_hashes.view(np.int64) & (FEATURES - 1)
 
 
-def fit_latent_space(
-    docs: DataFrame, queries: DataFrame, rank: int = 128, sample_passages: int = 60_000, power_iterations: int = 2
-) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int = 128, power_iterations: int = 2) -> LatentSpace:
     """Fit a space to the ``text`` of a corpus and of the queries that will be searched for in it.
 
-    Frequencies are counted over all texts. The SVD sees whole texts, drawn by their hash, of about ``sample_passages``
-    passages from either table. Both weigh the same in all, so that the space also tells the queries apart.
+    Frequencies are counted over all texts, and the SVD sees every passage of every distinct text. Both tables weigh
+    the same in all, so that the space also tells the queries apart.
     """
-    sides = [table.select(whole_text().alias("text")) for table in (docs, queries)]
+    sides = [store(_list_halves(table)) for table in (docs, queries)]
     holders = [_count_holders(texts) for texts in sides]
     everywhere = sum(holders)
     idf = np.append(np.log((everywhere[-1] + 2) / (everywhere[:-1] + 1)), 0).astype(np.float32)
 
-    samples = [_sample(texts, int(counts[-1]), sample_passages) for texts, counts in zip(sides, holders)]
-    matrix = store(samples[0].unionByName(samples[1]).repartition(math.ceil(sample_passages / _PASSAGES_PER_TASK)))
+    weighted = [texts.withColumn("weight", F.lit(max(held[-1], 1.0) ** -0.5)) for texts, held in zip(sides, holders)]
+    # Each task sends a whole product however few rows it has, so there are only as many as the work is worth.
+    busy_cores = min(docs.sparkSession.sparkContext.defaultParallelism, int(everywhere[-1]) // _HALVES_AT_ONCE + 1)
+    matrix = union_all(weighted).coalesce(max(busy_cores, math.ceil(everywhere[-1] / _HALVES_PER_TASK)))
     basis = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING), np.float32)
     for _ in range(power_iterations + 1):
         basis = _left_singular_vectors(gram_product(matrix, idf, basis))
-    return LatentSpace(idf, np.ascontiguousarray(basis[:, :rank] * idf[:, None]))
+    return LatentSpace(idf, np.ascontiguousarray(basis[:, :rank] * idf[:, None]), holders[0][-1] * holders[1][-1])
 
 
 def gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A'(A basis)``, where a row of ``A`` sums the ``idf`` of its ``features``, scaled to about its ``weight``."""
+    """``A'(A basis)``, where a row of ``A`` sums the ``idf`` of two adjacent ``halves``, scaled to about ``weight``."""
     shared = matrix.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
     def multiply(batches: Batches) -> Batches:
-        product = np.zeros(shared.value.T.shape, np.float32)
+        product = np.zeros(shared.value.shape, np.float32)
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().astype(np.intp).reshape(len(batch), -1)
-            scale = batch["weight"].to_numpy() / np.linalg.norm(idf[features], axis=1)
-            for column, projected in zip(product, _sum_rows(shared.value, features).T * scale**2):
-                column += np.bincount(features.ravel(), np.repeat(projected, features.shape[1]), len(idf))
-        for number, column in enumerate(product):
+            halves, text = _read_halves(batch)
+            squares = np.square(idf)[halves].sum(axis=1)
+            first = np.flatnonzero(text[:-1] == text[1:])
+            scale = np.zeros(len(halves), np.float32)
+            scale[first] = batch["weight"].to_numpy()[text[first]] ** 2 / (squares[first] + squares[first + 1])
+            for start in range(0, len(halves), _HALVES_AT_ONCE):
+                some = slice(start, start + _HALVES_AT_ONCE + 1)
+                sums = _sum_rows(shared.value, halves[some])
+                projected = (sums[:-1] + sums[1:]) * scale[some][:-1, None]
+                sums[0], sums[1:] = 0, projected
+                sums[:-1] += projected
+                _add_rows(product, halves[some], sums)
+        for number, column in enumerate(product.T):
             yield pa.record_batch({"number": [number], "values": [column.tobytes()]})
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        total = from_binary(parts["values"])[0].view(np.float32).reshape(len(parts), -1).sum(axis=0, dtype=np.float64)
-        return pa.table({"number": parts["number"][:1], "values": [total.astype(np.float32).tobytes()]})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(idf))
+        for parts in batches:
+            total += from_binary(parts["values"])[0].view(np.float32).reshape(len(parts), -1).sum(axis=0, dtype=float)
+        yield pa.record_batch({"number": parts["number"][:1], "values": [total.astype(np.float32).tobytes()]})
 
     schema = "number long, values binary"
     columns = map_partitions(matrix, multiply, schema).groupBy("number").applyInArrow(add_up, schema)
@@ -116,15 +134,38 @@ def gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nd
     return product
 
 
+def _list_halves(table: DataFrame) -> DataFrame:
+    """Each distinct text as the features of its half passages, two bytes a term, and its number of ``copies``."""
+
+    def list_features(batch: pa.RecordBatch) -> dict:
+        passages = Passages.of(batch["text"])
+        counts = np.bincount(passages.row, minlength=len(batch))
+        bounds = bounds_of(counts + (counts > 0)) * 2 * STRIDE
+        halves = as_binary(passages.halves.astype(np.uint16).ravel().view(np.uint8), bounds)
+        return {"text_hash": batch["text_hash"], "halves": halves}
+
+    texts = table.select(whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    listed = map_batches(texts, list_features, "text_hash long, halves binary")
+    return listed.groupBy("text_hash", "halves").agg(F.count("*").alias("copies")).drop("text_hash")
+
+
+def _read_halves(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the half passages from :func:`_list_halves`, and the row that each half belongs to."""
+    data, bounds = from_binary(batch["halves"])
+    return data.view(np.uint16).reshape(-1, STRIDE), owners(np.diff(bounds) // (2 * STRIDE))
+
+
 def _count_holders(texts: DataFrame) -> np.ndarray:
     """How many half passages hold each feature and, last, how many there are."""
 
     def count(batches: Batches) -> Batches:
         holders = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
-            halves = np.sort(Passages.of(batch["text"]).halves)
-            holders[:-1] += np.bincount(halves[np.diff(halves, prepend=-1) > 0], minlength=FEATURES)[:FEATURES]
-            holders[-1] += len(halves)
+            halves, text = _read_halves(batch)
+            halves, copies = np.sort(halves.astype(np.int32)), batch["copies"].to_numpy()[text]
+            held = (np.diff(halves, prepend=-1) > 0) * copies[:, None]
+            holders[:-1] += np.bincount(halves.ravel(), held.ravel(), FEATURES)[:FEATURES].astype(np.int64)
+            holders[-1] += copies.sum()
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     counted = map_partitions(texts, count, "feature long, holders long").groupBy("feature").agg(F.sum("holders"))
@@ -132,17 +173,6 @@ def _count_holders(texts: DataFrame) -> np.ndarray:
     return np.bincount(feature, total, FEATURES + 1)
 
 
-def _sample(texts: DataFrame, available: int, wanted: int) -> DataFrame:
-    def list_features(batch: pa.RecordBatch) -> dict:
-        passages = Passages.of(batch["text"])
-        features = np.hstack([passages.halves[passages.first_half], passages.halves[passages.first_half + 1]])
-        return {"features": as_lists(features.ravel(), np.arange(len(features) + 1) * 2 * STRIDE)}
-
-    available = max(available, 1)
-    rows = map_batches(texts.where(drawn("text", wanted / available)).distinct(), list_features, "features array<int>")
-    return rows.withColumn("weight", F.lit(min(available, wanted) ** -0.5))
-
-
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """For each row of ``picks``, the sum of those rows of the table. Small steps keep the work in the CPU's cache."""
     sums = np.empty((len(picks), table.shape[1]), np.float32)
@@ -151,6 +181,25 @@ def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _add_rows(table: np.ndarray, picks: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of the ``rows`` to the rows of the table that it picks: the transpose of :func:`_sum_rows`.
+
+    What goes to one row of the table is cut into pieces, and pieces of the same size are summed side by side. Only
+    full pieces can share both size and target, and each of those is a step of its own.
+    """
+    counts, source = np.bincount(picks.ravel()), np.argsort(picks.ravel(), kind="stable") // picks.shape[1]
+    pieces = -(-counts // _ROWS_AT_ONCE)
+    target, offset = owners(pieces), ranges(0, pieces) * _ROWS_AT_ONCE
+    starts, sizes = bounds_of(counts)[target] + offset, np.minimum(counts[target] - offset, _ROWS_AT_ONCE)
+    by_size = np.argsort(sizes, kind="stable")
+    for alike in np.split(by_size, runs(sizes[by_size])[0][1:]):
+        size = sizes[alike[0]]
+        members, step = source[starts[alike] + np.arange(size)[:, None]], _ROWS_AT_ONCE // size
+        for first in range(0, len(alike), step):
+            some = slice(first, first + step)
+            table[target[alike[some]]] += rows.take(members[:, some], axis=0).sum(axis=0)
+
+
 def _left_singular_vectors(thin: np.ndarray) -> np.ndarray:
     """By descending singular value, without the directions that are only rounding noise. Overwrites its input."""
     strips = np.array_split(thin, _STRIPS)
