@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
@@ -18,6 +19,7 @@ from tillflow.learning.payment_context import payments_in_context
 from tillflow.learning.store import load_evaluation
 from tillflow.queries import predictions
 from tillflow.queries.clocks import FIRST_RUN, LAST_FULL_WEEK, TODAY
+from tillflow.session import materialize
 from tillflow.sources.exports import read_export, read_log
 from tillflow.topics import ORDERS, PRODUCTS
 
@@ -206,6 +208,17 @@ def test_recommendations_equal_scoring_every_product(lake, export, log, has_sign
     assert hits["hits"] > 1.2 * hits["baseline_hits"] or not has_signal
 
 
+def test_offers_are_spread_over_tasks_and_the_customers_are_not_broadcast(spark):
+    product = F.col("id") * 7 % 20_011
+    columns = {"user_id": F.col("id") % 2_000, "product_id": F.md5(product.cast("string")), "category": product % 3}
+    pairs = spark.range(20_000).select(*[value.cast("string").alias(name) for name, value in columns.items()])
+    candidates = recommendations.score_candidates(materialize(pairs), 5).withColumn("task", F.spark_partition_id())
+
+    per_task = Counter(row.task for row in candidates.collect())
+    assert max(per_task.values()) < 1.2 * per_task.total() / spark.sparkContext.defaultParallelism
+    assert not re.search(r"BroadcastHashJoin \[shelf.*BuildLeft", str(candidates._jdf.queryExecution().executedPlan()))
+
+
 @pytest.mark.parametrize(
     "query",
     [

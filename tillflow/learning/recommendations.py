@@ -33,6 +33,7 @@ PRIOR_WEIGHT = 3.0
 
 _WHOLE_SHOP = "shop"
 _RANKS_PER_BLOCK = 10_000
+_OFFERS_PER_TASK = 500_000
 
 
 def _with_ranks_up_to(rows: DataFrame, last: Column) -> DataFrame:
@@ -57,9 +58,15 @@ def score_candidates(pairs: DataFrame, count: int) -> DataFrame:
     wanted = _with_ranks_up_to(owned, F.col("owned") + count)
     share = F.col("buyers") / F.col("shelf_buyers")
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") * share).otherwise(0.0)
-    offers = join_parent(wanted, ranked, ["shelf", "rank"], "inner").groupBy(*PAIR)
+    # Spark sizes joins and tasks by their input, before it is exploded. Left alone, it would broadcast the wanted
+    # ranks and add up all customers' offers in the one task that holds the ranking.
+    offers = join_parent(wanted, ranked.hint("shuffle_hash"), ["shelf", "rank"], "inner")
+    all_pairs = pairs.count()
+    most_offers = 2 * all_pairs * (count + 1)
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, most_offers // _OFFERS_PER_TASK + 1)
+    offers = offers.repartition(tasks, *PAIR).groupBy(*PAIR)
     offers = offers.agg(F.max("buyers").alias("buyers"), F.max(own_taste).alias("own_taste"))
-    score = F.col("own_taste") + PRIOR_WEIGHT * F.col("buyers") / pairs.agg(F.count("*")).scalar()
+    score = F.col("own_taste") + PRIOR_WEIGHT * F.col("buyers") / all_pairs
     return offers.join(pairs, PAIR, "left_anti").select(*PAIR, "buyers", score.alias("score"))
 
 
