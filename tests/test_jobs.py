@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import timedelta
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ import pytest
 from tests.builders import MISSING, Raw, add_file, at, document, frame, log_frame, log_row, message, message_frame, uuid
 from tests.faults import stopped_before_writing
 from tests.oracle import assert_same_rows, records
+from tests.stages import finished_stages
 from tillflow.operators import marts
 from tillflow.operators.arrivals import log_rows
 from tillflow.operators.constraints import LoadRefused
@@ -22,7 +24,7 @@ from tillflow.plans.clean_load import clean_table, load_clean_tables
 from tillflow.plans.erasure import erase_closed_accounts
 from tillflow.plans.gate import load_through_gate
 from tillflow.plans.loads import load_report, quarantine_table
-from tillflow.plans.operation import operate
+from tillflow.plans.operation import log_as_of, operate
 from tillflow.plans.quality import check_freshness
 from tillflow.plans.reconcile import reconcile_stars
 from tillflow.plans.refresh import preview_star, published_models, refresh_warehouse
@@ -252,6 +254,31 @@ def test_operating_everything_together_resumes_and_shares_one_metrics_table(spar
     assert len({row.metric_id for row in readings if row.metric_id > 41}) == len(readings) - 1
 
 
+def test_reading_the_log_as_of_a_clock_shuffles_nothing_again(spark, lake):
+    log_table(lake).seed(log_frame(spark, [log_row(USERS, at(1), city="Old"), log_row(USERS, at(2), event_id=uuid(1))]))
+    arrivals = [(2.1, 1, "Fixed"), (2.2, 2, "Single"), (2.6, 2, "Too late")]
+    sent = [message(USERS, at(day), event_id=uuid(number), city=city) for day, number, city in arrivals]
+    log_table(lake).upsert(log_rows(validate(message_frame(spark, sent))), "batch")
+
+    log = log_as_of(lake, at(2.5))
+    with finished_stages(spark) as stages:
+        assert sorted(json.loads(row.payload)["city"] for row in log.collect()) == ["Fixed", "Old", "Single"]
+    assert stages and not any(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_a_load_does_not_shuffle_the_values_that_it_overwrites(spark, lake):
+    cities = {f"USR-{number}": random.Random(number).randbytes(10_000).hex() for number in range(100)}
+    first = [log_row(USERS, user_id=user_id, city=city) for user_id, city in cities.items()]
+    load_clean_tables(log_frame(spark, first), lake, at(2), topics=[USERS])
+
+    moved = {user_id: "Testville" for user_id in cities if user_id != "USR-0"}
+    second = [log_row(USERS, user_id=user_id, city=city) for user_id, city in moved.items()]
+    with finished_stages(spark) as stages:
+        (done,) = load_clean_tables(log_frame(spark, second), lake, at(3), topics=[USERS])
+    assert dict(values(done.rows, "user_id", "city")) == cities | moved
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, cities.values())) / 10
+
+
 def test_erasure_removes_the_details_of_closed_accounts_and_nothing_else(spark, lake):
     log = [
         log_row(USERS, at(1), event_id=uuid(1), signup_ts="never", extra=Raw('{"city": [1.10, 1e400, "2"]}')),

@@ -5,7 +5,7 @@ Checked rows get a ``violations`` column of ``<column>:<rule>`` pairs, joined by
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -68,11 +68,17 @@ def is_valid() -> Column:
     return F.col("violations") == ""
 
 
-def check_own_rules(rows: DataFrame, rules: Constraints, stored: DataFrame | None = None) -> DataFrame:
+def check_own_rules(
+    rows: DataFrame,
+    rules: Constraints,
+    stored: DataFrame | None = None,
+    hold: Callable[[DataFrame], DataFrame] = lambda values: values,
+) -> DataFrame:
     """Check the not-null and unique rules.
 
     A unique value is contested if two ids claim it, among the rows or in the ``stored`` table. No claim is better
-    than another, so every row with a contested value breaks the rule.
+    than another, so every row with a contested value breaks the rule. The contested values pass through ``hold``
+    before the rows are joined to them, where a job can store them.
     """
     broken = [F.when(F.col(name).isNull(), f"{name}:not_null") for name in (rules.key, *rules.not_null)]
     checked = rows
@@ -83,7 +89,7 @@ def check_own_rules(rows: DataFrame, rules: Constraints, stored: DataFrame | Non
         # In a struct, a null id is a claimant like any other.
         claimant = F.struct(rules.key)
         verdicts = claims.groupBy(name).agg((F.min(claimant) != F.max(claimant)).alias(f"{name}_contested"))
-        checked = join_parent(checked, verdicts.where(F.col(f"{name}_contested")), name, "left")
+        checked = join_parent(checked, hold(verdicts.where(F.col(f"{name}_contested"))), name, "left")
         broken.append(F.when(F.col(f"{name}_contested"), f"{name}:unique"))
     return checked.select(*rows.columns, F.concat_ws(",", *broken).alias("violations"))
 

@@ -98,9 +98,27 @@ def sift(log: DataFrame, topic: Topic, earlier: DataFrame | None = None) -> Data
     only those rows carry their payload through the shuffle. Given the ``earlier`` result for other rows of the
     same log, the result covers those too.
     """
+    return last_versions(_rows_to_sift(log, topic, earlier), ["fault_key", *topic.key]).drop("fault_key")
+
+
+def sift_part_and_whole(log: DataFrame, topic: Topic, in_part: Column, earlier: DataFrame | None = None) -> DataFrame:
+    """Two results of :func:`sift` from one shuffle, with the rows that they share only once.
+
+    The rows ``in_part`` are the result for that part of the log, and those not ``superseded`` that for all of it.
+    """
+    rows, key = _rows_to_sift(log, topic, earlier), ["fault_key", *topic.key]
+    version = F.struct(*[name for name in rows.columns if name not in key])
+    part, rest = F.max(F.when(in_part, version)), F.max(F.when(~in_part, version))
+    newer = F.when(part.isNull() | (rest > part), rest)
+    last = rows.groupBy(*key).agg(F.array(part, newer).alias("winners"))
+    winners = last.select("*", F.posexplode("winners").alias("place", "winner")).where(F.isnotnull("winner"))
+    superseded = (F.col("place") == 0) & F.col("winners")[1].isNotNull()
+    return winners.select(*topic.key, "winner.*", superseded.alias("superseded"))
+
+
+def _rows_to_sift(log: DataFrame, topic: Topic, earlier: DataFrame | None) -> DataFrame:
     rows = typed_rows(log, topic) if earlier is None else typed_rows(log, topic).unionByName(earlier)
-    rows = rows.withColumn("fault_key", F.concat_ws("/", "fault.event_id", "fault.ingestion_date"))
-    return last_versions(rows, ["fault_key", *topic.key]).drop("fault_key")
+    return rows.withColumn("fault_key", F.concat_ws("/", "fault.event_id", "fault.ingestion_date"))
 
 
 def split_sifted(sifted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.operators.constraints import CONSTRAINTS, check_own_rules, refuse_if_any
 from tillflow.operators.merge import LOAD_ACTION, upsert
@@ -17,7 +18,7 @@ from tillflow.operators.staging import sift, split_sifted
 from tillflow.operators.star import as_silver
 from tillflow.plans.loads import Load, Screened, finished_load, quarantine_table, screen
 from tillflow.plans.settled import SettledLog
-from tillflow.session import cached, run_for_each
+from tillflow.session import materialize_densely, materialize_keys, run_for_each
 from tillflow.sources.exports import AUDIT_COLUMNS
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import Table, run_label
@@ -62,6 +63,15 @@ def clean_candidates(entities: DataFrame, topic: Topic) -> DataFrame:
     return rows.fillna(STAND_INS.get(topic, {}))
 
 
+def _without_overwritten_values(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Blank what an upsert is about to replace, which is nearly all of a table, so that it isn't shuffled."""
+    kept = materialize_keys(stored.select(key).join(incoming.select(key), key, "left_anti").distinct())
+    marked = stored.join(kept.withColumn("is_kept", F.lit(True)), key, "left")
+    stays = F.col("is_kept") | F.isnull(key)
+    values = {name: F.when(stays, F.col(name)) for name in incoming.columns if name != key}
+    return marked.withColumns(values).drop("is_kept")
+
+
 def load_clean_tables(
     log: DataFrame,
     target: Lake,
@@ -85,17 +95,21 @@ def load_clean_tables(
     settled = SettledLog(log, target, missing, settled_before) if settled_before and missing else None
 
     def check(topic: Topic) -> Screened:
-        sifted = caches.enter_context(cached(settled.sift(topic) if settled else sift(log, topic)))
+        sifted = settled.sift(topic) if settled else materialize_densely(sift(log, topic))
         entities, faulty = split_sifted(sifted)
         quarantine_table(target, f"{_name(topic)}_unreadable").replace(faulty, label)
-        checked = check_own_rules(clean_candidates(entities, topic), CONSTRAINTS[topic], tables[topic].read())
+        candidates = clean_candidates(entities, topic)
+        checked = check_own_rules(candidates, CONSTRAINTS[topic], tables[topic].read(), materialize_keys)
         return caches.enter_context(screen(checked, target, _name(topic), label))
 
     def publish(topic: Topic) -> Load:
         accepted, refused = screened[topic]
         if strict:
             refuse_if_any({_name(topic): refused})
-        merged = upsert(tables[topic].read(), accepted, CONSTRAINTS[topic].key, clock)
+        stored, key = tables[topic].read(), CONSTRAINTS[topic].key
+        if tables[topic].exists():
+            stored = _without_overwritten_values(stored, accepted, key)
+        merged = upsert(stored, accepted, key, clock)
         return Load(_name(topic), tables[topic].replace(merged, label), refused)
 
     with ExitStack() as caches:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import in_utc, instant
-from tillflow.operators.staging import VERSION_ORDER, sift
+from tillflow.operators.staging import VERSION_ORDER, sift, sift_part_and_whole
+from tillflow.session import materialize_densely
 from tillflow.sources.lake import Lake
 from tillflow.sources.tables import run_label
 from tillflow.topics import Topic
@@ -41,15 +42,15 @@ class SettledLog:
         self.with_recent_rows = {name for name, _, all_settled in found if not all_settled}
 
     def sift(self, topic: Topic) -> DataFrame:
-        """The same as sifting the whole log. The topic's summary is brought up to the boundary on the way."""
+        """The whole log sifted, as stored rows. The same shuffle and write bring the summary up to the boundary."""
         table, rest, summary, reach = self.tables[topic], self.log, None, self.reach.get(topic)
         if reach is not None and self.stored[topic] == self._label(topic, reach):
-            summary, rest = table.read(), rest.where(~_landed_before(reach))
+            summary = table.read().where(_landed_before(reach)).drop("superseded")
+            rest = rest.where(~_landed_before(reach))
         if summary is None or reach < self.boundary:
-            is_settled = _landed_before(self.boundary)
-            summary = table.replace(sift(rest.where(is_settled), topic, summary), self._label(topic, self.boundary))
-            rest = rest.where(~is_settled)
-        return sift(rest, topic, summary) if topic.name in self.with_recent_rows else summary
+            both = sift_part_and_whole(rest, topic, _landed_before(self.boundary), summary)
+            return table.replace(both, self._label(topic, self.boundary)).where("NOT superseded").drop("superseded")
+        return materialize_densely(sift(rest, topic, summary)) if topic.name in self.with_recent_rows else summary
 
     def _label(self, topic: Topic, moment: datetime) -> str:
         return f"{run_label(moment)}_{self.checksums.get((topic.name, moment), 0)}"

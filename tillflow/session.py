@@ -42,6 +42,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MOST_BROADCAST_KEYS = 500_000
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the run-time settings that the library's results and plans depend on, and return the session."""
@@ -66,16 +68,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tillflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def dense_codec(spark: SparkSession) -> str:
+    """The Parquet codec for tables, whose ids and JSON the default barely shrinks, unless the session names one."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     The result survives the loss of any executor, has no lineage, and tells the optimizer its true size.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_densely(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and compress the rows as a table's are."""
+    return materialize(rows, dense_codec(rows.sparkSession))
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows in the same pass."""
     written = Observation()
@@ -83,6 +95,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def materialize_keys(keys: DataFrame) -> DataFrame:
+    """Store keys that are usually few. If they are, they are broadcast, so wide rows join them without a shuffle."""
+    stored = materialize(keys)
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_KEYS else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block runs several actions on them. Lost blocks are recomputed."""

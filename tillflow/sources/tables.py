@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.values import in_utc
 from tillflow.operators.relational import distinct_values, last_per_key, with_keys, without_keys
+from tillflow.session import dense_codec, materialize_densely, materialize_keys
 from tillflow.sources.folders import Folder
 
 # A load holds the whole table, whole partitions of it, or rows on top of what came before.
@@ -165,7 +166,7 @@ class Table:
             # Gathers each partition into few files, yet splits an oversized one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(self.folder.child(name))
+        writer.partitionBy(*self.partition_by).parquet(self.folder.child(name), compression=dense_codec(self.spark))
         return self._scan([name], rows.schema).drop("load")
 
 
@@ -213,9 +214,14 @@ class KeyedTable(Table):
         return self._scan(settled).drop("load").unionByName(merged) if settled else merged
 
     def read_without(self, ignored: Column) -> DataFrame:
-        """What :meth:`read` would give if the pending upserts had not held the ``ignored`` rows."""
+        """What :meth:`read` would give if the pending upserts had not held the ``ignored`` rows.
+
+        The upserts are combined here, once, into scratch space. Every use of the result is then a plain scan.
+        """
         settled, unsettled, pending = self._layout()
-        return self._scan(settled).drop("load").unionByName(self._merge(unsettled, self._scan(pending).where(~ignored)))
+        merge = self._merge_repeated if self.partition_by else self._merge
+        merged = materialize_densely(merge(unsettled, self._scan(pending).where(~ignored)))
+        return self._scan(settled).drop("load").unionByName(merged)
 
     def uncombined(self) -> DataFrame:
         """The stored rows and those of the pending upserts, as one plain scan. A key may have several."""
@@ -254,6 +260,14 @@ class KeyedTable(Table):
         touched = self._combined(with_keys(keyed, keys).unionByName(changes))
         return without_keys(keyed, keys).unionByName(stored.where(self.keyless)).drop("load").unionByName(touched)
 
+    def _merge_repeated(self, stored_folders: list[str], changes: DataFrame) -> DataFrame:
+        """Like :meth:`_merge`, but a key's only row is taken as it is. Keys that merely share a hash stay apart."""
+        rows = self._scan(stored_folders).unionByName(changes)
+        rows = rows.withColumn("key_hash", F.when(~self.keyless, F.xxhash64(*self.key)))
+        repeated = materialize_keys(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+        single = rows.join(repeated, "key_hash", "left_anti").select(*self.schema.names)
+        return single.unionByName(self._combined(rows.join(repeated, "key_hash", "left_semi").drop("key_hash")))
+
     @staticmethod
     def _pending(live: list[_Load]) -> list[str]:
         stored_through = max((load.number for load in live if load.mode != _ADDED), default=0)
