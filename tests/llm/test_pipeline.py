@@ -5,9 +5,13 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 from tests.llm.corpus import edited, passed_through, prose, table, with_clashing_columns
 from tests.oracle import records
+from tillflow.llm import decontamination
+from tillflow.llm.latent import Passages, feature_of, fit_latent_space
 
 
 def digest(text: str) -> str:
@@ -60,5 +64,20 @@ def test_an_unlabelled_corpus_of_odd_rows(spark, tmp_path):
     assert Counter(map(tuple, tokens)) == Counter((doc_id, digest(text)) for doc_id, text in stay)
 
 
+def test_the_leak_search_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    item, rare, spaces = prose(30, 0), [f"rare{number}" for number in range(100)], []
+    texts = [*(f"{word} {'common ' * 16_000}" for word in rare), item]
+    folder = write_corpus(spark, tmp_path, [(n, text, None, None, None) for n, text in enumerate(texts)], [item])
+
+    def watched(docs, items):
+        spaces.append(fit_latent_space(docs, items))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", watched)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(doc_id for (doc_id,) in kept.select("doc_id").collect()) == list(range(100))
+    assert spaces[0].feature_vectors[feature_of(Passages.of(pa.array(rare)).hashes)].any(axis=1).all()
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
