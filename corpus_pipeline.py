@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import bpe, decontamination, language, near_duplicates, substrings
-from tillflow.llm.queries import VOCABULARY_FILE, is_held_out, read_table
+from tillflow.llm.queries import VOCABULARY_FILE, read_table
 from tillflow.llm.runtime import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are too unlike every language of the labelled ones.
 
-    Null and empty texts have no letter. Rows without a ``lang`` or an id teach nothing and are judged like all others,
-    as is each of repeated rows. In a corpus without any label, every text that has a letter stays.
+    Every labelled document is learned from. Rows without a ``lang`` are judged like all others, as is each of repeated
+    rows. Null and empty texts have no letter. In a corpus without any label, every text that has a letter stays.
     """
-    return language.drop_rejected(docs, language.train_language_models(docs.where(~is_held_out())))
+    return language.drop_rejected(docs, language.train_language_models(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

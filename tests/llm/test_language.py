@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, passed_through, prose, sql_result, table, with_clashing_columns
 from tests.oracle import records
 from tillflow.llm import queries
-from tillflow.llm.kneser_ney import CharacterModel, character_grams, probabilities
+from tillflow.llm.kneser_ney import CharacterModel, character_grams, cross_entropies, probabilities
 from tillflow.llm.language import drop_rejected, identify_languages, train_language_models
 
 LEARNED = ["aa", "bb", "cc"]
@@ -82,6 +83,45 @@ def test_the_floor_overrides_a_tighter_calibration_unless_it_is_turned_off(spark
     assert [row.doc_id for row in drop_rejected(docs, calibrated).collect()] == [1]
 
 
+def model_of(texts: np.ndarray) -> CharacterModel:
+    grams = character_grams(pa.array(texts), order=4)
+    return CharacterModel.estimate(grams.distinct, np.bincount(grams.codes))
+
+
+def test_every_text_calibrates_by_models_that_did_not_see_it(spark):
+    rows = [(prose(3 + seed % 40, seed, language), language) for language in LEARNED for seed in range(100)]
+    rows += [(prose(2, -seed), "bb") for seed in range(1, 4)]
+    learned = train_language_models(labelled(spark, rows + rows[:50]), false_rejections=0.05)
+
+    folded = labelled(spark, rows).distinct().withColumn("fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)))
+    texts, labels, folds = map(np.array, zip(*folded.collect()))
+    bits, truth = np.empty((len(texts), len(LEARNED))), np.searchsorted(LEARNED, labels)
+    for fold in range(5):
+        others = [model_of(texts[(folds != fold) & (labels == language)]) for language in LEARNED]
+        bits[folds == fold] = cross_entropies(others, character_grams(pa.array(texts[folds == fold]), order=4))
+    lengths, right = np.diff(character_grams(pa.array(texts), order=4).bounds), bits.argmin(axis=1) == truth
+
+    usual = np.array([np.median(bits[right & (truth == known), known]) for known in range(len(LEARNED))])
+    excess = (bits.min(axis=1) - usual[truth]) / np.sqrt(1 + 200 / lengths)
+    assert learned.usual_bits == pytest.approx(usual, abs=1e-4)
+    assert learned.calibrated_tolerance == pytest.approx(np.quantile(excess[right], 0.95, method="higher"), abs=2e-4)
+
+    def likelihood(sharpness: float) -> float:
+        leads, doubt = -sharpness * np.sqrt(lengths)[:, None] * bits, 1 / (len(texts) + 2)
+        targets = np.eye(len(LEARNED))[truth] * (1 - doubt) + doubt / len(LEARNED)
+        return (targets * (leads - np.logaddexp.reduce(leads, axis=1, keepdims=True))).sum()
+
+    assert learned.sharpness == max(np.geomspace(0.01, 10, 61), key=likelihood)
+
+
+def test_a_small_model_keeps_the_most_frequent_grams_of_each_language(spark):
+    rows = labelled(spark, [("aaaabbbcccddd", "aa"), ("xy", "bb")])
+    learned = train_language_models(rows, order=1, max_grams=6)
+    asked = np.array([[ord(character)] for character in "abcdxy ?"], np.uint32)
+    kept = ["".join(map(chr, asked[found > found[-1], 0])) for found in probabilities(learned.models, asked)]
+    assert kept == ["abc", "xy "]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], "und"), ([("?", "aa")], "und"), ([("same", "zz"), ("same", "yy")], "yy")]
 )

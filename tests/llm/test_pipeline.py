@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import edited, passed_through, prose, table, with_clashing_columns
 from tests.oracle import records
-from tillflow.llm import decontamination
+from tillflow.llm import decontamination, language
+from tillflow.llm.kneser_ney import CharacterModel, character_grams, probabilities
 from tillflow.llm.latent import Passages, feature_of, fit_latent_space
 
 
@@ -64,6 +67,19 @@ def test_an_unlabelled_corpus_of_odd_rows(spark, tmp_path):
     assert Counter(map(tuple, tokens)) == Counter((doc_id, digest(text)) for doc_id, text in stay)
 
 
+def test_the_language_models_count_every_labelled_document_of_a_large_language(spark, tmp_path, monkeypatch):
+    words, learned, train = [chr(0x4E00 + number) * 3 for number in range(60)], [], language.train_language_models
+    rows = [(number, word, "aa") for number, word in enumerate([*words, words[0]])]
+    docs = table(spark, rows, doc_id="int64", text="string", lang="string")
+    docs = docs.withColumn("text", F.rpad("text", 2**19, "."))
+
+    monkeypatch.setattr(language, "train_language_models", lambda docs: learned.append(train(docs)) or learned[-1])
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == len(rows)
+    grams = character_grams(pa.array(words), order=4)
+    expected = CharacterModel.estimate(grams.distinct, np.bincount(grams.codes))
+    assert np.array_equal(*probabilities([*learned[0].models, expected], grams.distinct))
+
+
 def test_the_leak_search_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
     item, rare, spaces = prose(30, 0), [f"rare{number}" for number in range(100)], []
     texts = [*(f"{word} {'common ' * 16_000}" for word in rare), item]

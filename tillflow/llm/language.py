@@ -1,9 +1,9 @@
 """Identify a text's language as that whose Kneser-Ney character model needs the fewest bits per character for it.
 
-Spark counts the n-grams of a bounded sample of labelled texts. A fifth of the sample is first held back to calibrate
-two things: how a lead in bits translates into a probability, and how many bits beyond the usual a text of a known
-language may cost. That tolerance is raised to a floor, ``least_tolerance``, where calibration gives less. A text that
-costs more, such as one in a language that was never learned, is rejected.
+Spark counts the n-grams of all labelled texts, in five folds. Each text is then measured by models of the other folds,
+to calibrate two things: how a lead in bits translates into a probability, and how many bits beyond the usual a text of
+a known language may cost. That tolerance is raised to a floor, ``least_tolerance``, where calibration gives less. A
+text that costs more, such as one in a language that was never learned, is rejected.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_lists, factorize
+from tillflow.llm.arrays import as_lists, factorize, from_lists, owners
 from tillflow.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
 from tillflow.llm.runtime import column_function, drawn, map_batches, prepare, store, whole_text, with_fields
+from tillflow.operators.relational import union_all
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
-_HELD_BACK = 0.2
+_FOLDS = [f"fold_{number}" for number in range(5)]
+_SHARPNESSES = np.geomspace(0.01, 10, 61)
+# Quantiles are read from histograms this fine, whose size depends on the range of the bits and not on the corpus.
+_STEPS_PER_BIT = 10_000
 # A text of this many characters strays from the usual bits as much by chance as long texts do by their content.
 _STEADY_LENGTH = 200
 
@@ -48,17 +52,17 @@ class LanguageModels:
 def train_language_models(
     labelled: DataFrame,
     order: int = 4,
-    sample_bytes: int = 20_000_000,
+    sample_bytes: int | None = None,
     max_grams: int = 2_000_000,
-    calibration_texts: int = 20_000,
     false_rejections: float = 0.001,
     least_tolerance: float = 1.5,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing.
 
-    Each language is learned from distinct whole texts, drawn by their hash, of about ``sample_bytes``. The languages
-    share ``max_grams`` n-grams equally and keep their most frequent, which bounds what is collected and broadcast. At
-    most ``calibration_texts`` calibrate a tolerance, such that about ``false_rejections`` of like texts exceed it.
+    Each language is learned from all its distinct whole texts, unless ``sample_bytes`` asks for a draft from about
+    that many bytes of them. The languages share ``max_grams`` n-grams equally and keep their most frequent, which
+    bounds what is collected and broadcast. Every text that is learned also calibrates a tolerance, such that about
+    ``false_rejections`` of like texts exceed it.
 
     ``least_tolerance``, in bits per character, overrides a tighter calibration, and fewer texts are then rejected. It
     spares the most unusual texts of a clean corpus, but also foreign ones that come as close. With 0, calibration
@@ -71,15 +75,23 @@ def train_language_models(
     if not sizes:
         return LanguageModels(order, [], [], np.empty(0))
 
-    shares = F.create_map(*[F.lit(value) for lang, size in sizes for value in (lang, sample_bytes / max(size, 1))])
-    sample = labelled.where(drawn("text", shares[F.col("lang")])).distinct()
-    sample = store(sample.withColumn("held_back", drawn("text", _HELD_BACK, seed=1)))
-    counts = _frequent_grams(sample, order, max_grams // len(sizes))
+    if sample_bytes is not None:
+        shares = [F.lit(value) for lang, size in sizes for value in (lang, sample_bytes / max(size, 1))]
+        labelled = labelled.where(drawn("text", F.create_map(*shares)[F.col("lang")]))
+    texts = labelled.distinct().withColumn("fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(len(_FOLDS))))
+    counts = _frequent_grams(texts, order, max_grams // len(sizes))
     if not len(counts):
         return LanguageModels(order, [], [], np.empty(0))
-    calibrated = _calibrate(_estimate(counts, "trial", order), sample, calibration_texts, false_rejections)
-    tolerance = max(calibrated.calibrated_tolerance, least_tolerance)
-    return replace(calibrated, models=_estimate(counts, "total", order).models, tolerance=tolerance)
+
+    learned, measured = _estimate(counts, counts["total"], order), _cross_validate(texts, counts, order)
+    usual, calibrated = _fit_rejection(measured, len(learned.languages), false_rejections)
+    return replace(
+        learned,
+        usual_bits=usual,
+        tolerance=max(calibrated, least_tolerance),
+        sharpness=_fit_sharpness(measured),
+        calibrated_tolerance=calibrated,
+    )
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -102,63 +114,96 @@ def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return judged.where(~F.col("rejected")).select("document.*")
 
 
-def _frequent_grams(sample: DataFrame, order: int, per_language: int) -> pa.Table:
-    schema = "lang string, held_back boolean, gram string, n long"
-    counts = map_batches(sample, partial(_count_grams, order=order), schema).groupBy("lang", "gram").agg(
-        F.sum("n").alias("total"), F.sum(F.when(F.col("held_back"), 0).otherwise(F.col("n"))).alias("trial")
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("total"), "gram"))
-    return counts.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank").toArrow()
+def _frequent_grams(texts: DataFrame, order: int, per_language: int) -> pa.Table:
+    """Each language's most frequent n-grams, with their count in every fold and their ``total``."""
+    schema = ", ".join(["lang string, gram string", *(f"{fold} long" for fold in _FOLDS)])
+    counts = map_batches(texts, partial(_count_grams, order=order), schema).groupBy("lang", "gram")
+    counts = counts.agg(*[F.sum(fold).alias(fold) for fold in _FOLDS])
+    counts = store(counts.withColumn("total", sum(map(F.col, _FOLDS))))
+
+    # A language is ranked in one task, so the n-grams that are too rare to have a chance are left out first.
+    own = Window.partitionBy("lang")
+    ahead = F.sum("count").over(own.orderBy(F.desc("total"))) - F.col("count")
+    levels = counts.groupBy("lang", "total").count().withColumn("ahead", ahead).where(F.col("ahead") < per_language)
+    rank = F.row_number().over(own.orderBy(F.desc("total"), "gram"))
+    ranked = counts.join(F.broadcast(levels), ["lang", "total"], "left_semi").withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= per_language).drop("rank").toArrow()
 
 
 def _count_grams(batch: pa.RecordBatch, order: int) -> dict:
     grams = character_grams(batch["text"], order)
-    kind, examples = factorize(2 * factorize(batch["lang"])[0] + batch["held_back"].to_numpy(zero_copy_only=False))
-    keys = np.repeat(kind.astype(np.int64), np.diff(grams.bounds)) << 32 | grams.codes
-    keys, counts = np.unique(keys, return_counts=True)
-    row, spelled = examples[keys >> 32], grams.distinct[keys & 0xFFFFFFFF].view(f"U{order}").ravel()
-    gram = pa.array(spelled.tolist(), pa.string())
-    return {"lang": batch["lang"].take(row), "held_back": batch["held_back"].take(row), "gram": gram, "n": counts}
+    row = owners(np.diff(grams.bounds))
+    kind, examples = factorize(factorize(batch["lang"])[0].astype(np.int64)[row] << 32 | grams.codes)
+    counts = np.bincount(batch["fold"].to_numpy()[row] * len(examples) + kind, minlength=len(_FOLDS) * len(examples))
+    spelled = grams.distinct[grams.codes[examples]].view(f"U{order}").ravel()
+    keys = {"lang": batch["lang"].take(row[examples]), "gram": pa.array(spelled.tolist(), pa.string())}
+    return keys | dict(zip(_FOLDS, counts.reshape(len(_FOLDS), -1)))
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    languages, models = sorted(counts["lang"].unique().to_pylist()), []
+def _estimate(grams: pa.Table, counts: pa.ChunkedArray, order: int) -> LanguageModels:
+    languages, models = sorted(grams["lang"].unique().to_pylist()), []
+    counted = grams.select(["lang", "gram"]).append_column("n", counts)
     for language in languages:
-        own = counts.filter((pc.field("lang") == language) & (pc.field(column) > 0))
-        grams = np.array(own["gram"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
-        models.append(CharacterModel.estimate(grams, own[column].to_numpy()))
+        own = counted.filter((pc.field("lang") == language) & (pc.field("n") > 0))
+        points = np.array(own["gram"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
+        models.append(CharacterModel.estimate(points, own["n"].to_numpy()))
     return LanguageModels(order, languages, models, np.zeros(len(languages)))
 
 
-def _calibrate(trial: LanguageModels, sample: DataFrame, limit: int, false_rejections: float) -> LanguageModels:
-    """Fit sharpness, usual bits and tolerance on texts that the trial models have not seen."""
-    shared = sample.sparkSession.sparkContext.broadcast(trial)
-
-    def measure(batch: pa.RecordBatch) -> dict:
-        grams = character_grams(batch["text"], shared.value.order)
-        bits = cross_entropies(shared.value.models, grams)
-        bit_lists = as_lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-        return {"key": batch["key"], "lang": batch["lang"], "length": np.diff(grams.bounds), "bits": bit_lists}
-
-    held_back = sample.where("held_back").withColumn("key", F.xxhash64("text"))
-    measured = map_batches(held_back, measure, "key long, lang string, length long, bits array<double>")
-    measured = measured.where(F.col("length") > 0).distinct().orderBy("key", "lang").limit(limit).toArrow()
-    if not len(measured):
-        return trial
-    bits = measured["bits"].combine_chunks().flatten().to_numpy().reshape(len(measured), -1)
-    lengths, truth = measured["length"].to_numpy(), np.searchsorted(trial.languages, measured["lang"].to_pylist())
-
-    # As in Platt scaling the labels are softened, so that a sample without errors doesn't make every score 1.
-    doubt = 1 / (len(truth) + 2)
-    targets = np.eye(bits.shape[1])[truth] * (1 - doubt) + doubt / bits.shape[1]
-    sharpness = max(np.geomspace(0.01, 10, 61), key=lambda tried: (targets * _log_scores(bits, lengths, tried)).sum())
-
-    right = bits.argmin(axis=1) == truth
-    least, lengths, truth = bits.min(axis=1)[right], lengths[right], truth[right]
-    usual = np.array([np.median(least[truth == known]) if known in truth else np.inf for known in range(bits.shape[1])])
-    excess = _excess(least, usual[truth], lengths)
-    tolerance = np.quantile(excess, 1 - false_rejections, method="higher") if len(excess) else math.inf
-    return replace(trial, usual_bits=usual, calibrated_tolerance=float(tolerance), sharpness=float(sharpness))
+def _cross_validate(texts: DataFrame, counts: pa.Table, order: int) -> DataFrame:
+    """Per text with a letter, its language's number ``truth``, its ``length`` and the ``bits`` by the other folds."""
+
+    def measure_fold(number: int) -> DataFrame:
+        trial = _estimate(counts, pc.subtract(counts["total"], counts[_FOLDS[number]]), order)
+        shared = texts.sparkSession.sparkContext.broadcast(trial)
+
+        def measure(batch: pa.RecordBatch) -> dict:
+            grams = character_grams(batch["text"], order)
+            bits = cross_entropies(shared.value.models, grams)
+            bit_lists = as_lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+            truth = pc.index_in(batch["lang"], pa.array(shared.value.languages))
+            return {"truth": truth, "length": np.diff(grams.bounds), "bits": bit_lists}
+
+        return map_batches(texts.where(F.col("fold") == number), measure, "truth int, length long, bits array<double>")
+
+    return store(union_all([measure_fold(number) for number in range(len(_FOLDS))]).where(F.col("length") > 0))
+
+
+def _fit_sharpness(measured: DataFrame) -> float:
+    """The sharpness under which the labels are most likely."""
+
+    def add_up(batch: pa.RecordBatch) -> dict:
+        bits = from_lists(batch["bits"])[0].to_numpy().reshape(len(batch), -1)
+        lengths, labels = batch["length"].to_numpy(), (np.arange(len(batch)), batch["truth"].to_numpy())
+        scores = (_log_scores(bits, lengths, tried) for tried in _SHARPNESSES)
+        own, even = zip(*[(logs[labels].sum(), logs.mean(axis=1).sum()) for logs in scores])
+        return {"sharpness": _SHARPNESSES, "texts": np.full(len(own), len(batch)), "own": own, "even": even}
+
+    sums = map_batches(measured, add_up, "sharpness double, texts long, own double, even double").groupBy("sharpness")
+    # As in Platt scaling the labels are softened, so that a corpus without errors doesn't make every score 1.
+    doubt = 1 / (F.sum("texts") + 2)
+    fits = sums.agg(((1 - doubt) * F.sum("own") + doubt * F.sum("even")).alias("fit"))
+    return fits.orderBy(F.desc("fit"), "sharpness").first()["sharpness"]
+
+
+def _fit_rejection(measured: DataFrame, languages: int, false_rejections: float) -> tuple[np.ndarray, float]:
+    """From the rightly identified texts: each language's median bits, and the excess that only that share exceed."""
+    right = measured.where(F.array_position("bits", F.array_min("bits")) == F.col("truth") + 1)
+    right = right.select("truth", "length", F.array_min("bits").alias("least"))
+    histograms = right.groupBy("truth", F.round(F.col("least") * _STEPS_PER_BIT).alias("step")).count()
+    medians = dict(histograms.groupBy("truth").agg(F.percentile("step", 0.5, F.col("count"))).collect())
+    usual = np.array([medians.get(known, np.inf) for known in range(languages)]) / _STEPS_PER_BIT
+    if not medians:
+        return usual, math.inf
+
+    def excess_steps(batch: pa.RecordBatch) -> dict:
+        truth, lengths, least = (column.to_numpy() for column in batch.columns)
+        return {"step": np.ceil(_excess(least, usual[truth], lengths) * _STEPS_PER_BIT).astype(np.int64)}
+
+    histogram = map_batches(right, excess_steps, "step long").groupBy("step").count().toArrow().sort_by("step")
+    up_to = np.cumsum(histogram["count"].to_numpy())
+    place = np.searchsorted(up_to, math.ceil((up_to[-1] - 1) * (1 - false_rejections)), side="right")
+    return usual, histogram["step"][place].as_py() / _STEPS_PER_BIT
 
 
 def _log_scores(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
